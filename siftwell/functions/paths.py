@@ -9,9 +9,6 @@ from siftwell.functions.times import parse_hour_label
 _EXPORT_FILE = r"(?:\A|/)(\d{4}/\d\d/\d\d/\d\d)[^/]*\z"
 STAGED_LIST_PREFIX = r"\Acategories-([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.txt"
 
-# A file of the review archive: day, start of the window, shard.
-_WINDOW_FILE = r"\A(?!0000)(\d{4})(\d\d)(\d\d)/reviews-(\d\d)(\d\d)\.\d\d\z"
-
 _PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._/-]{0,62}\z"
 STAND_IN_MARK = "~"
 
@@ -36,12 +33,6 @@ def archive_day(path: Column | str) -> Column:
     return F.substring_index(path, "/", 1)
 
 
-def archive_window(path: Column) -> Column:
-    """The window start of a file at ``YYYYMMDD/reviews-HHMM.NN``; null for any other path."""
-    text = F.regexp_replace(path, _WINDOW_FILE, "$1-$2-$3T$4:$5:00Z")
-    return F.when(path.rlike(_WINDOW_FILE), text.try_cast("timestamp"))
-
-
 def service_folder(category: Column) -> Column:
     """The folder name for a category.
 

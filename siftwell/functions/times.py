@@ -82,11 +82,21 @@ def clock_label(moment: Column | str, with_seconds: bool = False) -> Column:
     return F.concat(*map(_two_digits, parts))
 
 
+def _parse_utc(text: Column) -> Column:
+    # Spark's calendar has a year 0, which the rest of the world lacks; without its year a text does not parse.
+    return F.replace(F.concat(text, F.lit("Z")), F.lit("0000-")).try_cast("timestamp")
+
+
+def parse_day_and_clock(day: Column | str, clock: Column | str) -> Column:
+    """The inverse of ``day_label`` and ``clock_label``; null if they name no real time."""
+    labels = F.concat(day, F.lit("/"), F.rpad(clock, 6, "0"))
+    return _parse_utc(F.regexp_replace(labels, r"\A(\d{4})(\d\d)(\d\d)/(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3T$4:$5:$6"))
+
+
 def parse_hour_label(label: Column | str) -> Column:
     """The hour written as YYYY-MM-DD-HH or YYYY/MM/DD/HH; null if there is no such hour."""
-    year, month, day, hour = (F.substring(label, *span) for span in ((1, 4), (6, 2), (9, 2), (12, 2)))
-    text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit("T"), hour, F.lit(":00:00Z"))
-    return F.when(year > "0000", text.try_cast("timestamp"))
+    day_and_hour = F.overlay(F.replace(label, F.lit("/"), F.lit("-")), F.lit("T"), 11)
+    return _parse_utc(F.concat(day_and_hour, F.lit(":00:00")))
 
 
 def parse_rfc3339(text: Column) -> Column:

@@ -56,7 +56,7 @@ def compact(
     before = archive.files(days)
     scattered = {day: found for day, found in before.items() if not found.is_compact()}
     if scattered:
-        with cached(archive.read_files(_live(scattered)).drop("slot")) as reviews:
+        with cached(archive.read_files(_live(scattered))) as reviews:
             archive.rewrite(reviews, scattered, dict(reviews.groupBy("day").count().collect()), only_if_fewer=True)
     after = archive.files(days)
     _hand_over_replaced(archive, after, retire)

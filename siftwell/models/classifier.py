@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.shapes import shape_of, shape_words
 from siftwell.functions.times import instant
-from siftwell.operators.joins import look_up
+from siftwell.operators.joins import broadcast_if_small, look_up
 from siftwell.operators.logs import with_fields
 from siftwell.session import materialize
 
@@ -46,7 +46,7 @@ def apply_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     clues = _with_clues(keyed.select("shape_id", "shape").distinct()).drop("shape")
     verdict = F.max("rule")["category"].alias("predicted_category")
     verdicts = look_up(clues, rules, "clue").groupBy("shape_id").agg(verdict)
-    return look_up(keyed, verdicts, "shape_id", "left").drop("shape_id")
+    return keyed.join(broadcast_if_small(verdicts), "shape_id", "left").drop("shape_id")
 
 
 @dataclass(frozen=True)

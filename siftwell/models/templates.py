@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.columns import with_columns_once
 from siftwell.functions.shapes import SLOT, fixed_tokens, is_word, tokens
-from siftwell.operators.joins import look_up
+from siftwell.operators.joins import broadcast_if_small, look_up
 from siftwell.operators.logs import with_fields
 from siftwell.session import materialize
 
@@ -19,13 +19,18 @@ from siftwell.session import materialize
 _CONTEXT_FOR_FIRST_WORD = 3
 
 
+def _is_unit(place: Column) -> Column:
+    """Whether the word at a place is glued to a variable, like the ms of 12ms. It says little about a message."""
+    return F.get("tokens", place - 1).eqNullSafe("")
+
+
 def _places(shapes: DataFrame) -> DataFrame:
     """One row for each word or slot of a shape that has enough fixed words around it, with its ``context``."""
     hashes = F.transform("tokens", lambda token, place: F.xxhash64(place, token))
     described = with_columns_once(
         shapes,
         whole=F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, part: total.bitwiseXOR(part)),
-        num_words=F.size(F.filter("tokens", is_word)),
+        num_words=F.size(F.filter("tokens", lambda token, place: is_word(token) & ~_is_unit(place))),
     )
     token, place = F.col("token"), F.col("place")
     other_words = F.col("num_words") - (token != "").cast("int")
@@ -78,7 +83,8 @@ def assign_templates(lines: DataFrame, min_variants: int = 3, passes: int = 2) -
     slots = F.array_compact(F.transform("tokens", lambda token, place: F.when(token == "", place)))
     templates = shapes.select("shape_id", "service", F.array_join(marked, "").alias("template"), slots.alias("slots"))
     templates = templates.withColumn("template_id", _identify("service", "template"))
-    return with_columns_once(look_up(messages, templates, "shape_id"), tokens=tokens("message")).select(
+    assigned = messages.join(broadcast_if_small(templates), "shape_id")
+    return with_columns_once(assigned, tokens=tokens("message")).select(
         "line_id",
         "category",
         "template_id",

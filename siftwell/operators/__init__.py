@@ -1 +1,12 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where their input is stored."""
+"""Transformations from DataFrames to DataFrames. They know nothing about where their input is stored.
+
+Parameters are named for the rows they take:
+
+    messages    raw deliveries: message_id, payload, publish_time, receive_time
+    deliveries  valid deliveries, as ``messages.parse_reviews`` gives them
+    reviews     archived reviews: url, score, post_time, processing_time
+    scores      rows of the hourly table: url, num_reviews, avg_score, date
+    lines       lines of text: raw_line, and for some operators line_id or file_path
+    export      log lines with their file_hour
+    known       registered names: category
+"""

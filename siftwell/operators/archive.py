@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import is_finite, with_columns_once
-from siftwell.functions.paths import archive_window
-from siftwell.functions.times import DAY, day_label, period_number, period_start
+from siftwell.functions.times import DAY, parse_day_and_clock, period_number
 from siftwell.operators.scores import usable_reviews
 
 ARCHIVE_WINDOW_SECONDS = 900
@@ -15,9 +14,10 @@ REGULAR_SCORES = [halves / 2 for halves in range(1, 11)]
 
 
 def audit_days(reviews: DataFrame, window_seconds: int = ARCHIVE_WINDOW_SECONDS) -> DataFrame:
-    """Count, for each archived day, missing values, off-scale scores, misfiled reviews and windows without rows.
+    """Count, for each archived ``day``, missing values, off-scale scores, misfiled reviews and empty windows.
 
-    Only rows whose ``file_path`` is that of a window file are looked at.
+    Rows whose ``day`` and ``slot`` name no real time are left out. A compacted day no longer knows its
+    slots, so its ``empty_windows`` is null.
     """
     defects = {
         "null_urls": F.col("url").isNull(),
@@ -25,19 +25,22 @@ def audit_days(reviews: DataFrame, window_seconds: int = ARCHIVE_WINDOW_SECONDS)
         "null_post_times": F.col("post_time").isNull(),
         "odd_scores": ~F.col("score").isin(REGULAR_SCORES),
     }
-    post_midnight = F.coalesce(F.try_subtract("post_time", F.pmod("post_time", F.lit(DAY * 1000))), "post_time")
-    # Counting per file first means that a path is parsed once a file rather than once a row.
-    per_file = reviews.groupBy("file_path", post_midnight.alias("post_midnight")).agg(
-        F.count("*").alias("num_rows"),
-        *(F.count_if(defect).alias(name) for name, defect in defects.items()),
+    # Counting per slot first means that its name is parsed once rather than for every row.
+    per_slot = reviews.groupBy("day", "slot", F.floor(F.col("post_time") / (DAY * 1000)).alias("post_day")).agg(
+        F.count("*").alias("num_rows"), *(F.count_if(defect).alias(name) for name, defect in defects.items())
     )
-    windows = with_columns_once(per_file, window=archive_window(F.col("file_path"))).dropna(subset="window")
-    midnight = F.unix_millis(period_start("window", DAY))
-    misfiled = {"posted_earlier": F.col("post_midnight") < midnight, "posted_later": F.col("post_midnight") > midnight}
-    return windows.groupBy(day_label("window").alias("day")).agg(
-        *(F.sum(name).alias(name) for name in ("num_rows", *defects)),
-        *(F.sum(F.when(test, F.col("num_rows")).otherwise(0)).alias(name) for name, test in misfiled.items()),
-        (DAY // window_seconds - F.count_distinct(period_number("window", window_seconds))).alias("empty_windows"),
+    days_off = F.col("post_day") - period_number("window", DAY)
+    misfiled = {"posted_earlier": days_off < 0, "posted_later": days_off > 0}
+    empty_windows = DAY // window_seconds - F.count_distinct(period_number("window", window_seconds))
+    return (
+        with_columns_once(per_slot, window=parse_day_and_clock("day", F.coalesce("slot", F.lit("0000"))))
+        .dropna(subset="window")
+        .groupBy("day")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("num_rows", *defects)),
+            *(F.sum(F.when(test, F.col("num_rows")).otherwise(0)).alias(name) for name, test in misfiled.items()),
+            F.when(F.bool_and(F.col("slot").isNotNull()), empty_windows).alias("empty_windows"),
+        )
     )
 
 

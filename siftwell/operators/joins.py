@@ -3,6 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftwell.session import materialize
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,3 +18,14 @@ def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: s
     which an aggregate on the join key does not, so that side is rebalanced first.
     """
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute the small side of a join ahead of it, and mark it for broadcast if it measures under ``max_bytes``.
+
+    Adaptive execution learns a side's size only while it is already shuffling the other, which is too late
+    when the other is the whole log. A larger frame is joined by shuffle, with hot keys split as in ``look_up``.
+    """
+    fixed = materialize(frame)
+    (size,) = fixed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(fixed) if (size or 0) <= max_bytes else fixed.hint("merge")

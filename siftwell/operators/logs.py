@@ -10,6 +10,7 @@ from siftwell.functions.columns import with_columns_once
 from siftwell.functions.json import has_object_at, member, members_at, string_at, with_json_object
 from siftwell.functions.paths import export_hour
 from siftwell.functions.times import HOUR, parse_rfc3339, period_number, period_start
+from siftwell.operators.joins import broadcast_if_small
 from siftwell.operators.ordered import accumulate, first_rows
 from siftwell.session import materialize
 
@@ -104,10 +105,10 @@ def status_counters() -> list[Column]:
     return [F.count_if(F.col("status") == status).alias(name) for name, status in names.items()]
 
 
-def hourly_status_counts(lines: DataFrame) -> DataFrame:
+def hourly_status_counts(export: DataFrame) -> DataFrame:
     """Lines by status, and the number of categories, for each ``file_hour``."""
     return (
-        classify(lines)
+        classify(export)
         .groupBy("file_hour")
         .agg(F.count("*").alias("num_lines"), *status_counters(), F.count_distinct("category").alias("num_categories"))
     )
@@ -167,13 +168,13 @@ def label_census(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_lag(lines: DataFrame) -> DataFrame:
+def export_lag(export: DataFrame) -> DataFrame:
     """How each hour's entries spread over the hours of the files they landed in, with the share arrived so far."""
     hours_late = period_number("file_hour", HOUR) - period_number("entry_time", HOUR)
     whole_hour = Window.partitionBy("entry_hour")
     arrived = F.sum("num_lines").over(whole_hour.orderBy("hours_late"))
     return (
-        with_fields(lines, "entry_time")
+        with_fields(export, "entry_time")
         .dropna(subset="entry_time")
         .groupBy(period_start("entry_time", HOUR).alias("entry_hour"), hours_late.alias("hours_late"))
         .agg(F.count("*").alias("num_lines"))
@@ -192,6 +193,6 @@ def sample_per_category(lines: DataFrame, size: int = 20, seed: int = 0) -> Data
     sizes = ids.groupBy("category").agg(F.count("*").alias("category_lines"))
     return (
         lines.select("line_id", "raw_line")
-        .join(drawn.join(sizes, "category"), "line_id")
+        .join(broadcast_if_small(drawn.join(sizes, "category")), "line_id")
         .select("line_id", "category", "raw_line", "category_lines")
     )

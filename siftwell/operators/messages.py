@@ -47,10 +47,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return check_messages(messages).where(F.col("reason").isNotNull()).select(*schemas.REJECTED_MESSAGE.names)
 
 
-def first_deliveries(reviews: DataFrame) -> DataFrame:
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Of each message's deliveries, the one that was received first."""
     first = F.min_by(F.struct(*schemas.DELIVERED_REVIEW.names), "receive_time")
-    return reviews.groupBy("message_id").agg(first.alias("first")).select("first.*")
+    return deliveries.groupBy("message_id").agg(first.alias("first")).select("first.*")
 
 
 def encode_reviews(reviews: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def encode_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(F.to_json(body).cast("binary").alias("payload"))
 
 
-def reconcile_clocks(reviews: DataFrame) -> DataFrame:
+def reconcile_clocks(deliveries: DataFrame) -> DataFrame:
     """The URLs and hours whose counts differ in content between the publish clock and the post clock.
 
     Streaming figures go by publish time and batch figures by post time. ``moved_in`` counts reviews
@@ -67,7 +67,7 @@ def reconcile_clocks(reviews: DataFrame) -> DataFrame:
     """
     published = period_start("publish_time", HOUR)
     posted = period_start(F.timestamp_millis("post_time"), HOUR)
-    sides = reviews.select(
+    sides = deliveries.select(
         "url",
         (published != posted).alias("moved"),
         F.posexplode(F.array(published, posted)).alias("clock", "hour_start"),
@@ -85,7 +85,7 @@ def reconcile_clocks(reviews: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(reviews: DataFrame, accuracy: int = 2000) -> DataFrame:
+def delay_quantiles(deliveries: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Hourly quantiles of the milliseconds from posting to publishing and from publishing to receiving.
 
     The quantiles come from mergeable sketches, with a rank error of about ``1 / accuracy``.
@@ -96,7 +96,7 @@ def delay_quantiles(reviews: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return (
-        reviews.select(period_start("publish_time", HOUR).alias("hour_start"), F.explode(stages).alias("stage", "ms"))
+        deliveries.select(period_start("publish_time", HOUR).alias("hour_start"), F.explode(stages).alias("stage", "ms"))
         .groupBy("stage", "hour_start")
         .agg(
             F.count("*").alias("num_reviews"),

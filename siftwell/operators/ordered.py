@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.session import materialize
+from siftwell.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
@@ -80,5 +80,6 @@ def accumulate(
         own = aggregate(value).over(up_to_row)
         return F.greatest(own, carry) if aggregate is F.max else F.coalesce(own + carry, own, carry)
 
-    joined = sliced.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left")
+    one_slice_a_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), F.col(_SLICE))
+    joined = one_slice_a_task.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left")
     return joined.select(*frame.columns, *(result(name).alias(name) for name in measures))

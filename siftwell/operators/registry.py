@@ -29,10 +29,10 @@ def unite_staged_hours(known: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def sightings(lines: DataFrame) -> DataFrame:
+def sightings(export: DataFrame) -> DataFrame:
     """Each logged category with its number of lines and its first and last ``file_hour``."""
     return (
-        with_fields(lines, "category")
+        with_fields(export, "category")
         .dropna(subset="category")
         .groupBy("category")
         .agg(
@@ -52,7 +52,7 @@ def pool_sightings(entries: DataFrame) -> DataFrame:
     )
 
 
-def drift(known: DataFrame, lines: DataFrame) -> DataFrame:
+def drift(known: DataFrame, export: DataFrame) -> DataFrame:
     """Compare registry and logs. A category is ``active`` in both, ``unregistered`` or ``idle`` in only one."""
     registered = known.select("category").distinct().withColumn("registered", F.lit(True))
     state = (
@@ -61,7 +61,7 @@ def drift(known: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("active")
     )
     return (
-        sightings(lines)
+        sightings(export)
         .join(registered, "category", "full")
         .select("category", state.alias("state"), "num_lines", "first_hour", "last_hour")
         .fillna({"num_lines": 0})

@@ -93,7 +93,8 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("total_words"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that text without words gives no row rather than a sketch of nothing.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total_words").alias("total_words"),
     )

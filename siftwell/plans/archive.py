@@ -23,7 +23,7 @@ def archive_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived day's missing values, odd scores, misfiled reviews and empty windows."""
-    return audit_days(Snapshot(spark, folder).archived_reviews())
+    return audit_days(Snapshot(spark, folder).windowed_reviews())
 
 
 ARCHIVE_AUDIT_SQL = r"""

@@ -58,7 +58,7 @@ def logs_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The categorized lines as a typed table that is laid out by day and service."""
     box = Sandbox(spark, folder)
     jobs.load_table(box.snapshot.log_lines(), box.table)
-    return jobs.read_table(spark, box.table).drop("day")
+    return jobs.read_log_table(spark, box.table).drop("day")
 
 
 LOGS_TO_TABLE_SQL = f"""

@@ -18,11 +18,12 @@ from siftwell.streaming.logs import start_registry
 from siftwell.streaming.runner import Run
 
 
-def discover_categories(spark: SparkSession, folder: str, pattern: str = "2021/04/09/*.json") -> DataFrame:
+def discover_categories(spark: SparkSession, folder: str, day: str = "2021/04/09") -> DataFrame:
     """The written list of one day's services, each beside that day's counts of uncategorized and broken lines."""
     box = Sandbox(spark, folder)
     box.restore_logs()
-    found = list_categories(spark, f"{box.log_export}/{pattern}", box.output)
+    box.ensure_folder(f"{box.log_export}/{day}")
+    found = list_categories(spark, f"{box.log_export}/{day}/*.json", box.output)
     return read_lines(spark, box.output).select(
         F.col("raw_line").alias("category"),
         F.lit(found.uncategorized).cast("bigint").alias("uncategorized_lines"),

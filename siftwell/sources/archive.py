@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from siftwell import schemas
 from siftwell.functions.times import MINUTE, clock_label, day_label, period_number, period_start
 from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
+from siftwell.session import shuffle_partitions
 from siftwell.sources.files import (
     FileStore,
     empty_frame,
@@ -64,7 +65,13 @@ class DayFiles:
         return len(self.live) <= 1 or (len(folders) == 1 and _REWRITE in self.live[0])
 
 
-def day_of_folder(name: str) -> str:
+def _unit(path: str) -> str:
+    """What a rewrite records as replaced: a file, or all of a streamed load, whose replay has new file names."""
+    streamed = "/load=" in path and f"/slot={_WHOLE_DAY}/" not in path
+    return posixpath.dirname(path) if streamed else path
+
+
+def _day_of_folder(name: str) -> str:
     if not name.startswith("day="):
         return name
     day = unquote(name.removeprefix("day="))
@@ -81,7 +88,7 @@ class ReviewArchive:
         by_day: dict[str, list[str]] = {}
         for name in self._store.folders(self.root):
             if not name.startswith(("_", ".")):
-                by_day.setdefault(day_of_folder(name), []).append(name)
+                by_day.setdefault(_day_of_folder(name), []).append(name)
         return by_day if days is None else {day: by_day[day] for day in days if day in by_day}
 
     def days(self) -> list[str]:
@@ -92,17 +99,25 @@ class ReviewArchive:
         loads = [(slot, name) for slot in slots for name in self._store.folders(f"{self.root}/{slot}")]
         return [f"{slot}/{name}" for slot, name in loads if name.startswith(_REWRITE)]
 
-    def _day_files(self, folders: Sequence[str]) -> DayFiles:
+    def _finished_rewrites(self, folders: Sequence[str]) -> dict[str, list[str]]:
+        """The rewrites that are in force, each with what it replaces."""
         markers = {rewrite: f"{self.root}/{rewrite}/{_REPLACES}" for rewrite in self._rewrites(folders)}
-        finished = {rewrite for rewrite, marker in markers.items() if self._store.exists(marker)}
-        replaced = {path for rewrite in finished for path in json.loads(self._store.read_text(markers[rewrite]))}
+        finished = {rewrite: marker for rewrite, marker in markers.items() if self._store.exists(marker)}
+        return {rewrite: json.loads(self._store.read_text(marker)) for rewrite, marker in finished.items()}
+
+    def _day_files(self, folders: Sequence[str]) -> DayFiles:
+        finished = self._finished_rewrites(folders)
+        replaced = set().union(*finished.values())
         (qualified_root,) = self._store.glob(glob_escape(self.root))
         root_path = _without_scheme(qualified_root)
         found = sorted(
             posixpath.relpath(_without_scheme(unquote(uri)), root_path) for uri in self._scan(folders).inputFiles()
         )
         visible = [path for path in found if _REWRITE not in path or posixpath.dirname(path) in finished]
-        return DayFiles([path for path in visible if path not in replaced], sorted(replaced.intersection(found)))
+        return DayFiles(
+            live=[path for path in visible if _unit(path) not in replaced],
+            replaced=[path for path in visible if _unit(path) in replaced],
+        )
 
     def files(self, days: Sequence[str] | None = None) -> dict[str, DayFiles]:
         """The files of the given days, or of all."""
@@ -120,23 +135,27 @@ class ReviewArchive:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return empty_frame(self._spark, schemas.REVIEW).withColumn("slot", F.lit(None).cast("string"))
-        reader = file_reader(self._spark).schema(schemas.REVIEW).option("recursiveFileLookup", True)
-        slot = F.nullif(F.regexp_extract("_metadata.file_path", _SLOT_IN_PATH, 1), F.lit(""))
-        return reader.parquet(*self._patterns(paths)).withColumn("slot", slot)
+            return empty_frame(self._spark, schemas.REVIEW)
+        reader = file_reader(self._spark).schema(schemas.REVIEW)
+        return reader.parquet(*self._patterns(paths), recursiveFileLookup=True)
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The reviews of the given days, or of all, in one scan. Other days are not even listed."""
-        return self._scan([path for paths in self._sources(days).values() for path in paths]).drop("slot")
+        return self._scan([path for paths in self._sources(days).values() for path in paths])
 
     def read_by_day(self, days: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, with each review's ``day`` and, unless its day was compacted, its window ``slot``."""
+        """Like ``read``, with each review's ``day``."""
         return self.read_files(self._sources(days))
 
+    def read_by_window(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read_by_day``, with each review's window ``slot``, which is null once it has been compacted."""
+        slot = F.regexp_extract(F.input_file_name(), _SLOT_IN_PATH, 1)
+        return self.read_by_day(days).withColumn("slot", slot).replace("", None, "slot")
+
     def read_files(self, paths_by_day: Mapping[str, Sequence[str]]) -> DataFrame:
-        """The reviews in exactly these files, with ``day`` and ``slot``."""
-        days = [self._scan(paths).withColumn("day", F.lit(day)) for day, paths in (paths_by_day or {"": []}).items()]
-        return reduce(DataFrame.unionByName, days)
+        """The reviews in exactly these files, with their ``day``."""
+        days = (self._scan(paths).withColumn("day", F.lit(day)) for day, paths in paths_by_day.items())
+        return reduce(DataFrame.unionByName, days, self._scan([]).withColumn("day", F.lit(None).cast("string")))
 
     def read_bytes(self, paths_by_day: Mapping[str, Sequence[str]]) -> DataFrame:
         """The ``content`` of each of these files, with its ``day``."""
@@ -153,7 +172,7 @@ class ReviewArchive:
         """File reviews by the window of their ``publish_time``, each window's spread over ``shards`` files."""
         window = period_start("publish_time", seconds)
         shard = F.pmod(F.xxhash64(*reviews.columns), F.lit(shards))
-        tasks = max(shards, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(shards, shuffle_partitions(self._spark))
         # Consecutive task numbers, unlike hashes, never put two shards of a window into the same task and file.
         task = F.pmod(period_number("publish_time", seconds) * shards + shard, F.lit(tasks)).cast("int")
         filed = reviews.repartitionById(tasks, task).select(
@@ -189,12 +208,13 @@ class ReviewArchive:
                 if counts.get(day, 0) != row_counts.get(day, 0):
                     raise RewriteMismatch(f"day {day}: wrote {counts.get(day, 0)} of {row_counts.get(day, 0)} rows")
             for folder in self._store.folders(draft):
-                old = files[day_of_folder(folder)]
+                old = files[_day_of_folder(folder)]
                 if only_if_fewer and len(self._store.files(f"{draft}/{folder}")) >= len(old.live):
                     continue
                 target = f"{self.root}/{folder}/slot={_WHOLE_DAY}/{_REWRITE}{unique_name()}"
+                units = set(map(_unit, old.live)).union(*self._finished_rewrites([folder]).values())
                 self._store.move(f"{draft}/{folder}", target)
-                self._store.write_text(f"{target}/{_REPLACES}", json.dumps(old.live + old.replaced))
+                self._store.write_text(f"{target}/{_REPLACES}", json.dumps(sorted(units)))
 
 
 def _without_scheme(uri: str) -> str:

@@ -3,6 +3,7 @@
 import atexit
 import posixpath
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
@@ -18,26 +19,29 @@ from siftwell.sources.files import FileStore, glob_escape, partitioned_writer
 from siftwell.sources.snapshot import LOG_EXPORT, Snapshot
 from siftwell.sources.text import to_stored_line
 
-# A relative path whose parts neither lead out of their folder nor are hidden from Spark, and whose
-# extension does not claim a compression that the unpacked text does not have.
-_PLAIN_PATH = r"\A(?=.{1,70}\z)(?!.*\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z)(?:/?(?<!\A/)[A-Za-z0-9][ -.0-~]*+)+\z"
+# A short relative path whose parts start with a letter or digit, so that none leads out of its folder or is hidden
+# from Spark. Only the last part has a dot: an object store may hold both a and a/b, which a file system cannot.
+_PLAIN_PATH = r"\A(?=[ -~]{1,70}\z)(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][^/]*\.[^/]*\z"
+
+# Endings for which Spark would decompress a file or skip it.
+_MISLEADING_END = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z"
 
 _PIECE = "~piece"
 
 
 def _storable(path: Column) -> Column:
-    """The path itself if it is plain. Otherwise a plain one with the same folders, if those are, and name ends."""
-    folder = F.regexp_extract(path, r"\A((?:[A-Za-z0-9][\w.-]{0,15}/){0,4})[^/]*\z", 1)
+    """The path itself if it is safe to create. Otherwise a stand-in that the jobs' patterns treat the same."""
+    folder = F.regexp_extract(path, r"\A((?:[A-Za-z0-9][\w-]{0,15}/){0,4})[^/]*\z", 1)
+    folder = F.when(path.contains("/") & (folder == ""), "misplaced/").otherwise(folder)
     name = F.regexp_replace(F.substring_index(path, "/", -1), r"\A[_.]|[^\w.-]", "-")
     extension = F.when(path.endswith(".json"), ".json").otherwise(".txt")
-    folder = F.when(path.contains("/") & (folder == ""), "misplaced/").otherwise(folder)
     stand_in = F.concat(folder, F.left(name, F.lit(40)), F.lit("-"), F.md5(path), extension)
-    return F.when(path.rlike(_PLAIN_PATH), path).otherwise(stand_in)
+    return F.when(path.rlike(_PLAIN_PATH) & ~path.rlike(_MISLEADING_END), path).otherwise(stand_in)
 
 
-def _piece_name(path: str, index: int) -> str:
-    stem, extension = posixpath.splitext(path)
-    return f"{stem}{extension}{_PIECE}{index}{extension}" if index else path
+def _piece_name(path: str, number: int) -> str:
+    """The first piece has the file's own name. The names of further ones begin and end like it."""
+    return f"{path}{_PIECE}{number}{posixpath.splitext(path)[1]}" if number else path
 
 
 def original_file(path: Column | str) -> Column:
@@ -73,6 +77,9 @@ class Sandbox:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
+    def ensure_folder(self, folder: str) -> None:
+        self._store.ensure_folder(folder)
+
     def remove(self, paths: list[str]) -> None:
         """Remove files of this sandbox. Jobs can be given this to retire their input."""
         self._store.remove(paths)
@@ -84,12 +91,12 @@ class Sandbox:
         self._store.ensure_folder(folder)
         with self._store.draft_folder(self._root) as draft:
             partitioned_writer(rows, keys).save(draft, file_format)
-            pieces: dict[str, int] = {}
+            pieces: Counter[str] = Counter()
             for found in self._store.glob(glob_escape(draft) + "/*=*" * len(keys) + "/part-*"):
                 steps = found.split("/")[-len(keys) - 1 :]
                 path = name(*(step.partition("=")[2] for step in steps[:-1]))
-                index = pieces[path] = pieces.get(path, -1) + 1
-                self._store.move(posixpath.join(draft, *steps), f"{folder}/{_piece_name(path, index)}")
+                self._store.move(posixpath.join(draft, *steps), f"{folder}/{_piece_name(path, pieces[path])}")
+                pieces[path] += 1
 
     def _unpack_lines(self, lines: DataFrame, folder: str) -> None:
         rows = lines.select(to_stored_line(F.col("raw_line")), _storable(F.col("file_path")).alias("file"))

@@ -45,6 +45,12 @@ class Snapshot:
     def archived_reviews(self) -> DataFrame:
         return self._table("review_archive", schemas.FILED_REVIEW)
 
+    def windowed_reviews(self) -> DataFrame:
+        """The archived reviews in files named ``YYYYMMDD/reviews-HHMM.NN``, with that ``day`` and ``slot``."""
+        in_window_file = F.col("file_path").rlike(r"\A\d{8}/reviews-\d{4}\.\d\d\z")
+        labels = {"day": F.substring("file_path", 1, 8), "slot": F.substring("file_path", 18, 4)}
+        return self.archived_reviews().where(in_window_file).withColumns(labels)
+
     def hourly_scores(self) -> DataFrame:
         """The hourly score table as earlier runs left it."""
         return self._table("score_history", schemas.SCORE_HISTORY).withColumnRenamed("hour_start", "date")

@@ -42,6 +42,14 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return as_lines(spark.read.options(**options).text(path))
 
 
+def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Like ``read_lines``, with a unique ``line_id`` that is the same whenever this frame is read."""
+    # Numbers follow the way files are cut into tasks, which by default changes as executors come and go.
+    least_tasks = "spark.sql.files.minPartitionNum"
+    spark.conf.set(least_tasks, spark.conf.get(least_tasks, None) or spark.sparkContext.defaultParallelism)
+    return read_lines(spark, pattern).select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
 def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
     """The lines of matching files as they appear. A file must be complete by then, and is read in one batch."""
     path, options = _locate(spark, pattern)

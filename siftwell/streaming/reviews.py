@@ -48,21 +48,21 @@ def start_review_job(
     archive = ReviewArchive(spark, archive_root) if archive_root else None
     table = tables.window_stats(spark, output_table) if output_table else None
 
-    def store(reviews: DataFrame, change: Change) -> None:
+    def store(deliveries: DataFrame, change: Change) -> None:
         if archive:
-            archive.add_windows(reviews, str(change), archive_window_seconds, num_shards)
+            archive.add_windows(deliveries, str(change), archive_window_seconds, num_shards)
         if table:
-            table.merge(windows.window_stats(reviews, stats_window_seconds), windows.pool_window_stats, change)
+            table.merge(windows.window_stats(deliveries, stats_window_seconds), windows.pool_window_stats, change)
 
     def handle(batch: DataFrame, change: Change) -> None:
         if quarantine:
             write_rejects(rejected_messages(batch), quarantine, str(change))
-        reviews = parse_reviews(batch, strict)
+        deliveries = parse_reviews(batch, strict)
         if archive and table:
-            with cached(reviews):
-                store(reviews, change)
+            with cached(deliveries):
+                store(deliveries, change)
         else:
-            store(reviews, change)
+            store(deliveries, change)
 
     return for_each_batch(messages, run, handle)
 
@@ -164,7 +164,7 @@ def start_sliding_stats(
         parse_reviews(messages),
         run,
         tables.window_stats(messages.sparkSession, output_table),
-        lambda reviews: windows.window_stats(reviews, window_seconds, slide_seconds),
+        lambda deliveries: windows.window_stats(deliveries, window_seconds, slide_seconds),
         windows.pool_window_stats,
     )
 
@@ -177,11 +177,11 @@ def start_sessions(messages: DataFrame, run: Run, output_table: str, gap_seconds
     """
     table = tables.review_sessions(messages.sparkSession, output_table)
 
-    def handle(reviews: DataFrame, change: Change) -> None:
+    def handle(deliveries: DataFrame, change: Change) -> None:
         base = table.current()
         if base.includes(change):
             return
-        with cached(windows.session_pieces(reviews, gap_seconds)) as pieces:
+        with cached(windows.session_pieces(deliveries, gap_seconds)) as pieces:
             (reach,) = pieces.agg(hour_label(add_seconds(F.min("first_published"), -gap_seconds))).first()
             if reach is None:
                 return
@@ -195,27 +195,27 @@ def start_sessions(messages: DataFrame, run: Run, output_table: str, gap_seconds
 def start_score_alerts(
     messages: DataFrame,
     run: Run,
-    archived_reviews: DataFrame,
+    reviews: DataFrame,
     stats_table: str,
     output_table: str,
     window_seconds: int = STATS_WINDOW_SECONDS,
     min_reviews: int = 3,
     drop: float = 1.5,
 ) -> StreamingQuery:
-    """Keep one alert for each window in which a URL scores far below its archived mean.
+    """Keep one alert for each window in which a URL scores far below its mean in the archived ``reviews``.
 
     An alert appears as soon as a window qualifies, and is corrected or withdrawn if more of the window's
     reviews arrive. ``stats_table`` holds the windows and must belong to this job. Baselines are fixed at the start.
     """
     spark = messages.sparkSession
-    baselines = materialize(windows.baseline_scores(archived_reviews))
+    baselines = materialize(windows.baseline_scores(reviews))
     stats, alerts = tables.window_stats(spark, stats_table), tables.score_alerts(spark, output_table)
 
-    def handle(reviews: DataFrame, change: Change) -> None:
+    def handle(deliveries: DataFrame, change: Change) -> None:
         base = alerts.current()
         if base.includes(change):
             return
-        with cached(windows.window_stats(reviews, window_seconds)) as arrived:
+        with cached(windows.window_stats(deliveries, window_seconds)) as arrived:
             hours = stats.partitions_of(arrived)
             stats.merge(arrived, windows.pool_window_stats, change)
         alerts.rewrite(base, hours, windows.score_alerts(stats.read(hours), baselines, min_reviews, drop), change)

@@ -1,19 +1,35 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from siftwell import schemas
 from siftwell.functions.times import epoch_millis
 from siftwell.operators.logs import CATEGORY_LABEL, RELEASE_LABEL
 
-TABLES = ("log_lines", "category_lists", "review_messages", "review_archive", "score_history", "text_lines", "documents")
+TABLES = {
+    "log_lines": schemas.NUMBERED_LINE,
+    "category_lists": schemas.CATEGORY_LIST,
+    "review_messages": schemas.MESSAGE,
+    "review_archive": schemas.FILED_REVIEW,
+    "score_history": schemas.SCORE_HISTORY,
+    "text_lines": schemas.NUMBERED_LINE,
+    "documents": schemas.DOCUMENT,
+}
 
 
 def data_folder(scale: str) -> str:
@@ -60,6 +76,19 @@ def write_file(path: Path, *lines: str) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+def write_reviews(path: Path, *reviews: tuple) -> None:
+    """Write (url, score, post_time) rows as one Parquet file whose column types are inferred from the values."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    rows = [{"url": url, "score": score, "post_time": time, "processing_time": 0} for url, score, time in reviews]
+    pq.write_table(pa.Table.from_pylist(rows), path)
+
+
+def remove_files(paths: list[str]) -> None:
+    """Retire a test's own files by deleting them."""
+    for path in paths:
+        os.remove(path)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as plain tuples, with times in UTC."""
     return [tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in row) for row in frame.collect()]
@@ -98,3 +127,36 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     columns, rows = run_sql(folder, statement)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in its long form."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process at an awkward moment."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short as it is about to make the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stopped(f"Stopped before {method}")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match=f"Stopped before {method}"):
+        yield
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a stream's checkpoint as if it had failed after writing its last batch, so that it replays it."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
