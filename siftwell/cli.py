@@ -29,13 +29,14 @@ from siftwell.operators import ratings, services, trends
 from siftwell.operators import scores as score_reports
 from siftwell.operators.archive import audit_days
 from siftwell.operators.registry import drift
+from siftwell.operators.windows import lateness_profile
 from siftwell.session import build_session
 from siftwell.sources import tables
 from siftwell.sources.archive import ReviewArchive
 from siftwell.sources.category_lists import REGISTRY_PREFIX, CategoryLists
 from siftwell.sources.files import file_writer
-from siftwell.sources.log_tree import read_log_tree, stream_log_tree
-from siftwell.sources.table import read_table, superseded_paths
+from siftwell.sources.log_tree import ServiceFolders, read_log_tree, stream_log_tree
+from siftwell.sources.table import name_table, read_table, superseded_paths
 from siftwell.sources.text import read_numbered_lines, stream_lines
 from siftwell.sources.topic import read_messages, stream_messages
 from siftwell.streaming import logs as log_streams
@@ -67,6 +68,7 @@ JOBS = {
     "dedupe-logs": logs.deduplicate,
     "load-log-table": logs.load_table,
     "count-words": words.write_word_counts,
+    "name-table": name_table,
     "read-table": read_table,
     "list-superseded": superseded_paths,
 }
@@ -90,9 +92,12 @@ REPORTS = {
     "hourly-scores": score_reports.scores_by_post_hour,
     "url-totals": score_reports.totals_and_counts,
     "missing-hours": score_reports.missing_hours,
+    "stale-hours": score_reports.stale_hours,
     "score-rollup": score_reports.roll_up_scores,
     "archive-audit": audit_days,
     "reconcile-clocks": message_reports.reconcile_clocks,
+    "repeat-rates": message_reports.repeat_rates,
+    "lateness": lateness_profile,
     "delays": message_reports.delay_quantiles,
     "top-urls": trends.top_urls_per_hour,
     "rolling-scores": trends.rolling_scores,
@@ -107,6 +112,7 @@ REPORTS = {
     "rating-clusters": clusters.cluster_urls,
     "forecast": forecast.forecast_volume,
     "status-counts": log_reports.hourly_status_counts,
+    "routing-audit": log_reports.audit_routing,
     "recovered-categories": log_reports.recover_categories,
     "label-census": log_reports.label_census,
     "export-lag": log_reports.export_lag,
@@ -141,13 +147,15 @@ _INPUTS = {
     "scores": ("TABLE", lambda spark, root: tables.hourly_scores(spark, root).read(), None),
     "lines": ("PATTERN", read_numbered_lines, stream_lines),
     "export": ("LOG_ROOT", read_log_tree, stream_log_tree),
+    "routed": ("OUTPUT_ROOT", lambda spark, root: ServiceFolders(spark, root).read(), None),
     "known": ("STAGING_FOLDER", _registry, _registry),
 }
 
 
 def snapshot_queries() -> dict[str, Callable]:
     """The queries of ``siftwell.plans`` by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules
@@ -178,7 +186,7 @@ def _flag_options(parameter: inspect.Parameter) -> dict[str, Any]:
     if get_origin(kind) is Literal:
         return {"choices": get_args(kind)}
     if get_origin(kind) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", "type": get_args(kind)[0]}
     return {"type": {datetime: _utc_time, date: date.fromisoformat}.get(kind, kind)}
 
 

@@ -1,68 +1,69 @@
 """Strict JSON reading on top of Spark's variant type.
 
-``from_json`` is forgiving in ways that let broken input pass as good: it ignores whatever follows the
-first value and turns numbers and objects into strings. Variants keep the type of every member.
+``from_json`` is forgiving in ways that let broken input pass as good: it ignores whatever follows the first value,
+and turns numbers and objects into strings. Variants keep every member's type, but their parser too stops after
+the first value. So a text is parsed as the array ``[text, seal]``, where the seal is an object with a random member
+name that no input can know. It ends up in second place only if the text was exactly one value.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import is_finite, with_columns_once
+from siftwell.functions.columns import with_columns_once
 
+_SEAL = secrets.token_hex(12)
 
-def with_json_object(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the column ``text`` parsed, or null unless it is exactly one object.
 
-    Spark stops reading after the first JSON value. To notice text glued on behind it, the input is parsed
-    as the array ``[text, hash(text)]``: the hash comes second only if the text was one whole value, and a
-    text cannot fake that, because it would have to contain its own hash.
+def with_json_object(frame: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add the column ``name``, a document for the functions below; null unless ``text`` is exactly one object.
 
     Of repeated member names the last counts, for which this turns on a setting of the frame's session.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole_object = (F.try_variant_get(name, "$[1]", "bigint") == seal) & _is_object(name, "$[0]")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]')))
+    intact = F.try_variant_get(name, f'$[1]["{_SEAL}"]', "variant").isNotNull()
+    # The object stays inside the array, because taking it out would copy it.
     parsed = with_columns_once(frame, **{name: sealed})
-    return with_columns_once(parsed, **{name: F.when(whole_object, F.try_variant_get(name, "$[0]", "variant"))})
+    return with_columns_once(parsed, **{name: F.when(intact & has_object_at(name), F.col(name))})
 
 
-def _path(names: tuple[str, ...]) -> str:
-    return "$" + "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
+def _get(document: Column | str, names: tuple[str, ...], kind: str) -> Column:
+    steps = "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
+    return F.try_variant_get(document, f"$[0]{steps}", kind)
 
 
-def _is_object(value: Column | str, path: str) -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+def member(document: Column | str, *names: str) -> Column:
+    """The nested member as a variant: SQL null if it is absent, a variant null if it is JSON ``null``."""
+    return _get(document, names, "variant")
 
 
-def member(value: Column | str, *names: str) -> Column:
-    """The nested member as a variant: SQL null if it is absent, a variant null if it is JSON ``null``."""
-    return F.try_variant_get(value, _path(names), "variant")
+def is_string(value: Column) -> Column:
+    """Whether a variant holds a string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
-def has_object_at(value: Column | str, *names: str) -> Column:
-    return _is_object(value, _path(names))
+def has_object_at(document: Column | str, *names: str) -> Column:
+    return _get(document, names, "struct<>").isNotNull()
 
 
-def members_at(value: Column | str, *names: str) -> Column:
+def members_at(document: Column | str, *names: str) -> Column:
     """The nested object as a map from member name to variant; null if it is not an object."""
-    return F.try_variant_get(value, _path(names), "map<string, variant>")
+    return _get(document, names, "map<string, variant>")
 
 
-def string_at(value: Column | str, *names: str) -> Column:
+def string_at(document: Column | str, *names: str) -> Column:
     """The nested member if it is a JSON string, otherwise null."""
-    is_string = F.schema_of_variant(member(value, *names)) == "STRING"
-    return F.when(is_string, F.try_variant_get(value, _path(names), "string"))
+    return F.when(is_string(member(document, *names)), _get(document, names, "string"))
 
 
-def integer_at(value: Column | str, *names: str) -> Column:
+def integer_at(document: Column | str, *names: str) -> Column:
     """The nested member if it is a 64-bit number written without fraction or exponent, otherwise null."""
-    is_integer = F.schema_of_variant(member(value, *names)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(value, _path(names), "bigint"))
+    return F.when(F.schema_of_variant(member(document, *names)) == "BIGINT", _get(document, names, "bigint"))
 
 
-def number_at(value: Column | str, *names: str) -> Column:
-    """The nested member as a double if it is a finite JSON number, otherwise null."""
-    kind = F.substring_index(F.schema_of_variant(member(value, *names)), "(", 1)
-    number = F.try_variant_get(value, _path(names), "double")
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE") & is_finite(number), number)
+def number_at(document: Column | str, *names: str) -> Column:
+    """The nested member as a double if it is a JSON number, otherwise null. A huge one becomes infinite."""
+    kind = F.substring_index(F.schema_of_variant(member(document, *names)), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), _get(document, names, "double"))

@@ -15,8 +15,8 @@ from siftwell import schemas
 from siftwell.functions.paths import archive_day
 from siftwell.jobs.bookkeeping import hand_over
 from siftwell.operators.archive import distinct_reviews
-from siftwell.session import cached, materialize
-from siftwell.sources.archive import DayFiles, ReviewArchive
+from siftwell.session import materialize
+from siftwell.sources.archive import DayFiles, ReviewArchive, stack_days
 from siftwell.sources.files import Retire
 
 log = logging.getLogger(__name__)
@@ -36,10 +36,6 @@ class RetypedDay:
     integer_rows: int
 
 
-def _live(files: Mapping[str, DayFiles]) -> dict[str, list[str]]:
-    return {day: found.live for day, found in files.items() if found.live}
-
-
 def _hand_over_replaced(archive: ReviewArchive, files: Mapping[str, DayFiles], retire: Retire | None) -> None:
     hand_over([f"{archive.root}/{path}" for found in files.values() for path in found.replaced], retire)
 
@@ -56,8 +52,8 @@ def compact(
     before = archive.files(days)
     scattered = {day: found for day, found in before.items() if not found.is_compact()}
     if scattered:
-        with cached(archive.read_files(_live(scattered))) as reviews:
-            archive.rewrite(reviews, scattered, dict(reviews.groupBy("day").count().collect()), only_if_fewer=True)
+        reviews = stack_days({day: found.reviews for day, found in scattered.items()})
+        archive.rewrite(reviews, scattered, dict(reviews.groupBy("day").count().collect()), only_if_fewer=True)
     after = archive.files(days)
     _hand_over_replaced(archive, after, retire)
     report = [CompactedDay(day, len(found.live), len(after[day].live)) for day, found in before.items()]
@@ -65,42 +61,65 @@ def compact(
     return report
 
 
-def _read_any_types(files: DataFrame) -> DataFrame:
-    """Decode Parquet ``content`` whatever number types it was written with, noting which scores were integers.
+def _describe_files(files: DataFrame) -> DataFrame:
+    """From the footer of each Parquet ``content``: its rows, and whether its columns have the declared types."""
+    declared = to_arrow_schema(schemas.REVIEW)
 
-    A writer that infers its schema stores a window of whole scores as integers, and post times as floats if
-    one is missing. Spark's reader takes one type for a column in all files, so each is opened with Arrow.
-    """
-    schema = StructType([*schemas.REVIEW]).add("day", "string").add("was_integer", "boolean")
-    target = to_arrow_schema(schema)
-    review_fields = [target.field(name) for name in schemas.REVIEW.names]
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            footers = [pq.read_metadata(pa.BufferReader(content.as_buffer())) for content in batch["content"]]
+            stored = [{field.name: field.type for field in footer.schema.to_arrow_schema()} for footer in footers]
+            yield pa.record_batch(
+                {
+                    "day": batch["day"],
+                    "num_rows": [footer.num_rows for footer in footers],
+                    "integer_scores": [pa.types.is_integer(types["score"]) for types in stored],
+                    "conforms": [all(types[field.name] == field.type for field in declared) for types in stored],
+                }
+            )
+
+    return files.mapInArrow(describe, "day string, num_rows bigint, integer_scores boolean, conforms boolean")
+
+
+def _decode_files(files: DataFrame) -> DataFrame:
+    """The reviews in each Parquet ``content``, cast to the declared types."""
+    declared = to_arrow_schema(schemas.REVIEW)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, day in zip(batch["content"], batch["day"], strict=True):
                 for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                    columns = [rows[field.name].cast(field.type) for field in review_fields]
-                    constants = (day, pa.types.is_integer(rows["score"].type))
-                    yield pa.record_batch([*columns, *(pa.repeat(value, len(rows)) for value in constants)], target)
+                    yield rows.select(declared.names).cast(declared).append_column("day", pa.repeat(day, len(rows)))
 
-    return files.mapInArrow(decode, schema)
+    return files.mapInArrow(decode, StructType([*schemas.REVIEW]).add("day", "string"))
 
 
 def unify_types(
     spark: SparkSession, archive_root: str, days: Sequence[str] | None = None, retire: Retire | None = None
 ) -> list[RetypedDay]:
-    """Rewrite the given days, or all, with the declared schema. A value that would change fails the job."""
+    """Rewrite those of the given days, or of all, that have files without the declared schema.
+
+    A writer that infers its schema stores a window of whole scores as integers, and post times as floats if one
+    is missing. Spark's reader takes one type for a column in all files, so here the tasks open each file with
+    Arrow. A value that the declared type cannot hold fails the job.
+    """
     archive = ReviewArchive(spark, archive_root)
     files = archive.files(days)
-    if not _live(files):
+    if not files:
         return []
-    with cached(_read_any_types(archive.read_bytes(_live(files)))) as reviews:
-        counts = reviews.groupBy("day").agg(F.count("*"), F.count_if("was_integer"))
-        report = [RetypedDay(*row) for row in sorted(counts.collect())]
-        archive.rewrite(reviews, files, {entry.day: entry.num_rows for entry in report})
+    integer_rows = F.sum(F.when(F.col("integer_scores"), F.col("num_rows")).otherwise(0))
+    described = (
+        _describe_files(archive.read_bytes(files))
+        .groupBy("day")
+        .agg(F.sum("num_rows"), integer_rows, F.bool_and("conforms"))
+        .collect()
+    )
+    row_counts = {day: num_rows for day, num_rows, _, conforms in described if not conforms}
+    if mixed := {day: files[day] for day in row_counts}:
+        archive.rewrite(_decode_files(archive.read_bytes(mixed)), mixed, row_counts)
     _hand_over_replaced(archive, archive.files(days), retire)
-    log.info("Rewritten with one schema: %s", report)
-    return report
+    log.info("Rewritten with the declared schema: %s", sorted(mixed))
+    return [RetypedDay(day, num_rows, integers) for day, num_rows, integers, _ in sorted(described)]
 
 
 def deduplicate(reviews: DataFrame, output_root: str) -> DataFrame:

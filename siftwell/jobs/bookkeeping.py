@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from itertools import groupby
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from siftwell.hours import HourRange
@@ -14,7 +15,10 @@ log = logging.getLogger(__name__)
 
 
 class Tally:
-    """Counters that ride along with the first action on ``frame``, so that they cost no pass of their own."""
+    """Counters that ride along with the first action on ``frame``, so that they cost no pass of their own.
+
+    They are for monitoring: rows that are computed again after the loss of an executor may count twice.
+    """
 
     def __init__(self, frame: DataFrame, *counters: Column) -> None:
         self._recount = frame.agg(*counters)
@@ -23,10 +27,11 @@ class Tally:
 
     def counts(self) -> dict[str, int]:
         """The counters by name. Call this only after the action."""
-        # When no row reaches a shuffle, adaptive execution drops that part of the plan and its counters.
-        if self._observation._jo.getRow().length() == 0:
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # When no row reaches a shuffle, adaptive execution drops that part of the plan and its counters.
             return self._recount.first().asDict()
-        return self._observation.get
 
 
 def backfill_steps(hours: HourRange, days: Iterable[date], days_per_step: int) -> list[HourRange]:

@@ -13,7 +13,7 @@ from siftwell.operators.scores import usable_reviews
 from siftwell.operators.windows import STATS_WINDOW_SECONDS, window_stats
 from siftwell.session import cached
 from siftwell.sources import tables
-from siftwell.sources.files import partitioned_writer, read_partitioned, replacing_partitions
+from siftwell.sources.files import read_partitioned, write_partitions
 from siftwell.sources.topic import publish
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def write_rejects(rejects: DataFrame, quarantine: str, load: str) -> None:
     """Store rejected deliveries under ``quarantine/load=<load>/reason=<reason>/``, replacing that load."""
     labelled = rejects.select(*schemas.REJECTED_MESSAGE.names, F.lit(load).alias("load"))
-    replacing_partitions(partitioned_writer(labelled, ["load", "reason"])).parquet(quarantine)
+    write_partitions(labelled, quarantine, ["load", "reason"])
 
 
 def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -8,5 +8,6 @@ Parameters are named for the rows they take:
     scores      rows of the hourly table: url, num_reviews, avg_score, date
     lines       lines of text: raw_line, and for some operators line_id or file_path
     export      log lines with their file_hour
+    routed      log lines read from service folders: category, file_hour, raw_line
     known       registered names: category
 """

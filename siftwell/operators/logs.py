@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import with_columns_once
-from siftwell.functions.json import has_object_at, member, members_at, string_at, with_json_object
+from siftwell.functions.json import has_object_at, is_string, member, members_at, string_at, with_json_object
 from siftwell.functions.paths import export_hour
 from siftwell.functions.times import HOUR, parse_rfc3339, period_number, period_start
 from siftwell.operators.joins import broadcast_if_small
@@ -121,6 +121,37 @@ def hourly_volume(lines: DataFrame) -> DataFrame:
     )
 
 
+def audit_routing(export: DataFrame, routed: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
+    """Check each category and hour of the export against the ``routed`` lines.
+
+    Its ``state`` is ``complete``, ``unrouted``, ``orphaned`` (routed, but not in the export) or ``differs``. Lines
+    are compared through a sum of their hashes, which ignores their order, so none of them is shuffled.
+    """
+
+    def fingerprints(lines: DataFrame, name: str) -> DataFrame:
+        digest = F.sum(F.xxhash64("raw_line").cast("decimal(19, 0)")).alias("digest")
+        return lines.groupBy("category", "file_hour").agg(F.struct(F.count("*").alias("lines"), digest).alias(name))
+
+    wanted, found = F.col("wanted"), F.col("found")
+    state = (
+        F.when(found.isNull(), "unrouted")
+        .when(wanted.isNull(), "orphaned")
+        .when(wanted == found, "complete")
+        .otherwise("differs")
+    )
+    return (
+        fingerprints(with_fields(export, "category", label=label).dropna(subset="category"), "wanted")
+        .join(fingerprints(routed, "found"), ["category", "file_hour"], "full")
+        .select(
+            "category",
+            "file_hour",
+            state.alias("state"),
+            F.zeroifnull(wanted.lines).alias("exported_lines"),
+            F.zeroifnull(found.lines).alias("routed_lines"),
+        )
+    )
+
+
 def distinct_entries(lines: DataFrame) -> DataFrame:
     """One line for each entry, the one with the least ``line_id``, and its number of ``copies``.
 
@@ -157,7 +188,7 @@ def label_census(lines: DataFrame) -> DataFrame:
     return (
         with_fields(lines, "labels", "category")
         .select("category", F.explode("labels").alias("label_key", "value"))
-        .withColumn("value", string_at("value"))
+        .withColumn("value", F.when(is_string(F.col("value")), F.col("value").cast("string")))
         .groupBy("label_key")
         .agg(
             F.count("*").alias("num_lines"),

@@ -4,29 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell import schemas
-from siftwell.functions.columns import with_columns_once
+from siftwell.functions.columns import is_finite, with_columns_once
 from siftwell.functions.json import integer_at, number_at, string_at, with_json_object
 from siftwell.functions.times import HOUR, is_epoch_millis, period_start
 
+# A payload as producers normally write it: these three members in this order, with no escapes and plain numbers.
+# Cutting that apart costs under half of parsing JSON, which is left for the payloads that look different.
+_USUAL_PAYLOAD = r'\A\{"url": ?"[^"\\\x00-\x1f]*+", ?"review": ?\d(?:\.\d{1,9})?, ?"post_time": ?[1-9]\d{0,14}\}\z'
+
+
+def _with_members(decoded: DataFrame) -> DataFrame:
+    """Add ``is_object`` and the three members of the JSON in ``text``, each null unless it has the right type."""
+    usual = F.col("usual")
+    url = F.substring_index(F.substring_index("text", '"', 4), '"', -1)
+    score = F.substring_index(F.substring_index("text", ":", -2), ",", 1).cast("double")
+    post_time = F.substring_index(F.substring_index("text", ":", -1), "}", 1).cast("bigint")
+    matched = with_columns_once(decoded, usual=F.col("text").rlike(_USUAL_PAYLOAD))
+    return with_columns_once(
+        with_json_object(matched, F.when(~usual, F.col("text")), "body"),
+        is_object=usual | F.col("body").isNotNull(),
+        url=F.when(usual, url).otherwise(string_at("body", "url")),
+        score=F.when(usual, score).otherwise(number_at("body", "review")),
+        post_time=F.when(usual, post_time).otherwise(integer_at("body", "post_time")),
+    )
+
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add ``url``, ``score`` and ``post_time`` from the payload, and ``reason``: its first defect, or null."""
     decoded = with_columns_once(messages, text=F.try_validate_utf8(F.col("payload").cast("string")))
-    fields = with_columns_once(
-        with_json_object(decoded, "text", "body"),
-        url=string_at("body", "url"),
-        score=number_at("body", "review"),
-        post_time=integer_at("body", "post_time"),
-    )
     reason = (
         F.when(F.col("payload").isNull() | (F.length("payload") == 0), "empty")
         .when(F.col("text").isNull(), "bad_utf8")
-        .when(F.col("body").isNull(), "not_object")
+        .when(~F.col("is_object"), "not_object")
         .when(F.col("url").isNull(), "bad_url")
-        .when(F.col("score").isNull(), "bad_review")
+        .when(F.col("score").isNull() | ~is_finite("score"), "bad_review")
         .when(F.col("post_time").isNull() | ~is_epoch_millis(F.col("post_time")), "bad_post_time")
     )
-    return fields.select(*messages.columns, "url", "score", "post_time", reason.alias("reason"))
+    return _with_members(decoded).select(*messages.columns, "url", "score", "post_time", reason.alias("reason"))
 
 
 def parse_reviews(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -85,6 +99,26 @@ def reconcile_clocks(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def repeat_rates(deliveries: DataFrame) -> DataFrame:
+    """For the reviews first published in each hour, how many surplus copies came and who caused them.
+
+    ``redelivered`` copies repeat a message id and are the broker's doing; ``resent`` ones are a producer's.
+    """
+    review = ["url", "score", "post_time"]
+    first_published = F.min("publish_time").alias("publish_time")
+    return (
+        deliveries.groupBy(*review)
+        .agg(F.count("*").alias("copies"), F.count_distinct("message_id").alias("messages"), first_published)
+        .groupBy(period_start("publish_time", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("num_reviews"),
+            F.sum(F.col("copies") - F.col("messages")).alias("redelivered"),
+            F.sum(F.col("messages") - 1).alias("resent"),
+            (1 - F.count("*") / F.sum("copies")).alias("surplus_share"),
+        )
+    )
+
+
 def delay_quantiles(deliveries: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Hourly quantiles of the milliseconds from posting to publishing and from publishing to receiving.
 
@@ -96,8 +130,8 @@ def delay_quantiles(deliveries: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return (
-        deliveries.select(period_start("publish_time", HOUR).alias("hour_start"), F.explode(stages).alias("stage", "ms"))
-        .groupBy("stage", "hour_start")
+        deliveries.select("publish_time", F.explode(stages).alias("stage", "ms"))
+        .groupBy("stage", period_start("publish_time", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("num_reviews"),
             F.percentile_approx("ms", list(levels.values()), accuracy).alias("quantiles"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.logs import with_fields
+from siftwell.operators.logs import CATEGORY_LABEL, with_fields
 
 
 def _stack(known: DataFrame, found: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def unite_staged_hours(known: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def sightings(export: DataFrame) -> DataFrame:
+def sightings(export: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Each logged category with its number of lines and its first and last ``file_hour``."""
     return (
-        with_fields(export, "category")
+        with_fields(export, "category", label=label)
         .dropna(subset="category")
         .groupBy("category")
         .agg(
@@ -52,7 +52,7 @@ def pool_sightings(entries: DataFrame) -> DataFrame:
     )
 
 
-def drift(known: DataFrame, export: DataFrame) -> DataFrame:
+def drift(known: DataFrame, export: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Compare registry and logs. A category is ``active`` in both, ``unregistered`` or ``idle`` in only one."""
     registered = known.select("category").distinct().withColumn("registered", F.lit(True))
     state = (
@@ -61,7 +61,7 @@ def drift(known: DataFrame, export: DataFrame) -> DataFrame:
         .otherwise("active")
     )
     return (
-        sightings(export)
+        sightings(export, label)
         .join(registered, "category", "full")
         .select("category", state.alias("state"), "num_lines", "first_hour", "last_hour")
         .fillna({"num_lines": 0})

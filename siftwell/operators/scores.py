@@ -134,6 +134,29 @@ def missing_hours(scores: DataFrame) -> DataFrame:
     )
 
 
+def stale_hours(scores: DataFrame, reviews: DataFrame, hours: HourRange) -> DataFrame:
+    """The hours of a range in which the table disagrees with the archive, with how many URLs differ in which way."""
+
+    def figures(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("url", "date", F.struct("num_reviews", "avg_score").alias(name))
+
+    stored, archived = F.col("stored"), F.col("archived")
+    changed = (stored.num_reviews != archived.num_reviews) | (F.abs(stored.avg_score - archived.avg_score) > 1e-9)
+    return (
+        figures(fullest_scores(scores.where(hours.holds(F.col("date")))), "stored")
+        .join(figures(scores_by_post_hour(reviews.where(posted_in(hours))), "archived"), ["url", "date"], "full")
+        .groupBy("date")
+        .agg(
+            F.sum(F.zeroifnull(stored.num_reviews)).alias("stored_reviews"),
+            F.sum(F.zeroifnull(archived.num_reviews)).alias("archived_reviews"),
+            F.count_if(stored.isNull()).alias("missing_urls"),
+            F.count_if(archived.isNull()).alias("extra_urls"),
+            F.count_if(changed).alias("changed_urls"),
+        )
+        .where(F.greatest("missing_urls", "extra_urls", "changed_urls") > 0)
+    )
+
+
 def roll_up_scores(scores: DataFrame) -> DataFrame:
     """Counts and count-weighted means per URL and day, per URL, per day and overall."""
     levels = F.lit(["url_day", "url", "day", "all"])

@@ -14,11 +14,11 @@ from siftwell.sources.snapshot import Snapshot
 
 def archive_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Each day of the archive after compaction: its control totals, and its files before and after."""
-    box = Sandbox(spark, folder)
-    archive = box.restore_archive_files()
-    report = jobs.compact(spark, box.archive, retire=box.remove)
-    files = literal_rows(spark, map(astuple, report), "day string, files_before bigint, files_after bigint")
-    return summarize_days(archive.read_by_day()).drop("avg_score").join(files, "day")
+    with Sandbox(spark, folder) as box:
+        archive = box.restore_archive_files()
+        report = jobs.compact(spark, box.archive, retire=box.remove)
+        files = literal_rows(spark, map(astuple, report), "day string, files_before bigint, files_after bigint")
+        return summarize_days(archive.read_by_day()).drop("avg_score").join(files, "day")
 
 
 def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +48,8 @@ GROUP BY day
 
 def archive_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews of a new archive that holds each only once, with how many copies there were."""
-    box = Sandbox(spark, folder)
-    return jobs.deduplicate(box.snapshot.archived_reviews(), box.archive)
+    with Sandbox(spark, folder) as box:
+        return jobs.deduplicate(box.snapshot.archived_reviews(), box.archive)
 
 
 ARCHIVE_DEDUPE_SQL = f"""

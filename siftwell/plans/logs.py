@@ -39,8 +39,8 @@ GROUP BY file_hour
 
 def logs_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that remain when entries delivered more than once are written only once."""
-    box = Sandbox(spark, folder)
-    return jobs.deduplicate(box.snapshot.log_lines(), box.output).drop("raw_line")
+    with Sandbox(spark, folder) as box:
+        return jobs.deduplicate(box.snapshot.log_lines(), box.output).drop("raw_line")
 
 
 LOGS_DEDUPE_SQL = f"""
@@ -56,9 +56,9 @@ SELECT line_id, file_path, 1 FROM logs WHERE insert_id IS NULL OR time_text IS N
 
 def logs_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The categorized lines as a typed table that is laid out by day and service."""
-    box = Sandbox(spark, folder)
-    jobs.load_table(box.snapshot.log_lines(), box.table)
-    return jobs.read_log_table(spark, box.table).drop("day")
+    with Sandbox(spark, folder) as box:
+        jobs.load_table(box.snapshot.log_lines(), box.table)
+        return jobs.read_log_table(spark, box.table).drop("day")
 
 
 LOGS_TO_TABLE_SQL = f"""
@@ -110,7 +110,7 @@ GROUP BY label_key
 
 
 def log_export_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each hour's entries land in later hours' files, to judge when an hour is complete."""
+    """How many of each hour's entries land in later hours' files, to tell when an hour is complete."""
     return logs.export_lag(Snapshot(spark, folder).exported_lines())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from siftwell.jobs import messages as jobs
 from siftwell.operators import messages
+from siftwell.operators.windows import lateness_profile
 from siftwell.plans.shared_sql import DELIVERIES
 from siftwell.sources import tables
 from siftwell.sources.sandbox import Sandbox
@@ -12,13 +13,13 @@ from siftwell.sources.snapshot import Snapshot
 from siftwell.sources.topic import read_messages
 
 
-def _reviews(spark: SparkSession, folder: str) -> DataFrame:
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return messages.parse_reviews(Snapshot(spark, folder).messages())
 
 
 def reviews_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid delivery as a typed review."""
-    return _reviews(spark, folder).drop("receive_time")
+    return _deliveries(spark, folder).drop("receive_time")
 
 
 REVIEWS_PARSE_SQL = f"""
@@ -29,10 +30,10 @@ SELECT message_id, publish_time, url, score, post_time, processing_time FROM del
 
 def reviews_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of deliveries that cannot be used, each with its size and reason."""
-    box = Sandbox(spark, folder)
-    jobs.quarantine_rejects(box.snapshot.messages(), box.output)
-    size = F.coalesce(F.length("payload"), F.lit(0)).cast("bigint").alias("payload_bytes")
-    return jobs.read_rejects(spark, box.output).select("message_id", "receive_time", size, "reason")
+    with Sandbox(spark, folder) as box:
+        jobs.quarantine_rejects(box.snapshot.messages(), box.output)
+        size = F.coalesce(F.length("payload"), F.lit(0)).cast("bigint").alias("payload_bytes")
+        return jobs.read_rejects(spark, box.output).select("message_id", "receive_time", size, "reason")
 
 
 REVIEWS_REJECTS_SQL = f"""
@@ -45,17 +46,17 @@ WHERE reason IS NOT NULL
 
 def reviews_publish_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The archived reviews published as messages again, with what the streaming job's parser reads in them."""
-    box = Sandbox(spark, folder)
-    jobs.republish(box.snapshot.archived_reviews(), box.topic)
-    published = messages.check_messages(read_messages(spark, box.topic))
-    return published.select(F.col("payload").cast("string"), "url", F.col("score").alias("review"), "post_time")
+    with Sandbox(spark, folder) as box:
+        jobs.republish(box.snapshot.archived_reviews(), box.output)
+        published = messages.check_messages(read_messages(spark, box.output))
+        return published.select(F.col("payload").cast("string"), "url", F.col("score").alias("review"), "post_time")
 
 
 def reviews_window_backfill(spark: SparkSession, folder: str, window_seconds: int = 60) -> DataFrame:
     """The table of window statistics, rebuilt from the retained messages at another window length."""
-    box = Sandbox(spark, folder)
-    jobs.backfill_window_stats(box.snapshot.messages(), box.table, window_seconds)
-    return tables.window_stats(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        jobs.backfill_window_stats(box.snapshot.messages(), box.table, window_seconds)
+        return tables.window_stats(spark, box.table).read()
 
 
 REVIEWS_WINDOW_BACKFILL_SQL = f"""
@@ -70,7 +71,7 @@ GROUP BY window_start, url
 
 def reviews_reconcile_clocks(spark: SparkSession, folder: str) -> DataFrame:
     """Where hourly figures by publish time and by post time disagree."""
-    return messages.reconcile_clocks(_reviews(spark, folder))
+    return messages.reconcile_clocks(_deliveries(spark, folder))
 
 
 REVIEWS_RECONCILE_CLOCKS_SQL = f"""
@@ -94,6 +95,44 @@ WHERE moved_in > 0 OR moved_out > 0
 """
 
 
+def review_repeat_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many surplus copies of each hour's reviews came from redelivery, and how many from resending."""
+    return messages.repeat_rates(_deliveries(spark, folder))
+
+
+REVIEW_REPEAT_RATES_SQL = f"""
+WITH {DELIVERIES},
+dated AS (
+    SELECT *, date_trunc('hour', min(publish_time) OVER (PARTITION BY url, score, post_time)) AS hour_start
+    FROM deliveries
+)
+SELECT hour_start, count(DISTINCT (url, score, post_time)) AS num_reviews,
+       count(*) - count(DISTINCT (url, score, post_time, message_id)) AS redelivered,
+       count(*) - redelivered - num_reviews AS resent, 1 - num_reviews / count(*) AS surplus_share
+FROM dated
+GROUP BY hour_start
+"""
+
+
+def review_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of deliveries that five-minute windows would lose under each of several grace periods."""
+    return lateness_profile(_deliveries(spark, folder))
+
+
+REVIEW_LATENESS_PROFILE_SQL = f"""
+WITH {DELIVERIES},
+behind AS (
+    SELECT max(publish_time) OVER earlier - (stats_window + INTERVAL 300 SECONDS) AS overdue
+    FROM deliveries
+    WINDOW earlier AS (ORDER BY epoch_us(receive_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT grace_seconds, count(*) FILTER (overdue >= to_seconds(grace_seconds)) AS late_reviews,
+       count(*) AS num_reviews, late_reviews / num_reviews AS late_share
+FROM (SELECT overdue, unnest([0, 10, 60, 300, 900, 3600, 14400, 86400]) AS grace_seconds FROM behind)
+GROUP BY grace_seconds
+"""
+
+
 def approx_review_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated hourly quantiles of the delays from posting to publishing and from publishing to receiving."""
-    return messages.delay_quantiles(_reviews(spark, folder))
+    return messages.delay_quantiles(_deliveries(spark, folder))

@@ -20,15 +20,15 @@ from siftwell.streaming.runner import Run
 
 def discover_categories(spark: SparkSession, folder: str, day: str = "2021/04/09") -> DataFrame:
     """The written list of one day's services, each beside that day's counts of uncategorized and broken lines."""
-    box = Sandbox(spark, folder)
-    box.restore_logs()
-    box.ensure_folder(f"{box.log_export}/{day}")
-    found = list_categories(spark, f"{box.log_export}/{day}/*.json", box.output)
-    return read_lines(spark, box.output).select(
-        F.col("raw_line").alias("category"),
-        F.lit(found.uncategorized).cast("bigint").alias("uncategorized_lines"),
-        F.lit(found.parse_errors).cast("bigint").alias("parse_errors"),
-    )
+    with Sandbox(spark, folder) as box:
+        box.restore_logs()
+        box.ensure_folder(f"{box.log_export}/{day}")
+        found = list_categories(spark, f"{box.log_export}/{day}/*.json", box.output)
+        return read_lines(spark, box.output).select(
+            F.col("raw_line").alias("category"),
+            F.lit(found.uncategorized).cast("bigint").alias("uncategorized_lines"),
+            F.lit(found.parse_errors).cast("bigint").alias("parse_errors"),
+        )
 
 
 DISCOVER_CATEGORIES_SQL = rf"""
@@ -44,9 +44,9 @@ WHERE category IS NOT NULL
 
 def merge_categories(spark: SparkSession, folder: str, staged: str = "categories-2021-04-08-17.txt") -> DataFrame:
     """The registry after one staged list has been merged into it and removed."""
-    box = Sandbox(spark, folder)
-    box.restore_lists()
-    return jobs.merge_staged(spark, box.lists, staged, retire=box.remove)
+    with Sandbox(spark, folder) as box:
+        box.restore_lists()
+        return jobs.merge_staged(spark, box.lists, staged, retire=box.remove)
 
 
 MERGE_CATEGORIES_SQL = rf"""
@@ -58,9 +58,9 @@ SELECT category, category NOT IN (FROM registry) AS is_new FROM (FROM registry U
 
 def registry_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """The registry after all the hourly lists that earlier runs left behind have been merged and removed."""
-    box = Sandbox(spark, folder)
-    box.restore_lists()
-    return jobs.merge_all_staged(spark, box.lists, retire=box.remove)
+    with Sandbox(spark, folder) as box:
+        box.restore_lists()
+        return jobs.merge_all_staged(spark, box.lists, retire=box.remove)
 
 
 REGISTRY_CATCH_UP_SQL = rf"""
@@ -84,10 +84,10 @@ def hourly_category_update(
     spark: SparkSession, folder: str, run_hour: datetime = datetime(2021, 4, 9, 20, tzinfo=UTC)
 ) -> DataFrame:
     """The registry after the hourly run that discovers, stages and merges the previous hour's services."""
-    box = Sandbox(spark, folder)
-    box.restore_logs()
-    box.restore_lists()
-    return jobs.update_hourly(spark, box.log_export, box.lists, run_hour)
+    with Sandbox(spark, folder) as box:
+        box.restore_logs()
+        box.restore_lists()
+        return jobs.update_hourly(spark, box.log_export, box.lists, run_hour)
 
 
 HOURLY_CATEGORY_UPDATE_SQL = f"""
@@ -121,11 +121,11 @@ FROM registry FULL JOIN sightings USING (category)
 
 def stream_category_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The registry table as kept by the stream of log files, across a stop and restart."""
-    box = Sandbox(spark, folder)
-    for _ in box.deliver_logs():
-        lines = stream_log_tree(spark, box.log_export)
-        start_registry(lines, Run(box.checkpoint), box.table, box.snapshot.registry()).awaitTermination()
-    return tables.service_registry(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        for _ in box.deliver_logs():
+            lines = stream_log_tree(spark, box.log_export)
+            start_registry(lines, Run(box.checkpoint), box.table, box.snapshot.registry()).awaitTermination()
+        return tables.service_registry(spark, box.table).read()
 
 
 STREAM_CATEGORY_REGISTRY_SQL = f"""

@@ -14,13 +14,15 @@ from siftwell.sources import tables
 from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.snapshot import Snapshot
 
+_ARCHIVED_HOURS = HourRange(datetime(2022, 10, 31), datetime(2022, 11, 7, 12))
+
 
 def hourly_review_scores(spark: SparkSession, folder: str, date: str = "20221106", hour_of_day: int = 19) -> DataFrame:
     """The hourly table after one hour has been loaded into it from its day folder."""
-    box = Sandbox(spark, folder)
-    box.restore_archive()
-    jobs.load_hour(spark, box.archive, date, hour_of_day, box.table)
-    return tables.hourly_scores(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        box.restore_archive()
+        jobs.load_hour(spark, box.archive, date, hour_of_day, box.table)
+        return tables.hourly_scores(spark, box.table).read()
 
 
 HOURLY_REVIEW_SCORES_SQL = f"""
@@ -34,12 +36,13 @@ GROUP BY url
 
 def hourly_review_scores_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table after a backfill of all archived days that stopped halfway and was run again."""
-    box = Sandbox(spark, folder)
-    days = list(filter(None, map(try_parse_day, box.restore_archive().days())))
-    for reached in (days[: len(days) // 2], days):
-        if reached:
-            jobs.catch_up(spark, box.archive, HourRange.whole_days(reached[0], reached[-1]), box.table, box.checkpoint)
-    return tables.hourly_scores(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        days = list(filter(None, map(try_parse_day, box.restore_archive().days())))
+        for reached in (days[: len(days) // 2], days):
+            if reached:
+                hours = HourRange.whole_days(reached[0], reached[-1])
+                jobs.catch_up(spark, box.archive, hours, box.table, progress=box.checkpoint)
+        return tables.hourly_scores(spark, box.table).read()
 
 
 HOURLY_REVIEW_SCORES_CATCH_UP_SQL = f"""
@@ -92,15 +95,13 @@ GROUP BY url
 """
 
 
-def score_table_replace_hours(
-    spark: SparkSession, folder: str, hours: HourRange = HourRange(datetime(2022, 10, 31), datetime(2022, 11, 7, 12))
-) -> DataFrame:
+def score_table_replace_hours(spark: SparkSession, folder: str, hours: HourRange = _ARCHIVED_HOURS) -> DataFrame:
     """The stored hourly table after a range of its hours has been recomputed from the archive."""
-    box = Sandbox(spark, folder)
-    box.restore_hourly_scores()
-    box.restore_archive()
-    jobs.replace_hours(spark, box.archive, hours, box.table)
-    return tables.hourly_scores(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        box.restore_hourly_scores()
+        box.restore_archive()
+        jobs.replace_hours(spark, box.archive, hours, box.table)
+        return tables.hourly_scores(spark, box.table).read()
 
 
 SCORE_TABLE_REPLACE_HOURS_SQL = f"""
@@ -120,12 +121,12 @@ def score_table_merge_late(
     spark: SparkSession, folder: str, archive_start: datetime = datetime(2022, 10, 31, tzinfo=UTC)
 ) -> DataFrame:
     """The repaired hourly table after the reviews posted before the archive began have been merged into it."""
-    box = Sandbox(spark, folder)
-    box.restore_hourly_scores()
-    jobs.repair(spark, box.table)
-    late = box.snapshot.archived_reviews().where(F.col("post_time") < epoch_millis(archive_start))
-    jobs.merge_reviews(late, box.table, f"posted before {archive_start.isoformat()}")
-    return tables.hourly_scores(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        box.restore_hourly_scores()
+        jobs.repair(spark, box.table)
+        late = box.snapshot.archived_reviews().where(F.col("post_time") < epoch_millis(archive_start))
+        jobs.merge_reviews(late, box.table, f"posted before {archive_start.isoformat()}")
+        return tables.hourly_scores(spark, box.table).read()
 
 
 SCORE_TABLE_MERGE_LATE_SQL = f"""
@@ -143,9 +144,9 @@ GROUP BY url, date
 
 def score_table_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table without the rows that reruns appended, and how many rows each one stands for."""
-    box = Sandbox(spark, folder)
-    box.restore_hourly_scores()
-    return jobs.repair(spark, box.table).kept
+    with Sandbox(spark, folder) as box:
+        box.restore_hourly_scores()
+        return jobs.repair(spark, box.table).kept
 
 
 SCORE_TABLE_REPAIR_SQL = f"WITH {STORED_SCORES} SELECT * FROM stored"
@@ -163,6 +164,26 @@ SELECT *, date_diff('hour', gap_start, gap_end) AS missing_hours FROM steps WHER
 """
 
 
+def score_table_stale_hours(spark: SparkSession, folder: str, hours: HourRange = _ARCHIVED_HOURS) -> DataFrame:
+    """The hours in which the stored table disagrees with the archive, to tell which need replacing."""
+    snapshot = Snapshot(spark, folder)
+    return scores.stale_hours(snapshot.hourly_scores(), snapshot.archived_reviews(), hours)
+
+
+SCORE_TABLE_STALE_HOURS_SQL = f"""
+WITH {REVIEWS}, {STORED_SCORES},
+archived AS (SELECT url, post_hour AS date, count(*) AS reviews, avg(score) AS mean FROM reviews GROUP BY ALL)
+SELECT date, coalesce(sum(num_reviews), 0)::BIGINT AS stored_reviews,
+       coalesce(sum(reviews), 0)::BIGINT AS archived_reviews,
+       count(*) - count(num_reviews) AS missing_urls, count(*) - count(reviews) AS extra_urls,
+       count(*) FILTER (num_reviews <> reviews OR abs(avg_score - mean) > 1e-9) AS changed_urls
+FROM stored FULL JOIN archived USING (url, date)
+WHERE date >= TIMESTAMP '2022-10-31 00:00:00' AND date < TIMESTAMP '2022-11-07 12:00:00'
+GROUP BY date
+HAVING missing_urls + extra_urls + changed_urls > 0
+"""
+
+
 def review_score_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored hourly scores rolled up to URL and day, URL, day and overall."""
     return scores.roll_up_scores(Snapshot(spark, folder).hourly_scores())

@@ -125,10 +125,11 @@ QUALIFY position <= 10
 
 def stream_service_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The five-minute windows in which a service logged errors, from the log stream, across a stop and restart."""
-    box = Sandbox(spark, folder)
-    for _ in box.deliver_logs():
-        start_error_counts(stream_lines(spark, f"{box.logs}/**/*"), Run(box.checkpoint), box.table).awaitTermination()
-    return services.windows_with_errors(tables.service_windows(spark, box.table).read())
+    with Sandbox(spark, folder) as box:
+        for _ in box.deliver_logs():
+            lines = stream_lines(spark, f"{box.logs}/**/*")
+            start_error_counts(lines, Run(box.checkpoint), box.table).awaitTermination()
+        return services.windows_with_errors(tables.service_windows(spark, box.table).read())
 
 
 STREAM_SERVICE_ERRORS_SQL = f"""

@@ -15,10 +15,10 @@ from siftwell.streaming.words import start_word_totals
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of the text files with its count, as written in ``word: n`` lines."""
-    box = Sandbox(spark, folder)
-    box.restore_texts()
-    write_word_counts(spark, f"{box.texts}/**/*", box.output)
-    return words.parse_counts(read_lines(spark, box.output))
+    with Sandbox(spark, folder) as box:
+        box.restore_texts()
+        write_word_counts(spark, f"{box.texts}/**/*", box.output)
+        return words.parse_counts(read_lines(spark, box.output))
 
 
 WORD_COUNT_SQL = f"""
@@ -30,11 +30,11 @@ GROUP BY word
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """The table of word counts as kept by the stream of text files, across a stop and restart."""
-    box = Sandbox(spark, folder)
-    for _ in box.deliver_texts():
-        lines = stream_lines(spark, f"{box.texts}/**/*").withColumn("file_path", original_file("file_path"))
-        start_word_totals(lines, Run(box.checkpoint), box.table).awaitTermination()
-    return tables.word_totals(spark, box.table).read()
+    with Sandbox(spark, folder) as box:
+        for _ in box.deliver_texts():
+            lines = stream_lines(spark, f"{box.texts}/**/*").withColumn("file_path", original_file("file_path"))
+            start_word_totals(lines, Run(box.checkpoint), box.table).awaitTermination()
+        return tables.word_totals(spark, box.table).read()
 
 
 STREAM_WORD_COUNT_SQL = f"""

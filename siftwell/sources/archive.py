@@ -5,7 +5,8 @@ Two layouts are read side by side, so an existing archive can simply be written
     root/YYYYMMDD/reviews-HHMM.NN
     root/day=YYYYMMDD/slot=HHMM/load=<name>/part-*.parquet
 
-The second is the one that is written. A load is one write, such as a micro-batch; writing it again replaces it.
+The second is the one that is written. A load is one write, such as a shard of a micro-batch, and writing it
+again replaces it.
 
 Compaction adds a *rewrite*: a load with a ``_replaces`` file that lists the files it stands in for. Creating
 that file switches readers from the old files to the new ones in one step, with nothing deleted.
@@ -14,7 +15,7 @@ that file switches readers from the old files to the new ones in one step, with
 import json
 import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
@@ -22,18 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import schemas
-from siftwell.functions.times import MINUTE, clock_label, day_label, period_number, period_start
+from siftwell.functions.times import MINUTE, clock_label, day_label, period_start
 from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
-from siftwell.session import shuffle_partitions
 from siftwell.sources.files import (
     FileStore,
     empty_frame,
     file_reader,
     file_writer,
     glob_escape,
-    partitioned_writer,
-    replacing_partitions,
     unique_name,
+    write_partitions,
 )
 
 DEFAULT_SHARDS = 4
@@ -54,10 +53,11 @@ class RewriteMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class DayFiles:
-    """The files of one day, by their paths relative to the archive's root."""
+    """The files of one day, by their paths relative to the archive's root, and the reviews in the live ones."""
 
     live: list[str]
     replaced: list[str]
+    reviews: DataFrame = field(compare=False, repr=False)
 
     def is_compact(self) -> bool:
         """Whether the day is a single file, or the files of a single rewrite."""
@@ -65,6 +65,12 @@ class DayFiles:
         return len(self.live) <= 1 or (len(folders) == 1 and _REWRITE in self.live[0])
 
 
+def stack_days(frames: Mapping[str | None, DataFrame]) -> DataFrame:
+    """The rows of one or more days together, each with its ``day``."""
+    days = (frame.withColumn("day", F.lit(day).cast("string")) for day, frame in frames.items())
+    return reduce(DataFrame.unionByName, days)
+
+
 def _unit(path: str) -> str:
     """What a rewrite records as replaced: a file, or all of a streamed load, whose replay has new file names."""
     streamed = "/load=" in path and f"/slot={_WHOLE_DAY}/" not in path
@@ -108,20 +114,18 @@ class ReviewArchive:
     def _day_files(self, folders: Sequence[str]) -> DayFiles:
         finished = self._finished_rewrites(folders)
         replaced = set().union(*finished.values())
-        (qualified_root,) = self._store.glob(glob_escape(self.root))
-        root_path = _without_scheme(qualified_root)
-        found = sorted(
-            posixpath.relpath(_without_scheme(unquote(uri)), root_path) for uri in self._scan(folders).inputFiles()
-        )
+        scan = self._scan(folders)
+        qualified_root = self._store.qualify(self.root)
+        found = sorted(_relative(unquote(uri), qualified_root) for uri in scan.inputFiles())
         visible = [path for path in found if _REWRITE not in path or posixpath.dirname(path) in finished]
-        return DayFiles(
-            live=[path for path in visible if _unit(path) not in replaced],
-            replaced=[path for path in visible if _unit(path) in replaced],
-        )
+        live = [path for path in visible if _unit(path) not in replaced]
+        # A scan keeps the listing it was made with, so it stands for exactly the files that were found.
+        return DayFiles(live, sorted(set(visible) - set(live)), scan if live == found else self._scan(live))
 
     def files(self, days: Sequence[str] | None = None) -> dict[str, DayFiles]:
-        """The files of the given days, or of all."""
-        return {day: self._day_files(folders) for day, folders in self._folders(days).items()}
+        """The files of the given days, or of all. Days without a live file are left out."""
+        listed = {day: self._day_files(folders) for day, folders in self._folders(days).items()}
+        return {day: found for day, found in listed.items() if found.live}
 
     def _sources(self, days: Sequence[str] | None) -> dict[str, list[str]]:
         """What to read for each day: its folders, or single files where some have been replaced."""
@@ -145,48 +149,40 @@ class ReviewArchive:
 
     def read_by_day(self, days: Sequence[str] | None = None) -> DataFrame:
         """Like ``read``, with each review's ``day``."""
-        return self.read_files(self._sources(days))
+        scans = {day: self._scan(paths) for day, paths in self._sources(days).items()}
+        return stack_days(scans or {None: self._scan([])})
 
     def read_by_window(self, days: Sequence[str] | None = None) -> DataFrame:
         """Like ``read_by_day``, with each review's window ``slot``, which is null once it has been compacted."""
         slot = F.regexp_extract(F.input_file_name(), _SLOT_IN_PATH, 1)
         return self.read_by_day(days).withColumn("slot", slot).replace("", None, "slot")
 
-    def read_files(self, paths_by_day: Mapping[str, Sequence[str]]) -> DataFrame:
-        """The reviews in exactly these files, with their ``day``."""
-        days = (self._scan(paths).withColumn("day", F.lit(day)) for day, paths in paths_by_day.items())
-        return reduce(DataFrame.unionByName, days, self._scan([]).withColumn("day", F.lit(None).cast("string")))
-
-    def read_bytes(self, paths_by_day: Mapping[str, Sequence[str]]) -> DataFrame:
-        """The ``content`` of each of these files, with its ``day``."""
+    def read_bytes(self, files: Mapping[str, DayFiles]) -> DataFrame:
+        """The ``content`` of each live file, with its ``day``."""
         reader = file_reader(self._spark).format("binaryFile")
-        days = [
-            reader.load(self._patterns(paths)).select("content", F.lit(day).alias("day"))
-            for day, paths in paths_by_day.items()
-        ]
-        return reduce(DataFrame.unionByName, days)
+        return stack_days({day: reader.load(self._patterns(found.live)) for day, found in files.items()})
 
     def add_windows(
         self, reviews: DataFrame, load: str, seconds: int = ARCHIVE_WINDOW_SECONDS, shards: int = DEFAULT_SHARDS
     ) -> None:
-        """File reviews by the window of their ``publish_time``, each window's spread over ``shards`` files."""
+        """File reviews by the window of their ``publish_time``, spreading each window over ``shards`` folders.
+
+        A shard is one file unless it is too large for one task.
+        """
         window = period_start("publish_time", seconds)
         shard = F.pmod(F.xxhash64(*reviews.columns), F.lit(shards))
-        tasks = max(shards, shuffle_partitions(self._spark))
-        # Consecutive task numbers, unlike hashes, never put two shards of a window into the same task and file.
-        task = F.pmod(period_number("publish_time", seconds) * shards + shard, F.lit(tasks)).cast("int")
-        filed = reviews.repartitionById(tasks, task).select(
+        filed = reviews.select(
             *schemas.REVIEW.names,
             day_label(window).alias("day"),
             clock_label(window, with_seconds=seconds % MINUTE != 0).alias("slot"),
-            F.lit(load).alias("load"),
+            F.concat_ws(".", F.lit(load), shard).alias("load"),
         )
-        replacing_partitions(file_writer(filed).partitionBy(*_LEVELS)).parquet(self.root)
+        write_partitions(filed, self.root, _LEVELS)
 
     def add_days(self, reviews: DataFrame, load: str) -> None:
         """File reviews by their ``day`` alone, in files of a size that suits later scans."""
         filed = reviews.select(*schemas.REVIEW.names, "day", F.lit(_WHOLE_DAY).alias("slot"), F.lit(load).alias("load"))
-        replacing_partitions(partitioned_writer(filed, _LEVELS)).parquet(self.root)
+        write_partitions(filed, self.root, _LEVELS)
 
     def rewrite(
         self,
@@ -217,6 +213,6 @@ class ReviewArchive:
                 self._store.write_text(f"{target}/{_REPLACES}", json.dumps(sorted(units)))
 
 
-def _without_scheme(uri: str) -> str:
-    """The part of a qualified path after ``scheme:``, however many slashes follow that."""
-    return "/" + uri.partition(":")[2].lstrip("/")
+def _relative(path: str, root: str) -> str:
+    """One qualified path relative to another, however many slashes follow their ``scheme:``."""
+    return posixpath.relpath(*("/" + qualified.partition(":")[2].lstrip("/") for qualified in (path, root)))

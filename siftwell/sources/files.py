@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siftwell.session import temporary_settings
+
 # Log exports have colons in their names, for which Hadoop's checksummed local file system cannot name a
 # checksum file. These options choose the plain one. They have no effect on other file systems.
 FILE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Writing many small files takes its time per file, not per byte, so such work is not merged into one task.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # Jobs do not delete files that they found. They pass those they have made redundant to a function like this.
 Retire = Callable[[list[str]], None]
 
@@ -27,14 +32,17 @@ def file_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.options(**FILE_OPTIONS)
 
 
-def partitioned_writer(frame: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over as many tasks as it needs."""
-    return file_writer(frame.hint("rebalance", *columns)).partitionBy(*columns)
-
+def write_partitions(
+    frame: DataFrame, root: str, columns: Sequence[str], file_format: str = "parquet", replace: bool = True
+) -> None:
+    """Write ``key=value`` folders. A small partition gets one file, a large one as many tasks as it needs.
 
-def replacing_partitions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a writer replace the partitions it has rows for and leave all others, so that reruns are harmless."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    The partitions that get rows are replaced and all others stay, so a rerun is harmless. Where ``root`` is
+    known to be new, ``replace=False`` saves the work of that.
+    """
+    writer = file_writer(frame.hint("rebalance", *columns)).partitionBy(*columns)
+    with temporary_settings(frame.sparkSession, MANY_FILES):
+        writer.save(root, file_format, "overwrite" if replace else "append", partitionOverwriteMode="dynamic")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -79,6 +87,10 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualify(self, path: str) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def _children(self, folder: str, want_folders: bool) -> list[str]:
         if not self.exists(folder):
             return []

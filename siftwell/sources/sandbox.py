@@ -5,8 +5,11 @@ import posixpath
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from typing import Self
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from siftwell.functions.paths import archive_day
 from siftwell.session import shared_folder
 from siftwell.sources import tables, topic
 from siftwell.sources.archive import ReviewArchive
-from siftwell.sources.files import FileStore, glob_escape, partitioned_writer
+from siftwell.sources.files import FileStore, glob_escape, write_partitions
 from siftwell.sources.snapshot import LOG_EXPORT, Snapshot
 from siftwell.sources.text import to_stored_line
 
@@ -50,7 +53,10 @@ def original_file(path: Column | str) -> Column:
 
 
 class Sandbox:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the program ends.
+    """A new folder under ``spark.checkpoint.dir``, to be used in a ``with`` block.
+
+    Unpacked inputs go when the block ends. What jobs have stored stays until the program does, so that frames
+    which read it can be returned.
 
     ``restore_*`` unpack a table at once. ``deliver_*`` unpack it in two halves and yield after each, so that
     a stream can be stopped and restarted in between.
@@ -62,7 +68,7 @@ class Sandbox:
         parent = shared_folder(spark)
         self._store = FileStore(spark, parent)
         self._root = self._store.new_folder(parent, "sandbox-")
-        atexit.register(self.remove, [self._root])
+        atexit.register(self._remove_all)
 
         self.logs = self.path("logs")
         self.log_export = f"{self.logs}/{LOG_EXPORT}"
@@ -74,6 +80,16 @@ class Sandbox:
         self.output = self.path("output")
         self.checkpoint = self.path("checkpoint")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove([self.logs, self.lists, self.texts, self.topic])
+
+    def _remove_all(self) -> None:
+        with suppress(Py4JError, ConnectionError):
+            self.remove([self._root])
+
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
@@ -90,7 +106,7 @@ class Sandbox:
         """Write one file for each value of ``keys``, called ``name(*values)``; a large one comes in pieces."""
         self._store.ensure_folder(folder)
         with self._store.draft_folder(self._root) as draft:
-            partitioned_writer(rows, keys).save(draft, file_format)
+            write_partitions(rows, draft, keys, file_format, replace=False)
             pieces: Counter[str] = Counter()
             for found in self._store.glob(glob_escape(draft) + "/*=*" * len(keys) + "/part-*"):
                 steps = found.split("/")[-len(keys) - 1 :]
@@ -130,7 +146,7 @@ class Sandbox:
         time = F.unix_micros(order)
         (middle,) = messages.agg(F.coalesce(F.percentile_approx(time, 0.5, 100), F.lit(0))).first()
         for half in (time <= middle, time > middle):
-            topic.deliver(messages.where(half), self.topic)
+            topic.deliver(messages.where(half).hint("rebalance"), self.topic)
             yield
 
     def restore_archive(self) -> ReviewArchive:

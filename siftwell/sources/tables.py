@@ -1,11 +1,19 @@
 """The tables that the jobs maintain: their schemas and how they are partitioned."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from siftwell import schemas
 from siftwell.functions.times import hour_label, utc_date
 from siftwell.sources.table import Table
 
+# Tables without a time column are partitioned by a hash of their key. Stored tables depend on this number.
+_BUCKETS = 16
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+
 
 def hourly_scores(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, schemas.HOURLY_SCORES, utc_date("date"))
@@ -33,8 +41,8 @@ def service_windows(spark: SparkSession, root: str) -> Table:
 
 
 def service_registry(spark: SparkSession, root: str) -> Table:
-    return Table(spark, root, schemas.SERVICE_REGISTRY)
+    return Table(spark, root, schemas.SERVICE_REGISTRY, _bucket("category"))
 
 
 def word_totals(spark: SparkSession, root: str) -> Table:
-    return Table(spark, root, schemas.WORD_TOTALS)
+    return Table(spark, root, schemas.WORD_TOTALS, _bucket("word"))

@@ -18,7 +18,7 @@ from siftwell.operators.windows import STATS_WINDOW_SECONDS, Frontier
 from siftwell.session import cached, materialize
 from siftwell.sources import tables
 from siftwell.sources.archive import DEFAULT_SHARDS, ReviewArchive
-from siftwell.sources.files import FILE_OPTIONS, file_writer, read_partitioned, replacing_partitions
+from siftwell.sources.files import FILE_OPTIONS, read_partitioned, write_partitions
 from siftwell.sources.table import Change
 from siftwell.streaming.runner import Run, accumulate_into, for_each_batch
 
@@ -107,7 +107,7 @@ def start_punctual_stats(
         frontier = Frontier(**version.notes.get("frontier", {}))
         with cached(windows.mark_late(parse_reviews(batch), window_seconds, grace_seconds, frontier)) as marked:
             late = marked.where("late").select(*schemas.DELIVERED_REVIEW.names, F.lit(str(change)).alias("load"))
-            replacing_partitions(file_writer(late.hint("rebalance")).partitionBy("load")).parquet(late_output)
+            write_partitions(late, late_output, ["load"])
             notes = {"frontier": asdict(frontier.advanced_by(marked))}
             table.merge(windows.punctual_stats(marked), windows.pool_punctual_stats, change, notes)
 
@@ -141,7 +141,7 @@ def start_distinct_messages(messages: DataFrame, run: Run, output: str) -> Strea
             seen = _read_loads(spark, output).where(overlapping & message_id.between(least, greatest))
             labels = {"load": F.lit(str(change)), "min_id": F.lit(least), "max_id": F.lit(greatest)}
             fresh = arrived.join(seen.select(message_id), "message_id", "left_anti").withColumns(labels)
-            replacing_partitions(file_writer(fresh).partitionBy(*labels)).parquet(output)
+            write_partitions(fresh, output, list(labels))
 
     return for_each_batch(messages, run, handle)
 

@@ -1,14 +1,12 @@
 """The Spark session of the tests, and builders for small frames."""
 
-from contextlib import contextmanager
-
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siftwell import schemas
-from siftwell.session import build_session
+from siftwell.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -28,33 +26,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings for its block."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_if_large(settings):
+def as_if_large(spark):
     """Make Spark treat a few rows as it would very many: no merging of small tasks, no automatic broadcasts."""
-    with settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    ):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
         yield
 
 

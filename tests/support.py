@@ -119,8 +119,8 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         result = connection.sql(statement)
-        rows = [tuple(v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row) for row in result.fetchall()]
-        return list(result.columns), rows
+        columns, rows = list(result.columns), result.fetchall()
+    return columns, [tuple(v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row) for row in rows]
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:

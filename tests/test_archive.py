@@ -11,7 +11,17 @@ from siftwell.operators.archive import audit_days
 from siftwell.plans.archive import archive_compact
 from siftwell.sources.archive import ReviewArchive, RewriteMismatch
 from siftwell.sources.files import FileStore
-from tests.support import assert_matches_sql, assert_rows, at, data_folder, millis, remove_files, rows_of, stopped_at, write_reviews
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_folder,
+    millis,
+    remove_files,
+    rows_of,
+    stopped_at,
+    write_reviews,
+)
 
 
 @pytest.fixture
@@ -29,7 +39,8 @@ def small_files(root, archive):
     """Three files on each of two days. Returns their rows."""
     for day in ("20221106", "20221107"):
         for shard in range(3):
-            write_reviews(root / f"{day}/reviews-0015.0{shard}", ("same", 1.0, 1), (None, None, None), (day, 2.5, shard))
+            rows = [("same", 1.0, 1), (None, None, None), (day, 2.5, shard)]
+            write_reviews(root / f"{day}/reviews-0015.0{shard}", *rows)
     return rows_of(archive.read_by_day())
 
 
@@ -42,7 +53,7 @@ def test_each_window_is_spread_over_its_shards_and_a_load_replaces_itself(frame,
     times = [at("2022-11-06T23:59:59.999999"), at("2022-11-07T00:00")] * 100
     for _ in range(2):
         archive.add_windows(deliveries(frame, times), "first", shards=3)
-    assert len(list(root.glob("day=20221107/slot=0000/load=first/*.parquet"))) == 3
+    assert len(list(root.glob("day=20221107/slot=0000/load=first.*/*.parquet"))) == 3
     counts = archive.read_by_window().groupBy("day", "slot").count()
     assert_rows(counts, [("20221106", "2345", 100), ("20221107", "0000", 100)])
 

@@ -38,6 +38,8 @@ def inputs(frame, tmp_path, run):
         "lines": "--lines @/logs/**/*.json",
         "export": "--export @/logs",
         "known": "--known @/lists",
+        "routed": "--routed @/routed",
+        "hours": "--hours 2022-11-07 2022-11-08",
         "day": "--day 2022-11-08",
         "train_before": "--train-before 2021-04-09T19",
     }

@@ -52,8 +52,8 @@ def test_labels_are_utc_and_parse_back(check):
     check(times.hour_label, {moment: "2022-11-06-01"}, "timestamp")
     check(times.clock_label, {moment: "0105"}, "timestamp")
     check(lambda t: times.parse_hour_label(times.hour_label(t)), {moment: at("2022-11-06T01")}, "timestamp")
-    there_and_back = {moment: moment}
-    check(lambda t: times.parse_day_and_clock(times.day_label(t), times.clock_label(t, True)), there_and_back, "timestamp")
+    check(lambda t: times.clock_label(t, with_seconds=True), {moment: "010507"}, "timestamp")
+    check(lambda clock: times.parse_day_and_clock(F.lit("20221106"), clock), {"010507": moment, "0160": None})
 
 
 def test_export_hours(check):
@@ -72,10 +72,8 @@ def test_service_folders_are_distinct_and_short(frame):
 
 
 def test_words(check):
-    check(
-        text.words,
-        {"The the don't 'tis x2y café it’s '": ["The", "the", "don't", "'tis", "x", "y", "caf", "it", "s", "'"], " ": []},
-    )
+    words = ["The", "the", "don't", "'tis", "x", "y", "caf", "it", "s", "'"]
+    check(text.words, {"The the don't 'tis x2y café it’s '": words, " ": []})
 
 
 def test_listed_names_split_like_python_at_every_character(check):
@@ -115,7 +113,9 @@ def test_message_shapes(check):
     )
 
 
-@pytest.mark.parametrize("day, hour", [("20220230", 1), ("2022-11-06", 1), ("2022116", 1), ("20221106", 24), ("20221106", -1)])
+@pytest.mark.parametrize(
+    "day, hour", [("20220230", 1), ("2022-11-06", 1), ("2022116", 1), ("20221106", 24), ("20221106", -1)]
+)
 def test_impossible_hours_are_refused(day, hour):
     with pytest.raises(ValueError):
         HourRange.one_hour(day, hour)

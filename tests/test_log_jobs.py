@@ -10,8 +10,9 @@ from siftwell import schemas
 from siftwell.hours import HourRange
 from siftwell.jobs import logs as jobs
 from siftwell.jobs.discovery import list_categories
+from siftwell.operators.logs import audit_routing
 from siftwell.operators.services import windows_with_errors
-from siftwell.sources.log_tree import LogQuarantine, ServiceFolders, read_log_hours, stream_log_tree
+from siftwell.sources.log_tree import LogQuarantine, ServiceFolders, read_log_hours, read_log_tree, stream_log_tree
 from siftwell.sources.table import read_table
 from siftwell.sources.text import read_lines, stream_lines
 from siftwell.streaming import logs as streams
@@ -87,6 +88,19 @@ def test_files_of_a_category_that_left_the_list_are_handed_over(spark, tmp_path,
     assert retired == [str(path) for path in tmp_path.glob("output/category=007/*/*.txt")] != []
 
 
+def test_the_audit_notices_a_changed_line_and_a_stray_folder(spark, tmp_path, tree, lists, output):
+    write_file(tmp_path / "lists/categories-all.txt", "a 007")
+    jobs.route_hour(spark, tree, TWENTY, lists, output)
+    (routed_file,) = tmp_path.glob("output/category=007/*/*.txt")
+    write_file(routed_file, log_line("007") + " ")
+    write_file(tmp_path / "output/category=stray/hour=2021-04-09-19/part-0.txt", log_line("stray"))
+    audit = audit_routing(read_log_tree(spark, tree), ServiceFolders(spark, output).read())
+    assert_rows(
+        audit.where(F.col("category").isin("a", "007", "stray")).drop("file_hour"),
+        [("a", "complete", 2, 2), ("a", "unrouted", 1, 0), ("007", "differs", 1, 1), ("stray", "orphaned", 0, 1)],
+    )
+
+
 def test_lines_are_counted_even_if_none_is_routed(spark, tree, lists, output):
     assert jobs.route_hour(spark, tree, TWENTY, lists, output)["unrouted"] == 12
     assert jobs.route_hour(spark, tree, at("2030-01-01"), lists, output)["categorized"] == 0

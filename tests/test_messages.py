@@ -1,11 +1,14 @@
 """Parsing, rejecting and publishing review messages. The broken payloads are made up for the test."""
 
+import json
+import math
 import random
 from datetime import timedelta
 
 import pytest
 
 from siftwell import schemas
+from siftwell.functions.times import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS
 from siftwell.jobs import messages as jobs
 from siftwell.operators.messages import check_messages, delay_quantiles, parse_reviews, reconcile_clocks
 from siftwell.plans.messages import reviews_publish_replay
@@ -50,6 +53,32 @@ def test_each_defect_has_its_reason(messages):
     assert [row.reason for row in found] == list(REASONS.values())
 
 
+def review_in(body):
+    """What Python's own parser finds in a payload, or None if that is not a review."""
+    try:
+        url, score, post_time = map(json.loads(body.decode()).get, ("url", "review", "post_time"))
+    except (ValueError, AttributeError):
+        return None
+    typed = type(url) is str and type(score) in (int, float) and type(post_time) is int
+    in_range = typed and math.isfinite(score) and MIN_EPOCH_MILLIS <= post_time <= MAX_EPOCH_MILLIS
+    return (url, float(score), post_time) if in_range else None
+
+
+def test_randomly_damaged_payloads_are_read_like_python_does(messages):
+    chance = random.Random(12)
+    inserts = [b"", b"\xff", "é".encode(), *(bytes([code]) for code in b'{}":,\\ \n\x7f0123e.-')]
+    payloads = []
+    for _ in range(20_000):
+        body = payload("a/b", 4.5, 1667822401053)
+        for _ in range(chance.randint(1, 2)):
+            cut = chance.randint(0, len(body))
+            body = body[:cut] + chance.choice(inserts) + body[cut + chance.randint(0, 1) :]
+        payloads.append(body)
+    expected = [(number, *review) for number, body in enumerate(payloads) if (review := review_in(body))]
+    assert 1000 < len(expected) < 19_000
+    assert_rows(parse_reviews(messages(payloads)).select("message_id", "url", "score", "post_time"), expected)
+
+
 def test_a_review_is_typed_and_stamped_in_whole_seconds(frame):
     received = at("1970-01-01T00:00:09.999")
     parsed = parse_reviews(frame([(7, b'{"url":"a\\/b","review":4,"post_time":1}', NOON, received)], schemas.MESSAGE))

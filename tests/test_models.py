@@ -30,7 +30,8 @@ def plain_k_means(points, iterations):
     centres, assigned = list(STARTING_CENTRES), None
     for _ in range(iterations):
         gaps = {url: [math.dist(point, centre) ** 2 for centre in centres] for url, point in points.items()}
-        before, assigned = assigned, {url: [g <= min(gap) + 1e-12 for g in gap].index(True) for url, gap in gaps.items()}
+        before = assigned
+        assigned = {url: [g <= min(gap) + 1e-12 for g in gap].index(True) for url, gap in gaps.items()}
         for number in set(assigned.values()):
             centres[number] = tuple(map(fmean, zip(*(points[url] for url in points if assigned[url] == number))))
         if assigned == before:
@@ -41,7 +42,8 @@ def plain_k_means(points, iterations):
 @pytest.mark.parametrize("choices, iterations", [([1, 2, 3, 4, 5], 100), ([1, 2, 3, 4, 5], 1), ([2, 4], 100)])
 def test_clusters_equal_plain_k_means(reviews, choices, iterations):
     chance = random.Random(10)
-    given = {f"u{n}": chance.choices(choices, [chance.random() for _ in choices], k=chance.randint(3, 12)) for n in range(150)}
+    tastes = {f"u{number}": [chance.random() for _ in choices] for number in range(150)}
+    given = {url: chance.choices(choices, weights, k=chance.randint(3, 12)) for url, weights in tastes.items()}
     points = {
         url: (fmean(s <= 2 for s in scores), fmean(2 < s < 4 for s in scores), fmean(s >= 4 for s in scores))
         for url, scores in given.items()
@@ -59,7 +61,8 @@ def test_the_forecast_follows_the_rhythm_ignores_a_burst_and_never_sees_its_day(
     history = [row for day in range(1, 7) for row in posted("a", day, 9, 30) + posted("b", day, 9, 10)]
     history += posted("b", 3, 9, 500) + [(None, 3.0, millis("2022-11-03T09:30"))]
     forecast = forecast_volume(reviews(history + posted("a", 7, 9, 99) + posted("new", 7, 9, 5)), date(2022, 11, 7))
-    assert_rows(forecast.drop("actual_reviews"), rows_of(forecast_volume(reviews(history), date(2022, 11, 7)).drop("actual_reviews")))
+    blind = forecast_volume(reviews(history), date(2022, 11, 7))
+    assert_rows(forecast.drop("actual_reviews"), rows_of(blind.drop("actual_reviews")))
     assert forecast.count() == 48
     busy = {row.url: row for row in forecast.where("forecast_reviews > 0").collect()}
     assert (busy["a"].actual_reviews, busy["b"].actual_reviews) == (99, 0)
@@ -115,7 +118,8 @@ def test_templates_learn_word_slots_for_each_service_apart(lines, as_if_large):
     shop = [f'rendered "{view}" view with {n} {kind} rows' for n, view in enumerate(things) for kind in things]
     shop += [f"{verb} order {n} in {n}ms" for n, verb in enumerate(["saved", "deleted", "loaded"])]
     odd = ["", "literal <*> mark <*", "two\nlines 10.0.0.1:80", "😀 " + "long " * 5000]
-    texts = [log_line("shop", message=text) for text in shop] + [log_line("other", message=text) for text in [shop[0], *odd]]
+    texts = [log_line("shop", message=text) for text in shop]
+    texts += [log_line("other", message=text) for text in [shop[0], *odd]]
     found = assign_templates(lines([*texts, log_line(None), "made-up plain text 7"])).orderBy("line_id").collect()
     assert [filled(row) for row in found] == [*shop, shop[0], *odd, "", "made-up plain text 7"]
     assert {row.template for row in found if row.category == "shop"} == {
@@ -129,7 +133,8 @@ def test_templates_learn_word_slots_for_each_service_apart(lines, as_if_large):
 def test_few_templates_rebuild_every_message_of_the_snapshot(spark):
     folder = data_folder("sf0.01")
     found = mine_log_templates(spark, folder).collect()
-    _, messages = run_sql(folder, f"WITH {LOGS} SELECT line_id, if(entry IS NULL, raw_line, coalesce(message, '')) FROM logs")
+    statement = f"WITH {LOGS} SELECT line_id, if(entry IS NULL, raw_line, coalesce(message, '')) FROM logs"
+    _, messages = run_sql(folder, statement)
     assert sorted((row.line_id, filled(row)) for row in found) == sorted(messages)
     busiest = [row.template for row in found if row.category == "basket-api"]
     assert len(set(busiest)) * 25 < len(busiest)

@@ -41,7 +41,9 @@ def test_one_scan_one_parse_and_few_shuffles_without_python(spark, query, shuffl
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [urls.top_urls_per_hour, words.top_words_by_language, services.service_distinctive_words])
+@pytest.mark.parametrize(
+    "query", [urls.top_urls_per_hour, words.top_words_by_language, services.service_distinctive_words]
+)
 def test_top_lists_are_cut_before_their_shuffle(spark, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, data_folder("sf0.001"))))
 

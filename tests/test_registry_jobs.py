@@ -71,7 +71,8 @@ def test_a_large_registry_is_written_in_shards(spark, folder, as_if_large):
     jobs.merge_staged(spark, str(folder), "many")
     lists = CategoryLists(spark, str(folder))
     assert len(registered(folder)) < 100
-    assert {row.category for row in lists.read(lists.files(REGISTRY_PREFIX)).collect()} == names | {"cart", "pay", "old"}
+    registry = lists.read(lists.files(REGISTRY_PREFIX))
+    assert {row.category for row in registry.collect()} == names | {"cart", "pay", "old"}
 
 
 def test_catching_up_merges_every_validly_dated_list(spark, folder):

@@ -7,6 +7,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from siftwell.cli import snapshot_queries
 from siftwell.plans import archive, routing, services, words
+from siftwell.session import temporary_settings
 from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.text import read_lines
 from tests.support import TABLES, assert_matches_sql, assert_rows, log_line
@@ -34,7 +35,7 @@ def test_an_empty_snapshot_gives_no_rows(spark, snapshot, name):
 def test_no_file_name_loses_its_lines_or_leaves_the_sandbox(spark, snapshot):
     names = ["", "../../up.json", "/root.json", "_hidden.json", "a/.b/c.json", "plain.gz", "é" * 300 + ".json"]
     names += ["k=v/a b%20[1]*.json", "a//b.json", "a/", "both", "both/file.json", "copy._COPYING_"]
-    names += [f"stdout/2021/04/09/{name}" for name in ("19é.json", "_19.json", "19.json.gz", "19/deep.json", "19.json")]
+    names += [f"stdout/2021/04/09/{name}" for name in ("19é.json", "_19.json", "19.json.gz", "19/a.json", "19.json")]
     entry = log_line("basket-api", "2021-04-09T19:00:00", "ERROR")
     rows = [(number, name, entry) for number, name in enumerate(names)]
     folder = snapshot(log_lines=rows, text_lines=rows)
@@ -45,9 +46,9 @@ def test_no_file_name_loses_its_lines_or_leaves_the_sandbox(spark, snapshot):
     assert_matches_sql(services.stream_service_errors(spark, folder), folder, services.STREAM_SERVICE_ERRORS_SQL)
 
 
-def test_a_large_file_is_unpacked_in_pieces_that_count_as_one(spark, snapshot, settings, as_if_large):
+def test_a_large_file_is_unpacked_in_pieces_that_count_as_one(spark, snapshot, as_if_large):
     folder = snapshot(text_lines=[(number, "large.txt", f"word {number}") for number in range(4000)])
-    with settings({"spark.sql.files.maxPartitionBytes": "10000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         box = Sandbox(spark, folder)
         box.restore_texts()
         assert len(read_lines(spark, f"{box.texts}/*.txt").inputFiles()) > 1

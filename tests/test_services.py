@@ -11,7 +11,8 @@ def hour_of(category, hour, errors, others):
 
 def test_hourly_health(lines):
     time = "2021-04-09T19:00:00"
-    texts = [log_line("a", time, severity, pod=pod) for severity, pod in (("ALERT", "p"), ("error", "p"), ("WARNING", "q"))]
+    pods = {"ALERT": "p", "error": "p", "WARNING": "q"}
+    texts = [log_line("a", time, severity, pod=pod) for severity, pod in pods.items()]
     texts.append(log_line("a", time, message="X").replace("X", "é"))
     found = services.hourly_health(lines([*texts, log_line("a"), log_line(None, time)]))
     assert_rows(found, [("a", at(time), 4, len("".join(texts).encode()), 2, 1, 1, 0.25)])
@@ -33,8 +34,8 @@ def test_a_silence_is_strictly_longer_than_an_hour(lines):
 
 
 def test_a_release_that_comes_back_keeps_its_place(lines):
-    entries = [("01", "old", None), ("02", "new", "ERROR"), ("02", "New", None), ("03", "old", "ERROR"), ("04", None, None)]
-    found = services.releases(lines([log_line("a", f"2021-04-09T{h}:00:00", s, release=r) for h, r, s in entries]))
+    entries = [(1, "old", None), (2, "new", "ERROR"), (2, "New", None), (3, "old", "ERROR"), (4, None, None)]
+    found = services.releases(lines([log_line("a", f"2021-04-09T0{h}:00:00", s, release=r) for h, r, s in entries]))
     assert_rows(
         found.select("release", "error_rate", "previous_release", "previous_error_rate"),
         [("old", 0.5, None, None), ("New", 0.0, "old", 0.5), ("new", 1.0, "New", 0.0)],
@@ -48,6 +49,7 @@ def test_error_patterns(lines):
 
 
 def test_shared_words_weigh_less(lines, as_if_large):
-    texts = [log_line("a", message="ok ok ok cart cart Zed add"), log_line("b", message="ok"), log_line(None, message="cart")]
+    messages = {"a": "ok ok ok cart cart Zed add", "b": "ok", None: "cart"}
+    texts = [log_line(category, message=message) for category, message in messages.items()]
     found = services.distinctive_words(lines(texts), count=3).select("category", "position", "word", "weight")
     assert_rows(found, [("a", 1, "cart", 2.0), ("a", 2, "ok", 1.5), ("a", 3, "Zed", 1.0), ("b", 1, "ok", 0.5)])

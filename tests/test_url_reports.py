@@ -64,7 +64,8 @@ def test_a_burst_must_exceed_six_times_the_rate_of_the_day_before(reviews):
     def history(url, before, hours_ago, now):
         return [(url, 5.0, -hours_ago * HOUR)] * before + [(url, 1.0, 0)] * now
 
-    rows = history("yes", 31, 24, 8) + history("no", 32, 24, 8) + history("forgotten", 32, 25, 8) + history("few", 0, 1, 7)
+    rows = history("yes", 31, 24, 8) + history("no", 32, 24, 8)
+    rows += history("forgotten", 32, 25, 8) + history("few", 0, 1, 7)
     found = trends.review_bursts(reviews(rows)).where(F.col("hour_start") == hour_start(0)).drop("hour_start")
     assert_rows(found, [("yes", 8, 1.0, 31, 5.0), ("forgotten", 8, 1.0, 0, None)])
 

@@ -25,7 +25,8 @@ def test_a_streamed_file_counts_once(spark, tmp_path):
     checkpoint, table = str(tmp_path / "checkpoint"), str(tmp_path / "table")
 
     def run():
-        start_word_totals(stream_lines(spark, str(tmp_path / "in"), max_files=1), Run(checkpoint), table).awaitTermination()
+        arriving = stream_lines(spark, str(tmp_path / "in"), max_files=1)
+        start_word_totals(arriving, Run(checkpoint), table).awaitTermination()
 
     write_file(tmp_path / "in/a.txt", "one two", "two")
     write_file(tmp_path / "in/b.txt", "two")
