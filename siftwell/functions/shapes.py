@@ -1,4 +1,4 @@
-"""The shape of a log message: what is left of it without the numbers, addresses and ids that vary by line."""
+"""The shape of a log message: what is left of it without the numbers, ids and stack traces that vary by line."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,11 +9,14 @@ _TOKEN_START = r"(?<!\w)(?<!\w[.-])"
 _API_VERSION = r"v\d+\b"
 _QUANTITY = r"\d++(?:\.\d++)?(?=(?:[num]?s|[kKMGT]i?B)\b)"
 _WITH_DIGIT = r"(?:[^\W\d]++[.-]?+)*+\d\w*+(?:[.-]\w++)*+"
+_NUMBER_OR_ID = rf"{_TOKEN_START}(?!{_API_VERSION})(?:{_QUANTITY}|{_WITH_DIGIT})"
+_STACK_TRACE = r"(?<=\n)[ \t][^\n]*+(?:\n[ \t][^\n]*+)*+"
+_DUMPED_OBJECT = r"""\A ?\[?\{["'](?s:.*+)"""
 
 # A slot mark in the message itself counts as a variable, so that every mark in a shape is a real slot.
-_VARIABLE = rf"(?U)<\*>|{_TOKEN_START}(?!{_API_VERSION})(?:{_QUANTITY}|{_WITH_DIGIT})"
+_VARIABLE = rf"(?U)<\*>|{_NUMBER_OR_ID}|{_STACK_TRACE}|{_DUMPED_OBJECT}"
 _WORD = r"\w++(?:['.-]\w++)*+"
-_TOKEN = rf"{_VARIABLE}|({_WORD}|[^\w<]++|<)"
+_TOKEN = rf"{_VARIABLE}|({_WORD}|[^\w<\n]++|[<\n])"
 
 
 def shape_of(message: Column | str) -> Column:

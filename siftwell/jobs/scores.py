@@ -1,9 +1,10 @@
 """Jobs that fill and maintain the hourly score table."""
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +24,32 @@ Match = Literal["hour_of_day", "post_time"]
 _LOGGED_URLS = 30
 
 
+def _folders_for(hour: HourRange, match: Match) -> list[str]:
+    if match not in get_args(Match):
+        raise ValueError(f"match must be one of {get_args(Match)}, not {match!r}")
+    days = [hour.first_day, hour.first_day + ONE_DAY] if match == "post_time" else [hour.first_day]
+    return [format_day(day) for day in days]
+
+
 def score_hour(archive: ReviewArchive, hour: HourRange, match: Match = "hour_of_day") -> DataFrame:
     """One hour's count and mean score per URL.
 
     ``hour_of_day`` takes the reviews in the hour's day folder that were posted at that hour of any day.
     ``post_time`` takes those posted in the very hour, and also looks into the next day's folder for them.
     """
-    day = hour.first_day
-    if match == "hour_of_day":
-        return scores.scores_by_folder_hour(archive.read_by_day([format_day(day)])).where(hour.holds(F.col("date")))
+    reviews = archive.read_by_day(_folders_for(hour, match))
     if match == "post_time":
-        return scores.scores_of_posting_hour(archive.read_by_day([format_day(day), format_day(day + ONE_DAY)]), hour)
-    raise ValueError(f"match must be hour_of_day or post_time, not {match!r}")
+        return scores.scores_of_posting_hour(reviews, hour)
+    return scores.scores_by_folder_hour(reviews).where(hour.holds(F.col("date")))
 
 
-def _replace(table: Table, hours: HourRange, rows: DataFrame) -> None:
+def _replace(table: Table, hours: HourRange, rows: DataFrame, days: Iterable[date] | None = None) -> None:
+    """Store rows in place of those of the given hours, or of their part that lies on ``days``."""
     base = table.current()
-    days = [label for label in base.folders if hours.touches(date.fromisoformat(label))]
-    kept = table.read(days, base).where(~hours.holds(F.col("date")))
-    table.rewrite(base, days, kept.unionByName(rows.select(*kept.columns)))
+    days = map(date.fromisoformat, base.folders) if days is None else days
+    partitions = [day.isoformat() for day in days if hours.touches(day)]
+    kept = table.read(partitions, base).where(~hours.holds(F.col("date")))
+    table.rewrite(base, partitions, kept.unionByName(rows.select(*kept.columns)))
 
 
 def load_hour(
@@ -53,11 +61,15 @@ def load_hour(
     match: Match = "hour_of_day",
     append: bool = False,
 ) -> None:
-    """Score one hour of the archive and store it in place of that hour's rows, or beside them if ``append``."""
+    """Score one hour of the archive and store it in place of that hour's rows, or beside them if ``append``.
+
+    If the archive has no folder for the hour, stored rows stay: they may be all that is left of their reviews.
+    """
     hour = HourRange.one_hour(date, hour_of_day)
     table = tables.hourly_scores(spark, output_table)
-    rows = score_hour(ReviewArchive(spark, archive_root), hour, match)
-    if append:
+    archive = ReviewArchive(spark, archive_root)
+    rows = score_hour(archive, hour, match)
+    if append or set(archive.days()).isdisjoint(_folders_for(hour, match)):
         table.append(rows)
     else:
         _replace(table, hour, rows)
@@ -79,14 +91,14 @@ def catch_up(
     """Store what ``load_hour`` would for every hour of a range, reading each day folder only once."""
     archive = ReviewArchive(spark, archive_root)
     table = tables.hourly_scores(spark, output_table)
-    days = [*filter(None, map(try_parse_day, archive.days())), *map(date.fromisoformat, table.current().folders)]
+    days = list(filter(None, map(try_parse_day, archive.days())))
     for step in unfinished(spark, backfill_steps(hours, days, days_per_step), progress):
         reviews = archive.read_by_day([format_day(day) for day in step.days()])
-        _replace(table, step, scores.scores_by_folder_hour(reviews).where(step.holds(F.col("date"))))
+        _replace(table, step, scores.scores_by_folder_hour(reviews).where(step.holds(F.col("date"))), days)
         log.info("Loaded %s", step)
 
 
-def rescore_days(spark: SparkSession, archive_root: str, days: list[str], output_table: str) -> None:
+def rescore_days(spark: SparkSession, archive_root: str, days: Sequence[str], output_table: str) -> None:
     """Load every hour of the given YYYYMMDD day folders afresh, such as those a stream has added to."""
     table = tables.hourly_scores(spark, output_table)
     rows = scores.scores_by_folder_hour(ReviewArchive(spark, archive_root).read_by_day(days))

@@ -18,6 +18,10 @@ _KEY = ["category", "hour_start"]
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MAD_TO_DEVIATION = 1.4826
 
+# From this many lines an hour a service's usual share is a median, which incidents do not move. For quieter
+# services the median is too coarse, often zero, and the mean is used.
+_STEADY_LINES = 10
+
 # The least spread of surprise, in nats, so that a monotonous service is not alarming over nothing.
 _LEAST_SPREAD = 0.5
 
@@ -43,7 +47,9 @@ def _volume_scores(counts: DataFrame) -> DataFrame:
         .select("category", F.explode("hour_numbers").alias("hour_number"))
     )
     service = Window.partitionBy("category")
-    usual_share = F.sum("num_lines").over(service) / F.sum("traffic").over(service)
+    mean_share = F.sum("num_lines").over(service) / F.sum("traffic").over(service)
+    median_share = F.median(F.col("num_lines") / F.col("traffic")).over(service)
+    usual_share = F.when(F.median("num_lines").over(service) >= _STEADY_LINES, median_share).otherwise(mean_share)
     spread = F.greatest(F.median(F.abs("residual")).over(service) * _MAD_TO_DEVIATION, F.lit(1.0))
     return (
         look_up(lifetimes, hours, "hour_number")
@@ -102,8 +108,9 @@ def _surprise_scores(counts: DataFrame) -> DataFrame:
 def score_hours(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row for each service and hour of its lifetime, with the three signs and their combination.
 
-    ``volume_score`` is negative for too few lines. ``anomaly_score`` is the length of the vector of the three,
-    ``is_anomaly`` says whether it reaches ``threshold`` and ``main_sign`` which of them weighs most.
+    ``volume_score`` is negative for too few lines. ``anomaly_score`` is its root sum of squares with the greater
+    of the other two, which mostly rise together because errors have their own wording. ``is_anomaly`` says
+    whether that reaches ``threshold``, and ``main_sign`` which of the three weighs most.
     """
     counts = materialize(
         timed_entries(lines, "severity", "message")
@@ -121,7 +128,7 @@ def score_hours(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
         _volume_scores(counts)
         .join(_surprise_scores(counts), _KEY, "left")
         .fillna(0.0, ["severity_score", "wording_score"])
-        .withColumn("anomaly_score", F.sqrt(sum(size**2 for size in signs.values())))
+        .withColumn("anomaly_score", F.hypot("volume_score", F.greatest("severity_score", "wording_score")))
         .withColumn("is_anomaly", F.col("anomaly_score") >= threshold)
         .withColumn("main_sign", strongest["name"])
     )

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import DAY, HOUR, add_seconds, hour_of_day, instant, period_number
+from siftwell.functions.times import HOUR, add_seconds, hour_of_day, instant, utc_date
 from siftwell.hours import ONE_DAY, HourRange
 from siftwell.operators.scores import posted_at, posted_in, usable_reviews
-from siftwell.session import materialize
 
 
 def _typical_day(history: DataFrame, days: int) -> Column:
@@ -16,20 +15,20 @@ def _typical_day(history: DataFrame, days: int) -> Column:
 
     Each hour's busiest and quietest day are left out, which removes a burst and an outage.
     """
-    count = F.col("num_reviews")
+    count = F.col("count")
     quietest = F.when(F.count("*") == days, F.min(count)).otherwise(0)
     trimmed = (F.sum(count) - F.max(count) - quietest) / (days - 2) if days > 3 else F.lit(0)
     typical = F.when(trimmed > 0, trimmed).otherwise(F.sum(count) / days)
-    hours = history.groupBy("day", "hour").agg(F.sum(count).alias("num_reviews")).groupBy("hour")
+    hours = history.groupBy("day", "hour").count().groupBy("hour")
     entries = F.collect_list(F.struct("hour", "typical"))
     return hours.agg(typical.alias("typical")).agg(F.map_from_entries(entries)).scalar()
 
 
 def _url_weights(history: DataFrame, days: int) -> DataFrame:
     """Each URL's number of reviews, with its busiest day cut down to what chance could explain."""
-    daily = history.groupBy("url", "day").agg(F.sum("num_reviews").alias("num_reviews"))
-    busiest = F.max("num_reviews")
-    others = F.sum("num_reviews") - busiest
+    daily = history.groupBy("url", "day").count()
+    busiest = F.max("count")
+    others = F.sum("count") - busiest
     rate = others / (days - 1)
     return daily.groupBy("url").agg((others + F.least(busiest, rate + 3 * F.sqrt(rate + 1))).alias("weight"))
 
@@ -42,25 +41,20 @@ def forecast_volume(reviews: DataFrame, day: date, history_days: int = 6) -> Dat
     """
     if history_days < 2:
         raise ValueError("a forecast needs at least two days of history")
-    midnight = instant(HourRange.whole_days(day, day).start)
-    counts = materialize(
-        usable_reviews(reviews)
-        .where(posted_in(HourRange.whole_days(day - ONE_DAY * history_days, day)))
-        .groupBy("url", period_number(posted_at(), DAY).alias("day"), hour_of_day(posted_at()).alias("hour"))
-        .agg(F.count("*").alias("num_reviews"))
-    )
-    in_history = F.col("day") < period_number(midnight, DAY)
-    history = counts.where(in_history)
+    target = HourRange.whole_days(day, day)
+    timed = usable_reviews(reviews).withColumns({"day": utc_date(posted_at()), "hour": hour_of_day(posted_at())})
+    history = timed.where(posted_in(HourRange.whole_days(day - ONE_DAY * history_days, day - ONE_DAY)))
+    actual = timed.where(posted_in(target)).groupBy("url", "hour").count()
     weights = _url_weights(history, history_days)
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     typical = F.coalesce(F.try_element_at(_typical_day(history, history_days), "hour"), F.lit(0.0))
     return (
         weights.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)).cast("array<bigint>")))
-        .join(counts.where(~in_history), ["url", "hour"], "left")
+        .join(actual, ["url", "hour"], "left")
         .select(
             "url",
-            add_seconds(midnight, F.col("hour") * HOUR).alias("hour_start"),
-            F.coalesce("num_reviews", F.lit(0)).alias("actual_reviews"),
+            add_seconds(instant(target.start), F.col("hour") * HOUR).alias("hour_start"),
+            F.coalesce("count", F.lit(0)).alias("actual_reviews"),
             (share * typical).alias("forecast_reviews"),
         )
     )

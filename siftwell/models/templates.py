@@ -1,6 +1,6 @@
 """Mining the templates that a service's log messages were printed from.
 
-Numbers, addresses and ids are taken as slots from the start. Word slots are learned: where a service's messages
+Numbers, ids and stack traces are taken as slots from the start. Word slots are learned: where a service's messages
 agree in everything but one word, and enough different words stand there, that place is a slot. Messages that
 agree are found by grouping on a hash of "everything but this word", so no two messages are ever compared, and
 learning works on distinct shapes rather than on lines.
@@ -61,7 +61,7 @@ def _identify(*parts: Column | str) -> Column:
     return F.md5(F.to_json(F.struct(*parts)))
 
 
-def assign_templates(lines: DataFrame, min_variants: int = 3, passes: int = 2) -> DataFrame:
+def assign_templates(lines: DataFrame, min_variants: int = 3, passes: int = 3) -> DataFrame:
     """Give every line its service's ``template`` and the ``slot_values`` that turn it back into the message.
 
     Slots are written ``<*>`` and their values are a JSON array. Each pass lets a further word slot build on

@@ -4,13 +4,16 @@ Every report parses the lines once and sums them up before anything is put in or
 a third of all lines costs no task more than any other.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.text import message_pattern, words
 from siftwell.functions.times import HOUR, add_seconds, period_number, period_start
 from siftwell.operators.joins import look_up
-from siftwell.operators.logs import is_error, with_fields
+from siftwell.operators.logs import ERROR_SEVERITIES, is_error, with_fields
 from siftwell.operators.ordered import first_rows
 from siftwell.session import materialize
 
@@ -120,8 +123,10 @@ def releases(lines: DataFrame) -> DataFrame:
 
 def error_patterns(lines: DataFrame) -> DataFrame:
     """Each service's error messages grouped by their wording without numbers, with an example line."""
+    # An error's line spells out its severity, unless it uses escapes. All other lines need not be parsed.
+    may_be_error = reduce(or_, (F.col("raw_line").contains(text) for text in (*ERROR_SEVERITIES, "\\u00")))
     return (
-        timed_entries(lines, "severity", "message")
+        timed_entries(lines.where(may_be_error), "severity", "message")
         .where(is_error() & F.col("message").isNotNull())
         .groupBy("category", message_pattern("message").alias("pattern"))
         .agg(F.count("*").alias("num_lines"), *_first_and_last_seen(), F.min("line_id").alias("example_line_id"))

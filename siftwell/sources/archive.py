@@ -85,12 +85,15 @@ def _day_of_folder(name: str) -> str:
 
 
 class ReviewArchive:
+    """The archive under one root. Days are given as YYYYMMDD."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._store = FileStore(spark, root)
         self.root = root.rstrip("/")
 
     def _folders(self, days: Sequence[str] | None) -> dict[str, list[str]]:
+        self._store.require(self.root)
         by_day: dict[str, list[str]] = {}
         for name in self._store.folders(self.root):
             if not name.startswith(("_", ".")):
@@ -193,7 +196,8 @@ class ReviewArchive:
     ) -> None:
         """Put ``reviews`` in the place of ``files``, provided that each day then has its expected row count.
 
-        Files that were added since ``files`` was listed are unaffected, so a stream may keep writing.
+        Files that were added since ``files`` was listed are unaffected, so a stream may keep writing where
+        folders are renamed in one step. On an object store, rewrite only days that the stream is done with.
         """
         with self._store.draft_folder(self.root) as draft:
             clustered = reviews.select(*schemas.REVIEW.names, "day").hint("rebalance", "day")

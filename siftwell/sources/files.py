@@ -87,6 +87,11 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def require(self, folder: str) -> None:
+        """Refuse a missing input, which is more likely a mistyped path than a lack of data."""
+        if not self.exists(folder):
+            raise FileNotFoundError(folder)
+
     def qualify(self, path: str) -> str:
         """The absolute path, with its file system's scheme."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -125,6 +125,7 @@ class Sandbox:
             yield
 
     def restore_logs(self) -> None:
+        self.ensure_folder(self.log_export)
         self._unpack_lines(self.snapshot.log_lines(), self.logs)
 
     def deliver_logs(self) -> Iterator[None]:

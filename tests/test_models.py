@@ -130,6 +130,12 @@ def test_templates_learn_word_slots_for_each_service_apart(lines, as_if_large):
     assert len({row.template_id for row in found}) == len({(row.category, row.template) for row in found})
 
 
+def test_a_stack_trace_of_any_depth_is_one_slot(lines):
+    messages = ["failed" + "\n\tat step" * depth + "\ncaused by nothing" for depth in (1, 30)]
+    found = assign_templates(lines([log_line("a", message=text) for text in messages])).orderBy("line_id").collect()
+    assert [(row.template, filled(row)) for row in found] == [("failed\n<*>\ncaused by nothing", m) for m in messages]
+
+
 def test_few_templates_rebuild_every_message_of_the_snapshot(spark):
     folder = data_folder("sf0.01")
     found = mine_log_templates(spark, folder).collect()

@@ -88,6 +88,16 @@ def test_a_resumed_catch_up_equals_the_single_runs(spark, tmp_path, archive, out
     assert_rows(table.read(), expected)
 
 
+def test_stored_hours_outlive_their_archive_folder_and_a_mistyped_root(spark, frame, archive, output, table):
+    history = [("old", 7, 1.0, at("2022-11-05T19"))]
+    table.append(frame(history, schemas.HOURLY_SCORES))
+    jobs.load_hour(spark, archive, "20221105", 19, output)
+    jobs.catch_up(spark, archive, HourRange(at("2022-11-01"), at("2022-11-06T18")), output)
+    with pytest.raises(FileNotFoundError):
+        jobs.replace_hours(spark, f"{archive}-typo", HourRange.one_hour("20221105", 19), output)
+    assert_rows(table.read(), history)
+
+
 def test_a_catch_up_stays_within_its_hours(spark, archive, output, table):
     jobs.catch_up(spark, archive, HourRange.one_hour("20221106", 19), output)
     assert_rows(table.read(), HOUR_19)

@@ -44,7 +44,8 @@ def test_a_release_that_comes_back_keeps_its_place(lines):
 
 def test_error_patterns(lines):
     entries = [("INFO", "lost 1"), ("ERROR", "lost 22\ntrace"), ("EMERGENCY", "lost 3"), ("ERROR", None), ("ERROR", "")]
-    found = services.error_patterns(lines([log_line("a", "2021-04-09T19:00:00", *entry) for entry in entries]))
+    texts = [log_line("a", "2021-04-09T19:00:00", *entry).replace("EMERG", "\\u0045MERG") for entry in entries]
+    found = services.error_patterns(lines(texts))
     assert_rows(found.select("pattern", "num_lines", "example_line_id"), [("lost #", 2, 1), ("", 1, 4)])
 
 
