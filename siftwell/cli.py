@@ -28,8 +28,8 @@ from siftwell.operators import messages as message_reports
 from siftwell.operators import ratings, services, trends
 from siftwell.operators import scores as score_reports
 from siftwell.operators.archive import audit_days
+from siftwell.operators.lateness import lateness_profile
 from siftwell.operators.registry import drift
-from siftwell.operators.windows import lateness_profile
 from siftwell.session import build_session
 from siftwell.sources import tables
 from siftwell.sources.archive import ReviewArchive

@@ -1,6 +1,8 @@
 """Order-dependent calculations that stay parallel when one group holds much of the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,16 +25,47 @@ def first_rows(
     return numbered.where(F.col(position) <= count)
 
 
+@dataclass(frozen=True)
+class _Measure:
+    value: Column
+    aggregate: Callable[[Column], Column]
+    # How a slice's own result and the carry from the other slices make the true result.
+    finish: Callable[[Column, Column], Column]
+    running: bool = True
+
+
+def _carries(sliced: DataFrame, group: list[str], measures: Mapping[str, _Measure]) -> DataFrame:
+    """For each piece of a group that spans slices: its measures over the earlier pieces, or over all."""
+    all_pieces = Window.partitionBy(*group)
+    earlier_pieces = all_pieces.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    own = (measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+    carried = (
+        measure.aggregate(F.col("_own")[name]).over(earlier_pieces if measure.running else all_pieces).alias(name)
+        for name, measure in measures.items()
+    )
+    return (
+        sliced.groupBy(*group, _SLICE)
+        .agg(F.struct(*own).alias("_own"))
+        .select(
+            F.struct(*group, _SLICE).alias("_piece"),
+            F.struct(*carried).alias("_carry"),
+            F.count("*").over(all_pieces).alias("_pieces"),
+        )
+        .where(F.col("_pieces") > 1)
+    )
+
+
 def accumulate(
     frame: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
     *,
     sums: Mapping[str, Column] | None = None,
+    minima: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running ``sums`` and ``maxima``, up to and including each row, and whole-group ``totals``.
+    """Add running ``sums``, ``minima`` and ``maxima``, up to and including each row, and whole-group ``totals``.
 
     A plain window would sort each group in one task. Here the rows are cut into even slices of the sort
     order, so a large group spans many slices. Each slice accumulates by itself and then adds what the
@@ -40,46 +73,30 @@ def accumulate(
     the carries are at most two rows a shuffle partition, whatever the data, and are broadcast.
 
     ``order`` should be unique within a group: equal rows cannot be parted. The input is read twice, once to
-    choose the cuts, so materialize it first if it is costly.
+    choose the cuts, so materialize it first if it is costly and has not just been shuffled.
     """
-    running = {name: (F.sum, value) for name, value in (sums or {}).items()}
-    running |= {name: (F.max, value) for name, value in (maxima or {}).items()}
-    measures = running | {name: (F.sum, value) for name, value in (totals or {}).items()}
+    kinds = [
+        (sums, partial(_Measure, aggregate=F.sum, finish=lambda own, carry: F.coalesce(own + carry, own, carry))),
+        (minima, partial(_Measure, aggregate=F.min, finish=F.least)),
+        (maxima, partial(_Measure, aggregate=F.max, finish=F.greatest)),
+        (totals, partial(_Measure, aggregate=F.sum, finish=lambda own, carry: F.coalesce(carry, own), running=False)),
+    ]
+    measures = {name: measure(value) for values, measure in kinds for name, value in (values or {}).items()}
 
     group = list(by) or [_ONLY_GROUP]
-    piece = [*group, _SLICE]
     ranges = frame.repartitionByRange(*by, *order)
     sliced = materialize(ranges.withColumns({_SLICE: F.spark_partition_id(), _ONLY_GROUP: F.lit(True)}))
 
-    all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        sliced.groupBy(*piece)
-        .agg(*(aggregate(value).alias(f"_own_{name}") for name, (aggregate, value) in measures.items()))
-        .select(
-            F.struct(*piece).alias("_piece"),
-            F.count("*").over(all_slices).alias("_pieces"),
-            F.struct(
-                *(
-                    aggregate(f"_own_{name}").over(earlier_slices if name in running else all_slices).alias(name)
-                    for name, (aggregate, _) in measures.items()
-                )
-            ).alias("_carry"),
-        )
-        .where(F.col("_pieces") > 1)
-    )
-
-    whole_piece = Window.partitionBy(*piece)
+    whole_piece = Window.partitionBy(*group, _SLICE)
     up_to_row = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def result(name: str) -> Column:
-        aggregate, value = measures[name]
-        carry = F.col("_carry")[name]
-        if name not in running:
-            return F.coalesce(carry, aggregate(value).over(whole_piece))
-        own = aggregate(value).over(up_to_row)
-        return F.greatest(own, carry) if aggregate is F.max else F.coalesce(own + carry, own, carry)
-
-    one_slice_a_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), F.col(_SLICE))
-    joined = one_slice_a_task.join(F.broadcast(carries), F.struct(*piece) == F.col("_piece"), "left")
-    return joined.select(*frame.columns, *(result(name).alias(name) for name in measures))
+    own = {
+        name: measure.aggregate(measure.value).over(up_to_row if measure.running else whole_piece)
+        for name, measure in measures.items()
+    }
+    results = (measure.finish(F.col(name), F.col("_carry")[name]).alias(name) for name, measure in measures.items())
+    return (
+        sliced.repartitionById(shuffle_partitions(frame.sparkSession), F.col(_SLICE))
+        .withColumns(own)
+        .join(F.broadcast(_carries(sliced, group, measures)), F.struct(*group, _SLICE) == F.col("_piece"), "left")
+        .select(*frame.columns, *results)
+    )

@@ -1,9 +1,9 @@
 """Upkeep and checks of the review archive."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from siftwell.functions.paths import archive_day
 from siftwell.jobs import archive as jobs
 from siftwell.operators.archive import audit_days, summarize_days
 from siftwell.plans.shared_sql import REVIEWS
@@ -17,8 +17,11 @@ def archive_compact(spark: SparkSession, folder: str) -> DataFrame:
     with Sandbox(spark, folder) as box:
         archive = box.restore_archive_files()
         report = jobs.compact(spark, box.archive, retire=box.remove)
-        files = literal_rows(spark, map(astuple, report), "day string, files_before bigint, files_after bigint")
-        return summarize_days(archive.read_by_day()).drop("avg_score").join(files, "day")
+        # Counted in the snapshot, because a large file is unpacked in several pieces.
+        captured = box.snapshot.archived_reviews().groupBy(archive_day("file_path").alias("day"))
+        before = captured.agg(F.count_distinct("file_path").alias("files_before"))
+        after = literal_rows(spark, [(day.day, day.files_after) for day in report], "day string, files_after bigint")
+        return summarize_days(archive.read_by_day()).drop("avg_score").join(before, "day").join(after, "day")
 
 
 def archive_audit(spark: SparkSession, folder: str) -> DataFrame:

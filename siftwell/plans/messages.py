@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siftwell.jobs import messages as jobs
 from siftwell.operators import messages
-from siftwell.operators.windows import lateness_profile
+from siftwell.operators.lateness import lateness_profile
 from siftwell.plans.shared_sql import DELIVERIES
 from siftwell.sources import tables
 from siftwell.sources.sandbox import Sandbox

@@ -151,10 +151,10 @@ class Sandbox:
             yield
 
     def restore_archive(self) -> ReviewArchive:
-        """The archive with every review in its day folder, already compacted."""
-        filed = self.snapshot.archived_reviews().where(F.col("file_path").contains("/"))
+        """The archive, already compacted. Reviews that were in no folder go into one called ``unfiled``."""
+        day = F.when(F.col("file_path").contains("/"), archive_day("file_path")).otherwise("unfiled")
         archive = ReviewArchive(self.spark, self.archive)
-        archive.add_days(filed.withColumn("day", archive_day("file_path")), load="restored")
+        archive.add_days(self.snapshot.archived_reviews().withColumn("day", day), load="restored")
         return archive
 
     def restore_archive_files(self) -> ReviewArchive:

@@ -1,7 +1,5 @@
 """Jobs on the stream of review deliveries."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +8,15 @@ from pyspark.sql.types import StructType
 from siftwell import schemas
 from siftwell.functions.times import add_seconds, hour_label
 from siftwell.jobs.messages import write_rejects
-from siftwell.operators import windows
+from siftwell.operators import lateness, windows
 from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
 from siftwell.operators.messages import first_deliveries, parse_reviews, rejected_messages
 from siftwell.operators.scores import pool_scores, scores_by_post_hour
-from siftwell.operators.windows import STATS_WINDOW_SECONDS, Frontier
+from siftwell.operators.windows import STATS_WINDOW_SECONDS
 from siftwell.session import cached, materialize
 from siftwell.sources import tables
 from siftwell.sources.archive import DEFAULT_SHARDS, ReviewArchive
-from siftwell.sources.files import FILE_OPTIONS, read_partitioned, write_partitions
+from siftwell.sources.files import FILE_OPTIONS, file_writer, read_partitioned, write_partitions
 from siftwell.sources.table import Change
 from siftwell.streaming.runner import Run, accumulate_into, for_each_batch
 
@@ -95,8 +93,8 @@ def start_punctual_stats(
 ) -> StreamingQuery:
     """Keep window statistics that are frozen once a window closes, and set late deliveries aside.
 
-    Batches must come in the order of ``receive_time``. How far publish time has advanced is stored in the same
-    step as the statistics, so a replayed batch is judged as it was the first time.
+    Batches must come in the order of ``receive_time``. Which windows have closed is stored in the same
+    step as the statistics, so a replayed batch gets the verdicts it got the first time.
     """
     table = tables.punctual_stats(messages.sparkSession, output_table)
 
@@ -104,12 +102,14 @@ def start_punctual_stats(
         version = table.current()
         if version.includes(change):
             return
-        frontier = Frontier(**version.notes.get("frontier", {}))
-        with cached(windows.mark_late(parse_reviews(batch), window_seconds, grace_seconds, frontier)) as marked:
+        with cached(parse_reviews(batch)) as deliveries:
+            earlier = version.notes.get("closings", [])
+            closings = materialize(lateness.closing_times(deliveries, window_seconds, [grace_seconds], earlier))
+            marked = lateness.mark_late(deliveries, closings, window_seconds)
             late = marked.where("late").select(*schemas.DELIVERED_REVIEW.names, F.lit(str(change)).alias("load"))
             write_partitions(late, late_output, ["load"])
-            notes = {"frontier": asdict(frontier.advanced_by(marked))}
-            table.merge(windows.punctual_stats(marked), windows.pool_punctual_stats, change, notes)
+            notes = {"closings": lateness.latest_closings(closings)}
+            table.merge(lateness.punctual_stats(marked), lateness.pool_punctual_stats, change, notes)
 
     return for_each_batch(messages, run, handle)
 
@@ -141,7 +141,7 @@ def start_distinct_messages(messages: DataFrame, run: Run, output: str) -> Strea
             seen = _read_loads(spark, output).where(overlapping & message_id.between(least, greatest))
             labels = {"load": F.lit(str(change)), "min_id": F.lit(least), "max_id": F.lit(greatest)}
             fresh = arrived.join(seen.select(message_id), "message_id", "left_anti").withColumns(labels)
-            write_partitions(fresh, output, list(labels))
+            file_writer(fresh).save(output, "parquet", "overwrite", list(labels), partitionOverwriteMode="dynamic")
 
     return for_each_batch(messages, run, handle)
 

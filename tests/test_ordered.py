@@ -22,6 +22,7 @@ def test_accumulate_equals_a_loop_when_groups_span_slices(frame, as_if_large, by
         by,
         [F.desc("step")],
         sums={"sum": value},
+        minima={"min": value},
         maxima={"max": value},
         totals={"total": value},
     )
@@ -31,7 +32,8 @@ def test_accumulate_equals_a_loop_when_groups_span_slices(frame, as_if_large, by
         group = [other for other in rows if other[2] is not None and (not by or other[0] == row[0])]
         so_far = [other[2] for other in group if other[1] >= row[1]]
         total = sum(other[2] for other in group) if group else None
-        expected.append((*row, sum(so_far) if so_far else None, max(so_far, default=None), total))
+        running = [fold(so_far) if so_far else None for fold in (sum, min, max)]
+        expected.append((*row, *running, total))
     assert_rows(found, expected)
 
 
