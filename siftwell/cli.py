@@ -139,16 +139,16 @@ def _registry(spark: SparkSession, folder: str) -> DataFrame:
     return lists.read(lists.files(REGISTRY_PREFIX))
 
 
-# For each name of a DataFrame parameter: what its flag takes, how a batch reads that, and how a stream does.
+# For each name of a DataFrame parameter: what its flag takes, how a batch reads that, and how to stream it.
 _INPUTS = {
     "messages": ("TOPIC", read_messages, stream_messages),
     "deliveries": ("TOPIC", lambda spark, topic: message_reports.parse_reviews(read_messages(spark, topic)), None),
-    "reviews": ("ARCHIVE_ROOT", _archived_reviews, _archived_reviews),
+    "reviews": ("ARCHIVE_ROOT", _archived_reviews, None),
     "scores": ("TABLE", lambda spark, root: tables.hourly_scores(spark, root).read(), None),
     "lines": ("PATTERN", read_numbered_lines, stream_lines),
     "export": ("LOG_ROOT", read_log_tree, stream_log_tree),
     "routed": ("OUTPUT_ROOT", lambda spark, root: ServiceFolders(spark, root).read(), None),
-    "known": ("STAGING_FOLDER", _registry, _registry),
+    "known": ("STAGING_FOLDER", _registry, None),
 }
 
 
@@ -173,7 +173,14 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _flag_options(parameter: inspect.Parameter) -> dict[str, Any]:
+def _default_options(parameter: inspect.Parameter) -> dict[str, Any]:
+    if parameter.default is parameter.empty:
+        return {"required": True}
+    obvious = parameter.default is None or parameter.default is False
+    return {"default": parameter.default, "help": None if obvious else "default: %(default)s"}
+
+
+def _type_options(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
@@ -200,10 +207,10 @@ def _add_commands(parser: argparse.ArgumentParser, commands: dict[str, Callable]
             if parameter.name == "run":
                 command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
                 command.add_argument("--interval", help="such as '1 minute'; without it, stop when input runs out")
+                command.add_argument("--batch-limit", type=int, help="the most files or Kafka records in a batch")
             elif parameter.name not in ("spark", "retire"):
-                required = parameter.default is parameter.empty
-                usual = {"required": True} if required else {"default": parameter.default, "help": "(%(default)s)"}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **usual, **_flag_options(parameter))
+                flag = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(flag, **_default_options(parameter), **_type_options(parameter))
         returned = inspect.signature(function).return_annotation
         if returned is DataFrame or is_dataclass(returned):
             command.add_argument("--save", metavar="FOLDER", help="write the resulting rows as Parquet")
@@ -240,7 +247,7 @@ def _arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str, Any]
                 return HourRange(start, end)
             case _, str(path) if parameters[name].annotation in (DataFrame, DataFrame | None):
                 _, read, stream = _INPUTS[name]
-                return (stream if "run" in parameters else read)(spark, path)
+                return stream(spark, path, flags.batch_limit) if stream and "run" in parameters else read(spark, path)
             case _, value:
                 return value
 
@@ -263,8 +270,12 @@ def _present(result: Any, flags: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Counts are logged to standard error; rows and redundant files go to standard output."""
-    flags = build_parser().parse_args(argv)
+    parser = build_parser()
+    flags = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siftwell").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    _present(flags.function(**_arguments(spark, flags)), flags)
+    try:
+        _present(flags.function(**_arguments(spark, flags)), flags)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.exit(2, f"siftwell: {refusal}\n")

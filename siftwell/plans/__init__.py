@@ -2,4 +2,5 @@
 
 Reports read the snapshot's tables directly. Runs unpack it into a sandbox, run a real job there and return what
 that job stored. Beside most queries stands a DuckDB statement of the same result, which the tests compare it with.
+Beside an estimate stands one of the exact figures that it is checked against.
 """

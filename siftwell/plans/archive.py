@@ -24,6 +24,15 @@ def archive_compact(spark: SparkSession, folder: str) -> DataFrame:
         return summarize_days(archive.read_by_day()).drop("avg_score").join(before, "day").join(after, "day")
 
 
+ARCHIVE_CONTROL_TOTALS_SQL = """
+SELECT split_part(file_path, '/', 1) AS day, count(*) AS num_rows, count(DISTINCT url) AS num_urls,
+       sum(score) FILTER (isfinite(score)) AS total_score, min(processing_time) AS first_processed,
+       max(processing_time) AS last_processed, count(DISTINCT file_path) AS files_before
+FROM review_archive
+GROUP BY day
+"""
+
+
 def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived day's missing values, odd scores, misfiled reviews and empty windows."""
     return audit_days(Snapshot(spark, folder).windowed_reviews())

@@ -132,6 +132,12 @@ def logs_sample_per_service(spark: SparkSession, folder: str, seed: int = 0) ->
     return logs.sample_per_category(Snapshot(spark, folder).log_lines(), seed=seed)
 
 
+LINE_IDS_BY_SERVICE_SQL = f"""
+WITH {LOGS}
+SELECT category, list(line_id ORDER BY line_id) FROM logs WHERE category IS NOT NULL GROUP BY category
+"""
+
+
 def predict_log_category(
     spark: SparkSession, folder: str, train_before: datetime = datetime(2021, 4, 9, 21, tzinfo=UTC)
 ) -> DataFrame:
@@ -142,3 +148,6 @@ def predict_log_category(
 def mine_log_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Every line with the template of its service that it follows, and the values in the template's slots."""
     return assign_templates(Snapshot(spark, folder).log_lines())
+
+
+LINE_MESSAGES_SQL = f"WITH {LOGS} SELECT line_id, if(entry IS NULL, raw_line, coalesce(message, '')) FROM logs"

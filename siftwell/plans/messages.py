@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siftwell.jobs import messages as jobs
 from siftwell.operators import messages
 from siftwell.operators.lateness import lateness_profile
-from siftwell.plans.shared_sql import DELIVERIES
+from siftwell.plans.shared_sql import DELIVERIES, REVIEWS
 from siftwell.sources import tables
 from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.snapshot import Snapshot
@@ -52,6 +52,9 @@ def reviews_publish_replay(spark: SparkSession, folder: str) -> DataFrame:
         return published.select(F.col("payload").cast("string"), "url", F.col("score").alias("review"), "post_time")
 
 
+PUBLISHED_VALUES_SQL = f"WITH {REVIEWS} SELECT url, score AS review, post_time FROM reviews"
+
+
 def reviews_window_backfill(spark: SparkSession, folder: str, window_seconds: int = 60) -> DataFrame:
     """The table of window statistics, rebuilt from the retained messages at another window length."""
     with Sandbox(spark, folder) as box:
@@ -136,3 +139,15 @@ GROUP BY grace_seconds
 def approx_review_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated hourly quantiles of the delays from posting to publishing and from publishing to receiving."""
     return messages.delay_quantiles(_deliveries(spark, folder))
+
+
+SORTED_DELAYS_SQL = f"""
+WITH {DELIVERIES},
+delays AS (
+    SELECT unnest(['publish', 'receive']) AS stage, date_trunc('hour', publish_time) AS hour_start,
+           unnest([epoch_us(publish_time) // 1000 - post_time,
+                   epoch_us(receive_time) // 1000 - epoch_us(publish_time) // 1000]) AS ms
+    FROM deliveries
+)
+SELECT stage, hour_start, list(ms ORDER BY ms) FROM delays GROUP BY ALL
+"""

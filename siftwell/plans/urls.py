@@ -85,6 +85,9 @@ def approx_distinct_urls(spark: SparkSession, folder: str) -> DataFrame:
     return trends.distinct_urls(_reviews(spark, folder))
 
 
+URLS_BY_DAY_SQL = f"WITH {REVIEWS} SELECT posted::DATE, count(*), list(DISTINCT url) FROM reviews GROUP BY ALL"
+
+
 def url_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """All URLs ranked by a mean score that discounts those with few reviews."""
     return ratings.leaderboard(_reviews(spark, folder))
@@ -157,6 +160,9 @@ def url_robust_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.robust_scores(_reviews(spark, folder))
 
 
+SCORES_BY_URL_SQL = f"WITH {REVIEWS} SELECT url, list(score) FROM reviews GROUP BY url"
+
+
 def url_rating_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """URLs grouped into disliked (1), middling (2), liked (3) and divisive (4) ones."""
     return cluster_urls(_reviews(spark, folder))
@@ -165,3 +171,9 @@ def url_rating_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_review_volume(spark: SparkSession, folder: str, day: date = date(2022, 11, 6)) -> DataFrame:
     """Each URL's reviews for every hour of a day, as forecast from the six days before and as they came."""
     return forecast_volume(_reviews(spark, folder), day)
+
+
+FLAT_FORECAST_SQL = f"""
+WITH {REVIEWS}
+SELECT count(*) / (6 * 24 * count(DISTINCT url)) FROM reviews WHERE posted::DATE BETWEEN '2022-10-31' AND '2022-11-05'
+"""

@@ -90,7 +90,7 @@ class FileStore:
     def require(self, folder: str) -> None:
         """Refuse a missing input, which is more likely a mistyped path than a lack of data."""
         if not self.exists(folder):
-            raise FileNotFoundError(folder)
+            raise FileNotFoundError(f"{folder} does not exist")
 
     def qualify(self, path: str) -> str:
         """The absolute path, with its file system's scheme."""

@@ -116,7 +116,9 @@ class Sandbox:
 
     def _unpack_lines(self, lines: DataFrame, folder: str) -> None:
         rows = lines.select(to_stored_line(F.col("raw_line")), _storable(F.col("file_path")).alias("file"))
-        self._unpack(rows, ["file"], "text", folder, unquote)
+        # HDFS refuses the colons in the names of log files.
+        colon = ":" if self._store.qualify(folder).startswith("file:") else "%3A"
+        self._unpack(rows, ["file"], "text", folder, lambda escaped: unquote(escaped).replace(":", colon))
 
     def _deliver_files(self, lines: DataFrame, folder: str) -> Iterator[None]:
         first_half = F.xxhash64("file_path") < 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftwell import schemas
 from siftwell.jobs import archive as jobs
 from siftwell.operators.archive import audit_days
-from siftwell.plans.archive import archive_compact
+from siftwell.plans.archive import ARCHIVE_CONTROL_TOTALS_SQL, archive_compact
 from siftwell.sources.archive import ReviewArchive, RewriteMismatch
 from siftwell.sources.files import FileStore
 from tests.support import (
@@ -116,13 +116,9 @@ def test_a_rewrite_that_lacks_rows_is_refused(archive, small_files):
 
 def test_the_compacted_snapshot_has_its_control_totals(spark):
     folder = data_folder("sf0.001")
-    statement = """
-        SELECT split_part(file_path, '/', 1) AS day, count(*) AS num_rows, count(DISTINCT url) AS num_urls,
-               sum(score) FILTER (isfinite(score)) AS total_score, min(processing_time) AS first_processed,
-               max(processing_time) AS last_processed, count(DISTINCT file_path) AS files_before, 1 AS files_after
-        FROM review_archive GROUP BY day
-    """
-    assert_matches_sql(archive_compact(spark, folder), folder, statement)
+    compacted = archive_compact(spark, folder)
+    assert_matches_sql(compacted.drop("files_after"), folder, ARCHIVE_CONTROL_TOTALS_SQL)
+    assert_rows(compacted.select("files_after").distinct(), [(1,)])
 
 
 def test_files_with_inferred_types_are_brought_to_one_schema(spark, root, archive):

@@ -85,3 +85,9 @@ def test_a_missing_flag_is_reported(run, capsys):
     with pytest.raises(SystemExit):
         run("count-words --pattern @/texts")
     assert "--output" in capsys.readouterr().err
+
+
+def test_an_impossible_hour_is_refused_in_one_line(run, capsys):
+    with pytest.raises(SystemExit):
+        run("score-hour --archive-root @ --date 20221106 --hour-of-day 24 --output-table @/scores")
+    assert capsys.readouterr().err == "siftwell: the hour of day must be from 0 to 23, not 24\n"

@@ -6,7 +6,6 @@ from statistics import fmean
 import pytest
 
 from siftwell.plans import logs, messages, urls, words
-from siftwell.plans.shared_sql import DELIVERIES, LOGS, REVIEWS
 from tests.support import data_folder, rows_of, run_sql
 
 
@@ -16,7 +15,7 @@ def folder():
 
 
 def test_distinct_urls(spark, folder):
-    _, days = run_sql(folder, f"WITH {REVIEWS} SELECT posted::DATE, count(*), list(url) FROM reviews GROUP BY ALL")
+    _, days = run_sql(folder, urls.URLS_BY_DAY_SQL)
     found = {day: figures for day, *figures in urls.approx_distinct_urls(spark, folder).collect()}
     assert len(found) == len(days)
     for day, count, seen in days:
@@ -26,17 +25,7 @@ def test_distinct_urls(spark, folder):
 
 
 def test_delay_quantiles(spark, folder):
-    statement = f"""
-        WITH {DELIVERIES},
-        delays AS (
-            SELECT unnest(['publish', 'receive']) AS stage, date_trunc('hour', publish_time) AS hour_start,
-                   unnest([epoch_us(publish_time) // 1000 - post_time,
-                           epoch_us(receive_time) // 1000 - epoch_us(publish_time) // 1000]) AS ms
-            FROM deliveries
-        )
-        SELECT stage, hour_start, list(ms ORDER BY ms) FROM delays GROUP BY ALL
-    """
-    exact = {(stage, hour): delays for stage, hour, delays in run_sql(folder, statement)[1]}
+    exact = {(stage, hour): delays for stage, hour, delays in run_sql(folder, messages.SORTED_DELAYS_SQL)[1]}
     found = rows_of(messages.approx_review_delays(spark, folder))
     assert len(found) == len(exact)
     for stage, hour, count, *estimates, greatest in found:
@@ -58,18 +47,14 @@ def test_frequent_words(spark, folder):
 
 
 def test_the_sample_is_drawn_evenly_from_every_service(spark, folder):
-    statement = f"""
-        WITH {LOGS}
-        SELECT category, list(line_id ORDER BY line_id) FROM logs WHERE category IS NOT NULL GROUP BY category
-    """
-    ids = dict(run_sql(folder, statement)[1])
+    ids = dict(run_sql(folder, logs.LINE_IDS_BY_SERVICE_SQL)[1])
     sample = logs.logs_sample_per_service(spark, folder).collect()
     assert len({row.line_id for row in sample}) == len(sample) == sum(min(len(own), 20) for own in ids.values())
     assert 0.47 < fmean((ids[row.category].index(row.line_id) + 0.5) / row.category_lines for row in sample) < 0.53
 
 
 def test_the_pulls_on_each_robust_score_cancel(spark, folder):
-    scores = dict(run_sql(folder, f"WITH {REVIEWS} SELECT url, list(score) FROM reviews GROUP BY url")[1])
+    scores = dict(run_sql(folder, urls.SCORES_BY_URL_SQL)[1])
     found = urls.url_robust_scores(spark, folder).collect()
     assert len(found) == len(scores)
     for url, count, mean, robust in found:

@@ -11,8 +11,7 @@ from siftwell import schemas
 from siftwell.functions.times import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS
 from siftwell.jobs import messages as jobs
 from siftwell.operators.messages import check_messages, delay_quantiles, parse_reviews, reconcile_clocks
-from siftwell.plans.messages import reviews_publish_replay
-from siftwell.plans.shared_sql import REVIEWS
+from siftwell.plans.messages import PUBLISHED_VALUES_SQL, reviews_publish_replay
 from siftwell.sources import tables
 from siftwell.sources.topic import from_kafka, read_messages, stream_messages
 from tests.support import assert_matches_sql, assert_rows, at, data_folder, millis, payload, rows_of
@@ -115,8 +114,7 @@ def test_published_reviews_parse_back_exactly(spark, reviews, tmp_path):
 
 def test_the_replayed_archive_holds_every_usable_review(spark):
     folder = data_folder("sf0.001")
-    statement = f"WITH {REVIEWS} SELECT url, score AS review, post_time FROM reviews"
-    assert_matches_sql(reviews_publish_replay(spark, folder).drop("payload"), folder, statement)
+    assert_matches_sql(reviews_publish_replay(spark, folder).drop("payload"), folder, PUBLISHED_VALUES_SQL)
 
 
 def test_a_backfill_replaces_its_own_windows_and_keeps_others(spark, frame, tmp_path):

@@ -16,9 +16,8 @@ from siftwell.models.classifier import predict_categories
 from siftwell.models.clusters import STARTING_CENTRES, cluster_urls
 from siftwell.models.forecast import forecast_volume
 from siftwell.models.templates import assign_templates
-from siftwell.plans.logs import mine_log_templates
-from siftwell.plans.shared_sql import LOGS, REVIEWS
-from siftwell.plans.urls import forecast_review_volume
+from siftwell.plans.logs import LINE_MESSAGES_SQL, mine_log_templates
+from siftwell.plans.urls import FLAT_FORECAST_SQL, SCORES_BY_URL_SQL, forecast_review_volume, url_rating_clusters
 from siftwell.sources.snapshot import Snapshot
 from tests.support import assert_rows, at, data_folder, log_line, millis, rows_of, run_sql
 
@@ -26,7 +25,12 @@ CUTOFF = at("2021-04-09T21")
 EARLY, LATE = "2021-04-09T20:59:59.999999", "2021-04-09T21:00:00"
 
 
-def plain_k_means(points, iterations):
+def plain_k_means(given, iterations):
+    points = {
+        url: (fmean(s <= 2 for s in scores), fmean(2 < s < 4 for s in scores), fmean(s >= 4 for s in scores))
+        for url, scores in given.items()
+        if len(scores) >= 5
+    }
     centres, assigned = list(STARTING_CENTRES), None
     for _ in range(iterations):
         gaps = {url: [math.dist(point, centre) ** 2 for centre in centres] for url, point in points.items()}
@@ -36,7 +40,7 @@ def plain_k_means(points, iterations):
             centres[number] = tuple(map(fmean, zip(*(points[url] for url in points if assigned[url] == number))))
         if assigned == before:
             break
-    return {url: (number + 1, *centres[number]) for url, number in assigned.items()}
+    return [(url, len(given[url]), number + 1, *centres[number]) for url, number in assigned.items()]
 
 
 @pytest.mark.parametrize("choices, iterations", [([1, 2, 3, 4, 5], 100), ([1, 2, 3, 4, 5], 1), ([2, 4], 100)])
@@ -44,14 +48,13 @@ def test_clusters_equal_plain_k_means(reviews, choices, iterations):
     chance = random.Random(10)
     tastes = {f"u{number}": [chance.random() for _ in choices] for number in range(150)}
     given = {url: chance.choices(choices, weights, k=chance.randint(3, 12)) for url, weights in tastes.items()}
-    points = {
-        url: (fmean(s <= 2 for s in scores), fmean(2 < s < 4 for s in scores), fmean(s >= 4 for s in scores))
-        for url, scores in given.items()
-        if len(scores) >= 5
-    }
     rows = [(url, float(score), 0) for url, scores in given.items() for score in scores] + [(None, 1.0, 0)] * 5
-    expected = [(url, len(given[url]), *cluster) for url, cluster in plain_k_means(points, iterations).items()]
-    assert_rows(cluster_urls(reviews(rows), max_iterations=iterations), expected)
+    assert_rows(cluster_urls(reviews(rows), max_iterations=iterations), plain_k_means(given, iterations))
+
+
+def test_the_clusters_of_the_snapshot_equal_plain_k_means(spark):
+    folder = data_folder("sf0.1")
+    assert_rows(url_rating_clusters(spark, folder), plain_k_means(dict(run_sql(folder, SCORES_BY_URL_SQL)[1]), 100))
 
 
 def test_the_forecast_follows_the_rhythm_ignores_a_burst_and_never_sees_its_day(reviews):
@@ -72,14 +75,12 @@ def test_the_forecast_follows_the_rhythm_ignores_a_burst_and_never_sees_its_day(
 def test_the_forecast_beats_a_flat_one_on_the_held_out_day(spark):
     folder = data_folder("sf0.01")
     rows = forecast_review_volume(spark, folder).collect()
-    _, [(training,)] = run_sql(
-        folder, f"WITH {REVIEWS} SELECT count(*) FROM reviews WHERE posted::DATE BETWEEN '2022-10-31' AND '2022-11-05'"
-    )
+    _, [(flat,)] = run_sql(folder, FLAT_FORECAST_SQL)
     for key in ("hour_start", "url"):
         error, flat_error = Counter(), Counter()
         for row in rows:
             error[row[key]] += row.forecast_reviews - row.actual_reviews
-            flat_error[row[key]] += training / (6 * len(rows)) - row.actual_reviews
+            flat_error[row[key]] += flat - row.actual_reviews
         assert sum(map(abs, error.values())) <= 0.5 * sum(map(abs, flat_error.values()))
 
 
@@ -139,8 +140,7 @@ def test_a_stack_trace_of_any_depth_is_one_slot(lines):
 def test_few_templates_rebuild_every_message_of_the_snapshot(spark):
     folder = data_folder("sf0.01")
     found = mine_log_templates(spark, folder).collect()
-    statement = f"WITH {LOGS} SELECT line_id, if(entry IS NULL, raw_line, coalesce(message, '')) FROM logs"
-    _, messages = run_sql(folder, statement)
+    _, messages = run_sql(folder, LINE_MESSAGES_SQL)
     assert sorted((row.line_id, filled(row)) for row in found) == sorted(messages)
     busiest = [row.template for row in found if row.category == "basket-api"]
     assert len(set(busiest)) * 25 < len(busiest)

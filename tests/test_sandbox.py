@@ -1,4 +1,4 @@
-"""Unpacking snapshots, including empty ones and ones with hostile file names."""
+"""Unpacking snapshots, including empty ones and ones with hostile file names that are made up for the test."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
