@@ -219,6 +219,7 @@ def _add_commands(parser: argparse.ArgumentParser, commands: dict[str, Callable]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser("siftwell", description="Spark jobs for service logs, reviews and text.")
     jobs = _add_commands(parser, JOBS)
     _add_commands(jobs.add_parser("stream", help="Start a streaming job."), STREAMS)

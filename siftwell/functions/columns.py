@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated exactly once a row.
+    """Like ``withColumns``, but each expression is evaluated exactly once per row.
 
     The optimizer copies an expression into every filter that mentions its column, which for a JSON
     parse multiplies the cost of the job. It cannot look through a generator, so the values are passed

@@ -45,6 +45,7 @@ def is_string(value: Column) -> Column:
 
 
 def has_object_at(document: Column | str, *names: str) -> Column:
+    """Whether the nested member is a JSON object."""
     return _get(document, names, "struct<>").isNotNull()
 
 

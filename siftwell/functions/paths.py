@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.times import parse_hour_label
 
-# The end of a log export's path, and the start of the name of a staged category list. Each captures its hour.
-_EXPORT_FILE = r"(?:\A|/)(\d{4}/\d\d/\d\d/\d\d)[^/]*\z"
+# How the name of an hourly staged category list begins. It captures the hour.
 STAGED_LIST_PREFIX = r"\Acategories-([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.txt"
 
 _PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._/-]{0,62}\z"
 STAND_IN_MARK = "~"
 
 
+def _dated_part(path: Column | str) -> Column:
+    return F.regexp_extract(F.substring_index(path, "/", -4), r"\A\d{4}/\d\d/\d\d/\d\d", 0)
+
+
 def export_hour(path: Column | str) -> Column:
     """The hour of a log file at ``.../YYYY/MM/DD/HH*``; null for any other path."""
-    return parse_hour_label(F.regexp_extract(path, _EXPORT_FILE, 1))
+    return parse_hour_label(_dated_part(path))
 
 
 def export_day(path: Column | str) -> Column:
     """The day folders of a log file as YYYY-MM-DD; empty if its path has none."""
-    return F.translate(F.left(F.regexp_extract(path, _EXPORT_FILE, 1), F.lit(10)), "/", "-")
+    return F.translate(F.left(_dated_part(path), F.lit(10)), "/", "-")
 
 
 def staged_hour(name: Column | str) -> Column:

@@ -40,4 +40,5 @@ def fixed_tokens(message: Column | str) -> Column:
 
 
 def is_word(token: Column) -> Column:
+    """Whether one of the ``fixed_tokens`` is a word, rather than a variable, space or punctuation."""
     return token.rlike(r"(?U)\A\w")

@@ -22,6 +22,7 @@ _RFC_3339 = r"\A(?!0000)\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-](
 
 
 def epoch_millis(moment: datetime) -> int:
+    """A zone-aware time as milliseconds since the epoch."""
     return (moment - _EPOCH) // timedelta(milliseconds=1)
 
 
@@ -31,6 +32,7 @@ def instant(moment: datetime) -> Column:
 
 
 def is_epoch_millis(number: Column) -> Column:
+    """Whether a number of milliseconds is a time in the years 1 to 9999."""
     return number.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
 
 
@@ -50,14 +52,17 @@ def period_start(moment: Column | str, seconds: int) -> Column:
 
 
 def add_seconds(moment: Column | str, seconds: Column | int) -> Column:
+    """The moment that many elapsed seconds later, or earlier if negative."""
     return F.timestamp_micros(F.unix_micros(moment) + F.lit(seconds).cast("bigint") * MICROS_PER_SECOND)
 
 
 def utc_date(moment: Column | str) -> Column:
+    """The date of a moment in UTC."""
     return F.date_from_unix_date(period_number(moment, DAY).cast("int"))
 
 
 def hour_of_day(moment: Column | str) -> Column:
+    """The hour of a moment in UTC, from 0 to 23."""
     return F.pmod(period_number(moment, HOUR), F.lit(24))
 
 

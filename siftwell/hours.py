@@ -90,6 +90,7 @@ class HourRange:
         return [self.start + ONE_HOUR * n for n in range((self.end - self.start) // ONE_HOUR)]
 
     def touches(self, day: date) -> bool:
+        """Whether the day holds an hour of the range."""
         return self.first_day <= day <= self.last_day
 
     def within(self, first: date, last: date) -> Self:

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CompactedDay:
+    """How many files readers of a day had to open before and after compaction."""
+
     day: str
     files_before: int
     files_after: int
@@ -31,6 +33,8 @@ class CompactedDay:
 
 @dataclass(frozen=True)
 class RetypedDay:
+    """How many rows a day has, and how many of them had their score stored as an integer."""
+
     day: str
     num_rows: int
     integer_rows: int

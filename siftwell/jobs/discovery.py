@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Discovery:
+    """The distinct categories of some lines, and how many lines had none."""
+
     categories: DataFrame
     uncategorized: int
     parse_errors: int
@@ -32,7 +34,7 @@ def discover(lines: DataFrame, label: str = CATEGORY_LABEL) -> Discovery:
 
 
 def list_categories(spark: SparkSession, pattern: str, output: str, label: str = CATEGORY_LABEL) -> Discovery:
-    """Write the categories of the matching log files as text, one a line, into the new folder ``output``."""
+    """Write the categories of the matching log files as text, one per line, into the new folder ``output``."""
     found = discover(read_lines(spark, pattern), label)
     write_lines(found.categories.toDF("raw_line"), output)
     return found

@@ -26,6 +26,7 @@ def write_rejects(rejects: DataFrame, quarantine: str, load: str) -> None:
 
 
 def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined deliveries, with their ``reason`` and ``load``."""
     return read_partitioned(spark, quarantine, StructType([*schemas.REJECTED_MESSAGE]).add("load", "string"))
 
 

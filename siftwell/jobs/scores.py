@@ -40,7 +40,9 @@ def score_hour(archive: ReviewArchive, hour: HourRange, match: Match = "hour_of_
     reviews = archive.read_by_day(_folders_for(hour, match))
     if match == "post_time":
         return scores.scores_of_posting_hour(reviews, hour)
-    return scores.scores_by_folder_hour(reviews).where(hour.holds(F.col("date")))
+    # Parquet cannot test for an hour of day, but it can skip what was posted in the same day's other hours.
+    candidates = scores.posted_in(hour) | ~scores.posted_in(HourRange.whole_days(hour.first_day, hour.first_day))
+    return scores.scores_by_folder_hour(reviews.where(candidates)).where(hour.holds(F.col("date")))
 
 
 def _replace(table: Table, hours: HourRange, rows: DataFrame, days: Iterable[date] | None = None) -> None:
@@ -135,6 +137,8 @@ def merge_reviews(reviews: DataFrame, output_table: str, batch_name: str) -> boo
 
 @dataclass(frozen=True)
 class Repair:
+    """How many rows a repair removed, and the rows it kept."""
+
     rows_removed: int
     kept: DataFrame
 

@@ -18,7 +18,7 @@ _KEY = ["category", "hour_start"]
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MAD_TO_DEVIATION = 1.4826
 
-# From this many lines an hour a service's usual share is a median, which incidents do not move. For quieter
+# From this many lines per hour, a service's usual share is a median, which incidents do not move. For quieter
 # services the median is too coarse, often zero, and the mean is used.
 _STEADY_LINES = 10
 

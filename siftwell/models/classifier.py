@@ -51,6 +51,8 @@ def apply_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Prediction:
+    """Lines with their predicted category, and how often it was right where the true one is known."""
+
     lines: DataFrame
     held_out_lines: int
     accuracy: float | None

@@ -46,7 +46,7 @@ def cluster_urls(
     """Assign each URL with enough reviews to a cluster, by its shares of low, middle and high scores.
 
     Starting from fixed centres, which Spark ML's k-means does not allow, gives each cluster number a stable
-    meaning. An iteration is one aggregation over the URLs and hands back one row a cluster.
+    meaning. An iteration is one aggregation over the URLs and hands back one row per cluster.
     """
     score = F.col("score")
     bands = (score <= LOW_SCORE, (score > LOW_SCORE) & (score < HIGH_SCORE), score >= HIGH_SCORE)

@@ -11,7 +11,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with a frame that has one row a key, typically an aggregate of those same rows.
+    """Join rows with a frame that has one row per key, typically an aggregate of those same rows.
 
     Adaptive execution broadcasts ``per_key`` if it measures it to be small, and otherwise splits the hot
     keys of ``rows`` over many tasks. It can split them only if both sides come straight out of a shuffle,

@@ -83,6 +83,7 @@ def with_file_hour(lines: DataFrame) -> DataFrame:
 
 
 def is_error() -> Column:
+    """Whether ``severity`` is ERROR or worse."""
     return F.col("severity").isin(ERROR_SEVERITIES)
 
 

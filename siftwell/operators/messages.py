@@ -74,7 +74,7 @@ def encode_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def reconcile_clocks(deliveries: DataFrame) -> DataFrame:
-    """The URLs and hours whose counts differ in content between the publish clock and the post clock.
+    """The URLs and hours that hold different reviews by the publish clock than by the post clock.
 
     Streaming figures go by publish time and batch figures by post time. ``moved_in`` counts reviews
     published in the hour but posted in another, ``moved_out`` the reverse.

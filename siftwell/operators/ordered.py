@@ -19,7 +19,7 @@ def first_rows(
     """The first ``count`` rows of each group, numbered from 1.
 
     Spark applies the limit in every task before the shuffle as well, so a large group sends only ``count``
-    rows a task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    rows per task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
     numbered = frame.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(position) <= count)
@@ -70,7 +70,7 @@ def accumulate(
     A plain window would sort each group in one task. Here the rows are cut into even slices of the sort
     order, so a large group spans many slices. Each slice accumulates by itself and then adds what the
     group's earlier slices carry over. Only the first and last group of a slice can continue in another, so
-    the carries are at most two rows a shuffle partition, whatever the data, and are broadcast.
+    the carries are at most two rows per shuffle partition, whatever the data, and are broadcast.
 
     ``order`` should be unique within a group: equal rows cannot be parted. The input is read twice, once to
     choose the cuts, so materialize it first if it is costly and has not just been shuffled.

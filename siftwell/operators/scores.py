@@ -26,6 +26,7 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def posted_at() -> Column:
+    """``post_time`` as a timestamp."""
     return F.timestamp_millis("post_time")
 
 
@@ -35,6 +36,7 @@ def posted_in(hours: HourRange) -> Column:
 
 
 def count_and_mean(mean: str = "avg_score") -> list[Column]:
+    """The aggregates ``num_reviews`` and, under the given name, the mean score."""
     return [F.count("*").alias("num_reviews"), F.avg("score").alias(mean)]
 
 

@@ -156,8 +156,10 @@ def window_counts(lines: DataFrame, seconds: int) -> DataFrame:
 
 
 def pool_window_counts(counts: DataFrame) -> DataFrame:
+    """Add up results of ``window_counts`` that come from different lines."""
     return counts.groupBy("window_start", "category").agg(*_summed_lines_and_errors())
 
 
 def windows_with_errors(counts: DataFrame) -> DataFrame:
+    """Of the ``window_counts``, those with at least one error, and their error rate."""
     return counts.where(F.col("num_errors") > 0).withColumn("error_rate", _error_rate())

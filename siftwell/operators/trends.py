@@ -101,7 +101,7 @@ def score_movers(reviews: DataFrame) -> DataFrame:
 def distinct_urls(reviews: DataFrame, precision: int = 14) -> DataFrame:
     """Estimates of the distinct URLs reviewed on each day and in the week ending with it.
 
-    One HyperLogLog sketch of ``2 ** precision`` buckets is built a day, and a week is the union of seven.
+    One HyperLogLog sketch of ``2 ** precision`` buckets is built per day, and a week is the union of seven.
     The default has a standard error under 1%.
     """
     # Hashed first because the sketch ignores empty strings, and the empty URL is a URL too.

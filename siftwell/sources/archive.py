@@ -101,6 +101,7 @@ class ReviewArchive:
         return by_day if days is None else {day: by_day[day] for day in days if day in by_day}
 
     def days(self) -> list[str]:
+        """The days that have a folder, in order."""
         return sorted(self._folders(None))
 
     def _rewrites(self, folders: Sequence[str]) -> list[str]:

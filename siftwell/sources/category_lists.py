@@ -42,7 +42,7 @@ class CategoryLists:
         return split_lists(lines.select("_metadata.file_name", "value").toDF(*schemas.CATEGORY_LIST.names))
 
     def write(self, categories: DataFrame, prefix: str) -> list[str]:
-        """Write a new list, one name a line, and return its paths."""
+        """Write a new list, one name per line, and return its paths."""
         with self.store.draft_folder(self.folder) as draft:
             return self._add_shards(self._write_shards(categories, draft), prefix)
 

@@ -46,6 +46,7 @@ def write_partitions(
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
     return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
@@ -111,6 +112,7 @@ class FileStore:
         return self._children(folder, True)
 
     def glob(self, pattern: str) -> list[str]:
+        """The qualified paths that match a pattern."""
         return sorted(entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or [])
 
     def read_text(self, path: str) -> str:

@@ -127,6 +127,7 @@ class Sandbox:
             yield
 
     def restore_logs(self) -> None:
+        """The log files under ``logs``, with the hourly export at ``log_export``."""
         self.ensure_folder(self.log_export)
         self._unpack_lines(self.snapshot.log_lines(), self.logs)
 
@@ -135,12 +136,15 @@ class Sandbox:
         return self._deliver_files(self.snapshot.log_lines(), self.logs)
 
     def restore_texts(self) -> None:
+        """The text files under ``texts``."""
         self._unpack_lines(self.snapshot.text_lines(), self.texts)
 
     def deliver_texts(self) -> Iterator[None]:
+        """Each text file arrives whole, and once."""
         return self._deliver_files(self.snapshot.text_lines(), self.texts)
 
     def restore_lists(self) -> None:
+        """The staging folder at ``lists``."""
         self._unpack_lines(self.snapshot.category_lists().toDF("file_path", "raw_line"), self.lists)
 
     def deliver_messages(self, order: str = "receive_time") -> Iterator[None]:
@@ -174,4 +178,5 @@ class Sandbox:
         return ReviewArchive(self.spark, self.archive)
 
     def restore_hourly_scores(self) -> None:
+        """The hourly table at ``table``, with all the rows that earlier runs left in it."""
         tables.hourly_scores(self.spark, self.table).append(self.snapshot.hourly_scores())

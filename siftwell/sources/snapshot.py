@@ -15,6 +15,8 @@ LOG_EXPORT = "stdout"
 
 
 class Snapshot:
+    """Reads each table with its declared schema."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
@@ -32,6 +34,7 @@ class Snapshot:
         return with_file_hour(self.log_lines().where(in_export))
 
     def category_lists(self) -> DataFrame:
+        """The files of the staging folder, one row each."""
         return self._table("category_lists", schemas.CATEGORY_LIST)
 
     def registry(self) -> DataFrame:
@@ -40,9 +43,11 @@ class Snapshot:
         return split_lists(self.category_lists().where(in_registry)).select("category")
 
     def messages(self) -> DataFrame:
+        """The deliveries from the review topic."""
         return self._table("review_messages", schemas.MESSAGE)
 
     def archived_reviews(self) -> DataFrame:
+        """The rows of the review archive, each with its file's path relative to the root."""
         return self._table("review_archive", schemas.FILED_REVIEW)
 
     def windowed_reviews(self) -> DataFrame:
@@ -56,7 +61,9 @@ class Snapshot:
         return self._table("score_history", schemas.SCORE_HISTORY).withColumnRenamed("hour_start", "date")
 
     def text_lines(self) -> DataFrame:
+        """The lines of the text files."""
         return self._table("text_lines", schemas.NUMBERED_LINE)
 
     def documents(self) -> DataFrame:
+        """Whole texts with their language."""
         return self._table("documents", schemas.DOCUMENT)

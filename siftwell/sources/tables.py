@@ -16,18 +16,22 @@ def _bucket(key: str) -> Column:
 
 
 def hourly_scores(spark: SparkSession, root: str) -> Table:
+    """Count and mean score per URL and hour, partitioned by day."""
     return Table(spark, root, schemas.HOURLY_SCORES, utc_date("date"))
 
 
 def window_stats(spark: SparkSession, root: str) -> Table:
+    """Statistics per URL and window of publish time."""
     return Table(spark, root, schemas.WINDOW_STATS, hour_label("window_start"))
 
 
 def punctual_stats(spark: SparkSession, root: str) -> Table:
+    """Statistics per URL and window that leave out late deliveries."""
     return Table(spark, root, schemas.PUNCTUAL_STATS, hour_label("window_start"))
 
 
 def score_alerts(spark: SparkSession, root: str) -> Table:
+    """The windows in which a URL scored far below its baseline."""
     return Table(spark, root, schemas.SCORE_ALERTS, hour_label("window_start"))
 
 
@@ -37,12 +41,15 @@ def review_sessions(spark: SparkSession, root: str) -> Table:
 
 
 def service_windows(spark: SparkSession, root: str) -> Table:
+    """Lines and errors per service and window of entry time."""
     return Table(spark, root, schemas.SERVICE_WINDOWS, hour_label("window_start"))
 
 
 def service_registry(spark: SparkSession, root: str) -> Table:
+    """Every category with the first and last hour in which it logged."""
     return Table(spark, root, schemas.SERVICE_REGISTRY, _bucket("category"))
 
 
 def word_totals(spark: SparkSession, root: str) -> Table:
+    """Each word's count and number of files."""
     return Table(spark, root, schemas.WORD_TOTALS, _bucket("word"))

@@ -1,4 +1,4 @@
-"""Text files, one record a line, plain or compressed."""
+"""Text files, one record per line, plain or compressed."""
 
 import posixpath
 

@@ -115,6 +115,7 @@ def start_punctual_stats(
 
 
 def read_late_deliveries(spark: SparkSession, late_output: str) -> DataFrame:
+    """The deliveries that ``start_punctual_stats`` set aside."""
     return read_partitioned(spark, late_output, schemas.DELIVERED_REVIEW)
 
 
@@ -147,6 +148,7 @@ def start_distinct_messages(messages: DataFrame, run: Run, output: str) -> Strea
 
 
 def read_distinct_messages(spark: SparkSession, output: str) -> DataFrame:
+    """The deliveries that ``start_distinct_messages`` passed on."""
     return _read_loads(spark, output).select(*schemas.DELIVERED_REVIEW.names)
 
 

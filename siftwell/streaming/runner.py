@@ -23,6 +23,7 @@ class Run:
     interval: str | None = None
 
     def configure(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Give a writer this checkpoint and trigger."""
         writer = writer.option("checkpointLocation", self.checkpoint)
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
