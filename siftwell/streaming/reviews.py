@@ -76,10 +76,10 @@ def start_closed_windows(
     """Append each window's statistics once, when the watermark has passed it, for consumers that tail a table.
 
     Deliveries for a window that has been emitted are dropped, and the newest windows wait for later traffic.
-    ``output`` is a Parquet folder, or the name of a table if ``catalog`` is set.
+    The watermark starts at 1970. ``output`` is a Parquet folder, or the name of a table if ``catalog`` is set.
     """
-    reviews = parse_reviews(messages).withWatermark("publish_time", f"{grace_seconds} seconds")
-    writer = run.configure(windows.window_stats(reviews, window_seconds).writeStream.outputMode("append"))
+    deliveries = parse_reviews(messages).withWatermark("publish_time", f"{grace_seconds} seconds")
+    writer = run.configure(windows.window_stats(deliveries, window_seconds).writeStream.outputMode("append"))
     return writer.toTable(output) if catalog else writer.options(**FILE_OPTIONS).start(output, "parquet")
 
 
