@@ -42,7 +42,7 @@ from siftwell.sources.topic import read_messages, stream_messages
 from siftwell.streaming import logs as log_streams
 from siftwell.streaming import reviews as review_streams
 from siftwell.streaming import words as word_streams
-from siftwell.streaming.runner import Run
+from siftwell.streaming.runner import Run, follow
 
 JOBS = {
     "score-hour": scores.load_hour,
@@ -257,7 +257,7 @@ def _arguments(spark: SparkSession, flags: argparse.Namespace) -> dict[str, Any]
 
 def _present(result: Any, flags: argparse.Namespace) -> None:
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        follow(result)
     elif isinstance(result, DataFrame) and flags.save:
         file_writer(result).parquet(flags.save)
     elif isinstance(result, DataFrame):

@@ -1 +1 @@
-"""Batch jobs: they read files, apply operators and store the result. All can be run again after a failure."""
+"""Batch jobs: they read files, apply operators and store the result."""

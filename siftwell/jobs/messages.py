@@ -20,9 +20,9 @@ log = logging.getLogger(__name__)
 
 
 def write_rejects(rejects: DataFrame, quarantine: str, load: str) -> None:
-    """Store rejected deliveries under ``quarantine/load=<load>/reason=<reason>/``, replacing that load."""
+    """Store rejected deliveries under ``quarantine/load=<load>/``, replacing that load."""
     labelled = rejects.select(*schemas.REJECTED_MESSAGE.names, F.lit(load).alias("load"))
-    write_partitions(labelled, quarantine, ["load", "reason"])
+    write_partitions(labelled, quarantine, ["load"])
 
 
 def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -31,7 +31,10 @@ def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def quarantine_rejects(messages: DataFrame, quarantine: str, load: str = "batch") -> dict[str, int]:
-    """Keep the deliveries that cannot be used, with their original bytes, and count them by reason."""
+    """Keep the deliveries that cannot be used, with their original bytes, and count them by reason.
+
+    A rerun under the same ``load`` name replaces that load, so give each stretch of the topic a name of its own.
+    """
     write_rejects(rejected_messages(messages), quarantine, load)
     stored = read_rejects(messages.sparkSession, quarantine).where(F.col("load") == load)
     counts = dict(stored.groupBy("reason").count().collect())
@@ -40,7 +43,7 @@ def quarantine_rejects(messages: DataFrame, quarantine: str, load: str = "batch"
 
 
 def republish(reviews: DataFrame, topic: str) -> int:
-    """Publish archived reviews as messages again, and return how many."""
+    """Publish archived reviews as messages again, and return how many. Every run publishes them all."""
     tally = Tally(encode_reviews(usable_reviews(reviews)), F.count("*").alias("published"))
     publish(tally.frame, topic)
     published = tally.counts()["published"]

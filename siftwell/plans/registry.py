@@ -15,7 +15,7 @@ from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.snapshot import Snapshot
 from siftwell.sources.text import read_lines
 from siftwell.streaming.logs import start_registry
-from siftwell.streaming.runner import Run
+from siftwell.streaming.runner import Run, follow
 
 
 def discover_categories(spark: SparkSession, folder: str, day: str = "2021/04/09") -> DataFrame:
@@ -124,7 +124,7 @@ def stream_category_registry(spark: SparkSession, folder: str) -> DataFrame:
     with Sandbox(spark, folder) as box:
         for _ in box.deliver_logs():
             lines = stream_log_tree(spark, box.log_export)
-            start_registry(lines, Run(box.checkpoint), box.table, box.snapshot.registry()).awaitTermination()
+            follow(start_registry(lines, Run(box.checkpoint), box.table, box.snapshot.registry()))
         return tables.service_registry(spark, box.table).read()
 
 

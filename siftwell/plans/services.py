@@ -10,7 +10,7 @@ from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.snapshot import Snapshot
 from siftwell.sources.text import stream_lines
 from siftwell.streaming.logs import start_error_counts
-from siftwell.streaming.runner import Run
+from siftwell.streaming.runner import Run, follow
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def stream_service_errors(spark: SparkSession, folder: str) -> DataFrame:
     with Sandbox(spark, folder) as box:
         for _ in box.deliver_logs():
             lines = stream_lines(spark, f"{box.logs}/**/*")
-            start_error_counts(lines, Run(box.checkpoint), box.table).awaitTermination()
+            follow(start_error_counts(lines, Run(box.checkpoint), box.table))
         return services.windows_with_errors(tables.service_windows(spark, box.table).read())
 
 

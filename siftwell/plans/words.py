@@ -9,7 +9,7 @@ from siftwell.sources import tables
 from siftwell.sources.sandbox import Sandbox, original_file
 from siftwell.sources.snapshot import Snapshot
 from siftwell.sources.text import read_lines, stream_lines
-from siftwell.streaming.runner import Run
+from siftwell.streaming.runner import Run, follow
 from siftwell.streaming.words import start_word_totals
 
 
@@ -33,7 +33,7 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     with Sandbox(spark, folder) as box:
         for _ in box.deliver_texts():
             lines = stream_lines(spark, f"{box.texts}/**/*").withColumn("file_path", original_file("file_path"))
-            start_word_totals(lines, Run(box.checkpoint), box.table).awaitTermination()
+            follow(start_word_totals(lines, Run(box.checkpoint), box.table))
         return tables.word_totals(spark, box.table).read()
 
 

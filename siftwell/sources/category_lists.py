@@ -15,6 +15,8 @@ from siftwell.sources.files import FileStore, empty_frame, file_reader, file_wri
 
 REGISTRY_PREFIX = "categories-all.txt"
 
+NAMES_PER_SHARD = 1_000_000
+
 
 def split_lists(lists: DataFrame) -> DataFrame:
     """One ``category`` row for each name in each ``list_text``, beside its ``object_name``."""
@@ -44,27 +46,27 @@ class CategoryLists:
     def write(self, categories: DataFrame, prefix: str) -> list[str]:
         """Write a new list, one name per line, and return its paths."""
         with self.store.draft_folder(self.folder) as draft:
-            return self._add_shards(self._write_shards(categories, draft), prefix)
-
-    def replace(self, categories: DataFrame, prefix: str) -> list[str]:
-        """Make a list the content of the file named ``prefix``, and return its paths.
-
-        A list too large for one task gets further shards. They are put in place first and the main file is
-        swapped last, so a reader never misses a name, wherever this is stopped.
+            shards = self._write_shards(categories, draft)
+            start = f"{self.folder}/{prefix}-{unique_name()}"
+            paths = {number: f"{start}-{number:05d}" for number in shards}
+            for number, shard in shards.items():
+                self.store.move(shard, paths[number])
+        return list(paths.values())
+
+    def replace(self, categories: DataFrame, prefix: str) -> None:
+        """Replace the list in the file named ``prefix`` with one that holds at least the same names.
+
+        A list too long for one task continues in ``prefix-00001`` and so on. The number of shards only ever
+        doubles, so a name can move only to a higher shard, and the highest are swapped first. A stop at any
+        point therefore loses no name.
         """
         with self.store.draft_folder(self.folder) as draft:
-            main, *further = self._write_shards(categories, draft)
-            paths = [f"{self.folder}/{prefix}", *self._add_shards(further, prefix)]
-            self.store.replace(main, paths[0])
-        return paths
-
-    def _write_shards(self, categories: DataFrame, draft: str) -> list[str]:
-        file_writer(categories.select("category").hint("rebalance").sortWithinPartitions("category")).text(draft)
-        return [f"{draft}/{name}" for name in self.store.files(draft)]
-
-    def _add_shards(self, shards: Sequence[str], prefix: str) -> list[str]:
-        batch = unique_name()
-        paths = [f"{self.folder}/{prefix}-{batch}-{index:05d}-of-{len(shards):05d}" for index in range(len(shards))]
-        for shard, path in zip(shards, paths, strict=True):
-            self.store.move(shard, path)
-        return paths
+            for number, shard in sorted(self._write_shards(categories, draft).items(), reverse=True):
+                self.store.replace(shard, f"{self.folder}/{prefix}" + (f"-{number:05d}" if number else ""))
+
+    def _write_shards(self, categories: DataFrame, draft: str) -> dict[int, str]:
+        """Write the names, spread by their hash, and return each shard's file by its number."""
+        shards = 2 ** (categories.count() // NAMES_PER_SHARD).bit_length()
+        spread = categories.select("category").repartition(shards, "category")
+        file_writer(spread.sortWithinPartitions("category")).text(draft)
+        return {int(name.split("-")[1]): f"{draft}/{name}" for name in self.store.files(draft)}

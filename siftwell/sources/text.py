@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Like ``read_lines``, with a unique ``line_id`` that is the same whenever this frame is read."""
+    """Like ``read_lines``, with a ``line_id`` that is unique within this frame and the same on every read of it."""
     # Numbers follow the way files are cut into tasks, which by default changes as executors come and go.
     least_tasks = "spark.sql.files.minPartitionNum"
     spark.conf.set(least_tasks, spark.conf.get(least_tasks, None) or spark.sparkContext.defaultParallelism)

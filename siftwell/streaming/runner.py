@@ -1,5 +1,6 @@
 """Starting streams so that a micro-batch which is replayed after a failure has its effect only once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from siftwell.sources.table import Change, Table
 
+log = logging.getLogger(__name__)
+
+_LOG_SECONDS = 30
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -51,3 +56,15 @@ def accumulate_into(
     only the partitions it touches, so input counts however late it comes.
     """
     return for_each_batch(stream, run, lambda batch, change: table.merge(summarize(batch), combine, change))
+
+
+def follow(query: StreamingQuery) -> None:
+    """Wait until a stream stops, logging each batch's duration and observed counts. Raises if it failed."""
+    logged, stopped = -1, False
+    while not stopped:
+        stopped = query.awaitTermination(_LOG_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > logged and batch.numInputRows:
+                logged = batch.batchId
+                counts = {name: row.asDict() for name, row in batch.observedMetrics.items()}
+                log.info("Batch %d took %d ms %s", batch.batchId, batch.batchDuration, counts or "")

@@ -67,13 +67,14 @@ def test_every_report_runs_on_live_data(run, inputs):
         assert run(f"report {name} {' '.join(flags)}").startswith("+-"), name
 
 
-def test_every_stream_runs_on_live_data(tmp_path, run, inputs):
+def test_every_stream_runs_on_live_data(tmp_path, run, inputs, caplog):
     outputs = ("output", "output_table", "output_root", "late_output", "stats_table")
     for name, start in cli.STREAMS.items():
         places = {output: f"--{output.replace('_', '-')} @/{name}/{output}" for output in outputs}
         flags = [(inputs | places).get(parameter, "") for parameter in cli.parameters_of(start)]
         run(f"stream {name} --checkpoint @/{name}/checkpoint {' '.join(flags)}")
         assert (tmp_path / name / "checkpoint/commits/0").exists(), name
+    assert "{'line_counts': {'categorized': 1, 'uncategorized': 0, 'parse_errors': 0}}" in caplog.text
 
 
 def test_a_snapshot_query_can_be_saved(spark, tmp_path, run):

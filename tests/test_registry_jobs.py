@@ -5,6 +5,7 @@ import os
 import pytest
 
 from siftwell.jobs import registry as jobs
+from siftwell.sources import category_lists
 from siftwell.sources.category_lists import REGISTRY_PREFIX, CategoryLists
 from siftwell.sources.files import FileStore
 from tests.support import assert_rows, at, log_line, remove_files, stopped_at, write_file
@@ -65,14 +66,24 @@ def test_a_prefix_that_would_retire_the_registry_is_refused(spark, folder):
         jobs.merge_staged(spark, str(folder), "categories-", retire=remove_files)
 
 
-def test_a_large_registry_is_written_in_shards(spark, folder, as_if_large):
-    names = {f"service-{number}" for number in range(200)}
-    write_file(folder / "many", *names)
-    jobs.merge_staged(spark, str(folder), "many")
-    lists = CategoryLists(spark, str(folder))
+def test_a_growing_registry_is_sharded_and_loses_no_name_wherever_it_is_stopped(spark, folder, monkeypatch):
+    monkeypatch.setattr(category_lists, "NAMES_PER_SHARD", 60)
+
+    def stored():
+        files = [path for path in folder.glob(f"{REGISTRY_PREFIX}*") if path.is_file()]
+        return [name for path in files for name in path.read_text().split()]
+
+    first, second = ({f"{kind}-{number}" for number in range(100)} for kind in ("first", "second"))
+    write_file(folder / "first", *first)
+    write_file(folder / "second", *second)
+    jobs.merge_staged(spark, str(folder), "first")
+    for call in range(1, 5):
+        with stopped_at(FileStore, "replace", call):
+            jobs.merge_staged(spark, str(folder), "second")
+        assert set(stored()) >= first
+    jobs.merge_staged(spark, str(folder), "second")
     assert len(registered(folder)) < 100
-    registry = lists.read(lists.files(REGISTRY_PREFIX))
-    assert {row.category for row in registry.collect()} == names | {"cart", "pay", "old"}
+    assert sorted(stored()) == sorted([*first, *second, "cart", "pay", "old", "old"])
 
 
 def test_catching_up_merges_every_validly_dated_list(spark, folder):
