@@ -103,8 +103,10 @@ def catch_up(
 def rescore_days(spark: SparkSession, archive_root: str, days: Sequence[str], output_table: str) -> None:
     """Load every hour of the given YYYYMMDD day folders afresh, such as those a stream has added to."""
     table = tables.hourly_scores(spark, output_table)
-    rows = scores.scores_by_folder_hour(ReviewArchive(spark, archive_root).read_by_day(days))
-    table.rewrite(table.current(), [date.fromisoformat(day).isoformat() for day in days], rows)
+    archive = ReviewArchive(spark, archive_root)
+    archived = sorted(set(days) & set(archive.days()))
+    rows = scores.scores_by_folder_hour(archive.read_by_day(archived))
+    table.rewrite(table.current(), [date.fromisoformat(day).isoformat() for day in archived], rows)
 
 
 def replace_hours(

@@ -7,14 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from siftwell.sources.table import Change, Table
+from siftwell.sources.table import Change, Table, Transform
 
 log = logging.getLogger(__name__)
 
 _LOG_SECONDS = 30
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Run:

@@ -88,6 +88,15 @@ def test_files_of_a_category_that_left_the_list_are_handed_over(spark, tmp_path,
     assert retired == [str(path) for path in tmp_path.glob("output/category=007/*/*.txt")] != []
 
 
+def test_routed_files_are_never_handed_over_because_their_export_is_gone(spark, tmp_path, tree, lists, output):
+    retired = []
+    jobs.backfill(spark, tree, lists, output, BOTH_DAYS)
+    (tmp_path / "stdout/2021/04/09/19:00:00_19:59:59_S0.json").unlink()
+    jobs.backfill(spark, tree, lists, output, BOTH_DAYS, retire=retired.extend)
+    jobs.route_hour(spark, tree, at("2021-04-09T21"), f"{lists}-typo", output, retire=retired.extend)
+    assert retired == []
+
+
 def test_the_audit_notices_a_changed_line_and_a_stray_folder(spark, tmp_path, tree, lists, output):
     write_file(tmp_path / "lists/categories-all.txt", "a 007")
     jobs.route_hour(spark, tree, TWENTY, lists, output)

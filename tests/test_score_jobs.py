@@ -92,6 +92,7 @@ def test_stored_hours_outlive_their_archive_folder_and_a_mistyped_root(spark, fr
     history = [("old", 7, 1.0, at("2022-11-05T19"))]
     table.append(frame(history, schemas.HOURLY_SCORES))
     jobs.load_hour(spark, archive, "20221105", 19, output)
+    jobs.rescore_days(spark, archive, ["20221105"], output)
     jobs.catch_up(spark, archive, HourRange(at("2022-11-01"), at("2022-11-06T18")), output)
     with pytest.raises(FileNotFoundError):
         jobs.replace_hours(spark, f"{archive}-typo", HourRange.one_hour("20221105", 19), output)
