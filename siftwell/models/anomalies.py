@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.shapes import shape_of
 from siftwell.functions.times import HOUR, period_start
 from siftwell.operators.joins import look_up
+from siftwell.operators.logs import CATEGORY_LABEL
 from siftwell.operators.ordered import accumulate
 from siftwell.operators.services import timed_entries
 from siftwell.session import materialize
@@ -105,7 +106,7 @@ def _surprise_scores(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_hours(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_hours(lines: DataFrame, threshold: float = 4.0, label: str = CATEGORY_LABEL) -> DataFrame:
     """One row for each service and hour of its lifetime, with the three signs and their combination.
 
     ``volume_score`` is negative for too few lines. ``anomaly_score`` is its root sum of squares with the greater
@@ -113,7 +114,7 @@ def score_hours(lines: DataFrame, threshold: float = 4.0) -> DataFrame:
     whether that reaches ``threshold``, and ``main_sign`` which of the three weighs most.
     """
     counts = materialize(
-        timed_entries(lines, "severity", "message")
+        timed_entries(lines, "severity", "message", label=label)
         .groupBy(
             "category",
             period_start("entry_time", HOUR).alias("hour_start"),

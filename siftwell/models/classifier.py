@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.shapes import shape_of, shape_words
 from siftwell.functions.times import instant
 from siftwell.operators.joins import broadcast_if_small, look_up
-from siftwell.operators.logs import with_fields
+from siftwell.operators.logs import CATEGORY_LABEL, with_fields
 from siftwell.session import materialize
 
 log = logging.getLogger(__name__)
@@ -58,12 +58,13 @@ class Prediction:
     accuracy: float | None
 
 
-def predict_categories(lines: DataFrame, train_before: datetime) -> Prediction:
+def predict_categories(lines: DataFrame, train_before: datetime, label: str = CATEGORY_LABEL) -> Prediction:
     """Learn from the categorized lines before a time and suggest a category for all other lines with a message.
 
     The categorized ones among those are held out, and the accuracy is measured on them.
     """
-    entries = with_fields(lines, "category", "entry_time", "message").dropna(subset=["entry_time", "message"])
+    parsed = with_fields(lines, "category", "entry_time", "message", label=label)
+    entries = parsed.dropna(subset=["entry_time", "message"])
     training = F.col("category").isNotNull() & (F.col("entry_time") < instant(train_before))
     shaped = materialize(
         entries.select("line_id", "category", shape_of("message").alias("shape"), training.alias("training"))

@@ -106,10 +106,10 @@ def status_counters() -> list[Column]:
     return [F.count_if(F.col("status") == status).alias(name) for name, status in names.items()]
 
 
-def hourly_status_counts(export: DataFrame) -> DataFrame:
+def hourly_status_counts(export: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Lines by status, and the number of categories, for each ``file_hour``."""
     return (
-        classify(export)
+        classify(export, label=label)
         .groupBy("file_hour")
         .agg(F.count("*").alias("num_lines"), *status_counters(), F.count_distinct("category").alias("num_categories"))
     )
@@ -167,14 +167,16 @@ def distinct_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def recover_categories(lines: DataFrame) -> DataFrame:
+def recover_categories(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Give each uncategorized line the category of the last categorized line that its pod logged up to then.
 
     This as-of join is a running maximum over each pod's lines in time order, so it never pairs lines up.
     """
-    entries = with_fields(lines, "pod_name", "entry_time", "category").dropna(subset=["pod_name", "entry_time"])
+    entries = with_fields(lines, "pod_name", "entry_time", "category", label=label)
     timeline = materialize(
-        entries.select("line_id", "pod_name", "entry_time", "category", F.col("category").isNull().alias("orphan"))
+        entries.dropna(subset=["pod_name", "entry_time"])
+        .select("line_id", "pod_name", "entry_time", "category")
+        .withColumn("orphan", F.col("category").isNull())
     )
     donor = F.when(~F.col("orphan"), F.struct("entry_time", "line_id", "category"))
     return (
@@ -184,10 +186,10 @@ def recover_categories(lines: DataFrame) -> DataFrame:
     )
 
 
-def label_census(lines: DataFrame) -> DataFrame:
+def label_census(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """For each label key: its coverage, its distinct values and how many uncategorized lines it would rescue."""
     return (
-        with_fields(lines, "labels", "category")
+        with_fields(lines, "labels", "category", label=label)
         .select("category", F.explode("labels").alias("label_key", "value"))
         .withColumn("value", F.when(is_string(F.col("value")), F.col("value").cast("string")))
         .groupBy("label_key")
@@ -214,13 +216,14 @@ def export_lag(export: DataFrame) -> DataFrame:
     )
 
 
-def sample_per_category(lines: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def sample_per_category(lines: DataFrame, size: int = 20, seed: int = 0, label: str = CATEGORY_LABEL) -> DataFrame:
     """A uniform, repeatable sample of ``size`` lines from each category, with the category's line count.
 
     The lines with the least seeded hash of ``line_id`` are drawn. Only ids take part in the draw; the text is
     fetched afterwards for the winners alone.
     """
-    ids = materialize(with_fields(lines, "category").dropna(subset="category").select("line_id", "category"))
+    categorized = with_fields(lines, "category", label=label).dropna(subset="category")
+    ids = materialize(categorized.select("line_id", "category"))
     drawn = first_rows(ids, ["category"], [F.xxhash64("line_id", F.lit(seed)), "line_id"], size)
     sizes = ids.groupBy("category").agg(F.count("*").alias("category_lines"))
     return (

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from siftwell.functions.text import message_pattern, words
 from siftwell.functions.times import HOUR, add_seconds, period_number, period_start
 from siftwell.operators.joins import look_up
-from siftwell.operators.logs import ERROR_SEVERITIES, is_error, with_fields
+from siftwell.operators.logs import CATEGORY_LABEL, ERROR_SEVERITIES, is_error, with_fields
 from siftwell.operators.ordered import first_rows
 from siftwell.session import materialize
 
 
-def timed_entries(lines: DataFrame, *fields: str) -> DataFrame:
+def timed_entries(lines: DataFrame, *fields: str, label: str = CATEGORY_LABEL) -> DataFrame:
     """The lines that have a ``category`` and an ``entry_time``, with any further ``fields``."""
-    return with_fields(lines, "category", "entry_time", *fields).dropna(subset=["category", "entry_time"])
+    return with_fields(lines, "category", "entry_time", *fields, label=label).dropna(subset=["category", "entry_time"])
 
 
 def _entry_hour() -> Column:
@@ -43,10 +43,10 @@ def _error_rate() -> Column:
     return F.col("num_errors") / F.col("num_lines")
 
 
-def hourly_health(lines: DataFrame) -> DataFrame:
+def hourly_health(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Volume, active pods, warnings and error rate for each service and hour."""
     return (
-        timed_entries(lines, "severity", "pod_name")
+        timed_entries(lines, "severity", "pod_name", label=label)
         .groupBy("category", _entry_hour())
         .agg(
             F.count("*").alias("num_lines"),
@@ -59,10 +59,12 @@ def hourly_health(lines: DataFrame) -> DataFrame:
     )
 
 
-def incidents(lines: DataFrame, min_errors: int = 3, min_error_rate: float = 0.2) -> DataFrame:
+def incidents(
+    lines: DataFrame, min_errors: int = 3, min_error_rate: float = 0.2, label: str = CATEGORY_LABEL
+) -> DataFrame:
     """Each service's runs of consecutive hours in which errors were both many and a high share."""
     bad_hours = (
-        timed_entries(lines, "severity")
+        timed_entries(lines, "severity", label=label)
         .groupBy("category", _entry_hour())
         .agg(*_lines_and_errors())
         .where((F.col("num_errors") >= min_errors) & (_error_rate() >= min_error_rate))
@@ -82,13 +84,13 @@ def incidents(lines: DataFrame, min_errors: int = 3, min_error_rate: float = 0.2
     )
 
 
-def silences(lines: DataFrame, seconds: int = HOUR) -> DataFrame:
+def silences(lines: DataFrame, seconds: int = HOUR, label: str = CATEGORY_LABEL) -> DataFrame:
     """The times a service logged nothing for more than ``seconds``, ``ongoing`` if that lasts to the logs' end.
 
     No such gap fits inside a period of that length, so each period's first and last entry are all it takes.
     """
     periods = materialize(
-        timed_entries(lines)
+        timed_entries(lines, label=label)
         .groupBy("category", period_number("entry_time", seconds).alias("period"))
         .agg(*_first_and_last_seen())
     )
@@ -106,11 +108,11 @@ def silences(lines: DataFrame, seconds: int = HOUR) -> DataFrame:
     )
 
 
-def releases(lines: DataFrame) -> DataFrame:
+def releases(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Each service's releases in order of appearance, every one with its own and its predecessor's error rate."""
     in_order = Window.partitionBy("category").orderBy("first_seen", "release")
     return (
-        timed_entries(lines, "release", "severity")
+        timed_entries(lines, "release", "severity", label=label)
         .dropna(subset="release")
         .groupBy("category", "release")
         .agg(*_first_and_last_seen(), *_lines_and_errors())
@@ -121,22 +123,22 @@ def releases(lines: DataFrame) -> DataFrame:
     )
 
 
-def error_patterns(lines: DataFrame) -> DataFrame:
+def error_patterns(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Each service's error messages grouped by their wording without numbers, with an example line."""
     # An error's line spells out its severity, unless it uses escapes. All other lines need not be parsed.
     may_be_error = reduce(or_, (F.col("raw_line").contains(text) for text in (*ERROR_SEVERITIES, "\\u00")))
     return (
-        timed_entries(lines.where(may_be_error), "severity", "message")
+        timed_entries(lines.where(may_be_error), "severity", "message", label=label)
         .where(is_error() & F.col("message").isNotNull())
         .groupBy("category", message_pattern("message").alias("pattern"))
         .agg(F.count("*").alias("num_lines"), *_first_and_last_seen(), F.min("line_id").alias("example_line_id"))
     )
 
 
-def distinctive_words(lines: DataFrame, count: int = 10) -> DataFrame:
+def distinctive_words(lines: DataFrame, count: int = 10, label: str = CATEGORY_LABEL) -> DataFrame:
     """The words that set each service apart: often used by it, and by few other services."""
     usage = materialize(
-        with_fields(lines, "category", "message")
+        with_fields(lines, "category", "message", label=label)
         .dropna(subset="category")
         .select("category", F.explode(words("message")).alias("word"))
         .groupBy("category", "word")
@@ -149,10 +151,10 @@ def distinctive_words(lines: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def window_counts(lines: DataFrame, seconds: int) -> DataFrame:
+def window_counts(lines: DataFrame, seconds: int, label: str = CATEGORY_LABEL) -> DataFrame:
     """Lines and errors per service and epoch-aligned window of entry time."""
     window_start = period_start("entry_time", seconds).alias("window_start")
-    return timed_entries(lines, "severity").groupBy(window_start, "category").agg(*_lines_and_errors())
+    return timed_entries(lines, "severity", label=label).groupBy(window_start, "category").agg(*_lines_and_errors())
 
 
 def pool_window_counts(counts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from siftwell import cli, schemas
+from siftwell.operators.logs import RELEASE_LABEL
 from siftwell.sources.table import read_table
 from siftwell.sources.topic import deliver
 from tests.support import assert_rows, at, data_folder, log_line, millis, payload, write_file, write_reviews
@@ -61,6 +62,22 @@ def test_logs_are_registered_and_routed(tmp_path, run, inputs):
     assert len(list(tmp_path.glob("routed/category=cart/hour=2021-04-09-19/*.txt"))) == 1
 
 
+def test_a_discovered_list_can_be_merged_and_its_files_are_printed(tmp_path, run, inputs):
+    run("discover-categories --pattern @/logs/**/*.json --output @/lists/found")
+    printed = run("merge-categories --folder @/lists --staged-prefix found/part- --show 0")
+    assert (tmp_path / "lists/categories-all.txt").read_text() == "cart\nold\n"
+    assert printed.split() == [str(path) for path in tmp_path.glob("lists/found/part-*")] != []
+
+
+@pytest.mark.parametrize(
+    "name", ["service-health", "error-patterns", "distinctive-words", "log-sample", "templates", "registry-drift"]
+)
+def test_reports_can_categorize_by_another_label(run, inputs, name):
+    flags = [inputs[parameter] for parameter in cli.parameters_of(cli.REPORTS[name]) if parameter in inputs]
+    printed = run(f"report {name} {' '.join(flags)} --label {RELEASE_LABEL}")
+    assert "release|" in printed and "cart|" not in printed
+
+
 def test_every_report_runs_on_live_data(run, inputs):
     for name, report in cli.REPORTS.items():
         flags = [inputs[parameter] for parameter in cli.parameters_of(report) if parameter in inputs]
