@@ -26,7 +26,7 @@ def with_json_object(frame: DataFrame, text: Column | str, name: str) -> DataFra
     intact = F.try_variant_get(name, f'$[1]["{_SEAL}"]', "variant").isNotNull()
     # The object stays inside the array, because taking it out would copy it.
     parsed = with_columns_once(frame, **{name: sealed})
-    return with_columns_once(parsed, **{name: F.when(intact & has_object_at(name), F.col(name))})
+    return with_columns_once(parsed, **{name: F.when(intact & _has_object_at(name), F.col(name))})
 
 
 def _get(document: Column | str, names: tuple[str, ...], kind: str) -> Column:
@@ -34,37 +34,38 @@ def _get(document: Column | str, names: tuple[str, ...], kind: str) -> Column:
     return F.try_variant_get(document, f"$[0]{steps}", kind)
 
 
-def member(document: Column | str, *names: str) -> Column:
-    """The nested member as a variant: SQL null if it is absent, a variant null if it is JSON ``null``."""
-    return _get(document, names, "variant")
-
-
-def is_string(value: Column) -> Column:
-    """Whether a variant holds a string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def has_object_at(document: Column | str, *names: str) -> Column:
-    """Whether the nested member is a JSON object."""
+def _has_object_at(document: Column | str, *names: str) -> Column:
     return _get(document, names, "struct<>").isNotNull()
 
 
-def members_at(document: Column | str, *names: str) -> Column:
-    """The nested object as a map from member name to variant; null if it is not an object."""
-    return _get(document, names, "map<string, variant>")
+def kind_at(document: Column | str, *names: str) -> Column:
+    """What the nested member is: OBJECT, ARRAY, STRING, BOOLEAN, BIGINT, DECIMAL, DOUBLE or VOID; null if absent."""
+    # Only scalars are taken out and described. On an object that is deeply nested or has colliding names,
+    # Spark overflows its stack or raises, and one such line would stop the job.
+    scalar_kind = F.substring_index(F.schema_of_variant(_get(document, names, "variant")), "(", 1)
+    return (
+        F.when(_has_object_at(document, *names), "OBJECT")
+        .when(_get(document, names, "array<struct<>>").isNotNull(), "ARRAY")
+        .otherwise(scalar_kind)
+    )
 
 
 def string_at(document: Column | str, *names: str) -> Column:
     """The nested member if it is a JSON string, otherwise null."""
-    return F.when(is_string(member(document, *names)), _get(document, names, "string"))
+    # Any value converts to a string, but only a string converts to bytes.
+    return _get(document, names, "binary").cast("string")
+
+
+def strings_at(document: Column | str, *names: str) -> Column:
+    """The nested object as a map, with null for each value that is not a string; null if it is not an object."""
+    return _get(document, names, "map<string, binary>").cast("map<string, string>")
 
 
 def integer_at(document: Column | str, *names: str) -> Column:
     """The nested member if it is a 64-bit number written without fraction or exponent, otherwise null."""
-    return F.when(F.schema_of_variant(member(document, *names)) == "BIGINT", _get(document, names, "bigint"))
+    return F.when(kind_at(document, *names) == "BIGINT", _get(document, names, "bigint"))
 
 
 def number_at(document: Column | str, *names: str) -> Column:
     """The nested member as a double if it is a JSON number, otherwise null. A huge one becomes infinite."""
-    kind = F.substring_index(F.schema_of_variant(member(document, *names)), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), _get(document, names, "double"))
+    return F.when(kind_at(document, *names).isin("BIGINT", "DECIMAL", "DOUBLE"), _get(document, names, "double"))

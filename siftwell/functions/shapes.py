@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 SLOT = "<*>"
 
-_TOKEN_START = r"(?<!\w)(?<!\w[.-])"
+# A match never starts inside a word, which keeps the time linear. Looking back, Java sees only the second half of
+# a letter beyond U+FFFF, so such halves count as letters.
+_TOKEN_START = r"(?<![\w\p{Cs}])(?<![\w\p{Cs}][.-])"
 _API_VERSION = r"v\d+\b"
 _QUANTITY = r"\d++(?:\.\d++)?(?=(?:[num]?s|[kKMGT]i?B)\b)"
 _WITH_DIGIT = r"(?:[^\W\d]++[.-]?+)*+\d\w*+(?:[.-]\w++)*+"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.columns import with_columns_once
 from siftwell.functions.shapes import SLOT, fixed_tokens, is_word, tokens
 from siftwell.operators.joins import broadcast_if_small, look_up
-from siftwell.operators.logs import CATEGORY_LABEL, with_fields
+from siftwell.operators.logs import CATEGORY_LABEL, classify
 from siftwell.session import materialize
 
 # A message's first word is mostly its verb, so it becomes a slot only if this many other words agree.
@@ -70,7 +70,7 @@ def assign_templates(
     those found before. Lines without a category are mined as one more service. A line that is not JSON is
     its own message, and an entry without a message has the empty template.
     """
-    entries = with_fields(lines, "category", "reason", "message", label=label)
+    entries = classify(lines, "message", label=label)
     text = F.when(F.col("reason") == "not_object", F.col("raw_line")).otherwise(F.coalesce("message", F.lit("")))
     messages = entries.select("line_id", "category", text.alias("message"))
     shape = fixed_tokens("message").alias("tokens")

@@ -3,11 +3,13 @@
 Every function takes a frame with the column ``raw_line`` and leaves that column as it is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import with_columns_once
-from siftwell.functions.json import has_object_at, is_string, member, members_at, string_at, with_json_object
+from siftwell.functions.json import kind_at, string_at, strings_at, with_json_object
 from siftwell.functions.paths import export_hour
 from siftwell.functions.times import HOUR, parse_rfc3339, period_number, period_start
 from siftwell.operators.joins import broadcast_if_small
@@ -41,40 +43,38 @@ _TIME_FIELDS = ("entry_time", "receive_time")
 
 
 def _reason(label: str) -> Column:
-    labels, value = member(_ENTRY, "labels"), member(_ENTRY, "labels", label)
+    labels, value = kind_at(_ENTRY, "labels"), kind_at(_ENTRY, "labels", label)
     return (
-        F.when(F.schema_of_variant(value) == "STRING", "ok")
+        F.when(F.col("category").isNotNull(), "ok")
         .when(F.col(_ENTRY).isNull(), "not_object")
-        .when(labels.isNull() | F.is_variant_null(labels), "no_labels")
-        .when(~has_object_at(_ENTRY, "labels"), "bad_labels")
+        .when(labels.isNull() | (labels == "VOID"), "no_labels")
+        .when(labels != "OBJECT", "bad_labels")
         .when(value.isNull(), "no_key")
         .otherwise("no_value")
     )
 
 
 def _field(name: str, label: str) -> Column:
-    match name:
-        case "category":
-            return string_at(_ENTRY, "labels", label)
-        case "reason":
-            return _reason(label)
-        case "labels":
-            return members_at(_ENTRY, "labels")
-        case _:
-            return F.coalesce(*(string_at(_ENTRY, *place) for place in _STRING_FIELDS[name]))
+    if name == "labels":
+        return strings_at(_ENTRY, "labels")
+    places = [("labels", label)] if name == "category" else _STRING_FIELDS[name]
+    return F.coalesce(*(string_at(_ENTRY, *place) for place in places))
+
+
+def _with_entry_and_fields(lines: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
+    entries = with_json_object(lines, "raw_line", _ENTRY)
+    extracted = with_columns_once(entries, **{name: _field(name, label) for name in fields})
+    times = {name: parse_rfc3339(F.col(name)) for name in fields if name in _TIME_FIELDS}
+    return with_columns_once(extracted, **times) if times else extracted
 
 
 def with_fields(lines: DataFrame, *fields: str, label: str = CATEGORY_LABEL) -> DataFrame:
     """Parse each line once and add the named fields, null where a line lacks them. Works on streams too.
 
     The fields are the strings ``category``, ``release``, ``insert_id``, ``severity``, ``pod_name``,
-    ``message`` and ``timestamp``, the instants ``entry_time`` and ``receive_time``, the map ``labels``, and
-    ``reason``, which says why a line has no category.
+    ``message`` and ``timestamp``, the instants ``entry_time`` and ``receive_time``, and the map ``labels``.
     """
-    entries = with_json_object(lines, "raw_line", _ENTRY)
-    extracted = with_columns_once(entries, **{name: _field(name, label) for name in fields}).drop(_ENTRY)
-    times = {name: parse_rfc3339(F.col(name)) for name in fields if name in _TIME_FIELDS}
-    return with_columns_once(extracted, **times) if times else extracted
+    return _with_entry_and_fields(lines, fields, label).drop(_ENTRY)
 
 
 def with_file_hour(lines: DataFrame) -> DataFrame:
@@ -91,13 +91,15 @@ def classify(lines: DataFrame, *fields: str, label: str = CATEGORY_LABEL) -> Dat
     """Add ``category``, ``reason`` and ``status``, and any further ``fields``. Works on streams too.
 
     A line is ``categorized``, ``uncategorized`` (sound, but without the label) or a ``parse_error``.
+    The reason is ``ok``, or else ``no_labels``, ``no_key`` or ``no_value``, or ``not_object`` or ``bad_labels``.
     """
     status = (
         F.when(F.col("reason") == "ok", CATEGORIZED)
         .when(F.col("reason").isin("not_object", "bad_labels"), PARSE_ERROR)
         .otherwise(UNCATEGORIZED)
     )
-    return with_fields(lines, "category", "reason", *fields, label=label).withColumn("status", status)
+    entries = _with_entry_and_fields(lines, ["category", *fields], label)
+    return with_columns_once(entries, reason=_reason(label)).drop(_ENTRY).withColumn("status", status)
 
 
 def status_counters() -> list[Column]:
@@ -191,7 +193,6 @@ def label_census(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     return (
         with_fields(lines, "labels", "category", label=label)
         .select("category", F.explode("labels").alias("label_key", "value"))
-        .withColumn("value", F.when(is_string(F.col("value")), F.col("value").cast("string")))
         .groupBy("label_key")
         .agg(
             F.count("*").alias("num_lines"),

@@ -1,5 +1,6 @@
 """Time, text and path expressions."""
 
+import time
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -113,6 +114,13 @@ def test_message_shapes(check):
     )
 
 
+def test_a_long_word_of_rare_letters_is_shaped_in_linear_time(check):
+    word = "a-\U0001d400" * 40_000
+    start = time.monotonic()
+    check(shapes.shape_of, {word: word})
+    assert time.monotonic() - start < 15
+
+
 @pytest.mark.parametrize(
     "day, hour", [("20220230", 1), ("2022-11-06", 1), ("2022116", 1), ("20221106", 24), ("20221106", -1)]
 )
