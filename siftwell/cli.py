@@ -31,7 +31,6 @@ from siftwell.operators.archive import audit_days
 from siftwell.operators.lateness import lateness_profile
 from siftwell.operators.registry import drift
 from siftwell.session import build_session
-from siftwell.sources import tables
 from siftwell.sources.archive import ReviewArchive
 from siftwell.sources.category_lists import REGISTRY_PREFIX, CategoryLists
 from siftwell.sources.files import file_writer
@@ -144,7 +143,7 @@ _INPUTS = {
     "messages": ("TOPIC", read_messages, stream_messages),
     "deliveries": ("TOPIC", lambda spark, topic: message_reports.parse_reviews(read_messages(spark, topic)), None),
     "reviews": ("ARCHIVE_ROOT", _archived_reviews, None),
-    "scores": ("TABLE", lambda spark, root: tables.hourly_scores(spark, root).read(), None),
+    "scores": ("TABLE", read_table, None),
     "lines": ("PATTERN", read_numbered_lines, stream_lines),
     "export": ("LOG_ROOT", read_log_tree, stream_log_tree),
     "routed": ("OUTPUT_ROOT", lambda spark, root: ServiceFolders(spark, root).read(), None),
