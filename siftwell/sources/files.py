@@ -1,17 +1,19 @@
 """Listing, moving and removing files on any file system that Spark can reach."""
 
+import atexit
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwell.session import temporary_settings
+from siftwell.session import shared_folder, temporary_settings
 
 # Log exports have colons in their names, for which Hadoop's checksummed local file system cannot name a
 # checksum file. These options choose the plain one. They have no effect on other file systems.
@@ -147,6 +149,17 @@ class FileStore:
         self._made.add(folder)
         return folder
 
+    def temporary_folder(self, parent: str, prefix: str = "") -> str:
+        """Like ``new_folder``, but the folder goes when the program ends."""
+        folder = self.new_folder(parent, prefix)
+
+        def remove_if_still_connected() -> None:
+            with suppress(Py4JError, ConnectionError):
+                self.remove([folder])
+
+        atexit.register(remove_if_still_connected)
+        return folder
+
     @contextmanager
     def draft_folder(self, parent: str) -> Iterator[str]:
         """A path for Spark to write to, which readers of ``parent`` do not see and which ends with the block."""
@@ -194,3 +207,9 @@ class FileStore:
             self._require_own(path)
             self._system.delete(self._path(path), True)
             self._made.discard(path)
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> str:
+    """A new folder that all executors share and that lasts until the program ends."""
+    parent = shared_folder(spark)
+    return FileStore(spark, parent).temporary_folder(parent, prefix)

@@ -1,15 +1,12 @@
 """A snapshot unpacked into the file trees and topic that it was taken from, to run jobs on."""
 
-import atexit
 import posixpath
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from typing import Self
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +64,7 @@ class Sandbox:
         self.snapshot = Snapshot(spark, snapshot_folder)
         parent = shared_folder(spark)
         self._store = FileStore(spark, parent)
-        self._root = self._store.new_folder(parent, "sandbox-")
-        atexit.register(self._remove_all)
+        self._root = self._store.temporary_folder(parent, "sandbox-")
 
         self.logs = self.path("logs")
         self.log_export = f"{self.logs}/{LOG_EXPORT}"
@@ -86,10 +82,6 @@ class Sandbox:
     def __exit__(self, *error: object) -> None:
         self.remove([self.logs, self.lists, self.texts, self.topic])
 
-    def _remove_all(self) -> None:
-        with suppress(Py4JError, ConnectionError):
-            self.remove([self._root])
-
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
