@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.llm import bpe
+from siftwell.llm.classifier import train_classifier
+from siftwell.llm.licenses import scan_licenses
+from siftwell.llm.main_text import extract_main_text
+from siftwell.llm.mixing import plan_mix
 from siftwell.llm.near_dedup import near_duplicate_classes
 from siftwell.llm.quality_rules import judge_documents
+from siftwell.llm.range_join import similar_vector_groups
 from siftwell.llm.repeats import remove_repeats
 
+# The least score of a good document. Losing a good one is worse than keeping a poor one.
+QUALITY_CUTOFF = 0.3
+
+# The share of tokens that a mix should have in each language.
+LANGUAGE_TARGETS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -17,6 +28,23 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be labelled as good. The labels of a fifth are held out, to test the model on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    texts = _texts(spark, sf_dir)
+    model = train_classifier(texts, read_table(spark, sf_dir, "labels").where(~held_out), "quality", classes=[0, 1])
+    score = F.col("posterior")[1]
+    predicted = (score >= QUALITY_CUTOFF).cast("int")
+    return model.predict(texts).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), predicted.alias("predicted")
+    )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of close neighbours, its group, and whether it is the one of its group to keep."""
+    return similar_vector_groups(read_table(spark, sf_dir, "embeddings"))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     return bpe.round_trip(_texts(spark, sf_dir), bpe.load_ranks()).select(
@@ -32,6 +60,17 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, sf_dir))
 
 
+def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to use each document, four times at most, for a mix of the corpus's size with the target shares."""
+    documents = read_table(spark, sf_dir, "documents")
+    return plan_mix(documents, documents, "lang", LANGUAGE_TARGETS, max_rate=4)
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where."""
+    return scan_licenses(_texts(spark, sf_dir)).select("doc_id", "licenses", "notices")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, the lines that it loses to each kind of rule, and whether it is kept."""
     return judge_documents(_texts(spark, sf_dir)).drop("text", "clean_text")
@@ -47,3 +86,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))

@@ -4,6 +4,8 @@ import random
 
 SYLLABLES = ("ba", "ker", "lo", "min", "sta", "vé", "tru", "on", "qui", "zel", "pa", "dor", "ñu", "wi", "fen", "go")
 
+DIALECTS = {"north": SYLLABLES[:7], "middle": SYLLABLES[5:12], "south": SYLLABLES[9:]}
+
 DOCUMENT = "doc_id long, text string"
 
 
