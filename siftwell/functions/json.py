@@ -4,6 +4,9 @@
 and turns numbers and objects into strings. Variants keep every member's type, but their parser too stops after
 the first value. So a text is parsed as the array ``[text, seal]``, where the seal is an object with a random member
 name that no input can know. It ends up in second place only if the text was exactly one value.
+
+That parser also refuses some sound objects: those with a repeated name, over 1,000 levels, or a very long number,
+name or string. What it refuses is therefore read a second time, by ``from_json`` with its limits lifted.
 """
 
 import secrets
@@ -15,21 +18,84 @@ from siftwell.functions.columns import with_columns_once
 
 _SEAL = secrets.token_hex(12)
 
+# Members can be looked up through this many levels of objects.
+MAX_PATH = 3
+
+_STRICT_WITHOUT_LIMITS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647', 'maxStringLen', '2147483647'
+)"""
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A string, in two groups. The limit on names cannot be lifted, so what a name has beyond 20,000 characters is left out.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_SHORTENED = rf'("{_CHARACTER}{{0,20000}}+)(?:{_CHARACTER}++(?="\s*+:))?+((?:[^"\\]++|\\.)*+"?)'
+
+# Replacements that put every value into an object whose only member says its kind, so that one schema fits all.
+_WRAPPERS = {
+    **{
+        rf'\G((?:[^"\{mark}]++|{_STRING})*+)\{mark}': f"$1{wrapped}"
+        for mark, wrapped in {"{": '{"object":{', "}": "}}", "[": '{"array":[', "]": "]}"}.items()
+    },
+    rf"\G((?:[\s{{}}\[\],:]++|{_STRING}(?=\s*+:))*+)({_STRING}|[\w.+-]++)": '$1{"scalar":$2}',
+}
+
+
+def _wrapped_type(levels: int) -> str:
+    """The parser skips what a schema lacks without recursing, so no depth below these levels can overflow the stack."""
+    members = f"map<string, {_wrapped_type(levels - 1)}>" if levels else "struct<>"
+    return f"struct<scalar: variant, object: {members}>"
+
+
+def _unwrap_sql(wrapped: str, levels: int) -> str:
+    """SQL for a wrapped value as a variant, without repeated names, the content of arrays, or objects below levels."""
+    as_object = "parse_json('{}')"
+    if levels:
+        entries = f"transform(map_entries({wrapped}.object), (entry, place) -> struct(entry.key, place, entry.value))"
+        by_name = "(a, b) -> CASE WHEN a.key < b.key THEN -1 WHEN a.key > b.key THEN 1 ELSE a.place - b.place END"
+        as_object = f"""transform(array(array_sort({entries}, {by_name})), sorted ->
+            to_variant_object(map_from_entries(transform(
+                filter(sorted, (entry, place) -> NOT get(sorted, place + 1).key <=> entry.key),
+                entry -> struct(entry.key, {_unwrap_sql("entry.value", levels - 1)})
+            )))
+        )[0]"""
+    return f"if({wrapped}.object IS NULL, coalesce({wrapped}.scalar, parse_json('[]')), {as_object})"
+
+
+def _second_reading(name: str) -> Column:
+    """The document of the text in a column, or null unless that is exactly one object."""
+    sealed = f"""'[' || `{name}` || ',{{"{_SEAL}":true}}]'"""
+    checked = f"from_json({sealed}, 'array<struct<`{_SEAL}`: boolean>>', {_STRICT_WITHOUT_LIMITS})"
+    wrapped = f"`{name}`"
+    for pattern, replacement in _WRAPPERS.items():
+        wrapped = f"regexp_replace({wrapped}, r'{pattern}', '{replacement}')"
+    parsed = f"from_json({wrapped}, 'array<{_wrapped_type(MAX_PATH)}>', {_STRICT_WITHOUT_LIMITS})"
+    document = f"to_variant_object(transform({parsed}, whole -> {_unwrap_sql('whole', MAX_PATH)}))"
+    return F.expr(f"CASE WHEN get({checked}, 1).`{_SEAL}` THEN {document} END")
+
 
 def with_json_object(frame: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add the column ``name``, a document for the functions below; null unless ``text`` is exactly one object.
 
-    Of repeated member names the last counts, for which this turns on a setting of the frame's session.
+    Of repeated member names the last counts. No depth or length of other members keeps one from being found.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]')))
+    text, document, refused = F.col(text) if isinstance(text, str) else text, F.col(name), f"{name}_refused"
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":true}}]'))
+    parsed = with_columns_once(frame, **{name: F.try_parse_json(sealed)})
     intact = F.try_variant_get(name, f'$[1]["{_SEAL}"]', "variant").isNotNull()
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    may_be_sound = document.isNull() & trimmed.startswith("{") & trimmed.endswith("}")
     # The object stays inside the array, because taking it out would copy it.
-    parsed = with_columns_once(frame, **{name: sealed})
-    return with_columns_once(parsed, **{name: F.when(intact & _has_object_at(name), F.col(name))})
+    first = {name: F.when(intact & _has_object_at(name), document)}
+    first[refused] = F.when(may_be_sound, F.regexp_replace(text, _SHORTENED, "$1$2"))
+    second = {name: F.when(F.col(refused).isNull(), document).otherwise(_second_reading(refused))}
+    return with_columns_once(with_columns_once(parsed, **first), **second).drop(refused)
 
 
 def _get(document: Column | str, names: tuple[str, ...], kind: str) -> Column:
+    if len(names) > MAX_PATH:
+        raise ValueError(f"members can be looked up through {MAX_PATH} levels")
     steps = "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
     return F.try_variant_get(document, f"$[0]{steps}", kind)
 

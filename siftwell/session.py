@@ -1,6 +1,8 @@
 """The Spark session and the shared folder that intermediate results go to."""
 
+import atexit
 import json
+import shutil
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default timestamp encoding has no Parquet statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Only for speed: without it, JSON with a repeated member name is read twice.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,14 +38,17 @@ def build_session(
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for one block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,14 +58,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = Path(tempfile.mkdtemp(prefix="siftwell-")).as_uri()
+        temporary = tempfile.mkdtemp(prefix="siftwell-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        folder = Path(temporary).as_uri()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

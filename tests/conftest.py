@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor a whole number of hours from it, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
