@@ -44,7 +44,7 @@ def _places(shapes: DataFrame) -> DataFrame:
 
 
 def _open_slots(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Blank the words that vary within their context, or that another shape already has a slot for."""
+    """Blank the words that vary within their context, or that another shape has a slot for. They are the ``slots``."""
     places = _places(shapes)
     varying = (
         places.groupBy("context")
@@ -54,21 +54,19 @@ def _open_slots(shapes: DataFrame, min_variants: int) -> DataFrame:
     opened = look_up(places.where(F.col("token") != ""), varying, "context")
     slots = opened.groupBy("shape_id").agg(F.collect_list("place").alias("slots"))
     blanked = F.transform("tokens", lambda token, place: F.when(F.array_contains("slots", place), "").otherwise(token))
-    return shapes.join(slots, "shape_id", "left").withColumn("tokens", blanked).drop("slots")
+    return shapes.join(slots, "shape_id", "left").withColumn("tokens", blanked)
 
 
 def _identify(*parts: Column | str) -> Column:
     return F.md5(F.to_json(F.struct(*parts)))
 
 
-def assign_templates(
-    lines: DataFrame, min_variants: int = 3, passes: int = 3, label: str = CATEGORY_LABEL
-) -> DataFrame:
+def assign_templates(lines: DataFrame, min_variants: int = 3, label: str = CATEGORY_LABEL) -> DataFrame:
     """Give every line its service's ``template`` and the ``slot_values`` that turn it back into the message.
 
-    Slots are written ``<*>`` and their values are a JSON array. Each pass lets a further word slot build on
-    those found before. Lines without a category are mined as one more service. A line that is not JSON is
-    its own message, and an entry without a message has the empty template.
+    Slots are written ``<*>`` and their values are a JSON array. A word slot can build on those found before, so
+    learning goes on until a pass finds none. Lines without a category are mined as one more service. A line that
+    is not JSON is its own message, and an entry without a message has the empty template.
     """
     entries = classify(lines, "message", label=label)
     text = F.when(F.col("reason") == "not_object", F.col("raw_line")).otherwise(F.coalesce("message", F.lit("")))
@@ -78,8 +76,8 @@ def assign_templates(
 
     examples = messages.groupBy("shape_id", "category").agg(F.any_value("message").alias("message"))
     shapes = materialize(examples.select("shape_id", _identify("category").alias("service"), shape))
-    for _ in range(passes):
-        shapes = materialize(_open_slots(shapes, min_variants))
+    while (opened := materialize(_open_slots(shapes, min_variants))).dropna(subset="slots").count():
+        shapes = opened.drop("slots")
 
     marked = F.transform("tokens", lambda token: F.when(token == "", SLOT).otherwise(token))
     slots = F.array_compact(F.transform("tokens", lambda token, place: F.when(token == "", place)))

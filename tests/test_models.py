@@ -137,6 +137,13 @@ def test_a_stack_trace_of_any_depth_is_one_slot(lines):
     assert [(row.template, filled(row)) for row in found] == [("failed\n<*>\ncaused by nothing", m) for m in messages]
 
 
+def test_slots_build_on_each_other_for_as_many_passes_as_it_takes(lines):
+    base = ["one", "two", "three", "four", "five"]
+    messages = [base] + [["7"] * place + [word] + base[place + 1 :] for place in range(5) for word in ("this", "that")]
+    found = assign_templates(lines([log_line("a", message=" ".join(["sent", *words])) for words in messages]))
+    assert_rows(found.select("template").distinct(), [("sent" + " <*>" * 5,)])
+
+
 def test_few_templates_rebuild_every_message_of_the_snapshot(spark):
     folder = data_folder("sf0.01")
     found = mine_log_templates(spark, folder).collect()
