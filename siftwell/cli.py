@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftwell import plans
 from siftwell.hours import HourRange
-from siftwell.jobs import archive, discovery, logs, messages, registry, scores, words
+from siftwell.jobs import archive, discovery, logs, messages, registry, replay, scores, words
 from siftwell.models import anomalies, classifier, clusters, forecast, templates
 from siftwell.operators import logs as log_reports
 from siftwell.operators import messages as message_reports
@@ -35,6 +35,7 @@ from siftwell.sources.archive import ReviewArchive
 from siftwell.sources.category_lists import REGISTRY_PREFIX, CategoryLists
 from siftwell.sources.files import file_writer
 from siftwell.sources.log_tree import ServiceFolders, read_log_tree, stream_log_tree
+from siftwell.sources.rejects import read_rejected_lines
 from siftwell.sources.table import name_table, read_table, superseded_paths
 from siftwell.sources.text import read_numbered_lines, stream_lines
 from siftwell.sources.topic import read_messages, stream_messages
@@ -64,6 +65,8 @@ JOBS = {
     "route-logs": logs.route_hour,
     "backfill-logs": logs.backfill,
     "quarantine-logs": logs.quarantine,
+    "replay-quarantine": replay.replay_quarantine,
+    "read-rejects": read_rejected_lines,
     "dedupe-logs": logs.deduplicate,
     "load-log-table": logs.load_table,
     "count-words": words.write_word_counts,
@@ -121,6 +124,9 @@ REPORTS = {
     "incidents": services.incidents,
     "silences": services.silences,
     "releases": services.releases,
+    "release-templates": services.template_changes,
+    "request-latency": services.request_latency,
+    "error-correlation": services.error_correlation,
     "error-patterns": services.error_patterns,
     "distinctive-words": services.distinctive_words,
     "predicted-categories": classifier.predict_categories,
@@ -275,6 +281,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siftwell").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    least_tasks = "spark.sql.files.minPartitionNum"
+    spark.conf.set(least_tasks, spark.conf.get(least_tasks, None) or spark.sparkContext.defaultParallelism)
     try:
         _present(flags.function(**_arguments(spark, flags)), flags)
     except (ValueError, FileNotFoundError) as refusal:

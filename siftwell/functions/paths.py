@@ -21,9 +21,19 @@ def export_hour(path: Column | str) -> Column:
     return parse_hour_label(_dated_part(path))
 
 
-def export_day(path: Column | str) -> Column:
-    """The day folders of a log file as YYYY-MM-DD; empty if its path has none."""
-    return F.translate(F.left(_dated_part(path), F.lit(10)), "/", "-")
+def export_hour_label(path: Column | str) -> Column:
+    """The folders and hour of a log file as YYYY-MM-DD-HH; empty if its path has none."""
+    return F.replace(_dated_part(path), F.lit("/"), F.lit("-"))
+
+
+def relative_path(uri: Column | str, root: str) -> Column:
+    """The part of a file's URI, as a scan reports it, that lies below a qualified root."""
+    return F.substr(uri, F.length(F.substring_index(uri, "/", root.count("/") + 1)) + 2)
+
+
+def decoded_path(path: Column) -> Column:
+    """A path without its percent escapes."""
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def staged_hour(name: Column | str) -> Column:

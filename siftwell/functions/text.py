@@ -24,6 +24,17 @@ def listed_names(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(LISTED_NAME), 0)
 
 
+def is_listable(name: Column) -> Column:
+    """Whether a category list can hold the name as it is."""
+    return name.rlike(rf"\A{LISTED_NAME}\z")
+
+
+def message_template(message: Column | str) -> Column:
+    """A message's headline with ``#`` for each number or id: a run of letters with a digit, or of eight or more a-f."""
+    number_or_id = "(?<![A-Za-z0-9])(?:[A-Za-z]*+[0-9][A-Za-z0-9]*+|[a-f]{8,}+(?![A-Za-z]))"
+    return F.regexp_replace(F.substring_index(message, "\n", 1), number_or_id, "#")
+
+
 def message_pattern(message: Column | str) -> Column:
     """A message's headline, without the stack trace below it, and with every number replaced by ``#``."""
     return F.regexp_replace(F.substring_index(message, "\n", 1), "[0-9]+", "#")

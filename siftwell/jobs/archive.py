@@ -1,22 +1,18 @@
 """Upkeep of the review archive. Only one of these jobs should work on a day at a time."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from siftwell import schemas
 from siftwell.functions.paths import archive_day
 from siftwell.jobs.bookkeeping import hand_over
 from siftwell.operators.archive import distinct_reviews
 from siftwell.session import materialize
-from siftwell.sources.archive import DayFiles, ReviewArchive, stack_days
+from siftwell.sources.archive import DayFiles, ReviewArchive
 from siftwell.sources.files import Retire
 
 log = logging.getLogger(__name__)
@@ -40,6 +36,10 @@ class RetypedDay:
     integer_rows: int
 
 
+def _live_reviews(archive: ReviewArchive, files: Mapping[str, DayFiles]) -> DataFrame:
+    return archive.read_paths([path for found in files.values() for path in found.live], exact=True)
+
+
 def _hand_over_replaced(archive: ReviewArchive, files: Mapping[str, DayFiles], retire: Retire | None) -> None:
     hand_over([f"{archive.root}/{path}" for found in files.values() for path in found.replaced], retire)
 
@@ -56,7 +56,7 @@ def compact(
     before = archive.files(days)
     scattered = {day: found for day, found in before.items() if not found.is_compact()}
     if scattered:
-        reviews = stack_days({day: found.reviews for day, found in scattered.items()})
+        reviews = _live_reviews(archive, scattered)
         archive.rewrite(reviews, scattered, dict(reviews.groupBy("day").count().collect()), only_if_fewer=True)
     after = archive.files(days)
     _hand_over_replaced(archive, after, retire)
@@ -65,73 +65,33 @@ def compact(
     return report
 
 
-def _describe_files(files: DataFrame) -> DataFrame:
-    """From the footer of each Parquet ``content``: its rows, and whether its columns have the declared types."""
-    declared = to_arrow_schema(schemas.REVIEW)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            footers = [pq.read_metadata(pa.BufferReader(content.as_buffer())) for content in batch["content"]]
-            stored = [{field.name: field.type for field in footer.schema.to_arrow_schema()} for footer in footers]
-            yield pa.record_batch(
-                {
-                    "day": batch["day"],
-                    "num_rows": [footer.num_rows for footer in footers],
-                    "integer_scores": [pa.types.is_integer(types["score"]) for types in stored],
-                    "conforms": [all(types[field.name] == field.type for field in declared) for types in stored],
-                }
-            )
-
-    return files.mapInArrow(describe, "day string, num_rows bigint, integer_scores boolean, conforms boolean")
-
-
-def _decode_files(files: DataFrame) -> DataFrame:
-    """The reviews in each Parquet ``content``, cast to the declared types."""
-    declared = to_arrow_schema(schemas.REVIEW)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, day in zip(batch["content"], batch["day"], strict=True):
-                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches():
-                    yield rows.select(declared.names).cast(declared).append_column("day", pa.repeat(day, len(rows)))
-
-    return files.mapInArrow(decode, StructType([*schemas.REVIEW]).add("day", "string"))
-
-
 def unify_types(
     spark: SparkSession, archive_root: str, days: Sequence[str] | None = None, retire: Retire | None = None
 ) -> list[RetypedDay]:
     """Rewrite those of the given days, or of all, that have files without the declared schema.
 
-    A writer that infers its schema stores a window of whole scores as integers, and post times as floats if one
-    is missing. Spark's reader takes one type for a column in all files, so here the tasks open each file with
-    Arrow. A value that the declared type cannot hold fails the job.
+    Readers do not need this, but it saves them a look into every file. A value that its declared type cannot hold
+    fails the job.
     """
     archive = ReviewArchive(spark, archive_root)
     files = archive.files(days)
-    if not files:
-        return []
-    integer_rows = F.sum(F.when(F.col("integer_scores"), F.col("num_rows")).otherwise(0))
-    described = (
-        _describe_files(archive.read_bytes(files))
-        .groupBy("day")
-        .agg(F.sum("num_rows"), integer_rows, F.bool_and("conforms"))
-        .collect()
-    )
+    stored = F.col("stored_types")
+    figures = F.count("*"), F.count_if(stored.rlike(r"score:\w*int")), F.every(stored == schemas.REVIEW.simpleString())
+    described = _live_reviews(archive, files).groupBy("day").agg(*figures).collect()
     row_counts = {day: num_rows for day, num_rows, _, conforms in described if not conforms}
     if mixed := {day: files[day] for day in row_counts}:
-        archive.rewrite(_decode_files(archive.read_bytes(mixed)), mixed, row_counts)
+        archive.rewrite(_live_reviews(archive, mixed), mixed, row_counts)
     _hand_over_replaced(archive, archive.files(days), retire)
     log.info("Rewritten with the declared schema: %s", sorted(mixed))
     return [RetypedDay(day, num_rows, integers) for day, num_rows, integers, _ in sorted(described)]
 
 
 def deduplicate(reviews: DataFrame, output_root: str) -> DataFrame:
-    """Write a new archive with one copy of each review, and return the kept copies with their numbers.
+    """Write a new archive with one copy of each review. Returns it as read back, with each review's ``copies``.
 
     ``file_path`` must be relative to the old archive's root; a review stays in the day of its kept copy.
     """
     kept = materialize(distinct_reviews(reviews))
     archive = ReviewArchive(reviews.sparkSession, output_root)
     archive.add_days(kept.withColumn("day", archive_day("file_path")), load="distinct")
-    return kept
+    return archive.read().join(kept, schemas.REVIEW.names, "left")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.operators.logs import CATEGORIZED, CATEGORY_LABEL, PARSE_ERROR, UNCATEGORIZED, classify
-from siftwell.session import materialize
-from siftwell.sources.text import read_lines, write_lines
+from siftwell.session import cached, materialize
+from siftwell.sources.rejects import write_rejected_lines
+from siftwell.sources.text import from_single_line, read_lines, to_single_line, write_lines
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +23,8 @@ class Discovery:
     parse_errors: int
 
 
-def discover(lines: DataFrame, label: str = CATEGORY_LABEL) -> Discovery:
-    """The distinct categories of some lines and exact counts of those that have none, from one pass."""
-    census = materialize(classify(lines, label=label).groupBy("status", "category").count())
+def _take_census(classified: DataFrame) -> Discovery:
+    census = materialize(classified.groupBy("status", "category").count())
     counts = dict(census.groupBy("status").agg(F.sum("count")).collect())
     categories = census.where(F.col("status") == CATEGORIZED).select("category")
     found = Discovery(categories, counts.get(UNCATEGORIZED, 0), counts.get(PARSE_ERROR, 0))
@@ -33,8 +33,31 @@ def discover(lines: DataFrame, label: str = CATEGORY_LABEL) -> Discovery:
     return found
 
 
-def list_categories(spark: SparkSession, pattern: str, output: str, label: str = CATEGORY_LABEL) -> Discovery:
-    """Write the categories of the matching log files as text, one per line, into the new folder ``output``."""
-    found = discover(read_lines(spark, pattern), label)
-    write_lines(found.categories.toDF("raw_line"), output)
+def discover(lines: DataFrame, label: str = CATEGORY_LABEL) -> Discovery:
+    """The distinct categories of some lines and exact counts of those that have none, from one pass."""
+    return _take_census(classify(lines, label=label))
+
+
+def list_categories(
+    spark: SparkSession, pattern: str, output: str, label: str = CATEGORY_LABEL, rejects: str | None = None
+) -> Discovery:
+    """Write the categories of the matching log files as text, one per line, into the new folder ``output``.
+
+    If a ``rejects`` folder is given, the parse errors are kept there with their source file and reason.
+    """
+    lines = classify(read_lines(spark, pattern), label=label)
+    if rejects:
+        broken = F.col("status") == PARSE_ERROR
+        reject = F.when(broken, F.struct("file_path", "reason", "raw_line")).alias("reject")
+        with cached(lines.select("status", "category", reject)) as judged:
+            found = _take_census(judged)
+            write_rejected_lines(judged.where(broken).select("reject.*"), rejects, "discover")
+    else:
+        found = _take_census(lines)
+    write_lines(found.categories.select(to_single_line(F.col("category")).alias("raw_line")), output)
     return found
+
+
+def read_categories(spark: SparkSession, output: str) -> DataFrame:
+    """The categories that ``list_categories`` wrote."""
+    return read_lines(spark, output).select(from_single_line(F.col("raw_line")).alias("category"))

@@ -2,6 +2,7 @@
 
 The registry only grows, so merging a list twice changes nothing. Staged files are retired only after the
 registry holds their names; a job that is stopped anywhere can simply be run again. Run one at a time.
+The registry is one file at any size, unless ``registry_shards`` asks for more.
 """
 
 import logging
@@ -27,17 +28,21 @@ log = logging.getLogger(__name__)
 _STAGED_HOUR_FORMAT = "%Y-%m-%d-%H"
 
 
-def _store_registry(lists: CategoryLists, merged: DataFrame, prefix: str) -> DataFrame:
+def _store_registry(lists: CategoryLists, merged: DataFrame, prefix: str, shards: int) -> DataFrame:
+    """Store the registry, and return it as read back, with the other columns of ``merged``."""
     # Fixed first, because it is computed from the very file that it replaces.
-    registry = materialize(merged)
-    lists.replace(registry, prefix)
+    merged = materialize(merged)
+    lists.replace(merged, prefix, shards)
     log.info("Updated the registry %s/%s", lists.folder, prefix)
-    return registry
+    return lists.read(lists.files(prefix)).select("category").distinct().join(merged, "category", "left")
 
 
-def register(lists: CategoryLists, found: DataFrame, registry_prefix: str = REGISTRY_PREFIX) -> DataFrame:
-    """Add names to the registry, and return all its categories with ``is_new``."""
-    return _store_registry(lists, unite_categories(lists.read(lists.files(registry_prefix)), found), registry_prefix)
+def register(
+    lists: CategoryLists, found: DataFrame, registry_prefix: str = REGISTRY_PREFIX, registry_shards: int = 1
+) -> DataFrame:
+    """Add names to the registry. Returns all its categories with ``is_new``, readable until the next update."""
+    merged = unite_categories(lists.read(lists.files(registry_prefix)), found)
+    return _store_registry(lists, merged, registry_prefix, registry_shards)
 
 
 def merge_staged(
@@ -46,13 +51,14 @@ def merge_staged(
     staged_prefix: str,
     registry_prefix: str = REGISTRY_PREFIX,
     retire: Retire | None = None,
+    registry_shards: int = 1,
 ) -> DataFrame:
     """Merge one staged list into the registry, then pass its files to ``retire``. Returns the new registry."""
     if staged_prefix.startswith(registry_prefix) or registry_prefix.startswith(staged_prefix):
         raise ValueError(f"the prefixes {staged_prefix!r} and {registry_prefix!r} can select the same files")
     lists = CategoryLists(spark, folder)
     staged = lists.files(staged_prefix)
-    registry = register(lists, lists.read(staged).select("category"), registry_prefix)
+    registry = register(lists, lists.read(staged).select("category"), registry_prefix, registry_shards)
     hand_over(staged, retire)
     return registry
 
@@ -66,7 +72,11 @@ def _is_hourly_list(path: str) -> bool:
 
 
 def merge_all_staged(
-    spark: SparkSession, folder: str, registry_prefix: str = REGISTRY_PREFIX, retire: Retire | None = None
+    spark: SparkSession,
+    folder: str,
+    registry_prefix: str = REGISTRY_PREFIX,
+    retire: Retire | None = None,
+    registry_shards: int = 1,
 ) -> DataFrame:
     """Merge every hourly list that earlier runs left behind, then pass their files to ``retire``.
 
@@ -76,7 +86,7 @@ def merge_all_staged(
     known = lists.files(registry_prefix)
     staged = [path for path in lists.files("") if _is_hourly_list(path) and path not in known]
     names = lists.read(staged).select("category", staged_hour("object_name").alias("staged_hour"))
-    registry = _store_registry(lists, unite_staged_hours(lists.read(known), names), registry_prefix)
+    registry = _store_registry(lists, unite_staged_hours(lists.read(known), names), registry_prefix, registry_shards)
     hand_over(staged, retire)
     return registry
 
@@ -88,12 +98,13 @@ def update_hourly(
     run_hour: datetime,
     registry_prefix: str = REGISTRY_PREFIX,
     label: str = CATEGORY_LABEL,
+    registry_shards: int = 1,
 ) -> DataFrame:
     """Discover the services of the hour before ``run_hour``, stage their list, merge it and remove it again."""
     hour = HourRange.hour_before(run_hour)
     lists = CategoryLists(spark, folder)
     found = discover(read_log_hours(spark, log_root, hour), label)
-    staged = lists.write(found.categories, f"categories-{hour.end:{_STAGED_HOUR_FORMAT}}.txt")
-    registry = register(lists, lists.read(staged).select("category"), registry_prefix)
+    staged = lists.write(found.categories, f"categories-{hour.end:{_STAGED_HOUR_FORMAT}}.txt", registry_shards)
+    registry = register(lists, lists.read(staged).select("category"), registry_prefix, registry_shards)
     lists.store.remove(staged)
     return registry

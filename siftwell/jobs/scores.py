@@ -9,6 +9,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.functions import times
 from siftwell.hours import ONE_DAY, HourRange, format_day, try_parse_day
 from siftwell.jobs.bookkeeping import backfill_steps, unfinished
 from siftwell.operators import scores
@@ -21,8 +22,6 @@ log = logging.getLogger(__name__)
 
 Match = Literal["hour_of_day", "post_time"]
 
-_LOGGED_URLS = 30
-
 
 def _folders_for(hour: HourRange, match: Match) -> list[str]:
     if match not in get_args(Match):
@@ -42,7 +41,8 @@ def score_hour(archive: ReviewArchive, hour: HourRange, match: Match = "hour_of_
         return scores.scores_of_posting_hour(reviews, hour)
     # Parquet cannot test for an hour of day, but it can skip what was posted in the same day's other hours.
     candidates = scores.posted_in(hour) | ~scores.posted_in(HourRange.whole_days(hour.first_day, hour.first_day))
-    return scores.scores_by_folder_hour(reviews.where(candidates)).where(hour.holds(F.col("date")))
+    usable = scores.usable_reviews(reviews.where(candidates))
+    return scores.scores_by_folder_hour(usable.where(times.hour_of_day(scores.posted_at()) == hour.start.hour))
 
 
 def _replace(table: Table, hours: HourRange, rows: DataFrame, days: Iterable[date] | None = None) -> None:
@@ -62,10 +62,12 @@ def load_hour(
     output_table: str,
     match: Match = "hour_of_day",
     append: bool = False,
+    logged_urls: int = 30,
 ) -> None:
     """Score one hour of the archive and store it in place of that hour's rows, or beside them if ``append``.
 
     If the archive has no folder for the hour, stored rows stay: they may be all that is left of their reviews.
+    ``output_table`` is a name in the catalog, or a path. The ``logged_urls`` most reviewed URLs are also logged.
     """
     hour = HourRange.one_hour(date, hour_of_day)
     table = tables.hourly_scores(spark, output_table)
@@ -77,8 +79,9 @@ def load_hour(
         _replace(table, hour, rows)
     if log.isEnabledFor(logging.INFO):
         stored = table.read([hour.first_day.isoformat()]).where(hour.holds(F.col("date")))
-        log.info("The table has %d rows for %s; the most reviewed URLs are", stored.count(), hour.start)
-        for row in stored.orderBy(F.desc("num_reviews"), "url").take(_LOGGED_URLS):
+        total, shown = stored.count(), stored.orderBy(F.desc("num_reviews"), "url").take(logged_urls)
+        log.info("The table has %d rows for %s, of which %d are not logged", total, hour.start, total - len(shown))
+        for row in shown:
             log.info("%r: %d reviews, mean %.3f", row.url, row.num_reviews, row.avg_score)
 
 
@@ -98,6 +101,7 @@ def catch_up(
         reviews = archive.read_by_day([format_day(day) for day in step.days()])
         _replace(table, step, scores.scores_by_folder_hour(reviews).where(step.holds(F.col("date"))), days)
         log.info("Loaded %s", step)
+    table.create()
 
 
 def rescore_days(spark: SparkSession, archive_root: str, days: Sequence[str], output_table: str) -> None:
@@ -132,7 +136,7 @@ def merge_reviews(reviews: DataFrame, output_table: str, batch_name: str) -> boo
     added up, so a table that reruns have appended to must be repaired first.
     """
     table = tables.hourly_scores(reviews.sparkSession, output_table)
-    merged = table.merge(scores.scores_by_post_hour(reviews), scores.pool_scores, Change(batch_name))
+    merged = table.merge(scores.scores_by_post_hour(reviews), Change(batch_name))
     log.info("Batch %s %s", batch_name, "is merged" if merged else "had been merged before")
     return merged
 
@@ -152,6 +156,8 @@ def repair(spark: SparkSession, output_table: str) -> Repair:
     stored = table.read(version=base)
     kept = materialize(scores.fullest_scores(stored))
     table.rewrite(base, base.folders, kept)
-    removed = stored.count() - kept.count()
+    now = table.read()
+    removed = stored.count() - now.count()
     log.info("Removed %d rows from %s", removed, output_table)
-    return Repair(removed, kept)
+    rivals = kept.select("url", "date", "versions", "conflicting")
+    return Repair(removed, now.join(rivals, ["url", "date"], "left").select(*kept.columns))

@@ -124,6 +124,18 @@ def hourly_volume(lines: DataFrame) -> DataFrame:
     )
 
 
+def replay_volume(routed: DataFrame, held: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
+    """Like ``hourly_volume``, with a null category for the ``held`` lines, and the routed ones that lack the label."""
+    lines = with_fields(routed.withColumnRenamed("category", "folder"), "category", label=label)
+    replayed = F.col("folder").isNotNull() & F.col("category").isNull()
+    return (
+        lines.unionByName(held, allowMissingColumns=True)
+        .groupBy("folder", "file_hour")
+        .agg(F.count("*"), F.count_if(replayed), F.sum(F.octet_length("raw_line")))
+        .toDF("category", "file_hour", "num_lines", "replayed_lines", "num_bytes")
+    )
+
+
 def audit_routing(export: DataFrame, routed: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Check each category and hour of the export against the ``routed`` lines.
 
@@ -188,6 +200,22 @@ def recover_categories(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFra
     )
 
 
+def adopt_by_pod(orphans: DataFrame, lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
+    """Add to ``orphans`` the ``category`` of the last of the ``lines`` that their pod logged with one up to then.
+
+    Of lines logged at the same time, the greatest category counts. It is null for an orphan without such a line.
+    """
+    place = ["pod_name", "entry_time"]
+    donors = with_fields(lines.select("raw_line"), *place, "category", label=label).drop("raw_line").dropna()
+    timeline = with_fields(orphans, *place).unionByName(donors.distinct(), allowMissingColumns=True)
+    timeline = materialize(timeline.withColumn("orphan", F.col("category").isNull()))
+    placed = F.col("pod_name").isNotNull() & F.col("entry_time").isNotNull()
+    donor = F.when(~F.col("orphan"), F.struct("entry_time", "category"))
+    adopted = accumulate(timeline.where(placed), ["pod_name"], ["entry_time", "orphan"], maxima={"donor": donor})
+    unplaced = timeline.where(~placed).select(*orphans.columns, "category")
+    return adopted.where("orphan").select(*orphans.columns, "donor.category").unionByName(unplaced)
+
+
 def label_census(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """For each label key: its coverage, its distinct values and how many uncategorized lines it would rescue."""
     return (

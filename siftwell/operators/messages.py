@@ -61,12 +61,6 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return check_messages(messages).where(F.col("reason").isNotNull()).select(*schemas.REJECTED_MESSAGE.names)
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Of each message's deliveries, the one that was received first."""
-    first = F.min_by(F.struct(*schemas.DELIVERED_REVIEW.names), "receive_time")
-    return deliveries.groupBy("message_id").agg(first.alias("first")).select("first.*")
-
-
 def encode_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews as ``payload`` bytes in the form that producers send."""
     body = F.struct("url", F.col("score").alias("review"), "post_time")

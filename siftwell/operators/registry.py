@@ -43,15 +43,6 @@ def sightings(export: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     )
 
 
-def pool_sightings(entries: DataFrame) -> DataFrame:
-    """Combine registry entries of the same category. It stays old if any of them is."""
-    return entries.groupBy("category").agg(
-        F.bool_and("is_new").alias("is_new"),
-        F.min("first_hour").alias("first_hour"),
-        F.max("last_hour").alias("last_hour"),
-    )
-
-
 def drift(known: DataFrame, export: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Compare registry and logs. A category is ``active`` in both, ``unregistered`` or ``idle`` in only one."""
     registered = known.select("category").distinct().withColumn("registered", F.lit(True))

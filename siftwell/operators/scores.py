@@ -40,14 +40,10 @@ def count_and_mean(mean: str = "avg_score") -> list[Column]:
     return [F.count("*").alias("num_reviews"), F.avg("score").alias(mean)]
 
 
-def _scores_by(reviews: DataFrame, hour: Column) -> DataFrame:
-    grouped = usable_reviews(reviews).withColumn("date", hour).groupBy("url", "date")
-    return grouped.agg(*count_and_mean()).select(*schemas.HOURLY_SCORES.names)
-
-
 def scores_by_post_hour(reviews: DataFrame) -> DataFrame:
     """Count and mean score for each URL and each hour in which its reviews were posted."""
-    return _scores_by(reviews, period_start(posted_at(), HOUR))
+    grouped = usable_reviews(reviews).groupBy("url", period_start(posted_at(), HOUR).alias("date"))
+    return grouped.agg(*count_and_mean()).select(*schemas.HOURLY_SCORES.names)
 
 
 def scores_by_folder_hour(reviews: DataFrame) -> DataFrame:
@@ -56,8 +52,10 @@ def scores_by_folder_hour(reviews: DataFrame) -> DataFrame:
     Only the hour of day comes from the post time. A day's scores then depend on that day's folder alone and
     are final once it is, at the price that a review filed after midnight counts on the later day.
     """
+    grouped = usable_reviews(reviews).groupBy("url", "day", hour_of_day(posted_at()).alias("hour"))
     midnight = F.unix_date(F.to_date("day", "yyyyMMdd")).cast("bigint") * DAY
-    return _scores_by(reviews, F.timestamp_seconds(midnight + hour_of_day(posted_at()) * HOUR))
+    dated = grouped.agg(*count_and_mean()).withColumn("date", F.timestamp_seconds(midnight + F.col("hour") * HOUR))
+    return dated.select(*schemas.HOURLY_SCORES.names)
 
 
 def scores_of_posting_hour(reviews: DataFrame, hour: HourRange) -> DataFrame:
@@ -86,15 +84,6 @@ def totals_and_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def pool_scores(scores: DataFrame) -> DataFrame:
-    """Add up rows of the same URL and hour that stand for different reviews."""
-    return (
-        scores.groupBy("url", "date")
-        .agg(F.sum("num_reviews").alias("num_reviews"), pooled_mean("avg_score", "num_reviews").alias("avg_score"))
-        .select(*schemas.HOURLY_SCORES.names)
-    )
-
-
 def fullest_scores(scores: DataFrame) -> DataFrame:
     """Of the rows that reruns left for a URL and hour, keep the one that saw most reviews.
 
@@ -159,6 +148,18 @@ def stale_hours(scores: DataFrame, reviews: DataFrame, hours: HourRange) -> Data
     )
 
 
+def combined_daily_scores(stats: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each URL and day: the rows and reviews of streamed ``stats`` and hourly ``scores``, and their mean."""
+    day = utc_date("window_start").alias("day")
+    live = stats.select("url", day, "num_reviews", "score", F.lit("stream").alias("job"))
+    past = scores.select("url", utc_date("date"), "num_reviews", "avg_score", F.lit("batch"))
+    counts = []
+    for job in ("stream", "batch"):
+        reviews = F.when(F.col("job") == job, F.col("num_reviews"))
+        counts += [F.count(reviews).alias(f"{job}_rows"), F.zeroifnull(F.sum(reviews)).alias(f"{job}_reviews")]
+    return live.union(past).groupBy("url", "day").agg(*counts, pooled_mean("score", "num_reviews").alias("avg_score"))
+
+
 def roll_up_scores(scores: DataFrame) -> DataFrame:
     """Counts and count-weighted means per URL and day, per URL, per day and overall."""
     levels = F.lit(["url_day", "url", "day", "all"])

@@ -10,13 +10,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siftwell.functions.text import message_pattern, words
+from siftwell.functions.columns import with_columns_once
+from siftwell.functions.text import message_pattern, message_template, words
 from siftwell.functions.times import HOUR, add_seconds, period_number, period_start
 from siftwell.operators.joins import look_up
 from siftwell.operators.logs import CATEGORY_LABEL, ERROR_SEVERITIES, is_error, with_fields
-from siftwell.operators.ordered import first_rows
+from siftwell.operators.ordered import accumulate, first_rows
 from siftwell.session import materialize
 
+# How a request is logged: its method, its path and query, its status and perhaps its duration.
+_REQUEST = r"\A([A-Z]+) (/[^ ?\n]*+)[^ \n]*+ [0-9]{3}(?: ([0-9]{1,9})ms)?(?![^ \n])"
+
+_PERCENTILES = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
+
 
 def timed_entries(lines: DataFrame, *fields: str, label: str = CATEGORY_LABEL) -> DataFrame:
     """The lines that have a ``category`` and an ``entry_time``, with any further ``fields``."""
@@ -123,6 +129,97 @@ def releases(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     )
 
 
+def template_changes(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
+    """The message templates that ``appeared`` or ``vanished`` with each release, against the release before it."""
+    usage = materialize(
+        timed_entries(lines, "release", "message", label=label)
+        .dropna(subset=["release", "message"])
+        .groupBy("category", F.col("release").alias("logged_by"), message_template("message").alias("template"))
+        .agg(F.count("*").alias("num_lines"), F.min("line_id").alias("example_line_id"), *_first_and_last_seen())
+    )
+    in_order = Window.partitionBy("category").orderBy("first_seen", "release")
+    # Each step from one release to the next is listed under both.
+    steps = (
+        usage.groupBy("category", F.col("logged_by").alias("release"))
+        .agg(F.min("first_seen").alias("first_seen"))
+        .select("category", "release", F.lag("release").over(in_order).alias("previous_release"))
+        .dropna()
+        .withColumn("logged_by", F.explode(F.array("release", "previous_release")))
+    )
+    change = F.when(F.col("logged_by") == F.col("release"), "appeared").otherwise("vanished").alias("change")
+    return (
+        usage.join(steps, ["category", "logged_by"])
+        .groupBy("category", "release", "previous_release", "template")
+        .agg(F.min(F.struct(change, "num_lines", "example_line_id")).alias("only"), F.count("*").alias("sides"))
+        .where(F.col("sides") == 1)
+        .select("category", "release", "previous_release", "template", "only.*")
+    )
+
+
+def request_latency(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
+    """Requests and exact percentiles of their durations, for each service, method and endpoint.
+
+    An endpoint is a path without its query and with ``#`` for each numeric step. Percentiles are read off the counts
+    of each duration, so a busy endpoint sends no more rows than it has distinct durations.
+    """
+    headline = F.regexp_extract("message", _REQUEST, 0)
+    messages = with_fields(lines, "category", "message", label=label).dropna(subset=["category", "message"])
+    requests = with_columns_once(messages.select("category", "message"), message=headline).where("message != ''")
+    method, path, duration = (F.regexp_extract("message", _REQUEST, group) for group in (1, 2, 3))
+    endpoint = ["category", "method", "endpoint"]
+    histogram = requests.groupBy(
+        "category",
+        method.alias("method"),
+        F.regexp_replace(path, "(?<=/)[0-9]++(?![^/])", "#").alias("endpoint"),
+        duration.try_cast("bigint").alias("ms"),
+    ).count()
+
+    timed = F.when(F.col("ms").isNotNull(), F.col("count")).otherwise(0)
+    ranked = accumulate(histogram, endpoint, ["ms"], sums={"position": timed}, totals={"timed": timed})
+    percentiles = (
+        F.min(F.when(100 * F.col("position") >= percent * F.col("timed"), F.col("ms"))).alias(name)
+        for name, percent in _PERCENTILES.items()
+    )
+    counts = F.sum("count").alias("num_requests"), F.max("timed").alias("timed_requests")
+    return ranked.groupBy(*endpoint).agg(*counts, *percentiles)
+
+
+def error_correlation(
+    lines: DataFrame, min_hours: int = 12, min_correlation: float = 0.5, label: str = CATEGORY_LABEL
+) -> DataFrame:
+    """The pairs of services whose hourly error rates rise and fall together, over the hours in which both logged.
+
+    Rates are never negative, so they can correlate positively only if both services had errors in the same hour.
+    Only such pairs are compared, and only of services that logged for long enough, at a rate that varied.
+    """
+    if min_correlation <= 0:
+        raise ValueError("min_correlation must be positive")
+    history = Window.partitionBy("category")
+    eligible = (F.count("*").over(history) >= min_hours) & (F.min("rate").over(history) < F.max("rate").over(history))
+    rates = materialize(
+        timed_entries(lines, "severity", label=label)
+        .groupBy("category", _entry_hour())
+        .agg(*_lines_and_errors())
+        .select("category", "hour_start", _error_rate().alias("rate"))
+        .withColumn("eligible", eligible)
+        .where("eligible")
+        .drop("eligible")
+    )
+    first, second = (rates.toDF(f"category_{side}", "hour_start", side) for side in "ab")
+    failed_together = first.where("a > 0").join(second.where("b > 0"), "hour_start").where("category_a < category_b")
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.when(both_vary, F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b")))
+    return (
+        failed_together.select("category_a", "category_b")
+        .distinct()
+        .join(first, "category_a")
+        .join(second, ["category_b", "hour_start"])
+        .groupBy("category_a", "category_b")
+        .agg(F.count("*").alias("shared_hours"), correlation.alias("correlation"))
+        .where((F.col("shared_hours") >= min_hours) & (F.col("correlation") >= min_correlation))
+    )
+
+
 def error_patterns(lines: DataFrame, label: str = CATEGORY_LABEL) -> DataFrame:
     """Each service's error messages grouped by their wording without numbers, with an example line."""
     # An error's line spells out its severity, unless it uses escapes. All other lines need not be parsed.
@@ -157,11 +254,6 @@ def window_counts(lines: DataFrame, seconds: int, label: str = CATEGORY_LABEL) -
     return timed_entries(lines, "severity", label=label).groupBy(window_start, "category").agg(*_lines_and_errors())
 
 
-def pool_window_counts(counts: DataFrame) -> DataFrame:
-    """Add up results of ``window_counts`` that come from different lines."""
-    return counts.groupBy("window_start", "category").agg(*_summed_lines_and_errors())
-
-
 def windows_with_errors(counts: DataFrame) -> DataFrame:
     """Of the ``window_counts``, those with at least one error, and their error rate."""
     return counts.where(F.col("num_errors") > 0).withColumn("error_rate", _error_rate())

@@ -45,11 +45,6 @@ def count_words_and_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def pool_word_counts(counts: DataFrame) -> DataFrame:
-    """Add up results of ``count_words_and_files`` that come from different files."""
-    return counts.groupBy("word").agg(F.sum("count").alias("count"), F.sum("num_files").alias("num_files"))
-
-
 def top_words_by_language(documents: DataFrame, count: int = 100) -> DataFrame:
     """Each language's commonest words, with their share of its text and the number of documents holding them."""
     # A document yields its words and then its distinct words, so documents are counted without a shuffle by id.

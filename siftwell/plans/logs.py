@@ -57,7 +57,7 @@ SELECT line_id, file_path, 1 FROM logs WHERE insert_id IS NULL OR time_text IS N
 def logs_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The categorized lines as a typed table that is laid out by day and service."""
     with Sandbox(spark, folder) as box:
-        jobs.load_table(box.snapshot.log_lines(), box.table)
+        jobs.store_entries(box.snapshot.log_lines(), box.table)
         return jobs.read_log_table(spark, box.table).drop("day")
 
 

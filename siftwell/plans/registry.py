@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.jobs import registry as jobs
-from siftwell.jobs.discovery import list_categories
+from siftwell.jobs.discovery import list_categories, read_categories
 from siftwell.operators.registry import drift
 from siftwell.plans.shared_sql import LOGS, REGISTRY, names_in
 from siftwell.sources import tables
 from siftwell.sources.log_tree import stream_log_tree
 from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.snapshot import Snapshot
-from siftwell.sources.text import read_lines
 from siftwell.streaming.logs import start_registry
 from siftwell.streaming.runner import Run, follow
 
@@ -24,8 +23,8 @@ def discover_categories(spark: SparkSession, folder: str, day: str = "2021/04/09
         box.restore_logs()
         box.ensure_folder(f"{box.log_export}/{day}")
         found = list_categories(spark, f"{box.log_export}/{day}/*.json", box.output)
-        return read_lines(spark, box.output).select(
-            F.col("raw_line").alias("category"),
+        return read_categories(spark, box.output).select(
+            "category",
             F.lit(found.uncategorized).cast("bigint").alias("uncategorized_lines"),
             F.lit(found.parse_errors).cast("bigint").alias("parse_errors"),
         )

@@ -1,11 +1,11 @@
 """Hourly review scores, and the upkeep of their table."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.times import epoch_millis
+from siftwell.functions.times import epoch_millis, parse_day_and_clock, utc_date
 from siftwell.hours import HourRange, try_parse_day
 from siftwell.jobs import scores as jobs
 from siftwell.operators import scores
@@ -164,21 +164,26 @@ SELECT *, date_diff('hour', gap_start, gap_end) AS missing_hours FROM steps WHER
 """
 
 
-def score_table_stale_hours(spark: SparkSession, folder: str, hours: HourRange = _ARCHIVED_HOURS) -> DataFrame:
-    """The hours in which the stored table disagrees with the archive, to tell which need replacing."""
+def score_table_stale_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours from the archive's first day to its last in which the stored table disagrees with it."""
     snapshot = Snapshot(spark, folder)
-    return scores.stale_hours(snapshot.hourly_scores(), snapshot.archived_reviews(), hours)
+    reviews = snapshot.archived_reviews()
+    day = utc_date(parse_day_and_clock(F.regexp_extract("file_path", r"\A([0-9]{8})/", 1), F.lit("0000")))
+    first, last = reviews.select("file_path").distinct().agg(F.min(day), F.max(day)).first()
+    hours = HourRange.whole_days(first or date.min, last or date.min)
+    return scores.stale_hours(snapshot.hourly_scores(), reviews, hours)
 
 
 SCORE_TABLE_STALE_HOURS_SQL = f"""
 WITH {REVIEWS}, {STORED_SCORES},
-archived AS (SELECT url, post_hour AS date, count(*) AS reviews, avg(score) AS mean FROM reviews GROUP BY ALL)
+archived AS (SELECT url, post_hour AS date, count(*) AS reviews, avg(score) AS mean FROM reviews GROUP BY ALL),
+days AS (SELECT try_strptime(regexp_extract(file_path, '^([0-9]{{8}})/', 1), '%Y%m%d') AS day FROM review_archive)
 SELECT date, coalesce(sum(num_reviews), 0)::BIGINT AS stored_reviews,
        coalesce(sum(reviews), 0)::BIGINT AS archived_reviews,
        count(*) - count(num_reviews) AS missing_urls, count(*) - count(reviews) AS extra_urls,
        count(*) FILTER (num_reviews <> reviews OR abs(avg_score - mean) > 1e-9) AS changed_urls
 FROM stored FULL JOIN archived USING (url, date)
-WHERE date >= TIMESTAMP '2022-10-31 00:00:00' AND date < TIMESTAMP '2022-11-07 12:00:00'
+WHERE date >= (SELECT min(day) FROM days) AND date < (SELECT max(day) + INTERVAL 1 DAY FROM days)
 GROUP BY date
 HAVING missing_urls + extra_urls + changed_urls > 0
 """

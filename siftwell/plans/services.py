@@ -87,6 +87,79 @@ WINDOW in_order AS (PARTITION BY category ORDER BY first_seen, release)
 """
 
 
+def log_templates_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The message templates that appear or vanish with each release of a service."""
+    return services.template_changes(_lines(spark, folder))
+
+
+LOG_TEMPLATES_BY_RELEASE_SQL = f"""
+WITH {LOGS},
+masked AS (
+    SELECT *, coalesce(array_to_string([
+               if(regexp_full_match(run, '[A-Za-z]*[0-9][A-Za-z0-9]*|[a-f]{{8,}}'), '#', run)
+               FOR run IN regexp_extract_all(split_part(message, chr(10), 1), '[A-Za-z0-9]+|[^A-Za-z0-9]+')
+           ], ''), '') AS template
+    FROM timed WHERE release IS NOT NULL AND message IS NOT NULL
+),
+used AS (
+    SELECT category, release, template, count(*) AS num_lines, min(line_id) AS example_line_id FROM masked GROUP BY ALL
+),
+steps AS (
+    SELECT category, release, lag(release) OVER (PARTITION BY category ORDER BY min(entry_time), release) AS earlier
+    FROM masked GROUP BY category, release
+)
+SELECT steps.category, steps.release, earlier AS previous_release, template,
+       if(used.release = earlier, 'vanished', 'appeared') AS change, num_lines, example_line_id
+FROM steps JOIN used ON steps.category = used.category AND used.release IN (steps.release, earlier)
+WHERE earlier IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY steps.category, steps.release, template) = 1
+"""
+
+
+def service_request_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic and response-time percentiles for each endpoint of each service."""
+    return services.request_latency(_lines(spark, folder))
+
+
+SERVICE_REQUEST_LATENCY_SQL = f"""
+WITH {LOGS},
+messages AS (
+    SELECT category, split(split_part(message, chr(10), 1), ' ') AS parts FROM logs WHERE category IS NOT NULL
+),
+requests AS (
+    SELECT category, parts[1] AS method,
+           array_to_string([
+               if(regexp_full_match(step, '[0-9]+'), '#', step) FOR step IN split(split_part(parts[2], '?', 1), '/')
+           ], '/') AS endpoint,
+           try_cast(regexp_extract(parts[4], '^([0-9]{{1,9}})ms$', 1) AS BIGINT) AS ms
+    FROM messages
+    WHERE regexp_full_match(parts[1], '[A-Z]+') AND parts[2] LIKE '/%' AND regexp_full_match(parts[3], '[0-9]{{3}}')
+),
+endpoints AS (
+    SELECT category, method, endpoint, count(*) AS total, count(ms) AS n, list(ms ORDER BY ms NULLS LAST) AS times
+    FROM requests GROUP BY ALL
+)
+SELECT category, method, endpoint, total AS num_requests, n AS timed_requests, times[(50 * n + 99) // 100] AS p50_ms,
+       times[(95 * n + 99) // 100] AS p95_ms, times[(99 * n + 99) // 100] AS p99_ms, times[n] AS max_ms
+FROM endpoints
+"""
+
+
+def service_error_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of services whose hourly error rates rise and fall together, to trace failures that spread."""
+    return services.error_correlation(_lines(spark, folder))
+
+
+SERVICE_ERROR_CORRELATION_SQL = f"""
+WITH {LOGS},
+rates AS (SELECT category, hour_start, count(*) FILTER (is_error) / count(*) AS rate FROM timed GROUP BY ALL)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS shared_hours, corr(a.rate, b.rate) AS correlation
+FROM rates a JOIN rates b ON a.hour_start = b.hour_start AND a.category < b.category
+GROUP BY a.category, b.category
+HAVING shared_hours >= 12 AND min(a.rate) < max(a.rate) AND min(b.rate) < max(b.rate) AND correlation >= 0.5
+"""
+
+
 def log_error_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Each service's error messages grouped into patterns, with how often and when they occurred."""
     return services.error_patterns(_lines(spark, folder))

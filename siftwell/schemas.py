@@ -59,6 +59,8 @@ SCORE_ALERTS = _schema(
 
 NUMBERED_LINE = _schema(line_id="long", file_path="string", raw_line="string")
 
+REJECTED_LINE = _schema(job="string", file_path="string", reason="string", raw_line="string")
+
 CATEGORY_LIST = _schema(object_name="string", list_text="string")
 
 LOG_ENTRY = _schema(

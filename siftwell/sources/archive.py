@@ -5,8 +5,8 @@ Two layouts are read side by side, so an existing archive can simply be written
     root/YYYYMMDD/reviews-HHMM.NN
     root/day=YYYYMMDD/slot=HHMM/load=<name>/part-*.parquet
 
-The second is the one that is written. A load is one write, such as a shard of a micro-batch, and writing it
-again replaces it.
+The second is the one that is written. A load is one write, such as a micro-batch, and writing it again replaces it.
+Files of the first may each have their own column types.
 
 Compaction adds a *rewrite*: a load with a ``_replaces`` file that lists the files it stands in for. Creating
 that file switches readers from the old files to the new ones in one step, with nothing deleted.
@@ -14,15 +14,18 @@ that file switches readers from the old files to the new ones in one step, with
 
 import json
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftwell import schemas
+from siftwell.functions.paths import decoded_path, relative_path
 from siftwell.functions.times import MINUTE, clock_label, day_label, period_start
 from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
 from siftwell.sources.files import (
@@ -34,6 +37,7 @@ from siftwell.sources.files import (
     unique_name,
     write_partitions,
 )
+from siftwell.sources.stored_types import as_declared, group_by_types
 
 DEFAULT_SHARDS = 4
 
@@ -41,7 +45,10 @@ _LEVELS = ["day", "slot", "load"]
 _WHOLE_DAY = "all"
 _REWRITE = "load=rewrite-"
 _REPLACES = "_replaces"
-_SLOT_IN_PATH = r"(?:/slot=|/reviews-)(\d+)(?:/load=[^/]+/|\.)[^/]+\z"
+_SLOT_IN_PATH = r"\A[^/]*+/(?:slot=|reviews-)(\d+)[/.]"
+
+# The folders that are written here, whose files are known to have the declared types.
+_OWN_FOLDER = re.compile(r"day=\d{8}(/|\Z)|day=[^/]*/slot=")
 
 # What Spark calls the folder of an empty partition value.
 _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
@@ -53,11 +60,10 @@ class RewriteMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class DayFiles:
-    """The files of one day, by their paths relative to the archive's root, and the reviews in the live ones."""
+    """The files of one day, by their paths relative to the archive's root."""
 
     live: list[str]
     replaced: list[str]
-    reviews: DataFrame = field(compare=False, repr=False)
 
     def is_compact(self) -> bool:
         """Whether the day is a single file, or the files of a single rewrite."""
@@ -65,12 +71,6 @@ class DayFiles:
         return len(self.live) <= 1 or (len(folders) == 1 and _REWRITE in self.live[0])
 
 
-def stack_days(frames: Mapping[str | None, DataFrame]) -> DataFrame:
-    """The rows of one or more days together, each with its ``day``."""
-    days = (frame.withColumn("day", F.lit(day).cast("string")) for day, frame in frames.items())
-    return reduce(DataFrame.unionByName, days)
-
-
 def _unit(path: str) -> str:
     """What a rewrite records as replaced: a file, or all of a streamed load, whose replay has new file names."""
     streamed = "/load=" in path and f"/slot={_WHOLE_DAY}/" not in path
@@ -84,6 +84,16 @@ def _day_of_folder(name: str) -> str:
     return "" if day == _NAMELESS else day
 
 
+def _day_of_path(path: Column) -> Column:
+    """Like ``_day_of_folder``, for the path of a file in a URI."""
+    folder = decoded_path(F.substring_index(path, "/", 1))
+    return (
+        F.when(folder == f"day={_NAMELESS}", "")
+        .when(folder.startswith("day="), decoded_path(F.substr(folder, F.lit(5))))
+        .otherwise(folder)
+    )
+
+
 class ReviewArchive:
     """The archive under one root. Days are given as YYYYMMDD."""
 
@@ -91,6 +101,7 @@ class ReviewArchive:
         self._spark = spark
         self._store = FileStore(spark, root)
         self.root = root.rstrip("/")
+        self._qualified_root = self._store.qualify(root).rstrip("/")
 
     def _folders(self, days: Sequence[str] | None) -> dict[str, list[str]]:
         self._store.require(self.root)
@@ -118,13 +129,10 @@ class ReviewArchive:
     def _day_files(self, folders: Sequence[str]) -> DayFiles:
         finished = self._finished_rewrites(folders)
         replaced = set().union(*finished.values())
-        scan = self._scan(folders)
-        qualified_root = self._store.qualify(self.root)
-        found = sorted(_relative(unquote(uri), qualified_root) for uri in scan.inputFiles())
+        found = sorted(map(self._relative, self._scan(folders).inputFiles()))
         visible = [path for path in found if _REWRITE not in path or posixpath.dirname(path) in finished]
         live = [path for path in visible if _unit(path) not in replaced]
-        # A scan keeps the listing it was made with, so it stands for exactly the files that were found.
-        return DayFiles(live, sorted(set(visible) - set(live)), scan if live == found else self._scan(live))
+        return DayFiles(live, sorted(set(visible) - set(live)))
 
     def files(self, days: Sequence[str] | None = None) -> dict[str, DayFiles]:
         """The files of the given days, or of all. Days without a live file are left out."""
@@ -138,50 +146,71 @@ class ReviewArchive:
             for day, folders in self._folders(days).items()
         }
 
-    def _patterns(self, paths: Sequence[str]) -> list[str]:
-        return [glob_escape(f"{self.root}/{path}") for path in paths]
+    def _relative(self, uri: str) -> str:
+        """A file's path below the root, however many slashes follow its ``scheme:``."""
+        paths = (unquote(uri), self._qualified_root)
+        return posixpath.relpath(*("/" + path.partition(":")[2].lstrip("/") for path in paths))
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: StructType = schemas.REVIEW) -> DataFrame:
+        """The rows of files that all have this schema, each with its file's ``path`` below the root."""
         if not paths:
-            return empty_frame(self._spark, schemas.REVIEW)
-        reader = file_reader(self._spark).schema(schemas.REVIEW)
-        return reader.parquet(*self._patterns(paths), recursiveFileLookup=True)
+            return empty_frame(self._spark, schema).withColumn("path", F.lit(None).cast("string"))
+        patterns = [glob_escape(f"{self.root}/{path}") for path in paths]
+        scan = file_reader(self._spark).schema(schema).parquet(*patterns, recursiveFileLookup=True)
+        return scan.withColumn("path", relative_path("_metadata.file_path", self._qualified_root))
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The reviews of the given days, or of all, in one scan. Other days are not even listed."""
-        return self._scan([path for paths in self._sources(days).values() for path in paths])
+    def read_paths(self, paths: Sequence[str], exact: bool = False) -> DataFrame:
+        """The reviews in these files and folders, with their ``day``, ``slot`` and the ``stored_types`` of their file.
 
-    def read_by_day(self, days: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, with each review's ``day``."""
-        scans = {day: self._scan(paths) for day, paths in self._sources(days).items()}
-        return stack_days(scans or {None: self._scan([])})
+        There is one scan for each combination of stored types, however many days there are. A value that its declared
+        type cannot hold is null, or fails the job if ``exact``.
+        """
+        own, foreign = ([path for path in paths if bool(_OWN_FOLDER.match(path)) is side] for side in (True, False))
+        groups = [(schemas.REVIEW, own)]
+        for stored, uris in group_by_types(self._spark, foreign and self._scan(foreign).inputFiles(), schemas.REVIEW):
+            groups.append((stored, [self._relative(uri) for uri in uris]))
+        if all(stored == schemas.REVIEW for stored, _ in groups):
+            groups = [(schemas.REVIEW, list(paths))]
+        scans = (
+            self._scan(found, stored).select(
+                *(as_declared(field, stored, exact) for field in schemas.REVIEW),
+                _day_of_path(F.col("path")).alias("day"),
+                F.nullif(F.regexp_extract("path", _SLOT_IN_PATH, 1), F.lit("")).alias("slot"),
+                F.lit(stored.simpleString()).alias("stored_types"),
+            )
+            for stored, found in groups
+        )
+        return reduce(DataFrame.unionByName, scans)
 
     def read_by_window(self, days: Sequence[str] | None = None) -> DataFrame:
         """Like ``read_by_day``, with each review's window ``slot``, which is null once it has been compacted."""
-        slot = F.regexp_extract(F.input_file_name(), _SLOT_IN_PATH, 1)
-        return self.read_by_day(days).withColumn("slot", slot).replace("", None, "slot")
+        return self.read_paths([path for paths in self._sources(days).values() for path in paths]).drop("stored_types")
+
+    def read_by_day(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, with each review's ``day``."""
+        return self.read_by_window(days).drop("slot")
 
-    def read_bytes(self, files: Mapping[str, DayFiles]) -> DataFrame:
-        """The ``content`` of each live file, with its ``day``."""
-        reader = file_reader(self._spark).format("binaryFile")
-        return stack_days({day: reader.load(self._patterns(found.live)) for day, found in files.items()})
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The reviews of the given days, or of all. Other days are not even listed."""
+        return self.read_by_window(days).drop("day", "slot")
 
     def add_windows(
         self, reviews: DataFrame, load: str, seconds: int = ARCHIVE_WINDOW_SECONDS, shards: int = DEFAULT_SHARDS
     ) -> None:
-        """File reviews by the window of their ``publish_time``, spreading each window over ``shards`` folders.
+        """File reviews by the window of their ``publish_time``, in one folder for each window.
 
-        A shard is one file unless it is too large for one task.
+        A window is spread over ``shards`` files. Spark splits a shard that is too large for one task, and small ones
+        that meet in a task share a file.
         """
         window = period_start("publish_time", seconds)
-        shard = F.pmod(F.xxhash64(*reviews.columns), F.lit(shards))
         filed = reviews.select(
             *schemas.REVIEW.names,
             day_label(window).alias("day"),
             clock_label(window, with_seconds=seconds % MINUTE != 0).alias("slot"),
-            F.concat_ws(".", F.lit(load), shard).alias("load"),
+            F.lit(load).alias("load"),
+            F.pmod(F.xxhash64(*schemas.REVIEW.names), F.lit(shards)).alias("shard"),
         )
-        write_partitions(filed, self.root, _LEVELS)
+        write_partitions(filed, self.root, _LEVELS, spread_by="shard")
 
     def add_days(self, reviews: DataFrame, load: str) -> None:
         """File reviews by their ``day`` alone, in files of a size that suits later scans."""
@@ -216,8 +245,3 @@ class ReviewArchive:
                 units = set(map(_unit, old.live)).union(*self._finished_rewrites([folder]).values())
                 self._store.move(f"{draft}/{folder}", target)
                 self._store.write_text(f"{target}/{_REPLACES}", json.dumps(sorted(units)))
-
-
-def _relative(path: str, root: str) -> str:
-    """One qualified path relative to another, however many slashes follow their ``scheme:``."""
-    return posixpath.relpath(*("/" + qualified.partition(":")[2].lstrip("/") for qualified in (path, root)))

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from siftwell import schemas
 from siftwell.functions.text import listed_names
-from siftwell.sources.files import FileStore, empty_frame, file_reader, file_writer, glob_escape, unique_name
+from siftwell.sources.files import FileStore, empty_frame, file_writer, glob_escape, unique_name
+from siftwell.sources.text import TEXT_OPTIONS, from_stored_line, to_stored_line
 
 REGISTRY_PREFIX = "categories-all.txt"
 
-NAMES_PER_SHARD = 1_000_000
-
 
 def split_lists(lists: DataFrame) -> DataFrame:
     """One ``category`` row for each name in each ``list_text``, beside its ``object_name``."""
@@ -40,33 +39,39 @@ class CategoryLists:
         """The names in these files, repeats included. No files make an empty list."""
         if not paths:
             return split_lists(empty_frame(self._spark, schemas.CATEGORY_LIST))
-        lines = file_reader(self._spark).text([glob_escape(path) for path in paths])
-        return split_lists(lines.select("_metadata.file_name", "value").toDF(*schemas.CATEGORY_LIST.names))
+        scan = self._spark.read.options(**TEXT_OPTIONS).text([glob_escape(path) for path in paths])
+        lines = scan.select("_metadata.file_name", from_stored_line(F.col("value")))
+        return split_lists(lines.toDF(*schemas.CATEGORY_LIST.names))
 
-    def write(self, categories: DataFrame, prefix: str) -> list[str]:
+    def write(self, categories: DataFrame, prefix: str, shards: int = 1) -> list[str]:
         """Write a new list, one name per line, and return its paths."""
         with self.store.draft_folder(self.folder) as draft:
-            shards = self._write_shards(categories, draft)
-            start = f"{self.folder}/{prefix}-{unique_name()}"
-            paths = {number: f"{start}-{number:05d}" for number in shards}
-            for number, shard in shards.items():
-                self.store.move(shard, paths[number])
-        return list(paths.values())
-
-    def replace(self, categories: DataFrame, prefix: str) -> None:
+            return self._publish(self._write_shards(categories, draft, shards), prefix)
+
+    def replace(self, categories: DataFrame, prefix: str, shards: int = 1) -> None:
         """Replace the list in the file named ``prefix`` with one that holds at least the same names.
 
-        A list too long for one task continues in ``prefix-00001`` and so on. The number of shards only ever
-        doubles, so a name can move only to a higher shard, and the highest are swapped first. A stop at any
-        point therefore loses no name.
+        Further shards are ``prefix-00001`` and so on. While they are swapped, the whole new list also lies under other
+        names with the same prefix, so a stop at any point loses no name.
         """
         with self.store.draft_folder(self.folder) as draft:
-            for number, shard in sorted(self._write_shards(categories, draft).items(), reverse=True):
-                self.store.replace(shard, f"{self.folder}/{prefix}" + (f"-{number:05d}" if number else ""))
-
-    def _write_shards(self, categories: DataFrame, draft: str) -> dict[int, str]:
-        """Write the names, spread by their hash, and return each shard's file by its number."""
-        shards = 2 ** (categories.count() // NAMES_PER_SHARD).bit_length()
+            files = self._write_shards(categories, draft, shards)
+            for file in files:
+                self.store.copy(file, f"{file}.copy")
+            copies = self._publish([f"{file}.copy" for file in files], prefix)
+            for number, file in enumerate(files):
+                self.store.replace(file, f"{self.folder}/{prefix}" + (f"-{number:05d}" if number else ""))
+            self.store.remove(copies)
+
+    def _publish(self, files: Sequence[str], prefix: str) -> list[str]:
+        """Move files into the folder under new names with the prefix."""
+        start = f"{self.folder}/{prefix}-{unique_name()}"
+        paths = [f"{start}-{number:05d}" for number in range(len(files))]
+        for file, path in zip(files, paths):
+            self.store.move(file, path)
+        return paths
+
+    def _write_shards(self, categories: DataFrame, draft: str, shards: int) -> list[str]:
         spread = categories.select("category").repartition(shards, "category")
-        file_writer(spread.sortWithinPartitions("category")).text(draft)
-        return {int(name.split("-")[1]): f"{draft}/{name}" for name in self.store.files(draft)}
+        file_writer(spread.sortWithinPartitions("category").select(to_stored_line(F.col("category")))).text(draft)
+        return [f"{draft}/{name}" for name in self.store.files(draft)]

@@ -35,14 +35,21 @@ def file_writer(frame: DataFrame) -> DataFrameWriter:
 
 
 def write_partitions(
-    frame: DataFrame, root: str, columns: Sequence[str], file_format: str = "parquet", replace: bool = True
+    frame: DataFrame,
+    root: str,
+    columns: Sequence[str],
+    file_format: str = "parquet",
+    replace: bool = True,
+    spread_by: str | None = None,
 ) -> None:
     """Write ``key=value`` folders. A small partition gets one file, a large one as many tasks as it needs.
 
     The partitions that get rows are replaced and all others stay, so a rerun is harmless. Where ``root`` is
-    known to be new, ``replace=False`` saves the work of that.
+    known to be new, ``replace=False`` saves the work of that. The column ``spread_by`` is not written, but deals
+    the rows of a partition out to several tasks.
     """
-    writer = file_writer(frame.hint("rebalance", *columns)).partitionBy(*columns)
+    spread = [spread_by] if spread_by else []
+    writer = file_writer(frame.hint("rebalance", *columns, *spread).drop(*spread)).partitionBy(*columns)
     with temporary_settings(frame.sparkSession, MANY_FILES):
         writer.save(root, file_format, "overwrite" if replace else "append", partitionOverwriteMode="dynamic")
 
@@ -117,6 +124,15 @@ class FileStore:
         """The qualified paths that match a pattern."""
         return sorted(entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or [])
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the greatest path that matches. The others stay out of Python, which is the slow part."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -183,17 +199,30 @@ class FileStore:
     def move(self, source: str, target: str) -> None:
         """Give one of this store's files or folders its final name, which must be free."""
         self._require_own(source)
+        self.put_in_place(source, target)
+        self._made.discard(source)
+        self._made.add(target)
+
+    def put_in_place(self, source: str, target: str) -> None:
+        """Like ``move``, for a file that a stopped run may have prepared. The store gains no right to remove it."""
         destination = self._path(target)
         if self._system.exists(destination):
             raise FileExistsError(target)
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
-        self._made.discard(source)
-        self._made.add(target)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file into one of this store's folders."""
+        self._require_own(target)
+        paths = self._system, self._path(source), self._system, self._path(target)
+        self._hadoop_class("FileUtil").copy(*paths, False, self._settings)
 
     def replace(self, source: str, target: str) -> None:
-        """Make one of this store's files the new content of the file ``target``, in one step."""
+        """Make one of this store's files the new content of the file ``target``.
+
+        That is one step on HDFS. Elsewhere ``target`` is absent for a moment, and stays so if the job is stopped then.
+        """
         self._require_own(source)
         rename = self._hadoop_class("Options$Rename")
         options = self._gateway.new_array(rename, 1)

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import schemas
-from siftwell.functions.paths import archive_day
+from siftwell.functions.paths import archive_day, decoded_path, relative_path
+from siftwell.operators.joins import look_up
 from siftwell.session import shared_folder
 from siftwell.sources import tables, topic
 from siftwell.sources.archive import ReviewArchive
-from siftwell.sources.files import FileStore, glob_escape, write_partitions
+from siftwell.sources.files import FileStore, glob_escape, unique_name, write_partitions
 from siftwell.sources.snapshot import LOG_EXPORT, Snapshot
 from siftwell.sources.text import to_stored_line
 
@@ -65,6 +66,8 @@ class Sandbox:
         parent = shared_folder(spark)
         self._store = FileStore(spark, parent)
         self._root = self._store.temporary_folder(parent, "sandbox-")
+        # HDFS refuses the colons in the names of log files.
+        self._colon = ":" if self._store.qualify(self._root).startswith("file:") else "%3A"
 
         self.logs = self.path("logs")
         self.log_export = f"{self.logs}/{LOG_EXPORT}"
@@ -80,7 +83,7 @@ class Sandbox:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.remove([self.logs, self.lists, self.texts, self.topic])
+        self.remove([self.logs, self.texts, self.topic])
 
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
@@ -108,9 +111,7 @@ class Sandbox:
 
     def _unpack_lines(self, lines: DataFrame, folder: str) -> None:
         rows = lines.select(to_stored_line(F.col("raw_line")), _storable(F.col("file_path")).alias("file"))
-        # HDFS refuses the colons in the names of log files.
-        colon = ":" if self._store.qualify(folder).startswith("file:") else "%3A"
-        self._unpack(rows, ["file"], "text", folder, lambda escaped: unquote(escaped).replace(":", colon))
+        self._unpack(rows, ["file"], "text", folder, lambda escaped: unquote(escaped).replace(":", self._colon))
 
     def _deliver_files(self, lines: DataFrame, folder: str) -> Iterator[None]:
         first_half = F.xxhash64("file_path") < 0
@@ -123,6 +124,14 @@ class Sandbox:
         self.ensure_folder(self.log_export)
         self._unpack_lines(self.snapshot.log_lines(), self.logs)
 
+    def with_captured_paths(self, lines: DataFrame) -> DataFrame:
+        """Lines that were read from under ``logs``, with the ``file_path`` that they have in the snapshot."""
+        unpacked = original_file(decoded_path(relative_path("file_path", self._store.qualify(self.logs))))
+        paths = self.snapshot.log_lines().select("file_path").distinct()
+        paths = paths.withColumn("unpacked", F.replace(_storable(F.col("file_path")), F.lit(":"), F.lit(self._colon)))
+        located = lines.withColumn("unpacked", unpacked).drop("file_path")
+        return look_up(located, paths, "unpacked").select(lines.columns)
+
     def deliver_logs(self) -> Iterator[None]:
         """Files arrive in no particular order, so most hours get a file after later hours have theirs."""
         return self._deliver_files(self.snapshot.log_lines(), self.logs)
@@ -139,10 +148,10 @@ class Sandbox:
         """The staging folder at ``lists``."""
         self._unpack_lines(self.snapshot.category_lists().toDF("file_path", "raw_line"), self.lists)
 
-    def deliver_messages(self, order: str = "receive_time") -> Iterator[None]:
-        """The deliveries that are earlier by the time column ``order`` reach the topic first."""
+    def deliver_messages(self) -> Iterator[None]:
+        """The deliveries that were received earlier reach the topic first."""
         messages = self.snapshot.messages()
-        time = F.unix_micros(order)
+        time = F.unix_micros("receive_time")
         (middle,) = messages.agg(F.coalesce(F.percentile_approx(time, 0.5, 100), F.lit(0))).first()
         for half in (time <= middle, time > middle):
             topic.deliver(messages.where(half).hint("rebalance"), self.topic)
@@ -155,20 +164,27 @@ class Sandbox:
         archive.add_days(self.snapshot.archived_reviews().withColumn("day", day), load="restored")
         return archive
 
-    def restore_archive_files(self) -> ReviewArchive:
-        """The archive file by file, as small and many as they were."""
-        path = F.col("file_path")
-        window_file = F.nullif(F.regexp_extract(path, r"\A[^/]*/(reviews-\d{4}\.\d\d)\z", 1), F.lit(""))
-        rows = self.snapshot.archived_reviews().select(
-            *schemas.REVIEW.names, archive_day(path).alias("day"), F.coalesce(window_file, F.md5(path)).alias("file")
-        )
+    def add_archive_files(self, reviews: DataFrame, file: Column) -> None:
+        """Put reviews, with whatever types they have, into files of the given names in their day folders."""
 
-        def name(day: str, file: str) -> str:
-            return f"{day}/{file}" if re.fullmatch("[0-9]{8}", day) else f"day={day}/{file}"
+        def name(day: str, file_name: str) -> str:
+            return f"{day}/{file_name}" if re.fullmatch("[0-9]{8}", day) else f"day={day}/{file_name}"
 
+        rows = reviews.select(*schemas.REVIEW.names, archive_day("file_path").alias("day"), file.alias("file"))
         self._unpack(rows, ["day", "file"], "parquet", self.archive, name)
+
+    def restore_archive_files(self) -> ReviewArchive:
+        """The archive file by file, as small and many as they were."""
+        window_file = F.nullif(F.regexp_extract("file_path", r"\A[^/]*/(reviews-\d{4}\.\d\d)\z", 1), F.lit(""))
+        self.add_archive_files(self.snapshot.archived_reviews(), F.coalesce(window_file, F.md5("file_path")))
         return ReviewArchive(self.spark, self.archive)
 
+    def new_database(self) -> str:
+        """The name of a new database in the catalog whose tables lie in this sandbox."""
+        name = f"sandbox_{unique_name()}"
+        self.spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=self._store.qualify(self.path(name)))
+        return name
+
     def restore_hourly_scores(self) -> None:
         """The hourly table at ``table``, with all the rows that earlier runs left in it."""
         tables.hourly_scores(self.spark, self.table).append(self.snapshot.hourly_scores())

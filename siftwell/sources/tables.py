@@ -1,10 +1,11 @@
-"""The tables that the jobs maintain: their schemas and how they are partitioned."""
+"""The tables that the jobs maintain: their schemas, how they are partitioned and how their updates add up."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell import schemas
 from siftwell.functions.times import hour_label, utc_date
+from siftwell.sources.pooling import Pooling, count_and_mean, latest, sums
 from siftwell.sources.table import Table
 
 # Tables without a time column are partitioned by a hash of their key. Stored tables depend on this number.
@@ -15,41 +16,52 @@ def _bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
 
 
-def hourly_scores(spark: SparkSession, root: str) -> Table:
+def hourly_scores(spark: SparkSession, table: str) -> Table:
     """Count and mean score per URL and hour, partitioned by day."""
-    return Table(spark, root, schemas.HOURLY_SCORES, utc_date("date"))
+    pooling = Pooling(count_and_mean("num_reviews", "avg_score"))
+    return Table(spark, table, schemas.HOURLY_SCORES, utc_date("date"), pooling)
 
 
-def window_stats(spark: SparkSession, root: str) -> Table:
+def window_stats(spark: SparkSession, table: str) -> Table:
     """Statistics per URL and window of publish time."""
-    return Table(spark, root, schemas.WINDOW_STATS, hour_label("window_start"))
+    times = {"first_date": "min(first_date)", "last_date": "max(last_date)"}
+    pooling = Pooling(count_and_mean("num_reviews", "score") | times)
+    return Table(spark, table, schemas.WINDOW_STATS, hour_label("window_start"), pooling)
 
 
-def punctual_stats(spark: SparkSession, root: str) -> Table:
+def punctual_stats(spark: SparkSession, table: str) -> Table:
     """Statistics per URL and window that leave out late deliveries."""
-    return Table(spark, root, schemas.PUNCTUAL_STATS, hour_label("window_start"))
+    pooling = Pooling(count_and_mean("num_reviews", "score") | sums("late_reviews"))
+    return Table(spark, table, schemas.PUNCTUAL_STATS, hour_label("window_start"), pooling)
 
 
-def score_alerts(spark: SparkSession, root: str) -> Table:
-    """The windows in which a URL scored far below its baseline."""
-    return Table(spark, root, schemas.SCORE_ALERTS, hour_label("window_start"))
+def score_alerts(spark: SparkSession, table: str) -> Table:
+    """The windows in which a URL scored far below its baseline. A row without a score withdraws an alert."""
+    pooling = Pooling(latest("num_reviews", "score", "baseline_score"), live="score IS NOT NULL")
+    return Table(spark, table, schemas.SCORE_ALERTS, hour_label("window_start"), pooling)
 
 
-def review_sessions(spark: SparkSession, root: str) -> Table:
-    """Partitioned by when a session ends: however long it is, that tells whether a new review can touch it."""
-    return Table(spark, root, schemas.REVIEW_SESSIONS, hour_label("last_published"))
+def review_sessions(spark: SparkSession, table: str) -> Table:
+    """Partitioned by when a session ends: however long it is, that tells whether a new review can touch it.
 
+    A row without a score withdraws a session that has become part of a longer one.
+    """
+    pooling = Pooling(latest("num_reviews", "score"), live="score IS NOT NULL")
+    return Table(spark, table, schemas.REVIEW_SESSIONS, hour_label("last_published"), pooling)
 
-def service_windows(spark: SparkSession, root: str) -> Table:
+
+def service_windows(spark: SparkSession, table: str) -> Table:
     """Lines and errors per service and window of entry time."""
-    return Table(spark, root, schemas.SERVICE_WINDOWS, hour_label("window_start"))
+    pooling = Pooling(sums("num_lines", "num_errors"))
+    return Table(spark, table, schemas.SERVICE_WINDOWS, hour_label("window_start"), pooling)
 
 
-def service_registry(spark: SparkSession, root: str) -> Table:
-    """Every category with the first and last hour in which it logged."""
-    return Table(spark, root, schemas.SERVICE_REGISTRY, _bucket("category"))
+def service_registry(spark: SparkSession, table: str) -> Table:
+    """Every category with the first and last hour in which it logged. It stays old if any of its entries is."""
+    pooling = Pooling({"is_new": "bool_and(is_new)", "first_hour": "min(first_hour)", "last_hour": "max(last_hour)"})
+    return Table(spark, table, schemas.SERVICE_REGISTRY, _bucket("category"), pooling)
 
 
-def word_totals(spark: SparkSession, root: str) -> Table:
+def word_totals(spark: SparkSession, table: str) -> Table:
     """Each word's count and number of files."""
-    return Table(spark, root, schemas.WORD_TOTALS, _bucket("word"))
+    return Table(spark, table, schemas.WORD_TOTALS, _bucket("word"), Pooling(sums("count", "num_files")))

@@ -10,15 +10,35 @@ from siftwell.sources.files import FILE_OPTIONS, FileStore, file_writer, glob_es
 # By default Spark also ends a line at a lone carriage return, which would cut records in two.
 TEXT_OPTIONS = {**FILE_OPTIONS, "lineSep": "\n"}
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def from_stored_line(value: Column) -> Column:
     """A line as read up to its line feed, without the carriage return of a CRLF ending."""
-    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    halved = F.regexp_replace(F.left(value, F.length(value) - 1), rf"\G{_BYTE_ORDER_MARK}{{2}}", _BYTE_ORDER_MARK)
+    return F.when(value.endswith("\r"), halved).otherwise(value)
 
 
 def to_stored_line(line: Column) -> Column:
-    """The inverse of ``from_stored_line``: a line that itself ends in a carriage return gets a CRLF ending."""
-    return F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
+    """The inverse of ``from_stored_line``. It changes only the lines that a reader would otherwise alter.
+
+    These get a CRLF ending: a line that itself ends in a carriage return, and one that starts with U+FEFF. Readers
+    drop one such mark at the start of a file, so leading marks are also doubled, and halved upwards when read.
+    """
+    doubled = F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}+", "$0$0")
+    at_risk = line.endswith("\r") | line.startswith(_BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(doubled, F.lit("\r"))).otherwise(line)
+
+
+def to_single_line(value: Column) -> Column:
+    """Any string as a line. One that holds a line feed becomes a space and a JSON string, as does one that looks so."""
+    quoted = F.concat(F.lit(" "), F.btrim(F.to_json(F.array(value)), F.lit("[]")))
+    return F.when(value.contains("\n") | value.startswith(' "'), quoted).otherwise(value)
+
+
+def from_single_line(line: Column) -> Column:
+    """The inverse of ``to_single_line``."""
+    return F.when(line.startswith(' "'), F.parse_json(line).cast("string")).otherwise(line)
 
 
 def as_lines(scan: DataFrame) -> DataFrame:
@@ -43,10 +63,11 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Like ``read_lines``, with a ``line_id`` that is unique within this frame and the same on every read of it."""
-    # Numbers follow the way files are cut into tasks, which by default changes as executors come and go.
-    least_tasks = "spark.sql.files.minPartitionNum"
-    spark.conf.set(least_tasks, spark.conf.get(least_tasks, None) or spark.sparkContext.defaultParallelism)
+    """Like ``read_lines``, with a ``line_id`` that is unique within this frame.
+
+    Numbers follow the way files are cut into tasks. Where executors come and go, set
+    ``spark.sql.files.minPartitionNum`` to keep them the same on every read, as the command line does.
+    """
     return read_lines(spark, pattern).select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
@@ -60,5 +81,10 @@ def stream_lines(spark: SparkSession, pattern: str, max_files: int | None = None
 
 
 def write_lines(lines: DataFrame, folder: str, compression: str | None = None) -> None:
-    """Write ``raw_line`` as text files into a folder, which must not exist yet."""
-    file_writer(lines.select(to_stored_line(F.col("raw_line")))).text(folder, compression=compression)
+    """Write ``raw_line`` as text files into a folder, which must not exist yet.
+
+    A value with a line feed fails the job rather than become two records; pass it through ``to_single_line``.
+    """
+    line = F.col("raw_line")
+    stored = F.when(line.contains("\n"), F.raise_error("a line holds a line feed")).otherwise(to_stored_line(line))
+    file_writer(lines.select(stored)).text(folder, compression=compression)

@@ -3,23 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from siftwell import schemas
-from siftwell.functions.times import add_seconds, hour_label
+from siftwell.functions.times import add_seconds, hour_label, period_start, utc_date
+from siftwell.hours import format_day
+from siftwell.jobs.bookkeeping import Tally
 from siftwell.jobs.messages import write_rejects
 from siftwell.operators import lateness, windows
 from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
-from siftwell.operators.messages import first_deliveries, parse_reviews, rejected_messages
-from siftwell.operators.scores import pool_scores, scores_by_post_hour
+from siftwell.operators.messages import parse_reviews, rejected_messages
+from siftwell.operators.scores import scores_by_post_hour
 from siftwell.operators.windows import STATS_WINDOW_SECONDS
-from siftwell.session import cached, materialize
+from siftwell.session import cached, materialize, temporary_settings
 from siftwell.sources import tables
 from siftwell.sources.archive import DEFAULT_SHARDS, ReviewArchive
-from siftwell.sources.files import FILE_OPTIONS, file_writer, read_partitioned, write_partitions
+from siftwell.sources.files import FILE_OPTIONS, FileStore, read_partitioned, write_partitions
 from siftwell.sources.table import Change
 from siftwell.streaming.runner import Run, accumulate_into, for_each_batch
 
+GRACE_SECONDS = 60
+
+_ARCHIVED_DAYS = "archived-days"
+
+# State that grows without bound belongs on the executors' disks, with only each batch's changes sent to the checkpoint.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_review_job(
     messages: DataFrame,
@@ -36,7 +49,7 @@ def start_review_job(
 
     Every valid delivery counts, however late. Both sinks get the same batches under one checkpoint, so they
     agree with each other even after a failure between the two writes. Invalid deliveries go to ``quarantine``
-    if one is given, and stop the job if it is ``strict``.
+    if one is given, and stop the job if it is ``strict``. ``output_table`` is a name in the catalog, or a path.
     """
     if not (archive_root or output_table):
         raise ValueError("give an archive root, an output table or both")
@@ -45,12 +58,19 @@ def start_review_job(
     spark = messages.sparkSession
     archive = ReviewArchive(spark, archive_root) if archive_root else None
     table = tables.window_stats(spark, output_table) if output_table else None
+    notes = FileStore(spark, run.checkpoint)
+    if table:
+        table.create()
 
     def store(deliveries: DataFrame, change: Change) -> None:
         if archive:
-            archive.add_windows(deliveries, str(change), archive_window_seconds, num_shards)
+            days = F.collect_set(utc_date(period_start("publish_time", archive_window_seconds))).alias("days")
+            tally = Tally(deliveries, days)
+            archive.add_windows(tally.frame, str(change), archive_window_seconds, num_shards)
+            for day in tally.counts()["days"]:
+                notes.ensure_folder(f"{run.checkpoint}/{_ARCHIVED_DAYS}/{format_day(day)}")
         if table:
-            table.merge(windows.window_stats(deliveries, stats_window_seconds), windows.pool_window_stats, change)
+            table.merge(windows.window_stats(deliveries, stats_window_seconds), change)
 
     def handle(batch: DataFrame, change: Change) -> None:
         if quarantine:
@@ -65,12 +85,17 @@ def start_review_job(
     return for_each_batch(messages, run, handle)
 
 
+def archived_days(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The days of the archive that the review job with this checkpoint has added to, as YYYYMMDD."""
+    return FileStore(spark, checkpoint).folders(f"{checkpoint}/{_ARCHIVED_DAYS}")
+
+
 def start_closed_windows(
     messages: DataFrame,
     run: Run,
     output: str,
     window_seconds: int = STATS_WINDOW_SECONDS,
-    grace_seconds: int = 60,
+    grace_seconds: int = GRACE_SECONDS,
     catalog: bool = False,
 ) -> StreamingQuery:
     """Append each window's statistics once, when the watermark has passed it, for consumers that tail a table.
@@ -89,7 +114,7 @@ def start_punctual_stats(
     output_table: str,
     late_output: str,
     window_seconds: int = STATS_WINDOW_SECONDS,
-    grace_seconds: int = 60,
+    grace_seconds: int = GRACE_SECONDS,
 ) -> StreamingQuery:
     """Keep window statistics that are frozen once a window closes, and set late deliveries aside.
 
@@ -109,7 +134,7 @@ def start_punctual_stats(
             late = marked.where("late").select(*schemas.DELIVERED_REVIEW.names, F.lit(str(change)).alias("load"))
             write_partitions(late, late_output, ["load"])
             notes = {"closings": lateness.latest_closings(closings)}
-            table.merge(lateness.punctual_stats(marked), lateness.pool_punctual_stats, change, notes)
+            table.merge(lateness.punctual_stats(marked), change, notes)
 
     return for_each_batch(messages, run, handle)
 
@@ -119,43 +144,34 @@ def read_late_deliveries(spark: SparkSession, late_output: str) -> DataFrame:
     return read_partitioned(spark, late_output, schemas.DELIVERED_REVIEW)
 
 
-def _read_loads(spark: SparkSession, output: str) -> DataFrame:
-    schema = StructType([*schemas.DELIVERED_REVIEW]).add("load", "string").add("min_id", "long").add("max_id", "long")
-    return read_partitioned(spark, output, schema)
-
-
 def start_distinct_messages(messages: DataFrame, run: Run, output: str) -> StreamingQuery:
     """Pass on the first valid delivery of each message, however much later it is delivered again.
 
-    The output is its own memory: a batch is checked against the ids written before. Each batch's folder is
-    named by its range of ids, so where ids rise over time only the recent folders are opened.
+    The state store remembers, without expiry, the first and last batch of each message. A batch looks up only its
+    own ids there, whatever their age or order, and reads none of the earlier output.
     """
-    spark = messages.sparkSession
-    message_id = F.col("message_id")
+    stamped = parse_reviews(messages).withColumn("batch", F.current_timestamp())
+    delivery = F.struct("batch", "receive_time", "publish_time", "url", "score", "post_time")
+    seen = stamped.groupBy("message_id").agg(F.min(delivery).alias("first"), F.max("batch").alias("last_batch"))
+    fresh = seen.where(F.col("first.batch") == F.col("last_batch")).select("message_id", "first.*")
 
     def handle(batch: DataFrame, change: Change) -> None:
-        with cached(first_deliveries(parse_reviews(batch))) as arrived:
-            least, greatest = arrived.agg(F.min(message_id), F.max(message_id)).first()
-            if least is None:
-                return
-            overlapping = (F.col("max_id") >= least) & (F.col("min_id") <= greatest) & (F.col("load") != str(change))
-            seen = _read_loads(spark, output).where(overlapping & message_id.between(least, greatest))
-            labels = {"load": F.lit(str(change)), "min_id": F.lit(least), "max_id": F.lit(greatest)}
-            fresh = arrived.join(seen.select(message_id), "message_id", "left_anti").withColumns(labels)
-            file_writer(fresh).save(output, "parquet", "overwrite", list(labels), partitionOverwriteMode="dynamic")
+        rows = batch.select(*schemas.DELIVERED_REVIEW.names, F.lit(str(change)).alias("load"))
+        write_partitions(rows, output, ["load"])
 
-    return for_each_batch(messages, run, handle)
+    with temporary_settings(messages.sparkSession, _STATE_ON_DISK):
+        return for_each_batch(fresh, run, handle, "update")
 
 
 def read_distinct_messages(spark: SparkSession, output: str) -> DataFrame:
     """The deliveries that ``start_distinct_messages`` passed on."""
-    return _read_loads(spark, output).select(*schemas.DELIVERED_REVIEW.names)
+    return read_partitioned(spark, output, schemas.DELIVERED_REVIEW)
 
 
 def start_hourly_scores(messages: DataFrame, run: Run, output_table: str) -> StreamingQuery:
     """Keep the hourly score table current, adding each review to the hour it was posted in, however long ago."""
     table = tables.hourly_scores(messages.sparkSession, output_table)
-    return accumulate_into(parse_reviews(messages), run, table, scores_by_post_hour, pool_scores)
+    return accumulate_into(parse_reviews(messages), run, table, scores_by_post_hour)
 
 
 def start_sliding_stats(
@@ -167,7 +183,6 @@ def start_sliding_stats(
         run,
         tables.window_stats(messages.sparkSession, output_table),
         lambda deliveries: windows.window_stats(deliveries, window_seconds, slide_seconds),
-        windows.pool_window_stats,
     )
 
 
@@ -175,7 +190,7 @@ def start_sessions(messages: DataFrame, run: Run, output_table: str, gap_seconds
     """Keep each URL's sessions: runs of reviews with no pause longer than ``gap_seconds``.
 
     A delayed review may extend or join sessions of any age. A batch reads only the sessions that ended late
-    enough for its earliest review to reach.
+    enough for its earliest review to reach, and writes only those that it changes.
     """
     table = tables.review_sessions(messages.sparkSession, output_table)
 
@@ -187,9 +202,10 @@ def start_sessions(messages: DataFrame, run: Run, output_table: str, gap_seconds
             (reach,) = pieces.agg(hour_label(add_seconds(F.min("first_published"), -gap_seconds))).first()
             if reach is None:
                 return
-            in_reach = [label for label in base.folders if label >= reach]
-            sessions = windows.join_sessions(pieces.unionByName(table.read(in_reach, base)), gap_seconds)
-            table.rewrite(base, in_reach, sessions, change)
+            in_reach = table.read([label for label in base.folders if label >= reach], base)
+            stored = in_reach.join(pieces.select("url"), "url", "semi")
+            sessions = windows.join_sessions(pieces.unionByName(stored), gap_seconds)
+            table.merge(windows.changed_rows(stored, sessions, ["url", "first_published", "last_published"]), change)
 
     return for_each_batch(parse_reviews(messages), run, handle)
 
@@ -206,20 +222,23 @@ def start_score_alerts(
 ) -> StreamingQuery:
     """Keep one alert for each window in which a URL scores far below its mean in the archived ``reviews``.
 
-    An alert appears as soon as a window qualifies, and is corrected or withdrawn if more of the window's
-    reviews arrive. ``stats_table`` holds the windows and must belong to this job. Baselines are fixed at the start.
+    An alert is written as soon as a window qualifies, and again only to correct or withdraw it when more of that
+    window's reviews arrive. ``stats_table`` holds the windows and must belong to this job. Baselines are fixed at
+    the start.
     """
     spark = messages.sparkSession
     baselines = materialize(windows.baseline_scores(reviews))
     stats, alerts = tables.window_stats(spark, stats_table), tables.score_alerts(spark, output_table)
 
     def handle(deliveries: DataFrame, change: Change) -> None:
-        base = alerts.current()
-        if base.includes(change):
+        if alerts.current().includes(change):
             return
         with cached(windows.window_stats(deliveries, window_seconds)) as arrived:
             hours = stats.partitions_of(arrived)
-            stats.merge(arrived, windows.pool_window_stats, change)
-        alerts.rewrite(base, hours, windows.score_alerts(stats.read(hours), baselines, min_reviews, drop), change)
+            stats.merge(arrived, change)
+            keys = ["window_start", "url"]
+            stored, totals = (table.read(hours).join(arrived, keys, "semi") for table in (alerts, stats))
+            current = windows.score_alerts(totals, baselines, min_reviews, drop)
+            alerts.merge(windows.changed_rows(stored, current, keys), change)
 
     return for_each_batch(parse_reviews(messages), run, handle)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from siftwell.sources.table import Change, Table, Transform
+from siftwell.sources.table import Change, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,9 @@ class Run:
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
 
-def for_each_batch(stream: DataFrame, run: Run, handle: Callable[[DataFrame, Change], None]) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, run: Run, handle: Callable[[DataFrame, Change], None], output_mode: str = "append"
+) -> StreamingQuery:
     """Pass each micro-batch to ``handle`` with a name that it has again if it is replayed.
 
     The name includes the query's id, which lives in the checkpoint. Batch numbers restart with a new
@@ -42,18 +44,18 @@ def for_each_batch(stream: DataFrame, run: Run, handle: Callable[[DataFrame, Cha
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Change(query_id, number))
 
-    return run.configure(stream.writeStream.foreachBatch(handle_named)).start()
+    return run.configure(stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)).start()
 
 
 def accumulate_into(
-    stream: DataFrame, run: Run, table: Table, summarize: Transform, combine: Transform
+    stream: DataFrame, run: Run, table: Table, summarize: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """Keep a table of aggregates current: ``summarize`` each batch and ``combine`` that with the stored rows.
+    """Keep a table of aggregates current, by adding the summary of each batch to it.
 
-    The table is the only state. Unlike a state store it needs no watermark to stay small, since a batch reads
-    only the partitions it touches, so input counts however late it comes.
+    The table is the only state. Unlike a state store it needs no watermark to stay small, since a batch writes
+    only its own summary, so input counts however late it comes.
     """
-    return for_each_batch(stream, run, lambda batch, change: table.merge(summarize(batch), combine, change))
+    return for_each_batch(stream, run, lambda batch, change: table.merge(summarize(batch), change))
 
 
 def follow(query: StreamingQuery) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from siftwell.operators.words import count_words_and_files, pool_word_counts
+from siftwell.operators.words import count_words_and_files
 from siftwell.sources import tables
 from siftwell.streaming.runner import Run, accumulate_into
 
@@ -11,4 +11,4 @@ from siftwell.streaming.runner import Run, accumulate_into
 def start_word_totals(lines: DataFrame, run: Run, output_table: str) -> StreamingQuery:
     """Keep each word's count and number of files. All lines of a ``file_path`` must come in one batch."""
     table = tables.word_totals(lines.sparkSession, output_table)
-    return accumulate_into(lines, run, table, count_words_and_files, pool_word_counts)
+    return accumulate_into(lines, run, table, count_words_and_files)

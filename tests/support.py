@@ -33,6 +33,8 @@ TABLES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -83,6 +85,11 @@ def write_reviews(path: Path, *reviews: tuple) -> None:
     pq.write_table(pa.Table.from_pylist(rows), path)
 
 
+def rows_on_disk(folder: Path | str) -> int:
+    """The rows of all Parquet files below a folder, whether they still count or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def remove_files(paths: list[str]) -> None:
     """Retire a test's own files by deleting them."""
     for path in paths:

@@ -9,6 +9,7 @@ from siftwell import schemas
 from siftwell.jobs import archive as jobs
 from siftwell.operators.archive import audit_days
 from siftwell.plans.archive import ARCHIVE_CONTROL_TOTALS_SQL, archive_compact
+from siftwell.session import temporary_settings
 from siftwell.sources.archive import ReviewArchive, RewriteMismatch
 from siftwell.sources.files import FileStore
 from tests.support import (
@@ -17,6 +18,7 @@ from tests.support import (
     at,
     data_folder,
     millis,
+    plan_of,
     remove_files,
     rows_of,
     stopped_at,
@@ -49,11 +51,13 @@ def deliveries(frame, times):
     return frame(rows, schemas.DELIVERED_REVIEW).withColumn("processing_time", F.unix_seconds("receive_time"))
 
 
-def test_each_window_is_spread_over_its_shards_and_a_load_replaces_itself(frame, root, archive):
+def test_each_window_is_spread_over_its_shards_and_a_load_replaces_itself(spark, frame, root, archive):
     times = [at("2022-11-06T23:59:59.999999"), at("2022-11-07T00:00")] * 100
     for _ in range(2):
-        archive.add_windows(deliveries(frame, times), "first", shards=3)
-    assert len(list(root.glob("day=20221107/slot=0000/load=first.*/*.parquet"))) == 3
+        with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            archive.add_windows(deliveries(frame, times), "first", shards=3)
+    (load,) = root.glob("day=20221107/slot=0000/*")
+    assert 1 < len(list(load.glob("*.parquet"))) <= 3
     counts = archive.read_by_window().groupBy("day", "slot").count()
     assert_rows(counts, [("20221106", "2345", 100), ("20221107", "0000", 100)])
 
@@ -71,6 +75,15 @@ def test_both_layouts_are_read_as_one(frame, root, archive):
     assert archive.read(["20221108"]).count() == 0
 
 
+def test_any_number_of_days_is_read_in_one_scan(root, archive):
+    days = [f"{at('2022-01-01') + timedelta(days=n):%Y%m%d}" for n in range(100)]
+    for n, day in enumerate(days):
+        write_reviews(root / (f"{day}/reviews-0015.00" if n % 2 else f"day={day}/slot=0015/load=a/0"), (day, 1.0, 1))
+    reviews = archive.read_by_window()
+    assert plan_of(reviews).count(") Scan parquet") == 1
+    assert_rows(reviews.select("url", "day", "slot"), [(day, day, "0015") for day in days])
+
+
 def test_compaction_changes_no_row_and_deletes_nothing_by_itself(spark, root, archive, small_files):
     assert jobs.compact(spark, archive.root, ["20221106"]) == [jobs.CompactedDay("20221106", 3, 1)]
     assert_rows(archive.read_by_day(), small_files)

@@ -58,11 +58,17 @@ def test_only_line_feeds_end_lines(spark, tmp_path):
 
 @pytest.mark.parametrize("compression", [None, "gzip"])
 def test_written_lines_read_back_unchanged(spark, lines, tmp_path, compression):
-    odd = ["", " padded ", "twice", "twice", "ends in\r", "a\rb", "\x00é ", "x" * 200_000]
+    odd = ["\ufeff{}", "\ufeff\ufeff\r", "\ufeff", "a\ufeff\ufeff\r"]
+    odd += ["", " padded ", "twice", "twice", "ends in\r", "a\rb", "\x00é ", "x" * 200_000]
     write_lines(lines(odd), str(tmp_path / "out"), compression)
     assert texts(spark, tmp_path / "out") == sorted(odd)
 
 
+def test_a_value_with_a_line_feed_is_not_written_as_two(lines, tmp_path):
+    with pytest.raises(Exception, match="line feed"):
+        write_lines(lines(["a\nb"]), str(tmp_path / "out"))
+
+
 def test_an_existing_output_is_refused(lines, tmp_path):
     write_file(tmp_path / "precious", "keep")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

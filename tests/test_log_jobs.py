@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from siftwell import schemas
 from siftwell.hours import HourRange
 from siftwell.jobs import logs as jobs
-from siftwell.jobs.discovery import list_categories
+from siftwell.jobs.discovery import list_categories, read_categories
+from siftwell.jobs.replay import replay_quarantine
 from siftwell.operators.logs import audit_routing
 from siftwell.operators.services import windows_with_errors
+from siftwell.sources.files import FileStore
 from siftwell.sources.log_tree import LogQuarantine, ServiceFolders, read_log_hours, read_log_tree, stream_log_tree
+from siftwell.sources.rejects import read_rejected_lines
 from siftwell.sources.table import read_table
 from siftwell.sources.text import read_lines, stream_lines
 from siftwell.streaming import logs as streams
@@ -66,10 +69,28 @@ def test_discovery_lists_every_category_and_reports_the_rest(spark, tree, output
 @pytest.mark.parametrize("category, kept", [("a", [log_line("a")] * 2 + [f"  {log_line('a')}"]), ("none", [])])
 def test_filtering_copies_the_original_lines(spark, tree, output, category, kept):
     counts = jobs.filter_category(spark, f"{tree}/**/*.json", category, output)
-    assert counts == {"categorized": 15, "uncategorized": 1, "parse_errors": 3, "kept": len(kept)}
+    assert counts == {"categorized": 15, "uncategorized": 1, "parse_errors": 3, "kept": len(kept), "rejected": 4}
     assert_rows(read_lines(spark, output).select("raw_line"), zip(kept))
 
 
+def test_any_category_is_listed_on_one_line(spark, tmp_path, output):
+    names = ["\ufeffa", "a\nb", "a", ' "a"', '"a"', "[\r\n]"]
+    write_file(tmp_path / "odd.json", *map(log_line, names))
+    list_categories(spark, str(tmp_path / "odd.json"), output)
+    assert_rows(read_categories(spark, output), zip(names))
+
+
+def test_rejected_lines_are_kept_once_with_their_file_and_reason(spark, tmp_path, tree, output):
+    rejects = str(tmp_path / "rejects")
+    for run in range(2):
+        counts = jobs.filter_category(spark, f"{tree}/**/*.json", "a", f"{output}/{run}", rejects=rejects)
+    list_categories(spark, f"{tree}/**/*.json", f"{output}/list", rejects=rejects)
+    assert (counts["rejected"], read_lines(spark, f"{output}/1").count()) == (4, 3)
+    expected = [(job, "not_object", line) for job in ("filter", "discover") for line in LEFT_BEHIND[:3]]
+    stored = read_rejected_lines(spark, rejects).where(F.col("file_path").endswith("19:59:59_S0.json"))
+    assert_rows(stored.drop("file_path"), [*expected, ("filter", "no_key", LEFT_BEHIND[3])])
+
+
 def test_routing_keeps_odd_names_and_a_rerun_replaces_only_its_hour(spark, tmp_path, tree, lists, output):
     write_file(tmp_path / "lists/categories-all.txt", *LISTABLE, *UNLISTABLE, "a idle")
     for run_hour in (TWENTY, at("2021-04-09T21"), TWENTY):
@@ -86,6 +107,11 @@ def test_files_of_a_category_that_left_the_list_are_handed_over(spark, tmp_path,
         write_file(tmp_path / "lists/categories-all.txt", names)
         jobs.route_hour(spark, tree, TWENTY, lists, output, retire=retired.extend)
     assert retired == [str(path) for path in tmp_path.glob("output/category=007/*/*.txt")] != []
+    assert_rows(ServiceFolders(spark, output).read().select("category"), [("a",)] * 2)
+    for names, count in (("007 50% team/ledger", 3), ("007", 1)):
+        write_file(tmp_path / "lists/categories-all.txt", names)
+        jobs.route_hour(spark, tree, TWENTY, lists, output)
+        assert ServiceFolders(spark, output).read().count() == count
 
 
 def test_routed_files_are_never_handed_over_because_their_export_is_gone(spark, tmp_path, tree, lists, output):
@@ -142,10 +168,36 @@ def test_the_quarantine_holds_what_routing_leaves(spark, tree, output):
     assert_rows(LogQuarantine(spark, output).read(), zip(statuses, [NINETEEN] * 4, LEFT_BEHIND))
 
 
+def test_a_stopped_replay_moves_each_line_once(spark, frame, tmp_path, output):
+    def entry(category, second, pod="p"):
+        return log_line(category, f"2021-04-09T19:00:{second:02d}", pod=pod)
+
+    schema, quarantine = "{} string, file_hour timestamp, raw_line string", str(tmp_path / "quarantine")
+    donors = [(name, NINETEEN, entry(name, second)) for name, second in (("a", 10), ("b", 10), ("", 30))]
+    moving = [("b", NINETEEN, entry(None, 10))] * 2 + [("", TWENTY, entry(None, 40))]
+    staying = [("uncategorized", NINETEEN, entry(None, 9)), ("uncategorized", NINETEEN, entry(None, 20, "other"))]
+    staying += [("parse_error", NINETEEN, "\ufeff" + entry(None, 20))]
+    held = [("uncategorized", hour, line) for _, hour, line in moving] + staying
+    ServiceFolders(spark, output).add(frame(donors, schema.format("category")))
+    LogQuarantine(spark, quarantine).add(frame(held, schema.format("status")))
+
+    with stopped_at(FileStore, "put_in_place", call=4):
+        replay_quarantine(spark, quarantine, output)
+    assert replay_quarantine(spark, quarantine, output) == {"moved": 0, "stayed": 3}
+    assert_rows(ServiceFolders(spark, output).read(), donors + moving)
+    assert_rows(LogQuarantine(spark, quarantine).read(), staying)
+
+
+def test_loading_hours_in_turn_keeps_them_all(spark, tree, output):
+    for hour in (19, 20, 19):
+        jobs.load_table(spark, tree, HourRange.one_hour("20210409", hour), output)
+    assert_rows(jobs.read_log_table(spark, output).agg(F.count("*"), F.count_distinct("line_id")), [(13, 13)])
+
+
 def test_a_later_export_day_adds_late_entries_to_the_log_table(spark, frame, output):
     def load(day, *entries):
         rows = [(n, f"stdout/2021/04/{day}/00.json", line) for n, line in entries]
-        return jobs.load_table(frame(rows, schemas.NUMBERED_LINE), output)
+        return jobs.store_entries(frame(rows, schemas.NUMBERED_LINE), output)
 
     counts = load("09", (1, log_line("007", "2021-04-09T23:00:00")), (2, log_line("")), (3, "{cut"))
     assert counts == {"categorized": 2, "uncategorized": 0, "parse_errors": 1}

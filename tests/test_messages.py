@@ -10,7 +10,8 @@ import pytest
 from siftwell import schemas
 from siftwell.functions.times import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS
 from siftwell.jobs import messages as jobs
-from siftwell.operators.messages import check_messages, delay_quantiles, parse_reviews, reconcile_clocks
+from siftwell.operators.lateness import lateness_profile
+from siftwell.operators.messages import check_messages, delay_quantiles, parse_reviews, reconcile_clocks, repeat_rates
 from siftwell.plans.messages import PUBLISHED_VALUES_SQL, reviews_publish_replay
 from siftwell.sources import tables
 from siftwell.sources.topic import from_kafka, read_messages, stream_messages
@@ -155,3 +156,20 @@ def test_kafka_records_get_distinct_ids(spark, frame):
     assert deliveries.select("message_id").distinct().count() == 3
     with pytest.raises(ValueError, match="kafka://servers/topic"):
         stream_messages(spark, "kafka://broker.example")
+
+
+def delivered(frame, rows):
+    """Deliveries from (message id, URL, seconds past noon when published, and when received)."""
+    times = [(key, NOON + timedelta(seconds=a), NOON + timedelta(seconds=b), url, 1.0, 0) for key, url, a, b in rows]
+    return frame(times, schemas.DELIVERED_REVIEW)
+
+
+def test_repeats_are_blamed_on_the_broker_or_the_producer(frame):
+    rows = [(1, "a", 0, 0), (1, "a", 0, 5), (1, "a", 0, 9), (2, "a", 4000, 4000), (3, "b", 1, 1), (4, "c", 3600, 3600)]
+    assert_rows(repeat_rates(delivered(frame, rows)), [(NOON, 2, 2, 1, 0.6), (at("2022-11-07T13"), 1, 0, 0, 0.0)])
+
+
+def test_a_longer_grace_period_loses_fewer_deliveries(frame):
+    rows = [(1, "a", 310, 310), (2, "a", 10, 320), (3, "a", 400, 400), (4, "a", 20, 410)]
+    profile = lateness_profile(delivered(frame, rows), grace_seconds=[0, 60, 300])
+    assert_rows(profile, [(0, 2, 4, 0.5), (60, 1, 4, 0.25), (300, 0, 4, 0.0)])

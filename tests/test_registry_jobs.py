@@ -1,14 +1,14 @@
 """Merging staged lists into the text registry."""
 
 import os
+from unittest import mock
 
 import pytest
 
 from siftwell.jobs import registry as jobs
-from siftwell.sources import category_lists
 from siftwell.sources.category_lists import REGISTRY_PREFIX, CategoryLists
 from siftwell.sources.files import FileStore
-from tests.support import assert_rows, at, log_line, remove_files, stopped_at, write_file
+from tests.support import Stopped, assert_rows, at, log_line, remove_files, stopped_at, write_file
 
 STAGED = "categories-2021-04-08-17.txt"
 
@@ -66,24 +66,18 @@ def test_a_prefix_that_would_retire_the_registry_is_refused(spark, folder):
         jobs.merge_staged(spark, str(folder), "categories-", retire=remove_files)
 
 
-def test_a_growing_registry_is_sharded_and_loses_no_name_wherever_it_is_stopped(spark, folder, monkeypatch):
-    monkeypatch.setattr(category_lists, "NAMES_PER_SHARD", 60)
-
-    def stored():
-        files = [path for path in folder.glob(f"{REGISTRY_PREFIX}*") if path.is_file()]
-        return [name for path in files for name in path.read_text().split()]
-
-    first, second = ({f"{kind}-{number}" for number in range(100)} for kind in ("first", "second"))
-    write_file(folder / "first", *first)
-    write_file(folder / "second", *second)
-    jobs.merge_staged(spark, str(folder), "first")
-    for call in range(1, 5):
-        with stopped_at(FileStore, "replace", call):
-            jobs.merge_staged(spark, str(folder), "second")
-        assert set(stored()) >= first
-    jobs.merge_staged(spark, str(folder), "second")
-    assert len(registered(folder)) < 100
-    assert sorted(stored()) == sorted([*first, *second, "cart", "pay", "old", "old"])
+@pytest.mark.parametrize("shards", [1, 3])
+def test_a_stop_in_the_middle_of_the_swap_loses_no_name(spark, folder, shards):
+    def delete_and_stop(store, source, target):
+        os.remove(target)
+        raise Stopped
+
+    with mock.patch.object(FileStore, "replace", delete_and_stop), pytest.raises(Stopped):
+        jobs.merge_staged(spark, str(folder), STAGED, registry_shards=shards)
+    assert not (folder / REGISTRY_PREFIX).exists()
+    merged = jobs.merge_staged(spark, str(folder), "nothing", registry_shards=shards)
+    assert_rows(merged.select("category"), zip(["Pay", "cart", "old", "pay", "ui", "web"]))
+    assert (len(registered(folder)) == 6) == (shards == 1)
 
 
 def test_catching_up_merges_every_validly_dated_list(spark, folder):

@@ -8,7 +8,7 @@ import pytest
 from siftwell import schemas
 from siftwell.hours import HourRange
 from siftwell.jobs import scores as jobs
-from siftwell.operators.scores import missing_hours, roll_up_scores, totals_and_counts
+from siftwell.operators.scores import missing_hours, roll_up_scores, stale_hours, totals_and_counts
 from siftwell.sources import tables
 from siftwell.sources.table import Table
 from tests.support import assert_rows, at, millis, rows_of, stopped_at, write_reviews
@@ -68,8 +68,21 @@ def test_a_review_filed_after_midnight(spark, archive, output, table, match, hou
 def test_other_days_are_not_opened_and_the_result_is_logged(spark, tmp_path, archive, output, caplog):
     (tmp_path / "archive/20221107/reviews-0015.00").write_text("made-up garbage that is not Parquet")
     with caplog.at_level(logging.INFO, "siftwell"):
-        jobs.load_hour(spark, archive, "20221106", 19, output)
-    assert "'a': 2 reviews, mean 4.500" in caplog.text
+        jobs.load_hour(spark, archive, "20221106", 19, output, logged_urls=1)
+    assert "'a': 2 reviews, mean 4.500" in caplog.text and "of which 1 are not logged" in caplog.text
+
+
+def test_a_day_of_mixed_types_is_scored_as_it_is_into_a_named_table(spark, tmp_path, archive):
+    posted = millis("2022-11-06T19:20")
+    write_reviews(tmp_path / "archive/20221106/reviews-1915.04", ("a", 3, posted))
+    write_reviews(tmp_path / "archive/20221106/reviews-1930.04", ("b", 1.5, float(posted)), ("b", 1.0, 1e300))
+    write_reviews(tmp_path / "archive/20221106/reviews-1945.04", (None, None, None))
+    files = sorted(tmp_path.rglob("*"))
+    for hour in (19, 20, 19):
+        jobs.load_hour(spark, archive, "20221106", hour, "default.past_scores")
+    expected = [("a", 3, 4.0, NINETEEN), ("b", 2, 1.0, NINETEEN), ("b", 1, 3.0, at("2022-11-06T20"))]
+    assert_rows(spark.table("past_scores"), expected)
+    assert sorted(tmp_path.rglob("*")) == files
 
 
 def test_a_resumed_catch_up_equals_the_single_runs(spark, tmp_path, archive, output, table):
@@ -139,6 +152,26 @@ def test_missing_hours(frame, as_if_large):
     assert_rows(gaps, [(at("1969-12-31T23"), at("1970-01-01"), 1), (at("1970-01-01T02"), at("1970-01-02T01"), 23)])
 
 
+def test_stale_hours_say_how_the_table_differs(frame, reviews):
+    twenty, posted = at("2022-11-06T20"), millis("2022-11-06T19:30")
+    stored = [("same", 1, 2.0, NINETEEN), ("changed", 1, 2.0, NINETEEN), ("extra", 5, 1.0, NINETEEN)]
+    archived = [("same", 2.0, posted), ("changed", 3.0, posted), ("missing", 1.0, posted)]
+    stored.append(("current", 1, 1.0, twenty))
+    archived.append(("current", 1.0, posted + 1_800_000))
+    found = stale_hours(frame(stored, schemas.HOURLY_SCORES), reviews(archived), BOTH_DAYS)
+    assert_rows(found, [(NINETEEN, 7, 3, 1, 1, 1)])
+
+
+def test_the_rollup_weights_by_count_and_ignores_reruns(frame):
+    sixth, seventh = date(2022, 11, 6), date(2022, 11, 7)
+    stored = [("a", 3, 1.0, NINETEEN), ("a", 2, 5.0, NINETEEN), ("b", 1, 3.0, NINETEEN)]
+    stored.append(("a", 1, 5.0, at("2022-11-07")))
+    by_url_and_day = [("a", sixth, 3, 1.0), ("a", seventh, 1, 5.0), ("b", sixth, 1, 3.0)]
+    expected = [("url_day", *row) for row in by_url_and_day] + [("url", "a", None, 4, 2.0), ("url", "b", None, 1, 3.0)]
+    expected += [("day", None, sixth, 4, 1.5), ("day", None, seventh, 1, 5.0), ("all", None, None, 5, 2.2)]
+    assert_rows(roll_up_scores(frame(stored, schemas.HOURLY_SCORES)), expected)
+
+
 def test_reports_on_an_empty_table_are_empty(table):
     assert missing_hours(table.read()).count() == roll_up_scores(table.read()).count() == 0
 

@@ -54,3 +54,26 @@ def test_shared_words_weigh_less(lines, as_if_large):
     texts = [log_line(category, message=message) for category, message in messages.items()]
     found = services.distinctive_words(lines(texts), count=3).select("category", "position", "word", "weight")
     assert_rows(found, [("a", 1, "cart", 2.0), ("a", 2, "ok", 1.5), ("a", 3, "Zed", 1.0), ("b", 1, "ok", 0.5)])
+
+
+def test_templates_are_compared_with_the_release_before_even_after_a_rollback(lines):
+    logged = [("r1", "got 12 in 3ms"), ("r1", "old deadbeef"), ("r2", "got x9y in 5ms\ntrace"), ("r2", "new deadbeefs")]
+    logged += [("r1", "old abcdefabc"), ("r3", "got 1 in 1ms")]
+    texts = [log_line("a", f"2021-04-09T19:00:0{n}", message=text, release=r) for n, (r, text) in enumerate(logged)]
+    expected = [("r2", "r1", "old #", "vanished", 2, 1), ("r2", "r1", "new deadbeefs", "appeared", 1, 3)]
+    expected += [("r3", "r2", "new deadbeefs", "vanished", 1, 3)]
+    assert_rows(services.template_changes(lines(texts)).drop("category"), expected)
+
+
+def test_request_percentiles_are_positions_rounded_up(lines, as_if_large):
+    messages = [f"GET /v1/{n}/a2?page={n} 200 {n}ms done" for n in range(1, 22)] + ["GET /v1/7/a2 500 9msx"]
+    messages += ["PUT /1/2/ 204\n 5ms", "PUT /1/2/ 204 1234567890ms", "GET /x 2000", "get /x 200", "GET  /x 200"]
+    found = services.request_latency(lines([log_line("a", message=text) for text in messages]))
+    assert_rows(found, [("a", "GET", "/v1/#/a2", 22, 21, 11, 20, 21, 21), ("a", "PUT", "/#/#/", 2, 0, *[None] * 4)])
+
+
+def test_error_rates_are_correlated_over_shared_hours_only(lines):
+    errors = {"a": [0, 1, 2, 2], "b": [0, 1, 2], "opposite": [2, 1, 0], "flat": [1, 1, 1, 1, 0], "brief": [0, 2]}
+    hours = [hour_of(name, hour, n, 2 - n) for name, counts in errors.items() for hour, n in enumerate(counts)]
+    texts = [text for hour in hours for text in hour]
+    assert_rows(services.error_correlation(lines(texts), min_hours=3), [("a", "b", 3, 1.0)])
