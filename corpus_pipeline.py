@@ -9,6 +9,8 @@ without a ``doc_id`` go with the copies. Nulls in other columns pass through, co
 dropped whatever their names, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from siftwell.llm.near_dedup import near_duplicate_classes
 from siftwell.llm.quality_rules import judge_documents
 from siftwell.llm.queries import LANGUAGE_TARGETS, read_table
 from siftwell.llm.repeats import remove_repeats
-from siftwell.sources.files import scratch_folder
+from siftwell.session import build_session
+from siftwell.sources.files import FileStore, file_reader, file_writer, glob_escape, scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,12 +70,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder. Their files last until the program ends."""
-    folder = scratch_folder(spark, "corpus-")
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a corpus folder, and return the last one's result.
+
+    Each stage gets a folder in ``output``, and a rerun skips those that are complete. Without ``output`` the files
+    go to the shared folder and last until the program ends.
+    """
+    output = output or scratch_folder(spark, "corpus-")
+    store, docs = FileStore(spark, output), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not store.exists(f"{output}/{name}"):
+            with store.draft_folder(output) as draft:
+                file_writer(stage(spark, docs, sf_dir)).parquet(draft)
+                store.move(draft, f"{output}/{name}")
+        docs = file_reader(spark).parquet(glob_escape(f"{output}/{name}"))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    flags = parser.parse_args()
+    run(build_session("corpus-pipeline"), flags.corpus, flags.output)
+
+
+if __name__ == "__main__":
+    main()
