@@ -65,7 +65,8 @@ def _unsettled(candidates: DataFrame, classes: DataFrame) -> DataFrame:
     rooted = candidates.select("id", "buckets").join(classes.toDF("id", "root"), "id", "left")
     members = _in_buckets(rooted.withColumn("root", F.coalesce("root", "id")), "root")
     mixed = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    return look_up(members, mixed, "bucket").select("id", "root").distinct().join(candidates.select("id", "tokens"), "id")
+    in_mixed = look_up(members, mixed, "bucket").select("id", "root").distinct()
+    return in_mixed.join(candidates.select("id", "tokens"), "id")
 
 
 def _rarest_tokens(texts: DataFrame, threshold: float) -> DataFrame:
@@ -87,19 +88,18 @@ def _rarest_tokens(texts: DataFrame, threshold: float) -> DataFrame:
 def _pairs_across_classes(prefixes: DataFrame, threshold: float) -> DataFrame:
     """The pairs from different classes that the prefix filter cannot rule out.
 
-    Classes are paired first, so the members of a large class never meet each other.
+    The filter sees only a text's size and rest, so it is applied to the distinct values that each class has of these.
+    Texts are fetched afterwards: the members of a large class meet neither each other nor all its near misses.
     """
     share = threshold / (1 + threshold)
     # The shorter text of a similar pair has at least twice that share of its tokens in common with the other.
-    can_be_shorter = F.col("rest") + _SLACK >= 2 * share * F.col("size")
-    shorter = prefixes.where(can_be_shorter)
+    shorter = prefixes.where(F.col("rest") + _SLACK >= 2 * share * F.col("size"))
     longer = prefixes.toDF("token", "other_root", "other", "other_size", "other_rest")
-    classes = look_up(
-        longer.select("token", "other_root").distinct(), shorter.select("token", "root").distinct(), "token"
-    ).where("root != other_root")
-    pairs = classes.join(shorter, ["token", "root"]).join(longer, ["token", "other_root"])
+    short_kinds, long_kinds = shorter.drop("id").distinct(), longer.drop("other").distinct()
     within_reach = F.least("rest", "other_rest") + _SLACK >= share * (F.col("size") + F.col("other_size"))
-    return pairs.where(F.expr("(size, id) < (other_size, other)") & within_reach).select("id", "other").distinct()
+    kinds = look_up(long_kinds, short_kinds, "token").where("root != other_root AND size <= other_size")
+    pairs = kinds.where(within_reach).join(shorter, short_kinds.columns).join(longer, long_kinds.columns)
+    return pairs.where("size < other_size OR id < other").select("id", "other").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
