@@ -13,6 +13,8 @@ from siftwell.operators.joins import look_up
 
 LINKS_PER_TASK = 500_000
 
+_LINK = "node long, root long"
+
 
 def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``size - 1``, the least node that the links lead to."""
@@ -55,11 +57,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links = settle(links.toDF("node", "root").select(node.cast("long"), root.cast("long")).where(node != root))
     # After the first contraction a node has at most one link for each task, so it is then safe to gather them.
     keys = [node, root]
-    while tasks := math.ceil(links.count() / links_per_task):
-        stars = settle(links.distinct().repartition(tasks, *keys).mapInArrow(_local_stars, "node long, root long"))
-        if tasks == 1 or _are_stars(stars):
+    while (tasks := math.ceil(links.count() / links_per_task)) > 1:
+        stars = settle(links.distinct().repartition(tasks, *keys).mapInArrow(_local_stars, _LINK))
+        if _are_stars(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
         links = settle(look_up(stars, above, "root", "left").select(node, F.coalesce("above", "root").alias("root")))
         keys = [node]
-    return links
+    return settle(links.coalesce(1).mapInArrow(_local_stars, _LINK))
