@@ -102,7 +102,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
         "conv_id",
         F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("stretch"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     conversation = Window.partitionBy("conv_id")
     layout = rows.groupBy("conv_id", "stretch").count().select(

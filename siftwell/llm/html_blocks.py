@@ -49,7 +49,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, repr=False)
 class TagPath:
-    """All the elements that one sequence of block tags leads to. ``names`` are the words of a tag's class, id and role."""
+    """The elements that one sequence of block tags leads to. ``names`` are the words of their class, id and role."""
 
     parent: Self | None
     tag: str

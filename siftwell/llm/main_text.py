@@ -15,7 +15,6 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siftwell.llm.arrays import python_strings
 from siftwell.llm.frames import column, extend
@@ -160,7 +159,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, html: str
     """Replace each page's markup by its main ``text`` and that text's number of code points, ``n_chars``.
 
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out. A path is content if its fused ratio reaches ``threshold`` of the page's best; of equal paths the first is best.
+    out. A path is content if its fused ratio reaches ``threshold`` of the best, which is the first in a tie.
 
     A null page, or one without an article, gives an empty text. Pages are read whole, however long, deep or broken.
     Rows are handled alone, so repeated rows stay repeated and an empty table stays empty. The added columns replace any

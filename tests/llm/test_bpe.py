@@ -20,7 +20,8 @@ def ranks():
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(ranks):
@@ -28,7 +29,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(ranks):
     parts = [*" \n\t\r\x0b\x1c\x00\x85\xa0  　'aés1²٣.©—漢😀́", "  ", "'ll", "'S", " the", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(1500)]
     texts += ["a" * 100_001, " " * 3000 + "x", "=" * 777, "ab" * 501, prose(1, 20_000)]
-    texts += ["".join(chance.choices(letters, k=size)) for letters in ("ao", string.ascii_letters) for size in (64, 65, 400)]
+    for letters in ("ao", string.ascii_letters):
+        texts += ["".join(chance.choices(letters, k=size)) for size in (64, 65, 400)]
     codec, expected = bpe.BytePairCodec(ranks), list(map(library_encoder(ranks), texts))
     assert codec.encode(pa.array(texts[:700])).to_pylist() == expected[:700]
     token_ids = codec.encode(pa.array(texts))

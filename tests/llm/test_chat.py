@@ -24,13 +24,15 @@ def test_the_default_template_marks_turns_and_what_the_assistant_says():
 
 
 def test_constants_and_dead_branches_are_folded_away():
-    body = "a{# note #}{{ name | upper ~ (1 + 2) }}{% if not flag %}x{% elif 'b' in ['b'] %} {{- '>' + m.role }}{% endif %}"
+    body = "a{# note #}{{ name | upper ~ (1 + 2) }}{% if not flag %}x"
+    body += "{% elif 'b' in ['b'] %} {{- '>' + m.role }}{% endif %}"
     assert parse(loop(body), {"name": "n", "flag": True})[1] == Block((Constant("aN3>"), Field("role")))
 
 
 def test_expressions_see_the_turn_and_only_their_own_text_is_trusted():
     body = "{{ loop.index }}/{{ loop.length }}{{ '<|' if loop.index0 % 2 == 0 and m['role'] != '}}' else ':' }}"
-    template = ChatTemplate("(" + loop(body + "{{ m.content | trim | lower }}{{ ',' if not loop.last }}") + ")", ["<|", "<a"])
+    body += "{{ m.content | trim | lower }}{{ ',' if not loop.last }}"
+    template = ChatTemplate(f"({loop(body)})", ["<|", "<a"])
     assert template.render([("u", " <A "), ("u", "<|")]) == (r"(1/2<|<\a,2/2:<\|)", [])
 
 

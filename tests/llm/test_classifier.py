@@ -17,7 +17,8 @@ def test_unseen_words_are_classified_by_their_subwords(documents, frame):
     names = sorted(DIALECTS) * 30
     texts = [prose(n, 30, DIALECTS[name]) for n, name in enumerate(names)]
     texts[-1] = prose(1, 300_000, DIALECTS[names[-1]])
-    labels = frame([*list(enumerate(names))[:60], (0, names[0]), (1, None), (None, "x"), (999, "x")], "doc_id long, y string")
+    odd = [(0, names[0]), (1, None), (None, "x"), (999, "x")]
+    labels = frame([*enumerate(names[:60]), *odd], "doc_id long, y string")
     model = train_classifier(documents(texts), labels, "y", settings=SMALL)
     assert model.classes == sorted(DIALECTS)
     rows = by_key(model.predict(documents(texts)))

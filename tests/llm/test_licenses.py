@@ -19,7 +19,8 @@ def licenses_in(text: str) -> list[str]:
 def test_the_increasing_subsequence_is_a_longest_one():
     for seed in range(30):
         pairs = list(enumerate(random.Random(seed).sample(range(8), 8)))
-        rising = [list(run) for n in range(9) for run in combinations(pairs, n) if all(a[1] < b[1] for a, b in pairwise(run))]
+        runs = [list(run) for size in range(9) for run in combinations(pairs, size)]
+        rising = [run for run in runs if all(a[1] < b[1] for a, b in pairwise(run))]
         assert longest_increasing(pairs) in [run for run in rising if len(run) == len(rising[-1])]
 
 

@@ -30,8 +30,9 @@ LAYOUTS = {
     f"<section id=comments><h2>Replies</h2>{comments('one', 'article')}</section><form>{NOTE}</form></main>",
     "named boxes": f"<div id=cookieNotice>{NOTE}</div><div class='wrap with-sidebar'><div class=post>{TITLE}"
     f"<div class=entry-content>{BODY}</div>{comments('comment')}</div><div class=sidebar>{NOTE}</div></div>",
-    "meaningless names": f"<div class=a1>{MENU}</div><div class=b2><div class=c3>{TITLE}{BODY}<div class=z>{prose(8, 20)}"
-    f"</div></div><div class=d4>{NOTE}</div><div class=e5>{comments('f6')}</div></div><div class=g7>{NOTE}</div>",
+    "meaningless names": f"<div class=a1>{MENU}</div><div class=b2><div class=c3>{TITLE}{BODY}"
+    f"<div class=z>{prose(8, 20)}</div></div><div class=d4>{NOTE}</div>"
+    f"<div class=e5>{comments('f6')}</div></div><div class=g7>{NOTE}</div>",
     "no names": f"<div>{MENU}</div><div>{NOTE}</div><div>{TITLE}{BODY}</div><div>{comments('')}</div><div>{NOTE}</div>",
     "layout table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<td>{NOTE}</tr><tr><td>{prose(8, 20)}</table>",
     "one form": f"<form><div class=menu>{MENU}</div><div>{TITLE}{BODY}</div><label>Name</label><input></form>",
@@ -48,7 +49,8 @@ def test_the_article_is_found_in_any_layout(layout):
 def test_sections_of_an_untitled_article_stay_together():
     parts = [prose(1, 200), "Short.", prose(2, 100)]
     sections = "".join(f"<section><h2>Part</h2><p>{part}</p></section>" for part in parts)
-    assert main_text(f"<div class=x>{sections}</div><div class=y>{NOTE}</div>") == "\n\n".join(f"Part\n\n{p}" for p in parts)
+    page = f"<div class=x>{sections}</div><div class=y>{NOTE}</div>"
+    assert main_text(page) == "\n\n".join(f"Part\n\n{p}" for p in parts)
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,8 @@ def found_spans(frame) -> list[list[tuple[int, int]]]:
 @pytest.mark.parametrize("seed", range(20))
 def test_the_index_gives_the_longest_match_elsewhere(seed):
     chance = random.Random(seed)
-    strings = [bytes(chance.choices(b"\x00\xffa"[: 1 + seed % 3], k=chance.randint(0, 40))) for _ in range(1 + seed % 7)]
+    alphabet = b"\x00\xffa"[: 1 + seed % 3]
+    strings = [bytes(chance.choices(alphabet, k=chance.randint(0, 40))) for _ in range(1 + seed % 7)]
     copies = [chance.choice([1, 1, 1, 2, 10**9]) for _ in strings]
 
     def longest(string: bytes, at: int) -> int:
