@@ -34,6 +34,7 @@ from siftwell.sources.files import (
     file_reader,
     file_writer,
     glob_escape,
+    read_parquet,
     unique_name,
     write_partitions,
 )
@@ -155,8 +156,7 @@ class ReviewArchive:
         """The rows of files that all have this schema, each with its file's ``path`` below the root."""
         if not paths:
             return empty_frame(self._spark, schema).withColumn("path", F.lit(None).cast("string"))
-        patterns = [glob_escape(f"{self.root}/{path}") for path in paths]
-        scan = file_reader(self._spark).schema(schema).parquet(*patterns, recursiveFileLookup=True)
+        scan = read_parquet(self._spark, [f"{self.root}/{path}" for path in paths], schema)
         return scan.withColumn("path", relative_path("_metadata.file_path", self._qualified_root))
 
     def read_paths(self, paths: Sequence[str], exact: bool = False) -> DataFrame:

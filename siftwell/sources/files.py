@@ -59,6 +59,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of the files at or below any number of paths, or of none."""
+    if not paths:
+        return empty_frame(spark, schema)
+    # Spark would otherwise start a task for each path just to list it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, listing):
+        return file_reader(spark).schema(schema).parquet(*map(glob_escape, paths), recursiveFileLookup=True)
+
+
 def read_partitioned(spark: SparkSession, root: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read ``key=value`` folders, or nothing if none has been written yet. ``schema`` includes the keys."""
     if not any("=" in name for name in FileStore(spark, root).folders(root)):

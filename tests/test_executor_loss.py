@@ -3,15 +3,7 @@
 import pytest
 
 from siftwell.plans import logs, services, urls
-from tests.support import assert_rows, data_folder, rows_of
-
-
-def lose_executors(spark):
-    """Drop everything that executors hold: shuffle output and cached blocks."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_rows, data_folder, lose_executors, rows_of
 
 
 @pytest.mark.parametrize(
