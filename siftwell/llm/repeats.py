@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftwell.llm import arrays
@@ -135,6 +135,19 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return runs.groupBy("id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def _wanted_pieces(data: Column) -> Column:
+    """The ``wanted`` pieces of a text. Given as a lambda's variable, it is not copied out of its row for each piece."""
+    return F.transform(
+        "wanted",
+        lambda wanted: F.struct(
+            wanted.piece.alias("id"),
+            F.substring(data, wanted.start + 1, wanted.size).alias("data"),
+            wanted.total.alias("copies"),
+            wanted.crowded.alias("crowded"),
+        ),
+    )
+
+
 def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_group: int) -> DataFrame:
     """``id`` and ``spans`` of those texts (``id``, ``data``, ``copies``) that hold a repeated window."""
     anchor_bytes, *longer_anchors = anchor_sizes
@@ -160,12 +173,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
         .groupBy("id")
         .agg(F.collect_list(F.struct("piece", "crowded", "total", "start", "size")).alias("wanted"))
     )
-    content = F.substring("data", F.col("start") + 1, F.col("size"))
-    pieces = settle(
-        texts.join(wanted, "id")
-        .select("data", F.inline("wanted"))
-        .select(F.col("piece").alias("id"), content.alias("data"), F.col("total").alias("copies"), "crowded")
-    )
+    pieces = settle(texts.join(wanted, "id").select(F.inline(F.flatten(F.transform(F.array("data"), _wanted_pieces)))))
 
     marks = (
         pieces.where(~F.col("crowded"))
@@ -193,7 +201,11 @@ def _cut_out(rows: pa.Array) -> list[list]:
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, max_group: int = MAX_GROUP, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_group: int = MAX_GROUP,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts somewhere else.
 
