@@ -49,8 +49,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has two integer columns. Repeated links, loops and links with a null end change nothing.
 
-    A round contracts the links of each task by union-find, then moves every link on to its root's root. These
-    are the small-star and large-star steps of Kiveris et al. (2014), so a long chain takes few rounds. A task holds
+    A pass contracts the links of each task by union-find, then moves every link on to its root's root. These
+    are the small-star and large-star steps of Kiveris et al. (2014), so a long chain takes few passes. A task holds
     about ``links_per_task`` links, however many of them meet in one node.
     """
     node, root = F.col("node"), F.col("root")

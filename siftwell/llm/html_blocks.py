@@ -156,11 +156,13 @@ class _Reader:
 
 
 def _paths_of(boxes: list[_Box]) -> dict[_Box, TagPath]:
-    """Boxes that hold a title get paths of their own, which tells them from their like on a page without names."""
+    """Where tags have no names, the page's main parts and the boxes that hold its title still get their own paths."""
     paths, by_step = {}, {}
+    parts = {box.parent for box in boxes[1:] if box.parent.parent is boxes[0] and box.parent.tag == "div"}
     for box in boxes:
         parent = paths.get(box.parent)
-        step = parent, box.tag, box.description and _SERIAL_NUMBER.sub("", box.description), box.holds_title
+        name = _SERIAL_NUMBER.sub("", box.description) if box.description else box in parts and box
+        step = parent, box.tag, name, box.holds_title
         if step not in by_step:
             names = _NAME_WORD.findall(_GENERATED_NAME.sub("", box.description))
             by_step[step] = TagPath(parent, box.tag, frozenset(map(str.lower, names)))

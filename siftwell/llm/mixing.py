@@ -38,8 +38,8 @@ def fit_rates(
     no weight is left every rate is 1. The mix has ``total_tokens``: by default as many as the corpus, or fewer if
     ``max_rate`` leaves a domain too small for its share. Targets out of reach are met as nearly as possible.
 
-    A step is one pass over the rows, which sends one sum for each domain to the driver, so the frame should be a
-    stored one. Steps go on until no sum moves by more than ``tolerance`` of the total.
+    A step is one pass over the rows, which yields one sum for each domain, so the frame should be a stored one.
+    Steps go on until no sum moves by more than ``tolerance`` of the total.
     """
     rated = memberships.withColumn("rate", F.lit(1.0))
     supply = _expected_tokens(rated, len(weights)) if any(weights) else np.zeros(len(weights))

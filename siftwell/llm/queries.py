@@ -63,12 +63,16 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to use each document, four times at most, for a mix of the corpus's size with the target shares."""
     documents = read_table(spark, sf_dir, "documents")
-    return plan_mix(documents, documents, "lang", LANGUAGE_TARGETS, max_rate=4)
+    plan = plan_mix(documents, documents, "lang", LANGUAGE_TARGETS, max_rate=4)
+    posteriors = {f"posterior_{name}": F.col("posteriors")[name] for name in LANGUAGE_TARGETS}
+    return plan.withColumns(posteriors).drop("posteriors")
 
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where."""
-    return scan_licenses(_texts(spark, sf_dir)).select("doc_id", "licenses", "notices")
+    return scan_licenses(_texts(spark, sf_dir)).select(
+        "doc_id", "licenses", F.array_max("notices.coverage").alias("best_coverage"), "notices"
+    )
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

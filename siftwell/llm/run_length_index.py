@@ -16,7 +16,7 @@ _SYMBOL_BITS, _KEY_SYMBOLS = 9, 7
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in sorted order, by prefix doubling. Each round sorts only what is still tied."""
+    """The starts of the suffixes in sorted order, by prefix doubling. Each pass sorts only what is still tied."""
     size = len(symbols)
     padded = np.concatenate([symbols + 1, np.zeros(_KEY_SYMBOLS, symbols.dtype)])
     keys = np.zeros(size, np.int64)

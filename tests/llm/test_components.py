@@ -3,16 +3,7 @@ import random
 import pytest
 
 from siftwell.llm.components import connected_components
-
-
-def plain_roots(nodes, links) -> dict[int, int]:
-    """The least node that each node is connected to."""
-    groups = {node: {node} for node in nodes}
-    for left, right in links:
-        if groups[left] is not groups[right]:
-            merged = groups[left] | groups[right]
-            groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
+from tests.llm.support import plain_roots
 
 
 @pytest.mark.parametrize("links_per_task", [40, 1000])

@@ -49,7 +49,7 @@ def test_the_article_is_found_in_any_layout(layout):
 def test_sections_of_an_untitled_article_stay_together():
     parts = [prose(1, 200), "Short.", prose(2, 100)]
     sections = "".join(f"<section><h2>Part</h2><p>{part}</p></section>" for part in parts)
-    page = f"<div class=x>{sections}</div><div class=y>{NOTE}</div>"
+    page = f"<div>{sections}</div><div><section>{NOTE}</section></div>"
     assert main_text(page) == "\n\n".join(f"Part\n\n{p}" for p in parts)
 
 

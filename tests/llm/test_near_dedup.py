@@ -9,10 +9,8 @@ from siftwell.llm.arrays import mix, offsets_of
 from siftwell.llm.dart_minhash import WeightedSets, signatures
 from siftwell.llm.near_dedup import near_duplicate_classes
 from siftwell.llm.queries import near_duplicates, read_table
-from tests.llm.support import by_key, prose, words
-from tests.llm.test_components import plain_roots
-from tests.support import assert_rows, data_folder
-from tests.test_executor_loss import lose_executors
+from tests.llm.support import by_key, plain_roots, prose, words
+from tests.support import assert_rows, data_folder, lose_executors
 
 
 def plain_classes(texts: dict[int, str | None]) -> dict[int, int]:

@@ -5,14 +5,14 @@ import pyarrow as pa
 import pytest
 
 from siftwell.llm.range_join import _place, _unit, similar_vector_groups
-from tests.llm.test_components import plain_roots
-from tests.support import assert_rows
+from tests.llm.support import plain_roots
+from tests.support import assert_rows, lose_executors
 
 VECTOR = "vec_id long, embedding array<double>"
 
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.995), (12, 0.8)])
-def test_links_and_groups_match_brute_force(frame, as_if_large, width, threshold):
+def test_links_and_groups_match_brute_force(spark, frame, as_if_large, width, threshold):
     chance = np.random.default_rng(width)
     scattered = chance.normal(size=(500, width))
     crowd = scattered[0] + chance.normal(scale=0.05, size=(200, width))
@@ -20,7 +20,9 @@ def test_links_and_groups_match_brute_force(frame, as_if_large, width, threshold
     linked = _unit(points) @ _unit(points).T >= threshold
     roots = plain_roots(range(len(points)), np.argwhere(linked).tolist())
     expected = [(n, int(linked[n].sum()) - 1, root, root == n) for n, root in roots.items()]
-    assert_rows(similar_vector_groups(frame(list(enumerate(points.tolist())), VECTOR), threshold, 60, 20), expected)
+    result = similar_vector_groups(frame(list(enumerate(points.tolist())), VECTOR), threshold, 60, 20)
+    lose_executors(spark)
+    assert_rows(result, expected)
 
 
 def test_vectors_visit_only_nearby_cells():

@@ -12,7 +12,7 @@ from siftwell.llm.queries import read_table, repeated_passages
 from siftwell.llm.repeats import remove_repeats
 from siftwell.llm.run_length_index import RunLengthIndex, suffix_array
 from tests.llm.support import by_key, prose
-from tests.support import data_folder
+from tests.support import data_folder, lose_executors
 
 
 def plain_spans(texts: list[str | None], size: int) -> list[list[tuple[int, int]]]:
@@ -67,7 +67,7 @@ def test_repeats_match_brute_force_on_odd_texts(documents):
     assert found_spans(remove_repeats(documents(texts))) == plain_spans(texts, 200)
 
 
-def test_crowded_anchors_are_split_without_changing_the_result(documents, as_if_large):
+def test_crowded_anchors_are_split_without_changing_the_result(spark, documents, as_if_large):
     chance = random.Random(5)
     common = prose(1, 10)
     texts = [
@@ -75,7 +75,9 @@ def test_crowded_anchors_are_split_without_changing_the_result(documents, as_if_
         for n in range(150)
     ]
     texts += ["".join(chance.choices(["ab" * 7, "abb" * 4, "a"], k=12)) for _ in range(50)]
-    assert found_spans(remove_repeats(documents(texts), min_bytes=50, max_group=4)) == plain_spans(texts, 50)
+    result = remove_repeats(documents(texts), min_bytes=50, max_group=4)
+    lose_executors(spark)
+    assert found_spans(result) == plain_spans(texts, 50)
 
 
 def test_cut_characters_odd_keys_and_clashing_columns(frame):
