@@ -89,8 +89,8 @@ def with_json_object(frame: DataFrame, text: Column | str, name: str) -> DataFra
     # The object stays inside the array, because taking it out would copy it.
     first = {name: F.when(intact & _has_object_at(name), document)}
     first[refused] = F.when(may_be_sound, F.regexp_replace(text, _SHORTENED, "$1$2"))
-    second = {name: F.when(F.col(refused).isNull(), document).otherwise(_second_reading(refused))}
-    return with_columns_once(with_columns_once(parsed, **first), **second).drop(refused)
+    second = F.when(F.col(refused).isNull(), document).otherwise(_second_reading(refused))
+    return with_columns_once(parsed, **first).withColumn(name, second).drop(refused)
 
 
 def _get(document: Column | str, names: tuple[str, ...], kind: str) -> Column:

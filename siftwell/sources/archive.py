@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siftwell import schemas
-from siftwell.functions.paths import decoded_path, relative_path
+from siftwell.functions.paths import decoded_path
 from siftwell.functions.times import MINUTE, clock_label, day_label, period_start
 from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
 from siftwell.sources.files import (
     FileStore,
-    empty_frame,
     file_reader,
     file_writer,
     glob_escape,
@@ -46,7 +45,7 @@ _LEVELS = ["day", "slot", "load"]
 _WHOLE_DAY = "all"
 _REWRITE = "load=rewrite-"
 _REPLACES = "_replaces"
-_SLOT_IN_PATH = r"\A[^/]*+/(?:slot=|reviews-)(\d+)[/.]"
+_SLOT_IN_PATH = r"(?:\Aslot=|/reviews-)(\d+)(?:/load=|\.[^/]+\z)"
 
 # The folders that are written here, whose files are known to have the declared types.
 _OWN_FOLDER = re.compile(r"day=\d{8}(/|\Z)|day=[^/]*/slot=")
@@ -85,9 +84,9 @@ def _day_of_folder(name: str) -> str:
     return "" if day == _NAMELESS else day
 
 
-def _day_of_path(path: Column) -> Column:
-    """Like ``_day_of_folder``, for the path of a file in a URI."""
-    folder = decoded_path(F.substring_index(path, "/", 1))
+def _day_in_uri(folder: Column) -> Column:
+    """Like ``_day_of_folder``, for a folder's name as a URI has it."""
+    folder = decoded_path(folder)
     return (
         F.when(folder == f"day={_NAMELESS}", "")
         .when(folder.startswith("day="), decoded_path(F.substr(folder, F.lit(5))))
@@ -153,11 +152,11 @@ class ReviewArchive:
         return posixpath.relpath(*("/" + path.partition(":")[2].lstrip("/") for path in paths))
 
     def _scan(self, paths: Sequence[str], schema: StructType = schemas.REVIEW) -> DataFrame:
-        """The rows of files that all have this schema, each with its file's ``path`` below the root."""
-        if not paths:
-            return empty_frame(self._spark, schema).withColumn("path", F.lit(None).cast("string"))
+        """The rows of files that all have this schema, each with its file's ``uri`` and its day's ``folder``."""
         scan = read_parquet(self._spark, [f"{self.root}/{path}" for path in paths], schema)
-        return scan.withColumn("path", relative_path("_metadata.file_path", self._qualified_root))
+        uri = F.col("_metadata.file_path") if paths else F.lit(None).cast("string")
+        folder = F.substring_index(F.substring_index(uri, "/", self._qualified_root.count("/") + 2), "/", -1)
+        return scan.select("*", uri.alias("uri"), folder.alias("folder"))
 
     def read_paths(self, paths: Sequence[str], exact: bool = False) -> DataFrame:
         """The reviews in these files and folders, with their ``day``, ``slot`` and the ``stored_types`` of their file.
@@ -174,8 +173,8 @@ class ReviewArchive:
         scans = (
             self._scan(found, stored).select(
                 *(as_declared(field, stored, exact) for field in schemas.REVIEW),
-                _day_of_path(F.col("path")).alias("day"),
-                F.nullif(F.regexp_extract("path", _SLOT_IN_PATH, 1), F.lit("")).alias("slot"),
+                _day_in_uri(F.col("folder")).alias("day"),
+                F.nullif(F.regexp_extract(F.substring_index("uri", "/", -3), _SLOT_IN_PATH, 1), F.lit("")).alias("slot"),
                 F.lit(stored.simpleString()).alias("stored_types"),
             )
             for stored, found in groups
