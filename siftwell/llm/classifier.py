@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from siftwell.llm import arrays
 from siftwell.llm.frames import STEP_BYTES, column, extend, settle
 
+_MODEL = "examples long, parameters array<float>"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -135,20 +137,26 @@ def _bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.
             yield buckets, (counts / max(len(features), 1)).astype(np.float32)
 
 
-def _starting_point(settings: Settings, n_classes: int) -> list[np.ndarray]:
-    output = np.random.default_rng(0).normal(0, settings.dimensions**-0.5, (settings.dimensions, n_classes))
-    return [
-        np.zeros((settings.buckets, settings.dimensions), np.float32),
-        output.astype(np.float32),
-        np.zeros(n_classes, np.float32),
-    ]
+def _layers(parameters: np.ndarray, settings: Settings, n_classes: int) -> list[np.ndarray]:
+    """The embeddings, the output matrix and the bias, as views of one vector."""
+    ends = np.cumsum([settings.buckets, n_classes]) * settings.dimensions
+    embeddings, output, bias = np.split(parameters, ends)
+    return [embeddings.reshape(settings.buckets, -1), output.reshape(settings.dimensions, n_classes), bias]
+
+
+def _starting_point(settings: Settings, n_classes: int) -> np.ndarray:
+    parameters = np.zeros((settings.buckets + n_classes) * settings.dimensions + n_classes, np.float32)
+    _, output, _ = _layers(parameters, settings, n_classes)
+    output[:] = np.random.default_rng(0).normal(0, settings.dimensions**-0.5, output.shape)
+    return parameters
 
 
 def _descend(settings: Settings, n_classes: int, examples: pa.Table) -> pa.Table:
     """Stochastic gradient descent on the cross-entropy, one text at a time, at a rate that falls to zero."""
     examples = examples.sort_by([(name, "ascending") for name in ("draw", "label", "text")])
     bags, labels = list(_bags(examples["text"].combine_chunks(), settings)), examples["label"].to_numpy()
-    embeddings, output, bias = parameters = _starting_point(settings, n_classes)
+    parameters = _starting_point(settings, n_classes)
+    embeddings, output, bias = _layers(parameters, settings, n_classes)
     chance = np.random.default_rng(0)
     epochs = max(settings.epochs, math.ceil(settings.min_steps / len(bags)))
     order = np.concatenate([chance.permutation(len(bags)) for _ in range(epochs)])
@@ -162,7 +170,16 @@ def _descend(settings: Settings, n_classes: int, examples: pa.Table) -> pa.Table
         # A very short text can have a very long mean, which must not throw the output layer off.
         output -= np.outer(mean / (1 + mean @ mean), decay * settings.output_rate * error)
         bias -= decay * settings.output_rate * error
-    return pa.table({"examples": [len(bags)], "parameters": [[values.tobytes() for values in parameters]]})
+    return pa.table({"examples": [len(bags)], "parameters": arrays.matrix_rows(parameters[None])})
+
+
+def _average(models: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of the tasks' models, weighted by their numbers of examples."""
+    total, seen = 0, 0
+    for batch in models:
+        for examples, parameters in zip(batch["examples"].to_pylist(), batch["parameters"]):
+            total, seen = total + examples * parameters.values.to_numpy(), seen + examples
+    yield pa.record_batch({"examples": [seen], "parameters": arrays.matrix_rows(total[None] / seen)})
 
 
 def train_classifier(
@@ -188,9 +205,9 @@ def train_classifier(
     sample = settle(labelled.orderBy("draw", "key", "label").limit(settings.max_examples))
     counts = dict(sample.groupBy("label").count().collect())
     classes = sorted(counts) if classes is None else list(classes)
-    parameters = _starting_point(settings, len(classes))
     if not counts:
-        return SubwordClassifier(classes, settings, *parameters)
+        untrained = _starting_point(settings, len(classes))
+        return SubwordClassifier(classes, settings, *_layers(untrained, settings, len(classes)))
 
     def descend(examples: pa.Table) -> pa.Table:
         return _descend(settings, len(classes), examples)
@@ -202,10 +219,6 @@ def train_classifier(
         "draw",
         "text",
     )
-    models = examples.repartitionById(tasks, "task").groupBy("task")
-    seen = 0
-    for model in settle(models.applyInArrow(descend, "examples long, parameters array<binary>")).toLocalIterator():
-        seen += model.examples
-        for mean, values in zip(parameters, model.parameters):
-            mean += model.examples / seen * (np.frombuffer(values, np.float32).reshape(mean.shape) - mean)
-    return SubwordClassifier(classes, settings, *parameters)
+    models = settle(examples.repartitionById(tasks, "task").groupBy("task").applyInArrow(descend, _MODEL))
+    mean = models.coalesce(1).mapInArrow(_average, _MODEL).toArrow()["parameters"][0].values.to_numpy()
+    return SubwordClassifier(classes, settings, *_layers(mean, settings, len(classes)))
