@@ -93,8 +93,8 @@ def plan_mix(
     document is used once. Rows that repeat a key or have none count like any other, and an empty table gives no
     rows. Other columns are not read, whatever their names.
     """
-    if any(weight < 0 for weight in targets.values()) or max_rate <= 0:
-        raise ValueError("targets must not be negative, and max_rate must be positive")
+    if min([*targets.values(), total_tokens or 0]) < 0 or max_rate <= 0:
+        raise ValueError("targets and total_tokens must not be negative, and max_rate must be positive")
     texts = documents.select(column(key).alias("doc_id"), column(text).alias("text"))
     domains = labels.select(column(key).alias("doc_id"), column(domain).cast("string").alias("domain"))
     model = train_classifier(texts, domains, "domain", settings=settings)

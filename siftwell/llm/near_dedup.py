@@ -130,7 +130,7 @@ def near_duplicate_classes(
     Two texts are linked if the Jaccard similarity of their word shingles, weighted by count, is at least
     ``threshold``. Words are runs without ASCII white space, compared exactly. ``class_id`` is the least key that
     links lead to, and that document is the one ``kept``. No link is below the threshold. One at the threshold is
-    missed only if no band agrees, which with the defaults happens once in 20,000 times, and never matters at 0.9.
+    missed only if no band agrees, which with the defaults happens once in 20,000 times; at 0.9, once in billions.
 
     Texts shorter than a shingle are linked if they have the same words; null and blank ones form one class. Texts
     may have any length. Rows without a key are left out, and rows that repeat one are a single document with the
