@@ -170,11 +170,12 @@ class ReviewArchive:
             groups.append((stored, [self._relative(uri) for uri in uris]))
         if all(stored == schemas.REVIEW for stored, _ in groups):
             groups = [(schemas.REVIEW, list(paths))]
+        slot = F.regexp_extract(F.substring_index("uri", "/", -3), _SLOT_IN_PATH, 1)
         scans = (
             self._scan(found, stored).select(
                 *(as_declared(field, stored, exact) for field in schemas.REVIEW),
                 _day_in_uri(F.col("folder")).alias("day"),
-                F.nullif(F.regexp_extract(F.substring_index("uri", "/", -3), _SLOT_IN_PATH, 1), F.lit("")).alias("slot"),
+                F.nullif(slot, F.lit("")).alias("slot"),
                 F.lit(stored.simpleString()).alias("stored_types"),
             )
             for stored, found in groups

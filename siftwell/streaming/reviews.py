@@ -14,7 +14,7 @@ from siftwell.operators.archive import ARCHIVE_WINDOW_SECONDS
 from siftwell.operators.messages import parse_reviews, rejected_messages
 from siftwell.operators.scores import scores_by_post_hour
 from siftwell.operators.windows import STATS_WINDOW_SECONDS
-from siftwell.session import cached, materialize, temporary_settings
+from siftwell.session import cached, materialize, shuffle_partitions, temporary_settings
 from siftwell.sources import tables
 from siftwell.sources.archive import DEFAULT_SHARDS, ReviewArchive
 from siftwell.sources.files import FILE_OPTIONS, FileStore, read_partitioned, write_partitions
@@ -31,6 +31,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -144,11 +145,14 @@ def read_late_deliveries(spark: SparkSession, late_output: str) -> DataFrame:
     return read_partitioned(spark, late_output, schemas.DELIVERED_REVIEW)
 
 
-def start_distinct_messages(messages: DataFrame, run: Run, output: str) -> StreamingQuery:
+def start_distinct_messages(
+    messages: DataFrame, run: Run, output: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Pass on the first valid delivery of each message, however much later it is delivered again.
 
     The state store remembers, without expiry, the first and last batch of each message. A batch looks up only its
-    own ids there, whatever their age or order, and reads none of the earlier output.
+    own ids there, whatever their age or order, and reads none of the earlier output. The first start fixes the
+    number of ``state_partitions``, by default at that of shuffle partitions.
     """
     stamped = parse_reviews(messages).withColumn("batch", F.current_timestamp())
     delivery = F.struct("batch", "receive_time", "publish_time", "url", "score", "post_time")
@@ -159,7 +163,9 @@ def start_distinct_messages(messages: DataFrame, run: Run, output: str) -> Strea
         rows = batch.select(*schemas.DELIVERED_REVIEW.names, F.lit(str(change)).alias("load"))
         write_partitions(rows, output, ["load"])
 
-    with temporary_settings(messages.sparkSession, _STATE_ON_DISK):
+    spark = messages.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
+    with temporary_settings(spark, _STATE_ON_DISK | partitions):
         return for_each_batch(fresh, run, handle, "update")
 
 
