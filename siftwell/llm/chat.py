@@ -7,11 +7,13 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.llm.chat_template import Rendering, generate, parse
 from siftwell.llm.frames import arrow_schema, extend, record_batch
+from siftwell.operators.joins import broadcast_if_small
+from siftwell.operators.ordered import accumulate
 
 TURNS_PER_PART = 1000
 
@@ -87,48 +89,65 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unescape(turn["role"]) if turn.lastgroup == "other" else turn.lastgroup, unescape(turn[turn.lastgroup])
 
 
+def _message(turn: Column) -> Column:
+    return F.struct(turn["role"].alias("role"), turn["text"].alias("text"))
+
+
+def _gather_whole(rows: DataFrame) -> DataFrame:
+    """Conversations that fit into one part, as ``conv_id``, ``first_turn``, ``total`` and ``messages``."""
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    total, messages = F.count("*").alias("total"), F.transform(in_order, _message).alias("messages")
+    return rows.groupBy("conv_id").agg(total, messages).withColumn("first_turn", F.lit(0).cast("long"))
+
+
+def _gather_in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Like ``_gather_whole``, for conversations of any length. No task sees more than a slice of one.
+
+    Equal rows cannot be parted by sorting, so they are numbered as one run and only spread out in their parts.
+    """
+    runs = rows.groupBy("conv_id", "turn", "role", "text").count()
+    order, copies, stop = [F.asc_nulls_last("turn"), "role", "text"], F.col("count"), F.col("stop")
+    numbered = accumulate(runs, ["conv_id"], order, sums={"stop": copies}, totals={"total": copies})
+    start, first_turn = stop - copies, F.col("first_turn")
+    first_turns = F.sequence(start - start % turns_per_part, stop - 1, F.lit(turns_per_part))
+    in_part = (F.least(stop, first_turn + turns_per_part) - F.greatest(start, first_turn)).cast("int")
+    in_order = F.sort_array(F.collect_list(F.struct("stop", in_part.alias("copies"), "role", "text")))
+    messages = F.flatten(F.transform(in_order, lambda run: F.array_repeat(_message(run), run["copies"])))
+    dealt = numbered.withColumn("first_turn", F.explode(first_turns))
+    return dealt.groupBy("conv_id", "first_turn", "total").agg(messages.alias("messages"))
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation gives one row: ``conv_id``, ``first_turn`` (0), ``formatted`` and its ``loss_spans`` in code points.
-    One whose turn numbers or rows pass ``turns_per_part`` comes in parts, from many tasks, which in the order of
+    One with more rows than ``turns_per_part`` comes in parts of that many, from many tasks, which in the order of
     ``first_turn`` add up to the same text.
 
-    Rows go by ``turn``, a null last, and ties by role and text; repeated rows are repeated turns. A null role or text
-    is empty, and texts may have any length. Rows without a ``conv_id`` are left out, and an empty table gives no rows.
-    Other columns are not read, whatever their names.
+    Rows go by ``turn``, which may have gaps, a null last, and ties by role and text; repeated rows are repeated turns.
+    A null role or text is empty, and texts may have any length. Rows without a ``conv_id`` are left out, and an empty
+    table gives no rows. Other columns are not read, whatever their names.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     rows = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("stretch"),
-        "turn",
-        *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    conversation = Window.partitionBy("conv_id")
-    layout = rows.groupBy("conv_id", "stretch").count().select(
-        "conv_id",
-        "stretch",
-        (F.sum("count").over(conversation.orderBy("stretch")) - F.col("count")).alias("earlier"),
-        F.sum("count").over(conversation).alias("total"),
+        "conv_id", "turn", *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
     )
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    parts = (
-        rows.join(layout, ["conv_id", "stretch"])
-        .withColumn("number", F.col("earlier") + F.row_number().over(in_order) - 1)
-        .groupBy("conv_id", "stretch", F.floor(F.col("number") / turns_per_part))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "total", "role", "text"))).alias("turns"))
-        .select("conv_id", F.col("turns")[0]["number"].alias("first_turn"), "turns")
+    long = broadcast_if_small(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    parts = _gather_whole(rows.join(long, "conv_id", "anti")).unionByName(
+        _gather_in_parts(rows.join(long, "conv_id", "semi"), turns_per_part)
     )
 
-    def render(batch: pa.ListArray) -> Iterable:
+    def render(batch: pa.StructArray) -> Iterable:
         rendered = (
-            template.render([(turn["role"], turn["text"]) for turn in part], part[0]["number"], part[0]["total"])
+            template.render([(m["role"], m["text"]) for m in part["messages"]], part["first_turn"], part["total"])
             for part in batch.to_pylist()
         )
         return zip(*rendered)
 
+    source = F.struct("messages", "first_turn", "total")
     added = "formatted string, loss_spans array<struct<begin: long, end: long>>"
-    return extend(parts, F.col("turns"), render, added, ["turns"], turns_per_part)
+    return extend(parts, source, render, added, ["messages", "total"], turns_per_part)
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

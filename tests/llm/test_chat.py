@@ -9,6 +9,7 @@ from siftwell.llm import chat
 from siftwell.llm.chat import ChatTemplate, format_conversations, instruct_template
 from siftwell.llm.chat_template import Block, Constant, Field, TemplateError, parse
 from tests.llm.support import by_key, prose
+from tests.support import lose_executors
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -84,5 +85,21 @@ def test_odd_and_long_conversations_are_the_same_in_parts(frame):
         assert digests[key] == (key, len(turns), listed_hash, len(said), said_hash, len(whole))
 
 
+def test_parts_follow_the_number_of_rows_however_turns_are_numbered(spark, frame, as_if_large):
+    conversations = {
+        1: [(1, n * 10**12, "user", f"far apart {n}") for n in range(10)],
+        2: [(2, None, "assistant", f"unnumbered {n:02}") for n in range(95)],
+        3: [(3, 0, "user", "first"), *[(3, 1, "assistant", "again")] * 48, (3, 2, "user", "last")],
+    }
+    rows = [row for given in conversations.values() for row in reversed(given)]
+    formatted = format_conversations(frame(rows, TURN), instruct_template(), turns_per_part=10)
+    lose_executors(spark)
+    parts = sorted(formatted.collect(), key=lambda part: part.first_turn)
+    for key, given in conversations.items():
+        own = [part for part in parts if part.conv_id == key]
+        assert [part.first_turn for part in own] == list(range(0, len(given), 10))
+        assert "".join(part.formatted for part in own) == instruct_template().render([row[2:] for row in given])[0]
+
+
 def test_no_turns_give_no_rows(frame):
     assert chat.read_back(format_conversations(frame([], TURN), instruct_template())).collect() == []
