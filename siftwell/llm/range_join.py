@@ -3,6 +3,9 @@
 On the unit sphere the cosine threshold is a Euclidean radius. Each vector is at home in the cell of its nearest
 pivot, and also visits the cells that the triangle inequality cannot rule out. Cells are then joined independently.
 A large cell is cut into tiles of bounded size, and a tile reports counts and a spanning forest, never its pairs.
+
+The vectors within half the radius of a pivot are its cell's *core*. By the same inequality they are all linked to each
+other, so a crowd of near copies is counted instead of compared.
 """
 
 import math
@@ -17,11 +20,14 @@ from pyspark.sql import functions as F
 from siftwell.llm import arrays
 from siftwell.llm.components import connected_components, least_reachable
 from siftwell.llm.frames import column, extend, settle
+from siftwell.operators.joins import look_up
 
 # Far more than rounding can move a distance or a cosine.
 _DISTANCE_SLACK, _COSINE_SLACK = 1e-6, 1e-9
 _ROWS_AT_ONCE = 256
 _PROBES_PER_RESIDENT = 4
+# A block of long vectors has fewer rows, so that it holds about this many numbers at most.
+_BLOCK_COMPONENTS = 2**20
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -40,9 +46,19 @@ def _distance(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _spread_out(candidates: np.ndarray, threshold: float) -> np.ndarray:
+    """The candidate pivots outside the core of every earlier one, so that a crowd does not fall into many cells."""
+    chosen = np.ones(len(candidates), bool)
+    for number, cosines in enumerate(candidates @ candidates.T):
+        if chosen[number]:
+            chosen[number + 1 :] &= _distance(cosines[number + 1 :]) > _distance(threshold) / 2
+    return candidates[chosen]
+
+
 def _place(pivots: np.ndarray, threshold: float, vectors: pa.ListArray) -> list:
-    """Each vector's home cell, and all the cells whose residents it has to be compared with."""
-    radius, cells, homes, probed = _distance(threshold) + _DISTANCE_SLACK, np.arange(len(pivots)), [], []
+    """Each vector's home cell, whether it is in its core, and the cells whose residents it may be linked to."""
+    radius, cells = _distance(threshold) + _DISTANCE_SLACK, np.arange(len(pivots))
+    homes, in_core, probed = [], [], []
     for first in range(0, len(vectors), _ROWS_AT_ONCE):
         points = _unit(_matrix(vectors[first : first + _ROWS_AT_ONCE]))
         width = min(points.shape[1], pivots.shape[1])
@@ -56,17 +72,30 @@ def _place(pivots: np.ndarray, threshold: float, vectors: pa.ListArray) -> list:
         # Of two cells only one visits the other. Taking turns gives all of them equally many visitors.
         probed.append((reachable & (((home + cells) % 2 == 1) == (home < cells))) | (home == cells))
         homes.append(home[:, 0])
+        in_core.append(nearest[:, 0] <= _distance(threshold) / 2 - _DISTANCE_SLACK)
     probed = np.concatenate(probed)
-    return [np.concatenate(homes), arrays.lists(arrays.offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1])]
+    visited = arrays.lists(arrays.offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1])
+    return [np.concatenate(homes), np.concatenate(in_core), visited]
+
+
+def _core_links(placed: DataFrame) -> DataFrame:
+    """What tiles would report of the pairs within each core."""
+    members = placed.where("in_core").select("id", "copies", "home", F.size("vector").alias("width"))
+    cores = members.groupBy("home", "width").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return look_up(members, cores, ["home", "width"]).select("id", "root", links)
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Deal the residents and the probes of each cell into blocks, and pair each block of one with each of the other."""
-    probes = placed.select("id", "copies", "vector", "home", F.explode("cells").alias("cell"))
+    carried = ["id", "copies", "vector", "home", "in_core"]
+    probes = placed.select(*carried, F.explode("cells").alias("cell"))
     at_home = F.col("home") == F.col("cell")
+    # A core does not probe its own cell. Its links with the other residents are found from their side.
+    is_probe = ~(at_home & F.col("in_core"))
     blocks = probes.groupBy("cell").agg(
         F.ceil(F.count_if(at_home) / block_rows).alias("resident_blocks"),
-        F.ceil(F.count("*") / (_PROBES_PER_RESIDENT * block_rows)).alias("probe_blocks"),
+        F.ceil(F.count_if(is_probe) / (_PROBES_PER_RESIDENT * block_rows)).alias("probe_blocks"),
     )
     as_probe = F.transform(
         F.sequence(F.lit(0), F.col("resident_blocks") - 1),
@@ -76,9 +105,9 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     as_resident = F.when(at_home, F.sequence(first_tile, first_tile + F.col("probe_blocks") - 1))
     # There is at most one row of blocks for each pivot.
     return (
-        probes.join(F.broadcast(blocks.where("resident_blocks > 0")), "cell")
-        .select("*", F.posexplode(F.array(as_probe, as_resident)).alias("is_resident", "tiles"))
-        .select("cell", F.explode("tiles").alias("tile"), "is_resident", "id", "copies", "vector", "home")
+        probes.join(F.broadcast(blocks.where("resident_blocks > 0 AND probe_blocks > 0")), "cell")
+        .select("*", F.posexplode(F.array(F.when(is_probe, as_probe), as_resident)).alias("is_resident", "tiles"))
+        .select("cell", F.explode("tiles").alias("tile"), "is_resident", *carried)
         .withColumn("width", F.size("vector"))
     )
 
@@ -101,12 +130,12 @@ def _join_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """For each vector with a link in this tile: how many rows it is linked to here, and the least id it reaches."""
     ids, node = np.unique(tile["id"].to_numpy(), return_inverse=True)
     matrix, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
-    visiting = tile["home"].to_numpy() != tile["cell"].to_numpy()
+    visiting, in_core = tile["home"].to_numpy() != tile["cell"].to_numpy(), tile["in_core"].to_numpy()
     probes, residents = (np.flatnonzero(tile["is_resident"].to_numpy() == side) for side in (0, 1))
     links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for probe, resident in _close_pairs(matrix[probes], matrix[residents], threshold):
         left, right = probes[probe], residents[resident]
-        once = visiting[left] | (node[left] < node[right])
+        once = visiting[left] | in_core[right] | (node[left] < node[right])
         left, right = left[once], right[once]
         np.add.at(links, node[left], copies[right])
         np.add.at(links, node[right], copies[left])
@@ -115,19 +144,21 @@ def _join_tile(threshold: float, tile: pa.Table) -> pa.Table:
 
 
 def _linked_vectors(distinct: DataFrame, threshold: float, block_rows: int, max_pivots: int) -> DataFrame:
-    """The reports of all tiles on vectors that are usable and distinct."""
-    n_pivots = min(math.ceil(2 * distinct.count() / block_rows), max_pivots)
-    if not n_pivots:
+    """The reports of all cores and tiles on vectors that are usable and distinct."""
+    n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_vectors:
         return distinct.select("id", F.col("id").alias("root"), F.col("copies").alias("links"))
+    block_rows = min(block_rows, math.ceil(_BLOCK_COMPONENTS / width))
+    n_pivots = min(math.ceil(2 * n_vectors / block_rows), max_pivots)
     drawn = distinct.orderBy(F.xxhash64("id", "vector")).limit(n_pivots).toArrow()["vector"].combine_chunks()
-    place = partial(_place, _unit(_matrix(drawn)), threshold)
-    placed = settle(extend(distinct, F.col("vector"), place, "home int, cells array<int>"))
+    place = partial(_place, _spread_out(_unit(_matrix(drawn)), threshold), threshold)
+    placed = settle(extend(distinct, F.col("vector"), place, "home int, in_core boolean, cells array<int>"))
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(threshold, tile)
 
     tiles = _tiles(placed, block_rows).groupBy("cell", "tile", "width")
-    return settle(tiles.applyInArrow(join_tile, "id long, root long, links long"))
+    return settle(tiles.applyInArrow(join_tile, "id long, root long, links long").union(_core_links(placed)))
 
 
 def similar_vector_groups(
@@ -142,8 +173,8 @@ def similar_vector_groups(
 
     Two rows are linked if the cosine of their vectors, in double precision, is at least ``threshold``. ``n_links``
     counts a row's direct links, ``component_id`` is the least key that links lead to, and that row is the one
-    ``kept``. There is a pivot for about half of ``block_rows`` vectors, up to ``max_pivots``; both only shape the
-    work and never change the result.
+    ``kept``. A block has ``block_rows`` vectors, or fewer if they are long, and there is a pivot for about half a
+    block, up to ``max_pivots``; both only shape the work and never change the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths do not link. Rows without a key are left out; keys must be distinct for different vectors.

@@ -4,14 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from siftwell.llm.range_join import _place, _unit, similar_vector_groups
+from siftwell.llm.range_join import _place, _spread_out, _tiles, _unit, similar_vector_groups
 from tests.llm.support import plain_roots
 from tests.support import assert_rows, lose_executors
 
 VECTOR = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize("width, threshold", [(3, 0.995), (12, 0.8)])
+@pytest.mark.parametrize("width, threshold", [(3, 0.995), (12, 0.8), (4, 0.1)])
 def test_links_and_groups_match_brute_force(spark, frame, as_if_large, width, threshold):
     chance = np.random.default_rng(width)
     scattered = chance.normal(size=(500, width))
@@ -27,10 +27,22 @@ def test_links_and_groups_match_brute_force(spark, frame, as_if_large, width, th
 
 def test_vectors_visit_only_nearby_cells():
     points = _unit(np.random.default_rng(0).normal(size=(2000, 3)))
-    _, cells = _place(points[:50], 0.999, pa.array(points.tolist()))
+    *_, cells = _place(points[:50], 0.999, pa.array(points.tolist()))
     assert len(cells.values) < 1.5 * len(points)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_any_comparison(frame):
+    chance = np.random.default_rng(0)
+    crowd = _unit(chance.normal(size=64) + chance.normal(scale=0.05, size=(300, 64)))
+    pivots = _spread_out(crowd[:20], 0.9)
+    homes, in_core, cells = _place(pivots, 0.9, pa.array(crowd.tolist()))
+    placed = zip(range(300), [1] * 300, crowd.tolist(), homes.tolist(), in_core.tolist(), cells.to_pylist())
+    schema = "id long, copies long, vector array<double>, home int, in_core boolean, cells array<int>"
+    assert len(pivots) == 1 and _tiles(frame(list(placed), schema), 10).isEmpty()
+    result = similar_vector_groups(frame(list(enumerate(crowd.tolist())), VECTOR), block_rows=10)
+    assert_rows(result, [(n, 299, 0, n == 0) for n in range(300)])
+
+
 def test_odd_vectors_ties_and_clashing_columns(frame):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     # The first two have a cosine of exactly 0.6. The last has another length.
