@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions import times
+from siftwell.functions.columns import with_columns_once
 from siftwell.hours import ONE_DAY, HourRange, format_day, try_parse_day
 from siftwell.jobs.bookkeeping import backfill_steps, unfinished
 from siftwell.operators import scores
@@ -99,7 +100,9 @@ def catch_up(
     days = list(filter(None, map(try_parse_day, archive.days())))
     for step in unfinished(spark, backfill_steps(hours, days, days_per_step), progress):
         reviews = archive.read_by_day([format_day(day) for day in step.days()])
-        _replace(table, step, scores.scores_by_folder_hour(reviews).where(step.holds(F.col("date"))), days)
+        # Pushed below the aggregation, the range would parse the folder's date twice for every review.
+        scored = with_columns_once(scores.scores_by_folder_hour(reviews), date=F.col("date"))
+        _replace(table, step, scored.where(step.holds(F.col("date"))), days)
         log.info("Loaded %s", step)
     table.create()
 

@@ -50,6 +50,8 @@ _SLOT_IN_PATH = r"(?:\Aslot=|/reviews-)(\d+)(?:/load=|\.[^/]+\z)"
 # The folders that are written here, whose files are known to have the declared types.
 _OWN_FOLDER = re.compile(r"day=\d{8}(/|\Z)|day=[^/]*/slot=")
 
+_DATED_FOLDER = re.compile(r"(day=)?[0-9]{8}(/|\Z)")
+
 # What Spark calls the folder of an empty partition value.
 _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
 
@@ -84,8 +86,13 @@ def _day_of_folder(name: str) -> str:
     return "" if day == _NAMELESS else day
 
 
-def _day_in_uri(folder: Column) -> Column:
-    """Like ``_day_of_folder``, for a folder's name as a URI has it."""
+def _day_in_uri(folder: Column, paths: Sequence[str]) -> Column:
+    """Like ``_day_of_folder``, for the folder of one of these paths as a URI has it.
+
+    It is worked out for every row, so escapes are only looked for if some folder is named other than by a date.
+    """
+    if all(map(_DATED_FOLDER.match, paths)):
+        return F.substring_index(folder, "=", -1)
     folder = decoded_path(folder)
     return (
         F.when(folder == f"day={_NAMELESS}", "")
@@ -174,7 +181,7 @@ class ReviewArchive:
         scans = (
             self._scan(found, stored).select(
                 *(as_declared(field, stored, exact) for field in schemas.REVIEW),
-                _day_in_uri(F.col("folder")).alias("day"),
+                _day_in_uri(F.col("folder"), found).alias("day"),
                 F.nullif(slot, F.lit("")).alias("slot"),
                 F.lit(stored.simpleString()).alias("stored_types"),
             )
