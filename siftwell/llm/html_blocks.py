@@ -44,12 +44,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # A name that only numbers an element, or that a tool has made up, says nothing about it.
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
 _GENERATED_NAME = re.compile(r"\b\w*?\d[A-Za-z]\w*")
+# Nor does one that tells its topic, its state or what lies beside it, such as "tag-social" or "has-sidebar".
+_INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:(?:tag|category|has|with|without|no)-\S+|\S+-(?:open|closed)(?!\S))")
+_INLINE_ADVERT = re.compile(r"(?<!\S)(?:ads?|advert|advertisement|adsbygoogle)(?!\S)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(eq=False, repr=False)
 class TagPath:
-    """The elements that one sequence of block tags leads to. ``names`` are the words of their class, id and role."""
+    """The elements that one sequence of block tags leads to. ``names`` are the words that describe them."""
 
     parent: Self | None
     tag: str
@@ -80,6 +83,13 @@ class _Element(NamedTuple):
     linked: bool
 
 
+def _describe(attributes: dict[str, str]) -> str:
+    """What an element is called. A label of several words is about its content rather than its kind."""
+    label = attributes.get("aria-label", "").split()
+    names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    return " ".join(names + label if len(label) == 1 else names)
+
+
 class _Reader:
     """Keeps the stack of open elements, and mends missing end tags as a browser would."""
 
@@ -126,15 +136,19 @@ class _Reader:
         if tag in _BLOCKS and self._depths["p"] and not self._stack[-1].hidden:
             self._close(self._depths["p"][-1])
 
-        (_, box, hidden, linked), description = self._stack[-1], ""
+        (_, box, hidden, linked), kind, description = self._stack[-1], tag, ""
         if attribute_text:
             attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
             hidden = hidden or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
             linked = linked or (tag == "a" and "href" in attributes)
-            description = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+            if tag in _BLOCKS:
+                kind = attributes["role"] if attributes.get("role") in ("main", "article") else tag
+                description = _describe(attributes)
+            elif "class" in attributes:
+                hidden = hidden or bool(_INLINE_ADVERT.search(attributes["class"]))
         if tag in _BLOCKS and not hidden:
             self.end_block()
-            outer = box = _Box(box, tag, description)
+            outer = box = _Box(box, kind, description)
             self.boxes.append(box)
             while tag == "h1" and not outer.holds_title:
                 outer.holds_title, outer = True, outer.parent
@@ -164,7 +178,7 @@ def _paths_of(boxes: list[_Box]) -> dict[_Box, TagPath]:
         name = _SERIAL_NUMBER.sub("", box.description) if box.description else box in parts and box
         step = parent, box.tag, name, box.holds_title
         if step not in by_step:
-            names = _NAME_WORD.findall(_GENERATED_NAME.sub("", box.description))
+            names = _NAME_WORD.findall(_GENERATED_NAME.sub("", _INCIDENTAL_NAME.sub("", box.description)))
             by_step[step] = TagPath(parent, box.tag, frozenset(map(str.lower, names)))
         paths[box] = by_step[step]
         paths[box].n_elements += 1

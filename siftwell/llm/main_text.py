@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _FURNITURE_NAMES = frozenset(
     """
     nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar topbar skip
-    header masthead banner footer foot contentinfo copyright legal
+    header masthead banner logo footer foot contentinfo copyright legal
     sidebar side aside rail complementary widget related recommended teaser trending popular share sharing social
     byline tags cookie cookies consent gdpr notice notification alert popup modal overlay dialog
     ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo promotion
@@ -46,6 +47,8 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 _BOOST = 8
 # The share of a ratio that is passed on across a boundary between unrelated parts of a page.
 _LEAK = 0.25
+# A site's name and its motto have at most this many characters together.
+_MASTHEAD_CHARS = 160
 
 
 def _lineage(path: TagPath | None) -> Iterator[TagPath]:
@@ -61,51 +64,75 @@ def _with_descendants(paths: Sequence[TagPath], own: Mapping[TagPath, int]) -> C
     return totals
 
 
+def _reply_threads(paths: Sequence[TagPath], chars: Counter) -> set[TagPath]:
+    """The paths that hold only headings and a series of articles within an article, as HTML marks replies."""
+    outer: dict[TagPath, TagPath | None] = {paths[0]: None}
+    replies = set()
+    for path in paths[1:]:
+        outer[path] = path.parent if path.parent.tag == "article" else outer[path.parent]
+        if path.parent in replies or (path.tag == "article" and outer[path] and path.n_elements > 1):
+            replies.add(path)
+    if not replies:
+        return replies
+    prose = {path: chars[path] for path in paths if path not in replies and path.tag not in HEADINGS}
+    prose_within, replies_within = _with_descendants(paths, prose), _with_descendants(paths, dict.fromkeys(replies, 1))
+    return {path for path in paths if replies_within[path] and not prose_within[path] and prose_within[outer[path]]}
+
+
 def _readable_paths(paths: Sequence[TagPath], chars: Counter) -> list[TagPath]:
     """The paths outside menus, sidebars and the like."""
-    chars_within = _with_descendants(paths, chars)
-    mains = _with_descendants(paths, {path: 1 for path in paths if path.tag == "main"})
-    titles = _with_descendants(paths, {path: 1 for path in paths if path.tag == "h1"})
+    chars_within, threads = _with_descendants(paths, chars), _reply_threads(paths, chars)
+    mains, articles, titles = (
+        _with_descendants(paths, {path: 1 for path in paths if path.tag == tag}) for tag in ("main", "article", "h1")
+    )
     in_article = {paths[0]: False}
     for path in paths[1:]:
-        if path.parent not in in_article:
+        if path.parent not in in_article or path in threads:
             continue
         inside = in_article[path.parent] or path.tag in ("article", "main") or bool(path.names & _ARTICLE_NAMES)
         # An article's own header holds its title, and a heading is often named after its words.
+        own_header = inside or ("content" in path.parent.names and titles[path] == titles[paths[0]] == 1)
         names = frozenset() if path.tag in HEADINGS else path.names
-        marks = (({path.tag} & _FURNITURE_TAGS) | (names & _FURNITURE_NAMES)) - ({"header"} if inside else set())
-        # Some pages lie wholly in a form, or in a wrapper with a name like "with-sidebar".
-        holds_page = mains[path] or (titles[path] and 2 * chars_within[path] > chars_within[paths[0]])
+        marks = (({path.tag} & _FURNITURE_TAGS) | (names & _FURNITURE_NAMES)) - ({"header"} if own_header else set())
+        # Some pages lie wholly in a form, or in a wrapper with a name like "content-sidebar".
+        has_article = titles[path] or (articles[path] and marks == {"sidebar"} and not titles[paths[0]])
+        holds_page = mains[path] or (has_article and 2 * chars_within[path] > chars_within[paths[0]])
         if not marks or (holds_page and (path.tag == "form" or path.tag not in _FURNITURE_TAGS)):
             in_article[path] = inside
     return list(in_article)
 
 
-def _weights(paths: Sequence[TagPath], chars: Counter, sizes: Counter) -> tuple[dict[TagPath, float], set[TagPath]]:
-    """How much each path counts for what the markup says of it, and the paths that could enclose a whole article."""
-    chars_within = _with_descendants(paths, chars)
-    titled = {
-        next((outer for outer in _lineage(path) if chars_within[outer] > chars_within[path]), path.parent)
+def _title_enclosures(paths: Sequence[TagPath], chars_within: Counter, sizes: Counter) -> dict[TagPath, TagPath]:
+    """For each title, the nearest path around it that holds other text too."""
+    return {
+        path: next((outer for outer in _lineage(path) if chars_within[outer] > chars_within[path]), path.parent)
         for path in paths
         if path.tag == "h1" and sizes[path]
     }
-    marked = {path for path in paths if path.tag in ("article", "main")}
+
+
+def _weights(paths: Sequence[TagPath], titled: set[TagPath]) -> dict[TagPath, float]:
+    """How much each path counts for what the markup says of it."""
     signs: dict[TagPath | None, tuple[bool, bool]] = {None: (False, False)}
     for path in paths:
-        signs[path] = signs[path.parent][0] or path in marked, signs[path.parent][1] or path in titled
-    return {path: _BOOST ** sum(signs[path]) for path in paths}, marked | titled
+        signs[path] = signs[path.parent][0] or path.tag in ("article", "main"), signs[path.parent][1] or path in titled
+    return {path: _BOOST ** sum(signs[path]) for path in paths}
 
 
-def _conductances(paths: Sequence[TagPath], best: TagPath, enclosures: set[TagPath]) -> dict[TagPath, float]:
+def _conductances(paths: Sequence[TagPath], best: TagPath, titles: Mapping[TagPath, TagPath]) -> dict[TagPath, float]:
     """For each path, the share of a ratio that passes between it and its parent: all of it within the article."""
-    outward = list(_lineage(best))
+    outward, enclosures = list(_lineage(best)), set(titles.values())
     root = next((path for path in outward if path.tag == "article"), None)
-    root = root or next((path for path in outward if path in enclosures), None)
+    root = root or next((path for path in outward if path.tag == "main" or path in enclosures), None)
     # Failing those, the article is the nearest container that is not one of a series, as sections are.
     containers = (path for path in outward if path.tag == "td" or path.tag not in TEXT_BLOCKS)
     root = root or next(path for path in containers if not path.parent or path.n_elements <= path.parent.n_elements)
 
     joined = set(outward[: outward.index(root) + 1])
+    # A title may have a box to itself. At the very top of a page, though, that is the name of the site.
+    for title, enclosure in titles.items():
+        if enclosure in joined and enclosure.parent:
+            joined.update(takewhile(lambda path: path not in joined, _lineage(title)))
     for path in paths:
         is_prose = path.tag in TEXT_BLOCKS or path.tag == "header" or (path.tag == "section" and not path.names)
         if path.parent in joined and (is_prose or root.tag == "article" or path.names & _CONTENT_NAMES):
@@ -135,14 +162,22 @@ def _content_paths(paths: Sequence[TagPath], blocks: Sequence[TextBlock], thresh
     if not chars.total():
         return set()
 
-    weights, enclosures = _weights(paths, chars, sizes)
-    scale = {path: weights[path] / (path.parent or path).n_elements for path in paths}
-    text_ratios = {path: chars[path] * scale[path] for path in paths}
-    mark_ratios = {path: (marks[path] + 1) * scale[path] if chars[path] else 0 for path in paths}
-    best = max(paths, key=lambda path: text_ratios[path] * mark_ratios[path])
+    text_ratios = {path: chars[path] / (path.parent or path).n_elements for path in paths}
+    mark_ratios = {path: (marks[path] + 1) / (path.parent or path).n_elements if chars[path] else 0 for path in paths}
+    chars_within, top = _with_descendants(paths, chars), blocks[0].path
+    titles = _title_enclosures(paths, chars_within, sizes)
+    # A title that is only a link, or that opens the page with a single line beside it, may be the name of the site.
+    masthead = top if top in titles and chars_within[titles[top]] <= _MASTHEAD_CHARS else None
+    weights = _weights(paths, {titles[title] for title in titles if chars[title] and title is not masthead})
+    best = max(paths, key=lambda path: weights[path] * math.sqrt(text_ratios[path] * mark_ratios[path]))
     bar = threshold * math.sqrt(text_ratios[best] * mark_ratios[best])
+    # Markup that pointed to another part of the page than the best one was misleading, and lifts nothing.
+    for path in paths:
+        trust = min(weights[path] / weights[best], 1)
+        text_ratios[path] *= trust
+        mark_ratios[path] *= trust
 
-    conductances = _conductances(paths, best, enclosures)
+    conductances = _conductances(paths, best, titles)
     text_ratios, mark_ratios = _smooth(text_ratios, conductances), _smooth(mark_ratios, conductances)
     candidates = (path for path in paths if chars[path] or path.tag == "h1")
     return {path for path in candidates if math.sqrt(text_ratios[path] * mark_ratios[path]) >= bar}

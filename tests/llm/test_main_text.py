@@ -11,7 +11,7 @@ from tests.llm.support import by_key, prose
 from tests.support import data_folder
 
 BLOCKS = ["The title", prose(1), "A heading", "Short.", "first item", "second item", prose(2, 10), "cell", prose(3)]
-TITLE = "<h1>The title</h1>"
+TITLE, SUBTITLE = "<h1>The title</h1>", "<h2>The title</h2>"
 BODY = (
     f"<p>{prose(1)}</p><h2>A heading</h2><p><a href='/x'>Short</a>.<ul><li>first item<li>second\n item</ul>"
     f"<blockquote><p>{prose(2, 10)}</blockquote><table><tr><td>cell</table><p class=last>{prose(3)}</p>"
@@ -37,6 +37,20 @@ LAYOUTS = {
     "layout table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<td>{NOTE}</tr><tr><td>{prose(8, 20)}</table>",
     "one form": f"<form><div class=menu>{MENU}</div><div>{TITLE}{BODY}</div><label>Name</label><input></form>",
     "flat": f"<nav>{MENU}</nav>{TITLE}{BODY}<div>{prose(8, 20)}</div><footer>{NOTE}</footer>",
+    "topics as classes": f"<article class='post tag-social category-advertising'>{TITLE}{BODY}</article>"
+    f"<div id=comments>{comments('c')}</div>",
+    "states as classes": f"<div class='page has-sidebar'><div class='post comments-open'>{TITLE}{BODY}</div></div>"
+    f"<div id=comments>{comments('c')}</div>",
+    "wrapper named after its parts": f"<div class=content-sidebar-wrap><article>{SUBTITLE}{BODY}</article>"
+    f"<aside>{NOTE}</aside></div>",
+    "title in its own box": f"<div class=k><div class=t>{TITLE}</div><div class=u>{BODY}</div></div><div>{NOTE}</div>",
+    "header in a plain box": f"<nav>{MENU}</nav><div id=content><header>{TITLE}</header>{BODY}</div>",
+    "site name as title": f"<div class=top><h1>Site</h1><p>{prose(7, 10)}</div><div class=k>{SUBTITLE}{BODY}</div>",
+    "linked site name": f"<div><h1><a href='/'>Site</a></h1><p>{prose(7, 30)}</div><div>{SUBTITLE}{BODY}</div>",
+    "nested replies": f"<article>{TITLE}{BODY}<section><h2>Readers</h2>{comments('', 'article')}</section></article>",
+    "labels": f"<article>{TITLE}{BODY}<div aria-label=Advertisement>{NOTE}</div><div itemprop=comment>{NOTE}</div>",
+    "roles": f"<div role=main>{SUBTITLE}{BODY}</div><div class=s><p>{prose(5, 150)}</p></div>",
+    "inline adverts": f"<article>{TITLE}<span class=ad>Buy.</span><ins class=adsbygoogle>Buy.</ins>{BODY}</article>",
 }
 
 
@@ -72,7 +86,8 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 def test_odd_rows_and_clashing_columns(frame):
     schema, long = "page_id long, html string, text int, n_chars string", [prose(n) for n in range(3000)]
-    rows = [(None, None, 1, "x"), (1, "", None, None), *[(2, "<p>é😀", 1, "x")] * 2, (3, "<p>".join(["", *long]), 1, "")]
+    rows = [(None, None, 1, "x"), (1, "", None, None), *[(2, "<p>é😀", 1, "x")] * 2]
+    rows.append((3, "<p>".join(["", *long]), 1, ""))
     found = [tuple(row) for row in extract_main_text(frame(rows, schema).coalesce(1)).collect()]
     assert found == [(None, "", 0), (1, "", 0), *[(2, "é😀", 2)] * 2, (3, "\n\n".join(long), len("\n\n".join(long)))]
     assert extract_main_text(frame([], schema)).collect() == []
