@@ -4,9 +4,10 @@ import gzip
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from siftwell.session import shared_folder
-from siftwell.sources.files import FileStore
+from siftwell.session import shared_folder, temporary_settings
+from siftwell.sources.files import FileStore, spooled
 from siftwell.sources.text import read_lines, read_numbered_lines, write_lines
 from tests.support import assert_rows, rows_of, write_file
 
@@ -84,6 +85,16 @@ def test_line_numbers_are_unique_and_stable(spark, tmp_path):
     assert_rows(numbered, rows_of(numbered))
 
 
+def test_what_one_task_spooled_is_read_by_many_and_ends_with_the_block(spark):
+    rows = spark.range(20_000, numPartitions=1).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}), spooled(rows, 2**15) as stored:
+        sizes = stored.groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in sizes.collect()) < 4000
+        assert_rows(stored, rows_of(rows))
+        (file,) = stored.inputFiles()
+    assert not FileStore(spark, file).exists(file)
+
+
 def session_with(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})

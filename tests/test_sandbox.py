@@ -8,9 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from siftwell.cli import snapshot_queries
 from siftwell.plans import archive, routing, services, words
 from siftwell.session import temporary_settings
+from siftwell.sources.log_tree import HourlyFolders
 from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.text import read_lines
-from tests.support import TABLES, assert_matches_sql, assert_rows, log_line
+from tests.support import TABLES, assert_matches_sql, assert_rows, log_line, plan_of
 
 
 @pytest.fixture
@@ -55,6 +56,21 @@ def test_a_large_file_is_unpacked_in_pieces_that_count_as_one(spark, snapshot, a
         assert_rows(words.stream_word_count(spark, folder), [("word", 4000, 1)])
 
 
+def test_folders_for_a_replay_are_filled_without_caching_the_log_or_parsing_it_again(spark, snapshot, monkeypatch):
+    plans, add = [], HourlyFolders.add
+
+    def recording(folders, lines):
+        plans.append(plan_of(lines))
+        add(folders, lines)
+
+    monkeypatch.setattr(HourlyFolders, "add", recording)
+    # Made up for the test: a line with a category, one that adopts it, and a broken one.
+    entries = [log_line(category, "2021-04-09T19:00:00", pod="p") for category in ("a", None)] + ["{cut"]
+    folder = snapshot(log_lines=[(n, "stdout/2021/04/09/19.json", entry) for n, entry in enumerate(entries * 2)])
+    assert_matches_sql(routing.logs_replay_quarantine(spark, folder), folder, routing.LOGS_REPLAY_QUARANTINE_SQL)
+    assert plans and not any("InMemoryTableScan" in plan or "parseJson" in plan for plan in plans)
+
+
 def test_oddly_named_days_are_compacted_too(spark, snapshot):
     paths = ["20221106/a", "20221106/b/c", "20221106", "", "/x", "../x", "_a b%/x", "day=1/x"]
     compacted = archive.archive_compact(spark, snapshot(review_archive=[(path, "u", 1.0, 0, 0) for path in paths]))
