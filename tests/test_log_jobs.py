@@ -1,5 +1,6 @@
 """Discovering, filtering and routing logs in real files. The broken lines are made up for the test."""
 
+import gzip
 import logging
 from datetime import date
 
@@ -224,6 +225,21 @@ def test_streamed_routing_takes_late_files_and_survives_a_replay(spark, tmp_path
     assert_rows(routed.select("category"), zip(["a", *LISTABLE, *UNLISTABLE, "late"]))
 
 
+def test_streamed_routing_compresses_its_lines_and_continues_plain_folders(spark, tmp_path, output):
+    def run(name, **options):
+        write_file(tmp_path / "logs/2021/04/09" / name, *entries)
+        export = stream_log_tree(spark, str(tmp_path / "logs"))
+        streams.start_routing(export, Run(str(tmp_path / "checkpoint")), output, **options).awaitTermination()
+
+    entries = [log_line("a", message=f"request {number}") for number in range(500)]
+    run("19-first.json", compression="none")
+    run("19-second.json")
+    (plain,), (packed,) = (tmp_path.glob(f"output/category=a/*/part-*.{end}") for end in ("txt", "gz"))
+    assert sorted(gzip.decompress(packed.read_bytes()).decode().splitlines()) == sorted(entries)
+    assert packed.stat().st_size < plain.stat().st_size / 5
+    assert_rows(ServiceFolders(spark, output).read(), [("a", NINETEEN, entry) for entry in entries * 2])
+
+
 def test_the_streamed_registry_keeps_old_names_old(spark, frame, tmp_path, output):
     for name, categories in (("20.json", ["old", "web ui"]), ("19.json", ["old", ""])):
         write_file(tmp_path / "logs/2021/04/09" / name, *map(log_line, categories))
