@@ -162,6 +162,20 @@ def test_a_stopped_backfill_resumes(spark, tmp_path, tree, lists, output):
     assert registry == sorted([*LISTABLE, "web", "ui", "tomorrow"])
 
 
+def test_a_backfill_replaces_plain_files_with_compressed_ones_that_pass_the_audit(spark, tmp_path, lists, output):
+    entries = [log_line("a", message=f"request {number}") for number in range(500)] + [f" {log_line('a')}\r"] * 2
+    write_file(tmp_path / "logs/2021/04/09/19.json", *(f"{entry}\r" for entry in entries))
+    export, sizes = str(tmp_path / "logs"), {}
+    for options in ({"compression": "none"}, {}):
+        jobs.backfill(spark, export, lists, output, BOTH_DAYS, **options)
+        (file,) = tmp_path.glob("output/category=a/*/part-*")
+        sizes[file.suffix] = file.stat().st_size
+    assert sizes[".gz"] < sizes[".txt"] / 5
+    routed = ServiceFolders(spark, output).read()
+    assert_rows(routed, [("a", NINETEEN, entry) for entry in entries])
+    assert_rows(audit_routing(read_log_tree(spark, export), routed), [("a", NINETEEN, "complete", 502, 502)])
+
+
 def test_the_quarantine_holds_what_routing_leaves(spark, tree, output):
     for _ in range(2):
         jobs.quarantine(spark, tree, BOTH_DAYS, output)
