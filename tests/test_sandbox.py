@@ -1,5 +1,7 @@
 """Unpacking snapshots, including empty ones and ones with hostile file names that are made up for the test."""
 
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from siftwell.cli import snapshot_queries
 from siftwell.plans import archive, routing, services, words
 from siftwell.session import temporary_settings
+from siftwell.sources.files import write_partitions
 from siftwell.sources.log_tree import HourlyFolders
 from siftwell.sources.sandbox import Sandbox
 from siftwell.sources.text import read_lines
@@ -56,6 +59,21 @@ def test_a_large_file_is_unpacked_in_pieces_that_count_as_one(spark, snapshot, a
         assert_rows(words.stream_word_count(spark, folder), [("word", 4000, 1)])
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_lines_are_shuffled_for_unpacking_only_if_their_files_are_scattered(spark, snapshot, scattered):
+    hours = [number % 20 if scattered else number // 400 for number in range(8000)]
+    rows = [(number, f"stdout/2021/04/09/{hour:02d}.json", f"line {number}") for number, hour in enumerate(hours)]
+    splits = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}
+    with Sandbox(spark, snapshot(log_lines=rows)) as box:
+        shuffled = mock.Mock(wraps=write_partitions)
+        with temporary_settings(spark, splits), mock.patch("siftwell.sources.sandbox.write_partitions", shuffled):
+            box.restore_logs()
+        unpacked = read_lines(spark, f"{box.logs}/**/*.json")
+        assert shuffled.called == scattered
+        assert len(unpacked.inputFiles()) <= 40
+        assert_rows(box.with_captured_paths(unpacked), [row[1:] for row in rows])
+
+
 def test_folders_for_a_replay_are_filled_without_caching_the_log_or_parsing_it_again(spark, snapshot, monkeypatch):
     plans, add = [], HourlyFolders.add
 
