@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.times import hour_label
-from siftwell.jobs.bookkeeping import hand_over
+from siftwell.jobs.bookkeeping import Tally, hand_over
 from siftwell.operators.logs import CATEGORY_LABEL, adopt_by_pod
 from siftwell.session import materialize
 from siftwell.sources.files import FileStore, Retire, unique_name
@@ -21,12 +21,20 @@ log = logging.getLogger(__name__)
 
 
 def _plan(spark: SparkSession, held: LogQuarantine, routed: ServiceFolders, label: str) -> dict[str, int]:
-    lines = adopt_by_pod(held.read(), routed.read(), label)
+    # A donor goes by its own label, never by the name of its folder.
+    lines = adopt_by_pod(held.read(), routed.read_without_category(), label)
     folder = F.concat(F.lit("status="), "status", F.lit("/hour="), hour_label("file_hour"))
-    lines, moves = materialize(lines.withColumn("folder", folder)), F.col("category").isNotNull()
-    counts = F.count_if(moves), F.count_if(~moves)
-    moved, stayed, changed = lines.agg(*counts, F.collect_set(F.when(moves, folder))).first()
-    if moved:
+    moves = F.col("category").isNotNull()
+    # These counters are exact: they ride in the last stage, of which Spark counts each partition once.
+    tally = Tally(
+        lines.withColumn("folder", folder),
+        F.count_if(moves).alias("moved"),
+        F.count_if(~moves).alias("stayed"),
+        F.collect_set(F.when(moves, F.col("folder"))).alias("changed"),
+    )
+    lines = materialize(tally.frame)
+    counts = tally.counts()
+    if changed := counts.pop("changed"):
         store, changed_folders = FileStore(spark, held.root), set(changed)
         with store.draft_folder(held.root) as draft:
             ServiceFolders(spark, f"{draft}/moved", label).add(lines.where(moves))
@@ -34,7 +42,7 @@ def _plan(spark: SparkSession, held: LogQuarantine, routed: ServiceFolders, labe
             sources = [file for file in held.files() if file.rpartition("/")[0] in changed_folders]
             store.write_text(f"{draft}/sources", "\n".join(sources))
             store.move(draft, f"{held.root}/_replays/{unique_name()}")
-    return {"moved": moved, "stayed": stayed}
+    return counts
 
 
 def _finish_plans(spark: SparkSession, held: LogQuarantine, routed: ServiceFolders, retire: Retire | None) -> None:

@@ -3,6 +3,7 @@
 import gzip
 import logging
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from siftwell.hours import HourRange
 from siftwell.jobs import logs as jobs
 from siftwell.jobs.discovery import list_categories, read_categories
 from siftwell.jobs.replay import replay_quarantine
-from siftwell.operators.logs import audit_routing
+from siftwell.operators.logs import adopt_by_pod, audit_routing
 from siftwell.operators.services import windows_with_errors
 from siftwell.sources.files import FileStore
 from siftwell.sources.log_tree import LogQuarantine, ServiceFolders, read_log_hours, read_log_tree, stream_log_tree
@@ -203,6 +204,37 @@ def test_a_stopped_replay_moves_each_line_once(spark, frame, tmp_path, output):
     assert_rows(LogQuarantine(spark, quarantine).read(), staying)
 
 
+def test_a_replay_finds_its_donors_in_one_scan_of_the_routed_folders(spark, frame, tmp_path, output):
+    time = "2021-04-09T19:00:00"
+    donors = [(name, NINETEEN, log_line(name, time, pod=f"pod-{name}")) for name in ("a", "")]
+    moving = [(name, NINETEEN, log_line(None, time, pod=f"pod-{name}")) for name in ("a", "")]
+    ServiceFolders(spark, output).add(frame(donors, "category string, file_hour timestamp, raw_line string"))
+    write_file(tmp_path / "held/status=uncategorized/hour=2021-04-09-19/part-0.txt", *(row[2] for row in moving))
+    with mock.patch("siftwell.jobs.replay.adopt_by_pod", wraps=adopt_by_pod) as adoption:
+        assert replay_quarantine(spark, str(tmp_path / "held"), output) == {"moved": 2, "stayed": 0}
+    plan = plan_of(adoption.call_args.args[1])
+    assert plan.count(") Scan text") == 1 and "Exchange" not in plan
+    assert_rows(ServiceFolders(spark, output).read(), donors + moving)
+
+
+def test_a_replay_counts_odd_and_repeated_lines_and_an_empty_quarantine(spark, tmp_path, output):
+    time, quarantine = "2021-04-09T19:00:00", tmp_path / "quarantine"
+    quarantine.mkdir()
+    donors = [log_line("a", time, pod="p")] * 2 + [log_line("z", time), log_line("z", pod="p")]
+    write_file(tmp_path / "output/category=a/hour=2021-04-09-19/part-0.txt", *donors)
+    assert replay_quarantine(spark, str(quarantine), output) == {"moved": 0, "stayed": 0}
+
+    staying = [log_line(None, time), log_line(None, pod="p"), ""] * 2
+    write_file(quarantine / "status=uncategorized/hour=2021-04-09-19/part-0.txt", *staying)
+    assert replay_quarantine(spark, str(quarantine), f"{output}-empty") == {"moved": 0, "stayed": 6}
+
+    moving = [log_line(None, time, pod="p")] * 2
+    write_file(quarantine / "status=uncategorized/hour=2021-04-09-19/part-1.txt", *moving)
+    assert replay_quarantine(spark, str(quarantine), output) == {"moved": 2, "stayed": 6}
+    assert_rows(ServiceFolders(spark, output).read().select("raw_line"), zip(donors + moving))
+    assert_rows(LogQuarantine(spark, str(quarantine)).read().select("raw_line"), zip(staying))
+
+
 def test_loading_hours_in_turn_keeps_them_all(spark, tree, output):
     for hour in (19, 20, 19):
         jobs.load_table(spark, tree, HourRange.one_hour("20210409", hour), output)
