filter_discover_rejects: read and parse the log files once

Symptom: A filter run and a discovery run over the same files each read and parsed every line.
Evidence: At 1,000,000 lines, two text scans of 996,441 rows and 534 MB each took 26.2 and 22.4 of the query's 69.0 JVM CPU seconds.
Fix: The new filter_and_list classifies the lines once and passes them to filter_category and list_categories, which write and count what they did before. The shared checkpoint takes the place of the filter's own and keeps text only for lines that get written.
Effect: at 1 GB of input CPU 1138 -> 1013 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 6.31 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4619 -> 3592 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 70.09 -> 37.96 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1137 -> 910 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 6.31 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -39,13 +39,14 @@ def discover(lines: DataFrame, label: str = CATEGORY_LABEL) -> Discovery:
 
 
 def list_categories(
-    spark: SparkSession, pattern: str, output: str, label: str = CATEGORY_LABEL, rejects: str | None = None
+    spark: SparkSession, pattern: str | DataFrame, output: str, label: str = CATEGORY_LABEL, rejects: str | None = None
 ) -> Discovery:
     """Write the categories of the matching log files as text, one per line, into the new folder ``output``.
 
     If a ``rejects`` folder is given, the parse errors are kept there with their source file and reason.
+    In Python, ``pattern`` may also be classified, materialized lines.
     """
-    lines = classify(read_lines(spark, pattern), label=label)
+    lines = pattern if isinstance(pattern, DataFrame) else classify(read_lines(spark, pattern), label=label)
     if rejects:
         broken = F.col("status") == PARSE_ERROR
         reject = F.when(broken, F.struct("file_path", "reason", "raw_line")).alias("reject")

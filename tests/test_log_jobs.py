@@ -93,6 +93,26 @@ def test_rejected_lines_are_kept_once_with_their_file_and_reason(spark, tmp_path
     assert_rows(stored.drop("file_path"), [*expected, ("filter", "no_key", LEFT_BEHIND[3])])
 
 
+@pytest.mark.parametrize("keep_rejects", [False, True])
+def test_one_reading_gives_filter_and_discovery_all_their_outputs(spark, tmp_path, output, keep_rejects):
+    null_label = log_line("x").replace('"x"', "null")
+    broken = {"": "not_object", "{cut": "not_object", '{"labels": 1}': "bad_labels"}
+    unlabelled = {"{}": "no_labels", log_line(None): "no_key"}
+    write_file(tmp_path / "logs/odd.json", *[log_line("a"), log_line(""), null_label, *broken, *unlabelled] * 2)
+    pattern, rejects = f"{tmp_path}/logs/*.json", str(tmp_path / "rejects")
+    counts, found = jobs.filter_and_list(
+        spark, pattern, "a", output, f"{output}-list", rejects=rejects if keep_rejects else None
+    )
+    assert counts == {"categorized": 4, "uncategorized": 6, "parse_errors": 6, "kept": 2, "rejected": 10}
+    assert (found.uncategorized, found.parse_errors) == (6, 6)
+    assert_rows(read_lines(spark, output).select("raw_line"), [(log_line("a"),)] * 2)
+    assert_rows(read_categories(spark, f"{output}-list"), zip(["a", ""]))
+    by_job = {"filter": broken | unlabelled, "discover": broken} if keep_rejects else {}
+    expected = [(job, reason, line) for job, reasons in by_job.items() for line, reason in reasons.items()]
+    stored = read_rejected_lines(spark, rejects).where(F.col("file_path").endswith("/logs/odd.json"))
+    assert_rows(stored.drop("file_path"), expected * 2)
+
+
 def test_routing_keeps_odd_names_and_a_rerun_replaces_only_its_hour(spark, tmp_path, tree, lists, output):
     write_file(tmp_path / "lists/categories-all.txt", *LISTABLE, *UNLISTABLE, "a idle")
     for run_hour in (TWENTY, at("2021-04-09T21"), TWENTY):

@@ -5,6 +5,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from siftwell.cli import snapshot_queries
@@ -89,6 +90,16 @@ def test_folders_for_a_replay_are_filled_without_caching_the_log_or_parsing_it_a
     assert plans and not any("InMemoryTableScan" in plan or "parseJson" in plan for plan in plans)
 
 
+def test_filter_and_discovery_share_one_reading_of_the_log_files(spark, snapshot):
+    # Made up for the test: a wanted line, another service's, one without the label, and two broken ones.
+    entries = [log_line("basket-api"), log_line("a"), log_line(None), "{cut", ""]
+    folder = snapshot(log_lines=[(n, "stdout/2021/04/09/19.json", entry) for n, entry in enumerate(entries * 2)])
+    with mock.patch.object(DataFrameReader, "text", autospec=True, side_effect=DataFrameReader.text) as reading:
+        rejected = routing.filter_discover_rejects(spark, folder)
+    assert reading.call_count == 1
+    assert_matches_sql(rejected, folder, routing.FILTER_DISCOVER_REJECTS_SQL)
+
+
 def test_oddly_named_days_are_compacted_too(spark, snapshot):
     paths = ["20221106/a", "20221106/b/c", "20221106", "", "/x", "../x", "_a b%/x", "day=1/x"]
     compacted = archive.archive_compact(spark, snapshot(review_archive=[(path, "u", 1.0, 0, 0) for path in paths]))
